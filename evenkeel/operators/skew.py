@@ -1,0 +1,50 @@
+"""A join that stays balanced when a few keys hold most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evenkeel.frames import join_on
+from evenkeel.functions.columns import columns
+
+# A key counts as hot from this share of the rows, so there are never more than 1 / HOT_SHARE of them.
+HOT_SHARE = 0.002
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key (inner, left, semi or anti).
+
+    A lookup under the session's broadcast threshold is left to Spark, which then does not shuffle
+    `rows` at all. Otherwise one extra pass finds the hot keys; their rows are salted over all shuffle
+    partitions, and only their lookup rows are replicated.
+    """
+    if fits_broadcast(lookup):
+        return join_on(rows, lookup, on, how, null_safe)
+
+    key_hash = F.xxhash64(*columns(on))
+    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    is_hot = key_hash.isin(frequent)
+    salts = rows.sparkSession._jconf.numShufflePartitions()
+    # The salt follows from the row itself, so a recomputed task sends every row where the lost one did.
+    row_salt = F.pmod(F.xxhash64(*columns(rows.columns)), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame, or else everything it reads, is within the session's broadcast threshold.
+
+    The second test is for joins, whose size the optimizer takes to be the product of their inputs.
+    """
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    input_bytes = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
+    return min(plan.stats().sizeInBytes(), input_bytes) <= threshold
