@@ -61,10 +61,14 @@ def backfill_parents(
 
 
 def _copy(draft: Draft, sides: Sides, child: str, parent: Twin, needed: DataFrame, dry_run: bool) -> list[Issue]:
-    keys, counts = draft.stage_measured(needed, available=F.count_if("available"), lost=F.count_if(~F.col("available")))
+    on_a = F.col("rows_on_a")
+    measures = {"available": F.count_if(on_a == 1), "lost": F.count_if(on_a == 0), "repeated": F.count_if(on_a > 1)}
+    keys, counts = draft.stage_measured(needed, **measures)
+    if counts["repeated"]:
+        raise IncompatibleTable(f"{counts['repeated']} keys of {parent.name} that {child} needs repeat on side A")
     draft.put(backfill_table(child, parent.name), keys)
     if counts["available"] and not dry_run:
-        wanted = keys.read(draft.spark).where("available")
+        wanted = keys.read(draft.spark)
         copies = parent.a.select(*columns(parent.synced)).join(wanted, list(parent.key), "left_semi")
         rows = conform(copies, parent.b.schema)
         sides.enforce_limits(parent, Side.B, rows)

@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.codes import ErrorMode, IssueType, Mode, RunType, Severity, Side, Status
+from evenkeel.codes import ErrorMode, Mode, RunType, Side, Status
 from evenkeel.errors import IncompatibleTable, InvalidParameter, TableNotConfigured
 from evenkeel.frames import from_records
 from evenkeel.history.trail import SYNC_CONFIG
+from evenkeel.jobs.admission import check_with_evidence
 from evenkeel.jobs.checks import Check, store_check
 from evenkeel.jobs.run import Run, RunRequest
 from evenkeel.jobs.scope import Scope, with_ancestors
 from evenkeel.jobs.sides import Sides, Source
 from evenkeel.model import AUTO_DISCOVERY, RunOptions, TableConfig, TableSpec, parse_names
-from evenkeel.operators.compatibility import Issue, blocking, check_twin, with_affected_rows
+from evenkeel.operators.compatibility import blocking
 from evenkeel.operators.volumes import row_counts, volumes
 from evenkeel.plans.configuration import as_record, settings_of, with_registered
 from evenkeel.session import in_parallel
@@ -105,7 +106,8 @@ class Reconciler:
         """Check stored twins, all by default, and report each issue with the rows that it touches."""
         names = self.table_names() if names is None else parse_names(names)
         settings = self.settings(names)
-        tasks = [partial(self._issues, name, settings.get(name, TableConfig())) for name in names]
+        check = partial(check_with_evidence, self.warehouse, self._sides)
+        tasks = [partial(check, name, settings.get(name, TableConfig())) for name in names]
         found = in_parallel(self.warehouse.spark, tasks)
         return store_check(self.warehouse, [issue for issues in found for issue in issues])
 
@@ -194,12 +196,3 @@ class Reconciler:
             discovered = dict.fromkeys(self.shared_tables(), TableConfig(updated_by=AUTO_DISCOVERY))
             return Scope(list(discovered), discovered, discovered)
         return Scope([name for name, config in settings.items() if config.active], settings)
-
-    def _issues(self, name: str, config: TableConfig) -> list[Issue]:
-        for side in Side:
-            if side not in self.sides_with(name):
-                return [Issue(name, IssueType(f"MISSING_IN_{side}"), Severity.BLOCKING)]
-        twin = self.twin(name, config)
-        issues = check_twin(twin).issues
-        repeats = [issue for issue in issues if issue.issue_type is IssueType.KEY_NOT_UNIQUE]
-        return repeats or with_affected_rows(twin, issues)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from evenkeel.codes import Backfill, DiffType, ErrorMode, IssueType, Mode, RepeatedKeys, RunType, Severity, Side, Status
+from evenkeel.codes import Backfill, DiffType, ErrorMode, IssueType, Mode, RunType, Side, Status
 from evenkeel.errors import RunFailed, WriteRefused
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import (
@@ -25,13 +25,14 @@ from evenkeel.history.trail import (
     SYNC_CONFIG,
     report_issues,
 )
+from evenkeel.jobs.admission import check_for_run
 from evenkeel.jobs.backfill import backfill_parents
 from evenkeel.jobs.scope import Scope, commit_groups
 from evenkeel.jobs.sides import Sides, side_table
 from evenkeel.jobs.table_sync import Comparison, compare_table, record_findings, write_sides
 from evenkeel.jobs.verification import count_violations, violation_issue
 from evenkeel.model import Policy, RunOptions
-from evenkeel.operators.compatibility import Issue, TwinCheck, blocking, check_twin
+from evenkeel.operators.compatibility import Issue, TwinCheck, blocking
 from evenkeel.operators.resolve import counters, written_types
 from evenkeel.plans.configuration import as_record
 from evenkeel.session import in_parallel, job_pool
@@ -83,7 +84,7 @@ class Run:
         self._scope = scope
         self._options = request.options
         self._started = utc_now()
-        self._checks: dict[str, TwinCheck] = {}
+        self._checks: dict[str, Future[TwinCheck]] = {}
         self._compared_ahead: dict[str, Future[Comparison]] = {}
         self._group_refused = False
         self._steps = self._execute()
@@ -110,8 +111,9 @@ class Run:
         self._sides.forget_snapshots()
         open_header = self._open()
         try:
-            groups = self._admit_tables()
             with job_pool(self._warehouse.spark) as start:
+                self._start_checks(start)
+                groups = self._admit_tables()
                 if self._may_compare_ahead():
                     for name in (name for group in groups for name in group):
                         self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
@@ -181,41 +183,32 @@ class Run:
         configured = self._scope.settings[name].policy
         return replace(configured, mode=self.request.sync_mode or configured.mode)
 
+    def _start_checks(self, start: Callable) -> None:
+        options = replace(self._options, create_missing_table=False) if self.request.dry_run else self._options
+        for name in self._scope.names:
+            config = replace(self._scope.settings[name], policy=self._policy(name))
+            if config.active:
+                self._checks[name] = start(partial(check_for_run, self._warehouse, self._sides, name, config, options))
+
     def _admit_tables(self) -> list[list[str]]:
-        """Check every table, store the report, and group the tables that may run."""
-        settings = self._scope.settings
-        active = [name for name in self._scope.names if settings[name].active]
-        checks = in_parallel(self._warehouse.spark, [partial(self._check, name) for name in active])
-        self._checks = dict(zip(active, checks))
-        fit = {name: settings[name] for name in active if not blocking(self._checks[name].issues)}
+        """Store the report of the checks, and group the tables that may run.
+
+        A table whose check raised an error is admitted, and fails with that error when its turn comes.
+        """
+        found = {name: [] if check.exception() else check.result().issues for name, check in self._checks.items()}
+        fit = {name: self._scope.settings[name] for name, issues in found.items() if not blocking(issues)}
         groups, cycle_issues = commit_groups(fit, self._sides.spec, self._options.cycle_handling)
-        self.issues += [issue for check in checks for issue in check.issues] + cycle_issues
+        self.issues += [issue for issues in found.values() for issue in issues] + cycle_issues
         with self._warehouse.draft() as draft:
             report_issues(draft, self.check_id, self.issues)
         for name in sorted(set(self._scope.names).difference(*groups)):
             self.outcomes[name] = TableOutcome(name, Status.EXCLUDED)
         return groups
 
-    def _check(self, name: str) -> TwinCheck:
-        creates = self._options.create_missing_table and not self.request.dry_run
-        for side in (Side.A,) if creates and self._policy(name).inserts_into(Side.B) else Side:
-            if not self._sides.exists(self._warehouse, name, side):
-                return TwinCheck([Issue(name, IssueType(f"MISSING_IN_{side}"), Severity.BLOCKING)])
-        trusted = self._options.trust_declared_keys and self._sides.spec(name).key
-        check = check_twin(self._sides.twin(self._warehouse, name, self._scope.settings[name]), not trusted)
-        if self._options.repeated_keys is RepeatedKeys.BLOCK:
-            return check
-        softened = [
-            replace(issue, severity=Severity.WARNING) if issue.issue_type is IssueType.KEY_NOT_UNIQUE else issue
-            for issue in check.issues
-        ]
-        return replace(check, issues=softened)
-
     def _compare(self, tables: Tables, name: str) -> Comparison:
-        check = self._checks[name]
+        check = self._checks[name].result()
         twin = replace(self._sides.twin(tables, name, self._scope.settings[name]), nullable_key=check.nullable_key)
-        has_repeats = any(issue.issue_type is IssueType.KEY_NOT_UNIQUE for issue in check.issues)
-        return compare_table(tables, twin, self._policy(name), self.run_id, has_repeats)
+        return compare_table(tables, twin, self._policy(name), self.run_id, set_repeats_aside=bool(check.repeats))
 
     def _run_group(self, number: int, group: list[str]) -> Iterator[TableOutcome]:
         with self._warehouse.draft() as publication:

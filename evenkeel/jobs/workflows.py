@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from evenkeel.codes import Side
 from evenkeel.errors import InvalidParameter
 from evenkeel.frames import from_records
 from evenkeel.history.trail import issues_of
@@ -15,7 +16,7 @@ from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.run import Run
 from evenkeel.jobs.statistics import GapReport, collect_row_counts, report_gaps
 from evenkeel.model import CATCH_UP, TableConfig, parse_names
-from evenkeel.plans.dictionary import with_presence
+from evenkeel.plans.dictionary import one_side, with_presence
 from evenkeel.plans.gaps import GapFilter, largest_gaps
 
 
@@ -48,13 +49,18 @@ def sync_list(
     return presence.select("table_name", "presence"), outcome
 
 
+def measure_gaps(reconciler: Reconciler) -> GapReport:
+    """Count both sides of every shared table exactly, and store the counts and their gap report."""
+    counts = collect_row_counts(reconciler.warehouse, reconciler.twins(reconciler.shared_tables()))
+    return report_gaps(reconciler.warehouse, one_side(counts, Side.A), one_side(counts, Side.B))
+
+
 def sync_gaps(
     reconciler: Reconciler, selection: GapFilter = GapFilter(), profile: TableConfig = CATCH_UP, *, real: bool = False
 ) -> tuple[GapReport, CatchUp]:
-    """Count every shared table, store the gap report, and catch up the tables that pass the filter."""
+    """Measure the gaps, and catch up the tables that pass the filter."""
     _validate(profile)
-    counts = collect_row_counts(reconciler.warehouse, reconciler.twins(reconciler.shared_tables()))
-    report = report_gaps(reconciler.warehouse, counts.where("side = 'A'"), counts.where("side = 'B'"))
+    report = measure_gaps(reconciler)
     selected = [gap.table_name for gap in largest_gaps(report.details, selection).orderBy("gap_rank").collect()]
     return report, _catch_up(reconciler, selected, profile, real)
 

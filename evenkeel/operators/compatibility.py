@@ -43,6 +43,10 @@ class TwinCheck:
     issues: list[Issue]
     nullable_key: bool = True
 
+    @property
+    def repeats(self) -> list[Issue]:
+        return [issue for issue in self.issues if issue.issue_type is IssueType.KEY_NOT_UNIQUE]
+
 
 def check_twin(twin: Twin, verify_key: bool = True) -> TwinCheck:
     """Check the schemas and, unless told not to, that the key is unique on each side."""

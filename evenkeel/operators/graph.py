@@ -1,18 +1,19 @@
 """Ancestors, load levels and connected groups over `edges(child, parent)`, for tables and rows alike.
 
-Every iteration takes shortcuts that grow geometrically, so a chain of a million links needs dozens of
-steps rather than a million. The state of each step is a written table, and hubs are salted.
+Every iteration doubles its stride along chains, so a chain of a million links needs dozens of steps
+rather than a million. Only where paths interlock do levels and ancestors advance one link per step.
+The state of each step is a written table, and hubs are salted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
-from evenkeel.functions.columns import constants
 from evenkeel.operators.skew import lookup_join
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import LoopState, materialize
@@ -57,16 +58,13 @@ def load_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     The level is null on a cycle, a link to itself included, and anywhere below one.
     """
-    links = _links(edges)
-    walks = LoopState(_first_walks(links))
-    # When the same nodes grow in two steps running, and they are just those with a growing parent, each
-    # has an endless line of ancestors, and no other node can grow again.
-    unsettled = (F.col("grew") != F.col("grew_before")) | (F.col("grew") != F.col("parent_grew"))
-    while walks.advance(_longer_walks(walks.rows, links), unsettled):
+    walks = LoopState(_walks(edges))
+    # Once no walk ends, every open one leads to a node with another, and so on for ever.
+    while walks.advance(_contract(walks.rows, F.max), F.col("ended")):
         pass
-    levelled = nodes.join(walks.rows.select("node", "span", "grew"), "node", "left")
-    level = F.when(F.col("span").isNull(), 0).when(~F.col("grew"), F.col("span")).cast("int")
-    return levelled.withColumn("level", level).drop("span", "grew")
+    longest = walks.rows.groupBy("node").agg(F.max("span").alias("_span"), (F.count("top") > 0).alias("_endless"))
+    level = F.when(F.col("_endless"), None).otherwise(F.coalesce("_span", F.lit(0))).cast("int")
+    return nodes.join(longest, "node", "left").withColumn("level", level).drop("_span", "_endless")
 
 
 def ancestors(starts: DataFrame, edges: DataFrame, max_distance: int | None = None) -> DataFrame:
@@ -75,23 +73,25 @@ def ancestors(starts: DataFrame, edges: DataFrame, max_distance: int | None = No
     The starts themselves are included at distance 0. Further columns of `starts` name separate
     searches, each of which gets its own rows.
     """
-    search = [name for name in starts.columns if name != "node"]
+    spark, search = starts.sparkSession, [name for name in starts.columns if name != "node"]
     limit = _ENDLESS if max_distance is None else max_distance
-    first = starts.distinct().select("*", F.lit(0).cast("long").alias("distance"), *constants(closer=True))
-    links, first = in_parallel(starts.sparkSession, [partial(_links, edges), partial(materialize, first)])
-    reached, walks = LoopState(first), LoopState(_first_walks(links))
-    moving = True
+    first = starts.distinct().selectExpr("*", "0L AS distance", "true AS closer")
+    links, first = in_parallel(spark, [partial(_walks, edges), partial(materialize, first)])
+    reached, walks = LoopState(first), LoopState(links)
+    moving = contracting = True
     while moving:
-        further = _reach_further(reached.rows, search, links, walks.rows, limit)
-        longer = _longer_walks(walks.rows, links)
-        steps = [partial(reached.advance, further, F.col("closer")), partial(walks.advance, longer, F.col("grew"))]
-        moving, _ = in_parallel(starts.sparkSession, steps)
+        hops = links.unionByName(walks.rows.where("span > 1").select(*links.columns))
+        steps = [partial(reached.advance, _reach_further(reached.rows, search, hops, limit), F.col("closer"))]
+        if contracting:
+            shortcuts = _contract(walks.rows, F.min).where("top IS NOT NULL")
+            steps.append(partial(walks.advance, shortcuts, F.col("span") < limit))
+        moving, *open_walks = in_parallel(spark, steps)
+        contracting = any(open_walks)
     return reached.rows.select(*search, "node", F.col("distance").cast("int"))
 
 
-def _reach_further(reached: DataFrame, search: list[str], links: DataFrame, walks: DataFrame, limit: int):
-    """Nodes that just came closer try their links; all nodes try their newest long walk."""
-    hops = links.unionByName(walks.where("span > 1").select(*links.columns))
+def _reach_further(reached: DataFrame, search: list[str], hops: DataFrame, limit: int) -> DataFrame:
+    """Nodes that just came closer try their own links; all nodes try the newest shortcuts."""
     offers = (
         lookup_join(reached, hops, ["node"])
         .where("closer OR span > 1")
@@ -104,33 +104,30 @@ def _reach_further(reached: DataFrame, search: list[str], links: DataFrame, walk
     return by_node.agg(F.min("distance").alias("distance"), closer.alias("closer"))
 
 
-def _links(edges: DataFrame) -> DataFrame:
-    """Edges as walks: from `node` up to `top` in `span` steps."""
+def _walks(edges: DataFrame) -> DataFrame:
+    """Edges as walks from `node` up to `top` in `span` steps. A walk that has ended at a root has no top."""
     complete = edges.select("child", "parent").dropna().distinct()
     return materialize(complete.selectExpr("child AS node", "parent AS top", "1L AS span"))
 
 
-def _first_walks(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("top").alias("top"), F.min("span").alias("span"), *constants(grew=True))
+def _contract(walks: DataFrame, best: Callable[[str], Column]) -> DataFrame:
+    """One step of raking and compressing, in the manner of Miller and Reif. Open walks never multiply.
 
-
-def _longer_walks(walks: DataFrame, links: DataFrame) -> DataFrame:
-    """Keep each node's longest upward walk: a link or its present walk, continued from where that ends."""
-    beginnings = union_all([links, walks.selectExpr("node", "top", "span", "grew AS grew_before")])
-    continuations = walks.selectExpr("node AS top", "top AS next_top", "span AS next_span", "grew AS next_grew")
-    candidates = lookup_join(beginnings, continuations, ["top"], "left").selectExpr(
-        "node",
-        "coalesce(next_top, top) AS top",
-        f"least(span + coalesce(next_span, 0), {_ENDLESS}) AS span",
-        "if(grew_before IS NULL, 0, span) AS span_before",
-        "grew_before",
-        "grew_before IS NULL AND next_grew IS TRUE AS parent_grew",
+    A walk whose top has no open walk ends there. One whose top has a single open walk takes that over.
+    Any other waits. Of the walks between the same two nodes, the `best` span is kept.
+    """
+    tops = walks.groupBy(F.col("node").alias("top")).agg(
+        F.expr("count(top) AS exits"),
+        F.expr("min(top) AS exit"),
+        F.expr("min(span) FILTER (WHERE top IS NOT NULL) AS exit_span"),
+        F.expr("min(span) FILTER (WHERE top IS NULL) AS root_span"),
     )
-    longest = F.max("span")
-    return candidates.groupBy("node").agg(
-        F.max_by("top", "span").alias("top"),
-        longest.alias("span"),
-        ((longest > F.max("span_before")) | (longest == _ENDLESS)).alias("grew"),
-        F.max("grew_before").alias("grew_before"),
-        F.max("parent_grew").alias("parent_grew"),
+    arrived = lookup_join(walks.where("top IS NOT NULL").select("node", "top", "span"), tops, ["top"], "left")
+    onward = f"exits > 0, if(exits = 1, exit, top), least(span + if(exits = 1, exit_span, 0), {_ENDLESS})"
+    to_root = f"coalesce(exits, 0) <= 1, NULL, least(span + coalesce(root_span, 0), {_ENDLESS})"
+    continued = arrived.selectExpr(
+        "node", f"stack(2, {onward}, {to_root}) AS (applies, top, span)", "coalesce(exits, 0) = 0 AS ended"
     )
+    finished = walks.where("top IS NULL").select("node", "top", "span")
+    between = union_all([continued.where("applies"), finished]).groupBy("node", "top")
+    return between.agg(best("span").alias("span"), F.max("ended").alias("ended"))

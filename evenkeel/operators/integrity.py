@@ -69,7 +69,7 @@ def violation_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 def missing_parents(inserted: DataFrame, foreign_keys: Sequence[ForeignKey], parent: Twin) -> DataFrame:
     """Keys of `parent` that rows bound for side B point to and B lacks.
 
-    `waiting_rows` counts the pointers, and `available` tells whether side A has the parent to copy.
+    `waiting_rows` counts the pointers, and `rows_on_a` is 0 unless side A has the parent to copy.
     """
     pointers = union_all(_pointers(inserted, foreign_key, parent) for foreign_key in foreign_keys)
     wanted = pointers.groupBy(*columns(parent.key)).agg(F.count("*").alias("waiting_rows"))
@@ -82,7 +82,7 @@ def missing_lineage(
     """For each table in `twins`, the keys that side B needs before it can take the `inserted` child rows.
 
     Foreign keys are followed on side A, to any depth, through rows that B lacks. `distance` is the
-    fewest steps from an inserted row, and `available` tells whether A has the row to copy.
+    fewest steps from an inserted row, and `rows_on_a` is 0 unless A has the row to copy.
     """
     slots = {name: f"table_{position}" for position, name in enumerate(twins)}
 
@@ -165,8 +165,8 @@ def _pointers(rows: DataFrame, foreign_key: ForeignKey, parent: Twin, *others: C
 
 def _lacking_on_b(wanted: DataFrame, parent: Twin) -> DataFrame:
     lacking = wanted.join(_keys(parent, Side.B), list(parent.key), "left_anti")
-    offered = lacking.join(_keys(parent, Side.A).withColumn("available", F.lit(True)), list(parent.key), "left")
-    return offered.withColumn("available", F.isnotnull("available"))
+    offered = lacking.join(_keys(parent, Side.A).withColumn("_on_a", F.lit(True)), list(parent.key), "left")
+    return offered.groupBy(*columns(wanted.columns)).agg(F.count("_on_a").alias("rows_on_a"))
 
 
 def _node(names: Sequence[str]) -> Column:

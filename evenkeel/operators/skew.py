@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import join_on
-from evenkeel.functions.columns import columns
+from evenkeel.functions.columns import column, columns
 
-# A key counts as hot from this share of the rows, so there are never more than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.002
+# The sketch that finds hot keys reports at most this many, so any other holds under 0.5 percent of the rows.
+_HOT_KEYS = 200
+_SKETCH_SIZE = 1000
+
+# Salted pieces land on tasks at random, so they must be much smaller than a task's share to even out.
+_PIECES_PER_TASK = 32
 
 
 def lookup_join(
@@ -20,24 +25,33 @@ def lookup_join(
     """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key (inner, left, semi or anti).
 
     A lookup under the session's broadcast threshold is left to Spark, which then does not shuffle
-    `rows` at all. Otherwise one extra pass finds the hot keys; their rows are salted over all shuffle
-    partitions, and only their lookup rows are replicated.
+    `rows` at all. Otherwise one extra pass finds the hot keys; each is salted in proportion to its
+    share, and only their lookup rows are replicated.
     """
-    if fits_broadcast(lookup):
+    salts = {} if fits_broadcast(lookup) else _salts_of_hot_keys(rows, on)
+    if not salts:
         return join_on(rows, lookup, on, how, null_safe)
 
-    key_hash = F.xxhash64(*columns(on))
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
-    salts = rows.sparkSession._jconf.numShufflePartitions()
+    key_fields = rows.select(*columns(on)).schema
+    # Equal values hash alike only in the same type.
+    key_hash = F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key_fields.toNullable()))
+    salt_table = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    salt_count = F.when(key_hash.isin(list(salts)), salt_table[key_hash]).otherwise(1)
     # The salt follows from the row itself, so a recomputed task sends every row where the lost one did.
-    row_salt = F.pmod(F.xxhash64(*columns(rows.columns)), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*columns(rows.columns)), salt_count))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The number of salts for the hash of each key that would fill half a task or more."""
+    hashes = rows.select(F.xxhash64(*columns(on)).alias("key"))
+    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS}, {_SKETCH_SIZE})").first()
+    rows_per_task = total / rows.sparkSession._jconf.numShufflePartitions()
+    tasks = {key: count / rows_per_task for key, count in frequent or []}
+    return {key: math.ceil(filled * _PIECES_PER_TASK) for key, filled in tasks.items() if filled >= 0.5}
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame, or else everything it reads, is within the session's broadcast threshold.
 

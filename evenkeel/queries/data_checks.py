@@ -101,7 +101,7 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before the lines are run: the purchases and buyers that their new rows need on side B."""
     twins = shop.twins(spark, data_dir)
     new_lines = integrity.new_rows(twins["PURCHASE_LINE"])
-    outlook = F.when(F.col("available"), IssueType.PARENT_BACKFILLED).otherwise(IssueType.PARENT_BACKFILL_FAILED)
+    outlook = F.when(F.col("rows_on_a") > 0, IssueType.PARENT_BACKFILLED).otherwise(IssueType.PARENT_BACKFILL_FAILED)
     return union_all(
         integrity.missing_parents(new_lines, [foreign_key], twins[foreign_key.parent]).select(
             *constants(parent_table=foreign_key.parent),

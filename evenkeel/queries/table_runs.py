@@ -74,10 +74,10 @@ def sync_with_parent_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     options = RunOptions(backfill=Backfill.PARENTS)
     reconciler = _synced(spark, data_dir, shop.PURCHASE, Policy(Direction.A_TO_B), None, options, [shop.BUYER])
     buyers = reconciler.read("BUYER", Side.B)
-    needed = reconciler.warehouse.read(backfill_table("PURCHASE", "BUYER"), "buyer_id bigint, available boolean")
+    needed = reconciler.warehouse.read(backfill_table("PURCHASE", "BUYER"), "buyer_id bigint, rows_on_a bigint")
     like_side_a = [name for name in reconciler.read("BUYER", Side.A).columns if name in buyers.columns]
     order = dict.fromkeys(like_side_a + buyers.columns)
-    return buyers.join(needed, "buyer_id", "left").select(*order, F.isnotnull("available").alias("backfilled"))
+    return buyers.join(needed, "buyer_id", "left").select(*order, F.isnotnull("rows_on_a").alias("backfilled"))
 
 
 def backfill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,9 @@ def backfill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def copied(parent: TableSpec) -> DataFrame:
         (key,) = parent.key
-        needed = warehouse.read(backfill_table("PURCHASE_LINE", parent.name), f"{key} bigint, distance int, available boolean")
-        return needed.where("available").select(*constants(table_name=parent.name), F.col(key).alias("row_id"), "distance")
+        none_needed = f"{key} bigint, distance int, rows_on_a bigint"
+        keys = warehouse.read(backfill_table("PURCHASE_LINE", parent.name), none_needed).where("rows_on_a > 0")
+        return keys.select(*constants(table_name=parent.name), F.col(key).alias("row_id"), "distance")
 
     return union_all(map(copied, parents))
 

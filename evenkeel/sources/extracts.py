@@ -21,6 +21,7 @@ FORMATS = ("parquet", "orc", *TEXT_FORMATS)
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

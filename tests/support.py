@@ -9,13 +9,43 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from evenkeel.frames import as_struct, from_records
+
+# Without broadcasts and coalescing, small inputs take the same paths as very large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def _records(schema: str, rows: Iterable[tuple]) -> list[dict]:
+    names = as_struct(schema).names
+    return [dict(zip(names, row, strict=True)) for row in rows]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    return from_records(spark, _records(schema, rows), schema)
+
+
+def write_parquet(path: Path, schema: str, rows: Iterable[tuple]) -> str:
+    """Write one Parquet file without a Spark job, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(_records(schema, rows), to_arrow_schema(as_struct(schema))), path)
+    return str(path)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a frame, and return its physical plan as it was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every Parquet table in the folder."""
     connection = duckdb.connect()
