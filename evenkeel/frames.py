@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,10 +43,14 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def row_per_aggregate(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """Evaluate like structs of aggregates in a single pass, and return each as a row, even for no input."""
+    return rows.agg(F.array(*structs).alias("structs")).select(F.inline("structs"))
+
+
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns, in which null may match null."""
-    if not null_safe:
-        return left.join(right, list(on), how)
+    """An inner, left, semi or anti join on equally named columns. The columns of `left` keep their order."""
     renamed = {name: f"_right_{position}" for position, name in enumerate(on)}
-    same = all_of(column(name).eqNullSafe(column(other)) for name, other in renamed.items())
+    pairs = [(column(name), column(other)) for name, other in renamed.items()]
+    same = all_of(x.eqNullSafe(y) if null_safe else x == y for x, y in pairs)
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

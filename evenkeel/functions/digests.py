@@ -43,7 +43,7 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
         case T.DecimalType():
             return _decimal_text(value, data_type)
         case T.FloatType() | T.DoubleType():
-            return _without_needless_zeros(_float_text(value))
+            return _float_text(value)
         case T.TimestampNTZType():
             return _time_text(value)
         case T.TimestampType():
@@ -56,26 +56,26 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
 
 
 def _decimal_text(value: Column, data_type: T.DecimalType) -> Column:
-    if data_type.scale <= 6:
-        return _without_needless_zeros(value.cast("string"))
-    # Outside ANSI mode, the cast writes tiny values with an exponent.
-    pattern = f"MI{'9' * (data_type.precision - data_type.scale)}.{'0' * data_type.scale}"
-    return F.when(value == 0, "0").otherwise(_without_needless_zeros(F.trim(F.to_char(value, F.lit(pattern)))))
+    if data_type.scale == 0:
+        return value.cast("string")
+    digits = F.abs(value).cast("string")
+    if data_type.scale > 6:
+        # Outside ANSI mode, the cast writes such small values with an exponent.
+        pattern = f"{'9' * (data_type.precision - data_type.scale)}.{'0' * data_type.scale}"
+        digits = F.trim(F.to_char(F.abs(value), F.lit(pattern)))
+    significant = F.rtrim(F.trim(digits, F.lit("0")), F.lit("."))
+    return F.when(value > 0, significant).when(value < 0, F.concat(F.lit("-"), significant)).when(value == 0, "0")
 
 
 def _float_text(value: Column) -> Column:
     """Negative zero equals zero, so it must read the same."""
-    return F.when(value == 0, "0").otherwise(value.cast("string"))
-
-
-def _without_needless_zeros(number: Column) -> Column:
-    return F.regexp_replace(number, r"\.0+$|(\.\d*[1-9])0+$|(?<!\d)0(?=\.\d*[1-9])", "$1")
+    return F.when(value == 0, "0").otherwise(F.regexp_replace(value.cast("string"), r"\.0$|(?<!\d)0(?=\.)", ""))
 
 
 def _time_text(time: Column) -> Column:
-    text = time.cast("string")
-    fraction = F.split_part(text, F.lit("."), F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 9, "0"))
+    """The cast drops trailing zeros of the fraction, and the point if none is left."""
+    with_fraction = F.substring_index(F.concat(time.cast("string"), F.lit(".")), ".", 2)
+    return F.rpad(with_fraction, len("2025-01-01 00:00:00.000000000"), "0")
 
 
 def portable_text(fields: Sequence[T.StructField], *qualifier: str, large: Collection[str] = ()) -> Column:

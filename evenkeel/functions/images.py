@@ -40,4 +40,5 @@ def parse_image(image: Column) -> Column:
     """
     quoted = F.regexp_replace(image, f"{_JSON_STRING}|{_JSON_NUMBER_MEMBER}", '$2"$1$3"')
     pair = F.from_json(F.concat(F.lit("["), quoted, F.lit(",{}]")), "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    # Naming the pair in a lambda keeps Spark from parsing the image once for each use.
+    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.codes import DIRECTION_FORCED, Strategy
@@ -78,15 +78,11 @@ def causes(conflicts: DataFrame) -> DataFrame:
 
     `cause` is COLUMN, NOT_IN_IMAGE if the images are equal (so a large value differs), or UNREADABLE.
     """
-    a, b = F.col("image_a"), F.col("image_b")
-
-    def differs(member: Column) -> Column:
-        return ~F.try_element_at(a, member).eqNullSafe(F.try_element_at(b, member))
-
-    images = conflicts.select("table_name", *(parse_image(F.col(f"value_{s}")).alias(f"image_{s}") for s in "ab"))
-    members = F.filter(F.array_union(F.map_keys(a), F.map_keys(b)), differs)
-    findings = images.select(
-        "table_name", (a.isNull() | b.isNull()).alias("unreadable"), F.explode_outer(members).alias("column_name")
+    images = [parse_image(F.col(name)) for name in ("value_a", "value_b")]
+    compared = conflicts.select("table_name", F.map_zip_with(*images, lambda _, a, b: a.eqNullSafe(b)).alias("same"))
+    members = F.map_keys(F.map_filter("same", lambda _, same: ~same))
+    findings = compared.select(
+        "table_name", F.isnull("same").alias("unreadable"), F.explode_outer(members).alias("column_name")
     )
     cause = F.when(F.col("unreadable"), "UNREADABLE").when(F.isnull("column_name"), "NOT_IN_IMAGE").otherwise("COLUMN")
     return findings.groupBy("table_name", cause.alias("cause"), "column_name").agg(F.count("*").alias("conflict_rows"))

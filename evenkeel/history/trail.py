@@ -27,8 +27,9 @@ class ControlTable:
         return tables.read(self.name, self.schema)
 
     def stage(self, tables: Tables, rows: DataFrame | Iterable[Mapping]) -> Files:
-        is_frame = isinstance(rows, DataFrame)
-        return tables.stage(conform(rows, self.schema) if is_frame else from_records(tables.spark, rows, self.schema))
+        if isinstance(rows, DataFrame):
+            return tables.stage(conform(rows, self.schema))
+        return tables.stage(from_records(tables.spark, rows, self.schema))
 
     def append(self, draft: Draft, rows: DataFrame | Iterable[Mapping]) -> Files:
         files = self.stage(draft, rows)

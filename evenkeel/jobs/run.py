@@ -208,7 +208,8 @@ class Run:
     def _compare(self, tables: Tables, name: str) -> Comparison:
         check = self._checks[name].result()
         twin = replace(self._sides.twin(tables, name, self._scope.settings[name]), nullable_key=check.nullable_key)
-        return compare_table(tables, twin, self._policy(name), self.run_id, set_repeats_aside=bool(check.repeats))
+        fingerprint_by = self._sides.spec(name).fingerprint_by
+        return compare_table(tables, twin, self._policy(name), self.run_id, bool(check.repeats), fingerprint_by)
 
     def _run_group(self, number: int, group: list[str]) -> Iterator[TableOutcome]:
         with self._warehouse.draft() as publication:

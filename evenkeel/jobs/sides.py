@@ -104,21 +104,22 @@ class Sides:
             if not rows.where(any_of(part.isNull() for part in columns(twin.key))).isEmpty():
                 raise WriteRefused(f"rows of {twin.name} with a null in their key cannot be merged into a database")
 
-    def write(self, draft: Draft, twin: Twin, side: Side, rows: DataFrame, replaced_keys: DataFrame | None = None):
-        """Add rows to a side, in place of those with `replaced_keys`. Pure inserts rewrite nothing."""
+    def write(self, draft: Draft, twin: Twin, side: Side, rows: DataFrame, replaced: DataFrame | None = None) -> Files:
+        """Add rows to a side, in place of those with the `replaced` keys, and return their files."""
         table = side_table(twin.name, side)
         if not self._is_stored(draft, table):
             extract = self._extract(draft, table)
             draft.put(table, _as_files(draft, extract, self.read(draft, twin.name, side)))
             self._record(draft, table, extract)
-        if replaced_keys is None:
-            draft.append(table, rows)
+        if replaced is None:
+            written = draft.append(table, rows)
         else:
-            draft.upsert(table, rows, replaced_keys, twin.nullable_key)
+            written = draft.upsert(table, rows, replaced, twin.nullable_key)
         if self._remote(twin.name, side):
-            own_names = [twin.fields(side)[name.upper()].name for name in twin.synced]
-            draft.append(f"outbox/{table}", rows.select(*columns(own_names)).toDF(*own_names))
-            draft.set_note(f"outbox/{table}", own_names[: len(twin.key)])
+            synced = StructType([twin.fields(side)[name.upper()] for name in twin.synced])
+            draft.add(f"outbox/{table}", Files(synced, written.paths))
+            draft.set_note(f"outbox/{table}", synced.names[: len(twin.key)])
+        return written
 
     def send_changes(self, draft: Draft) -> None:
         """Merge what was written to remote tables into their databases, in the order of writing."""

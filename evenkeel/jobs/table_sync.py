@@ -6,18 +6,20 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.codes import DiffType, Side
 from evenkeel.frames import union_all
+from evenkeel.functions.columns import columns, total
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import CONFLICT_LOG, stamp_conflicts
-from evenkeel.jobs.sides import Sides
+from evenkeel.jobs.sides import Sides, side_table
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.keys import repeated_keys
-from evenkeel.operators.skew import lookup_join
+from evenkeel.operators.skew import broadcast_within_limit, lookup_join
+from evenkeel.operators.volumes import changed_groups_only
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import materialize
 from evenkeel.sources.warehouse import Draft, Files, Tables
@@ -29,6 +31,11 @@ def differences_table(name: str) -> str:
     return f"differences/{name}"
 
 
+def written_table(name: str, side: Side) -> str:
+    """The warehouse table with the rows that the latest run wrote to a side. It shares the side's files."""
+    return f"written/{side_table(name, side)}"
+
+
 def set_aside_table(name: str) -> str:
     """The warehouse table with the rows of both sides that the latest run skipped for their repeated keys."""
     return f"set_aside/{name}"
@@ -42,6 +49,7 @@ class Comparison:
     policy: Policy
     started: datetime
     found: dict[str, int]
+    key_bytes: int
     differences: Files
     conflicts: Files | None
     set_aside: Files | None
@@ -49,26 +57,38 @@ class Comparison:
     def read_differences(self) -> DataFrame:
         return self.differences.read(self.twin.a.sparkSession)
 
+    def differing_keys(self) -> DataFrame:
+        """Broadcast if they were measured to be few, so that an update does not shuffle its target."""
+        return broadcast_within_limit(resolve.differing_keys(self.twin, self.read_differences()), self.key_bytes)
+
     def new_rows_for_b(self) -> DataFrame:
         return self.read_differences().where(F.col("diff_type") == DiffType.INSERT_TO_B).select(f"{Side.A}.*")
 
 
-def compare_table(tables: Tables, twin: Twin, policy: Policy, run_id: int, set_repeats_aside: bool) -> Comparison:
-    """Read both sides once. Counts, conflicts and writes all derive from the staged differences."""
+def compare_table(
+    tables: Tables, twin: Twin, policy: Policy, run_id: int, set_repeats_aside: bool, fingerprint_by: str | None
+) -> Comparison:
+    """Compare the sides once. Counts, conflicts and writes all derive from the staged differences."""
     started, set_aside, conflicts = utc_now(), None, None
     if set_repeats_aside:
         twin, repeats = _split_off_repeats(twin)
         set_aside = tables.stage(repeats)
-    differences, found = tables.stage_measured(compare.differences(twin), **compare.type_counts())
+    if fingerprint_by:
+        twin = changed_groups_only(twin, F.expr(fingerprint_by))
+    measures = {**compare.type_counts(), "key_bytes": _differing_key_bytes(twin)}
+    differences, found = tables.stage_measured(compare.differences(twin), **measures)
+    key_bytes = found.pop("key_bytes")
     if found[DiffType.CONFLICT_CANDIDATE]:
         records = resolve.conflict_records(twin, differences.read(tables.spark), policy)
         conflicts = CONFLICT_LOG.stage(tables, stamp_conflicts(records, run_id, utc_now()))
-    return Comparison(twin, policy, started, found, differences, conflicts, set_aside)
+    return Comparison(twin, policy, started, found, key_bytes, differences, conflicts, set_aside)
 
 
 def record_findings(draft: Draft, comparison: Comparison) -> None:
     draft.put(differences_table(comparison.twin.name), comparison.differences)
     draft.put(set_aside_table(comparison.twin.name), comparison.set_aside)
+    for side in Side:
+        draft.put(written_table(comparison.twin.name, side), Files(comparison.twin.rows(side).schema))
     if comparison.conflicts:
         draft.add(CONFLICT_LOG.name, comparison.conflicts)
 
@@ -83,12 +103,20 @@ def write_sides(draft: Draft, sides: Sides, comparison: Comparison, dry_run: boo
         sides.enforce_limits(twin, side, rows)
         if not dry_run:
             updates = policy.updates(side) and found[DiffType.CONFLICT_CANDIDATE]
-            sides.write(draft, twin, side, rows, resolve.differing_keys(twin, differences) if updates else None)
+            written = sides.write(draft, twin, side, rows, comparison.differing_keys() if updates else None)
+            draft.put(written_table(twin.name, side), written)
 
     changed = [side for side in Side if any(found[kind] for kind in resolve.written_types(policy, side))]
     in_parallel(draft.spark, [partial(write, side) for side in changed])
 
 
+def _differing_key_bytes(twin: Twin) -> Column:
+    """An aggregate over differences: an upper bound on the size of the differing keys as rows in memory."""
+    text = F.struct(*columns(twin.key, Side.A)).cast("string")
+    row_bytes = F.octet_length(text) + 8 + 16 * len(twin.key)
+    return total(F.when(F.col("diff_type") == DiffType.CONFLICT_CANDIDATE, row_bytes))
+
+
 def _split_off_repeats(twin: Twin) -> tuple[Twin, DataFrame]:
     """The twin without the keys that repeat on either side, and the rows that have such keys."""
     keys = materialize(repeated_keys(twin))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from functools import cache
+from dataclasses import replace
+from functools import partial
 
 from evenkeel.codes import IssueType, Severity, Side
-from evenkeel.frames import union_all
-from evenkeel.functions.columns import constants
 from evenkeel.jobs.sides import Sides
-from evenkeel.model import TableConfig
+from evenkeel.model import ForeignKey, TableConfig
 from evenkeel.operators.compatibility import Issue
-from evenkeel.operators.integrity import orphans, violation_counts
+from evenkeel.operators.integrity import violation_counts
+from evenkeel.session import in_parallel
 from evenkeel.sources.warehouse import Tables
 from evenkeel.twin import Twin
 
@@ -29,20 +29,22 @@ def count_violations(
     Old violations are tolerated, since refusing them would block every run until someone repairs them.
     """
 
-    @cache
-    def twin(tables: Tables, name: str) -> Twin:
-        return sides.twin(tables, name, settings.get(name, TableConfig()))
+    def before_and_after(name: str, side: Side) -> Twin:
+        old, new = (sides.twin(tables, name, settings.get(name, TableConfig())) for tables in (before, after))
+        return replace(old, a=old.rows(side), b=new.rows(side))
+
+    def count(child: str, link: ForeignKey, side: Side) -> dict:
+        counts = violation_counts(before_and_after(child, side), link, before_and_after(link.parent, side))
+        return {"side": side, "table_name": child, "column_name": link.label, **counts.first().asDict()}
 
     checks = [
-        violation_counts(
-            *(orphans(twin(tables, child), fk, twin(tables, fk.parent), side) for tables in (before, after))
-        ).select("*", *constants(side=side, table_name=child, column_name=fk.label))
+        partial(count, child, link, side)
         for child in children
-        for fk in sides.spec(child).foreign_keys
-        if sides.exists(before, fk.parent, Side.A)
+        for link in sides.spec(child).foreign_keys
+        if sides.exists(before, link.parent, Side.A)
         for side in written_sides
     ]
-    return [row.asDict() for row in union_all(checks).collect()] if checks else []
+    return in_parallel(before.spark, checks)
 
 
 def violation_issue(record: Mapping) -> Issue:

@@ -87,7 +87,8 @@ class TableSpec:
     """What files do not say about a table: its key, its foreign keys and what each side refuses to store.
 
     `large_columns` names long text and binary columns. They are compared by digest and left out of
-    logged row images.
+    logged row images. `fingerprint_by` is a SQL expression over compared columns, such as
+    `to_date(placed_at)`; a run then skips the groups of rows whose fingerprints agree.
     """
 
     name: str
@@ -96,6 +97,7 @@ class TableSpec:
     large_columns: tuple[str, ...] = ()
     limits_a: tuple[Limit, ...] = ()
     limits_b: tuple[Limit, ...] = ()
+    fingerprint_by: str | None = None
 
     def __post_init__(self) -> None:
         _convert(self, name=_table_name, key=_columns, large_columns=_columns)

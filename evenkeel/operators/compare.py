@@ -13,6 +13,7 @@ from evenkeel.codes import DiffType, IssueType, Side
 from evenkeel.frames import join_on, union_all
 from evenkeel.functions.columns import all_of, any_of, column, columns, constants
 from evenkeel.functions.digests import exact_digest
+from evenkeel.operators.skew import fits_broadcast
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
@@ -96,23 +97,19 @@ def count_differences(twin: Twin) -> DataFrame:
 def differences(twin: Twin) -> DataFrame:
     """`diff_type` and the whole stored rows, as structs `A` and `B`, wherever the sides disagree.
 
-    Narrow rows are compared in a single shuffle. Wide rows are compared by digest first and fetched
-    only for the keys that differ; while those are few, the wide rows are scanned but never shuffled.
+    Narrow or small tables are compared in a single shuffle. Wide rows are compared by digest first and
+    fetched only for the keys that differ; while those are few, the rows are scanned but never shuffled.
     """
-    if twin.is_wide:
-        twin = restricted(twin, materialize(classify(twin).drop("diff_type")), "left_semi")
+    if twin.is_wide and not (fits_broadcast(twin.a) and fits_broadcast(twin.b)):
+        keys = materialize(classify(twin).drop("diff_type"))
+        a, b = (join_on(twin.rows(side), keys, twin.key, "left_semi", twin.nullable_key) for side in Side)
+        twin = replace(twin, a=a, b=b)
     images = [
         F.when(~absent_from(side), F.struct(*columns(twin.rows(side).columns, side))).alias(side) for side in Side
     ]
     return paired(twin).select(diff_type(twin), *images).where("diff_type IS NOT NULL")
 
 
-def restricted(twin: Twin, keys: DataFrame, how: str) -> Twin:
-    """The twin with only (`left_semi`) or without (`left_anti`) the given keys."""
-    a, b = (join_on(twin.rows(side), keys, twin.key, how, twin.nullable_key) for side in Side)
-    return replace(twin, a=a, b=b)
-
-
 def state_view(twin: Twin, shown: Sequence[str]) -> DataFrame:
     """Every key with its `state`, and the `shown` columns of both sides as `name_a` and `name_b`."""
     slim = slimmed(twin, shown)

@@ -28,36 +28,35 @@ def new_rows(twin: Twin) -> DataFrame:
     return join_on(twin.a, twin.b.select(*columns(twin.key)), twin.key, "left_anti", twin.nullable_key)
 
 
-def orphans(child: Twin, foreign_key: ForeignKey, parent: Twin, side: Side) -> DataFrame:
-    """Structs `child_key` and `parent_key` of the child rows whose parent is missing on their side."""
-    pointers = _pointers(child.rows(side), foreign_key, parent, F.struct(*columns(child.key)).alias("child_key"))
-    dangling = lookup_join(pointers, _keys(parent, side), parent.key, "left_anti")
-    return dangling.select("child_key", F.struct(*columns(parent.key)).alias("parent_key"))
+def orphans(child: Twin, foreign_key: ForeignKey, parent: Twin) -> DataFrame:
+    """The child rows whose parent is missing on their `side`, and whether it is `on_other_side`.
 
-
-def orphans_of_both_sides(child: Twin, foreign_key: ForeignKey, parent: Twin) -> DataFrame:
-    """Like `orphans`, with the `side`, and whether the parent is `on_other_side`. One join serves both."""
+    Rows are named by the structs `child_key` and `parent_key`. The dangling keys are found first, by an
+    aggregation, so the children themselves are shuffled only if those keys are many.
+    """
     child_key = F.struct(*columns(child.key)).alias("child_key")
-    pointers = union_all(_pointers(child.rows(s), foreign_key, parent, child_key, *constants(side=s)) for s in Side)
-    holders = stacked(parent, parent.key).groupBy(*columns(parent.key)).agg(*side_counts())
-    on_own_side = F.when(F.col("side") == Side.A, F.col("rows_a")).otherwise(F.col("rows_b"))
-    return (
-        lookup_join(pointers, holders, parent.key, "left")
-        .where(F.coalesce(on_own_side, F.lit(0)) == 0)
-        .select(
-            "side",
-            "child_key",
-            F.struct(*columns(parent.key)).alias("parent_key"),
-            on_own_side.isNotNull().alias("on_other_side"),
-        )
+    pointers = union_all(_pointers(child.rows(s), foreign_key, parent, child_key, *constants(_from=s)) for s in Side)
+    mentions = union_all([pointers.drop("child_key"), stacked(parent, parent.key)])
+
+    def dangles_on(side: Side) -> Column:
+        return F.when((F.count_if(F.col("_from") == side) > 0) & (F.count_if(F.col("_side") == side) == 0), side)
+
+    keys = mentions.groupBy(*columns(parent.key)).agg(
+        F.array(*map(dangles_on, Side)).alias("_from"), (F.count("_side") > 0).alias("on_other_side")
+    )
+    dangling = materialize(keys.withColumn("_from", F.explode("_from")).where("_from IS NOT NULL"))
+    return lookup_join(pointers, dangling, [*parent.key, "_from"]).select(
+        F.col("_from").alias("side"), "child_key", F.struct(*columns(parent.key)).alias("parent_key"), "on_other_side"
     )
 
 
-def violation_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row comparing the `orphans` before and after a write. New means another row or another value."""
-    marked = union_all([before.withColumn("old", F.lit(True)), after.withColumn("old", F.lit(False))])
-    seen = marked.groupBy("child_key", "parent_key").agg(
-        F.bool_or("old").alias("before"), F.bool_or(~F.col("old")).alias("after")
+def violation_counts(child: Twin, foreign_key: ForeignKey, parent: Twin) -> DataFrame:
+    """One row of `orphans` counts, for twins whose side A is a table before a write and side B after it.
+
+    A violation is new unless the same row already had it with the same value.
+    """
+    seen = orphans(child, foreign_key, parent).groupBy("child_key", "parent_key").agg(
+        F.bool_or(F.col("side") == Side.A).alias("before"), F.bool_or(F.col("side") == Side.B).alias("after")
     )
     return seen.agg(
         F.count_if("before").alias("violations_before"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.codes import Side
+from evenkeel.frames import row_per_aggregate
 from evenkeel.functions.columns import any_of, column, columns, constants, total
 from evenkeel.operators.compare import side_counts, stacked
 from evenkeel.twin import Twin
@@ -26,7 +27,7 @@ def key_profile(twin: Twin) -> DataFrame:
             total(F.when(has_null, rows)).alias("null_key_rows"),
         )
 
-    sides = _rows_per_key(twin).agg(F.array(*map(profile, Side)).alias("sides")).select(F.inline("sides"))
+    sides = row_per_aggregate(_rows_per_key(twin), map(profile, Side))
     return sides.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evenkeel.codes import Side
+from evenkeel.frames import row_per_aggregate
 from evenkeel.functions.columns import column, constants
 from evenkeel.functions.limits import breaks_limit
 from evenkeel.model import Limit
@@ -37,7 +38,7 @@ def column_evidence(rows: DataFrame, number_type: str = "decimal(38,3)") -> Data
             max_scale=(F.max(_decimals_needed(value, field.dataType)) if exact else nothing).cast("int"),
         )
 
-    return _row_per_measure(rows, map(evidence, rows.schema))
+    return row_per_aggregate(rows, map(evidence, rows.schema))
 
 
 def _decimals_needed(value: Column, data_type: T.DataType) -> Column:
@@ -59,7 +60,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
             name, num_rows=F.count("*"), num_nulls=F.count_if(value.isNull()), num_distinct=F.hll_sketch_estimate(sketch)
         )
 
-    return _row_per_measure(rows, map(statistics, rows.columns))
+    return row_per_aggregate(rows, map(statistics, rows.columns))
 
 
 def limit_losses(rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
@@ -70,7 +71,7 @@ def limit_losses(rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
         lost = F.count_if(breaks_limit(limit, types.get(limit.column.upper())))
         return _measures(limit.column, limit=F.lit(str(limit)), row_count=F.count("*"), lost_rows=lost)
 
-    return _row_per_measure(rows, map(losses, limits))
+    return row_per_aggregate(rows, map(losses, limits))
 
 
 def column_drift(twin: Twin) -> DataFrame:
@@ -92,13 +93,9 @@ def column_drift(twin: Twin) -> DataFrame:
             sole_cause_rows=F.count_if(different & F.col("single_cause")),
         )
 
-    return _row_per_measure(flags, (drift(position, name) for position, name in enumerate(twin.values)))
+    return row_per_aggregate(flags, (drift(position, name) for position, name in enumerate(twin.values)))
 
 
 def _measures(column_name: str, **aggregates: Column) -> Column:
     named = (value.alias(name) for name, value in aggregates.items())
     return F.struct(*constants(column_name=column_name.upper()), *named)
-
-
-def _row_per_measure(rows: DataFrame, measures: Iterable[Column]) -> DataFrame:
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))

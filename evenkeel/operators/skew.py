@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, and broadcasts behind a size check."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ _SKETCH_SIZE = 1000
 # Salted pieces land on tasks at random, so they must be much smaller than a task's share to even out.
 _PIECES_PER_TASK = 32
 
+# Spark applies its broadcast threshold to compressed files, which grow about this much when read.
+_EXPANSION = 4
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -47,11 +50,17 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each key that would fill half a task or more."""
     hashes = rows.select(F.xxhash64(*columns(on)).alias("key"))
     total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS}, {_SKETCH_SIZE})").first()
-    rows_per_task = total / rows.sparkSession._jconf.numShufflePartitions()
+    rows_per_task = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = {key: count / rows_per_task for key, count in frequent or []}
     return {key: math.ceil(filled * _PIECES_PER_TASK) for key, filled in tasks.items() if filled >= 0.5}
 
 
+def broadcast_within_limit(frame: DataFrame, measured_bytes: int) -> DataFrame:
+    """Hint a broadcast only if the frame's measured size in memory is within the session's threshold."""
+    fits = measured_bytes <= _EXPANSION * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(frame) if fits else frame
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame, or else everything it reads, is within the session's broadcast threshold.
 

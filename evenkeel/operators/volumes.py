@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,20 @@ from evenkeel.functions.columns import column, columns, constants
 from evenkeel.functions.digests import quick_hash
 from evenkeel.functions.gaps import gap_columns, volume_verdict
 from evenkeel.operators.compare import absent_from, diff_type, paired, side_counts, slimmed, stacked
+from evenkeel.operators.skew import lookup_join
+from evenkeel.session import in_parallel
+from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
 
 def row_counts(spark: SparkSession, twins: Iterable[Twin]) -> DataFrame:
-    """`table_name`, `side` and exact `num_rows` for both sides of every twin, from a single job."""
-    sides = [({"table_name": twin.name, "side": side}, twin.rows(side)) for twin in twins for side in Side]
-    even_if_empty = from_records(spark, [label for label, _ in sides], "table_name string, side string, counted int")
-    marks = union_all([even_if_empty, *(rows.select(*constants(**label, counted=1)) for label, rows in sides)])
-    return marks.groupBy("table_name", "side").agg(F.count("counted").alias("num_rows"))
+    """`table_name`, `side` and exact `num_rows` for both sides of every twin. No column is read."""
+
+    def count(twin: Twin, side: Side) -> dict[str, object]:
+        return {"table_name": twin.name, "side": side, "num_rows": twin.rows(side).count()}
+
+    counts = in_parallel(spark, [partial(count, twin, side) for twin in twins for side in Side])
+    return from_records(spark, counts, "table_name string, side string, num_rows bigint")
 
 
 def volumes(counts: DataFrame) -> DataFrame:
@@ -81,6 +88,27 @@ def group_fingerprints(twin: Twin, groups: Mapping[str, Column]) -> DataFrame:
     return prints.withColumn("in_sync", F.col("fingerprint_a").eqNullSafe(F.col("fingerprint_b")))
 
 
+def changed_groups_only(twin: Twin, group: Column) -> Twin:
+    """The twin without the groups whose fingerprints agree. It has the same differences.
+
+    This trades one more scan for not shuffling the agreeing rows, which pays when old data rarely
+    changes. A row that moved between groups changes both, so it still meets its counterpart.
+    """
+    changed = materialize(group_fingerprints(twin, {"_group": group}).where("NOT in_sync").select("_group"))
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.withColumn("_group", group), changed, ["_group"], "left_semi", True).drop("_group")
+
+    return replace(twin, a=narrowed(twin.a), b=narrowed(twin.b))
+
+
+def key_fingerprints(versions: Mapping[str, DataFrame], key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Any number of versions of a table in one shuffle: per key, each version's hash of `values`, or null."""
+    row_hash = quick_hash(columns(values))
+    hashed = union_all(rows.select(*columns(key), row_hash.alias(name)) for name, rows in versions.items())
+    return hashed.groupBy(*columns(key)).agg(*(F.max(name).alias(name) for name in versions))
+
+
 def _named(groups: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in groups.items()]
 

@@ -49,17 +49,15 @@ def matching_key(declared: Column) -> Column:
     return F.coalesce(declared["column_names"], F.when(F.size("key_columns") > 0, F.col("key_columns")))
 
 
-def is_unsupported(side: Side) -> Column:
-    return column(side, "type_owner").isNotNull() | column(side, "data_type").isin(*UNSUPPORTED_TYPES)
+def is_unsupported(definition: Column) -> Column:
+    return definition["type_owner"].isNotNull() | definition["data_type"].isin(*UNSUPPORTED_TYPES)
 
 
 def paired_members(tables: DataFrame, members: str, name: str, *kept: str) -> DataFrame:
     """Match the lists `members_a` and `members_b` by `name`: a row each, with structs `A` and `B` or null."""
-    indexed = tables.select(
-        *kept, *(F.map_from_arrays(f"{members}_{s}.{name}", f"{members}_{s}").alias(f"index_{s}") for s in "ab")
-    )
-    named = indexed.withColumn(name, F.explode(F.array_union(F.map_keys("index_a"), F.map_keys("index_b"))))
-    return named.select(*kept, name, *(F.try_element_at(f"index_{side.lower()}", name).alias(side) for side in Side))
+    indexes = [F.map_from_arrays(f"{members}_{side}.{name}", f"{members}_{side}") for side in "ab"]
+    pairs = F.map_zip_with(*indexes, lambda key, a, b: F.struct(key.alias(name), a.alias(Side.A), b.alias(Side.B)))
+    return tables.select(*kept, F.inline(F.map_values(pairs)))
 
 
 def effective_keys(dictionary: DataFrame, configuration: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def column_treatments(dictionary: DataFrame, configuration: DataFrame) -> DataFr
     name = F.col("column_name")
     treatment = (
         F.when(F.isnull(Side.A) | F.isnull(Side.B), "ONE_SIDED")
-        .when(is_unsupported(Side.A), "UNSUPPORTED")
+        .when(is_unsupported(column(Side.A)), "UNSUPPORTED")
         .when(F.array_contains("key", name), "KEY")
         .when(F.array_contains("excluded_columns", name), "EXCLUDED")
         .when(column(Side.A, "data_type").isin(*LARGE_TYPES), "LARGE_VALUE")

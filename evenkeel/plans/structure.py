@@ -17,10 +17,12 @@ def structural_issues(dictionary: DataFrame, checked: DataFrame) -> DataFrame:
 
     A table that is missing on a side, or has no key, gets no column issues.
     """
-    sides = both_sides(dictionary.withColumn("declared", declared_key("key_defs")), "column_defs", "declared", how="full")
+    keyed = dictionary.withColumn("declared", declared_key("key_defs"))
+    sides = both_sides(keyed, "side", "column_defs", "declared", how="full")
     tables = checked.select("table_name", "key_columns").join(sides, "table_name", "left")
     tables = tables.withColumn("key", matching_key(F.col("declared_a")))
-    comparable = tables.dropna(subset=["column_defs_a", "column_defs_b", "key"])
+    suspect = (F.col("column_defs_a") != F.col("column_defs_b")) | F.exists("column_defs_a", is_unsupported)
+    comparable = tables.where("side_a IS NOT NULL AND side_b IS NOT NULL AND key IS NOT NULL").where(suspect)
     return union_all([_column_issues(comparable), _table_issues(tables)]).where("issue_type IS NOT NULL")
 
 
@@ -33,8 +35,8 @@ def blocking_summary(issues: DataFrame) -> DataFrame:
 def _table_issues(tables: DataFrame) -> DataFrame:
     key, key_of_b = F.col("key"), F.col("declared_b.column_names")
     fatal = (
-        F.when(F.isnull("column_defs_a"), IssueType.MISSING_IN_A)
-        .when(F.isnull("column_defs_b"), IssueType.MISSING_IN_B)
+        F.when(F.isnull("side_a"), IssueType.MISSING_IN_A)
+        .when(F.isnull("side_b"), IssueType.MISSING_IN_B)
         .when(key.isNull(), IssueType.PK_MISSING)
     )
     return tables.select(
@@ -50,7 +52,7 @@ def _column_issues(tables: DataFrame) -> DataFrame:
     left_out = (
         F.when(F.isnull(Side.A), IssueType.MISSING_IN_A)
         .when(F.isnull(Side.B), IssueType.MISSING_IN_B)
-        .when(is_unsupported(Side.A) | is_unsupported(Side.B), IssueType.UNSUPPORTED_TYPE)
+        .when(is_unsupported(column(Side.A)) | is_unsupported(column(Side.B)), IssueType.UNSUPPORTED_TYPE)
     )
     mismatch = F.when(differs("data_type"), IssueType.TYPE_MISMATCH).when(
         differs("data_length", "data_precision", "data_scale"), IssueType.LENGTH_MISMATCH

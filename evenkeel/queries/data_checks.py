@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from evenkeel.codes import Direction, IssueType, Rule, Side
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import columns, constants
 from evenkeel.history.trail import INTEGRITY_REPORT
-from evenkeel.model import Limit, Policy, RunOptions
+from evenkeel.model import ForeignKey, Limit, Policy, RunOptions
 from evenkeel.operators import integrity, profile
 from evenkeel.operators.keys import describe_repeats, key_profile
 from evenkeel.queries import shop
+from evenkeel.session import in_parallel
 from evenkeel.sources.warehouse import Warehouse
+from evenkeel.twin import Twin
 
 # The limits of a narrower target that side A might be loaded into.
 _TARGET_LIMITS = {
@@ -84,17 +87,19 @@ def cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """On each side, the rows whose parent is missing there, and whether the other side could supply it."""
     twins = shop.twins(spark, data_dir)
-    return union_all(
-        integrity.orphans_of_both_sides(twins[spec.name], foreign_key, twins[foreign_key.parent]).select(
+
+    def orphans(child: Twin, link: ForeignKey) -> DataFrame:
+        parent = twins[link.parent]
+        return integrity.orphans(child, link, parent).select(
             "side",
-            *constants(table_name=spec.name, column_name=foreign_key.label),
-            F.concat_ws(",", *columns(spec.key, "child_key")).alias("child_key"),
-            F.col("parent_key")[twins[foreign_key.parent].key[0]].alias("parent_id"),
+            *constants(table_name=child.name, column_name=link.label),
+            F.concat_ws(",", *columns(child.key, "child_key")).alias("child_key"),
+            F.col("parent_key")[parent.key[0]].alias("parent_id"),
             "on_other_side",
         )
-        for spec in shop.KEYED_TABLES
-        for foreign_key in spec.foreign_keys
-    )
+
+    searches = [partial(orphans, twins[spec.name], link) for spec in shop.KEYED_TABLES for link in spec.foreign_keys]
+    return union_all(in_parallel(spark, searches))
 
 
 def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:

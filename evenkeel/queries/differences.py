@@ -17,7 +17,7 @@ from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.linkage import propose_rekeyed_pairs
 from evenkeel.operators.profile import column_drift
-from evenkeel.operators.volumes import table_fingerprint
+from evenkeel.operators.volumes import changed_groups_only, table_fingerprint
 from evenkeel.queries import shop
 from evenkeel.session import in_parallel
 from evenkeel.sources.extracts import write_extract
@@ -31,6 +31,12 @@ def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.classify(shop.twin(spark, data_dir, shop.PURCHASE_LINE))
 
 
+def diff_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify all differing purchases while shuffling only the days whose fingerprints disagree."""
+    purchases = shop.twin(spark, data_dir, shop.PURCHASE)
+    return compare.classify(changed_groups_only(purchases, F.col("placed_at").cast("date")))
+
+
 def diff_file_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export A's lines as CSV and B's as JSON lines, and compare the extracts: the formats add no difference."""
     lines, folder = shop.twin(spark, data_dir, shop.PURCHASE_LINE), scratch_folder(spark, "extracts").uri

@@ -12,7 +12,8 @@ from evenkeel.frames import union_all
 from evenkeel.functions.columns import constants
 from evenkeel.jobs.backfill import backfill_table
 from evenkeel.jobs.reconciler import Reconciler
-from evenkeel.jobs.table_sync import differences_table, set_aside_table
+from evenkeel.jobs.sides import side_table
+from evenkeel.jobs.table_sync import differences_table, set_aside_table, written_table
 from evenkeel.model import Policy, RunOptions, TableConfig, TableSpec
 from evenkeel.operators.compare import merged_key
 from evenkeel.operators.skew import lookup_join
@@ -23,7 +24,7 @@ from evenkeel.sources.warehouse import Warehouse
 def sync_table_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the buyers in both directions with A winning; each side keeps its own extra columns."""
     reconciler = _synced(spark, data_dir, shop.BUYER, Policy(strategy=Strategy.SOURCE_A_WINS))
-    return union_all(reconciler.read("BUYER", side).select(*constants(side=side), "*") for side in Side)
+    return _both_sides(reconciler, shop.BUYER)
 
 
 def sync_table_a_to_b(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +42,9 @@ def sync_table_b_to_a(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_table_hold_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default policy: missing purchases are exchanged, and differing ones wait for a person."""
     reconciler = _synced(spark, data_dir, shop.PURCHASE, Policy())
-    in_conflict = _was(DiffType.CONFLICT_CANDIDATE)
-    return union_all(
-        _labelled(reconciler, shop.PURCHASE, side, in_conflict=in_conflict).select(*constants(side=side), "*")
-        for side in Side
-    )
+    held = _findings(reconciler, shop.PURCHASE).where(_was(DiffType.CONFLICT_CANDIDATE))
+    rows = _both_sides(reconciler, shop.PURCHASE)
+    return rows.join(held, "purchase_id", "left").select(*rows.columns, F.isnotnull("diff_type").alias("in_conflict"))
 
 
 def sync_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +125,10 @@ def _synced(
     return reconciler
 
 
+def _both_sides(reconciler: Reconciler, spec: TableSpec) -> DataFrame:
+    return union_all(reconciler.read(spec.name, side).select(*constants(side=side), "*") for side in Side)
+
+
 def _findings(reconciler: Reconciler, spec: TableSpec) -> DataFrame:
     """The key and `diff_type` of everything that the run found different."""
     differences = reconciler.warehouse.read(differences_table(spec.name))
@@ -133,9 +136,15 @@ def _findings(reconciler: Reconciler, spec: TableSpec) -> DataFrame:
 
 
 def _labelled(reconciler: Reconciler, spec: TableSpec, side: Side, **labels: Column) -> DataFrame:
-    """The published rows of a side, with labels derived from each row's `diff_type`."""
-    rows = reconciler.read(spec.name, side).join(_findings(reconciler, spec), list(spec.key), "left")
-    return rows.withColumns(labels).drop("diff_type")
+    """The published rows of a side, with labels derived from the `diff_type` of those that the run wrote.
+
+    Written rows have files of their own, so the rest of the table needs no join.
+    """
+    warehouse = reconciler.warehouse
+    written, stored = warehouse.files(written_table(spec.name, side)), warehouse.files(side_table(spec.name, side))
+    kept = stored.without(written).read(warehouse.spark) if stored else reconciler.read(spec.name, side)
+    changed = written.read(warehouse.spark).join(_findings(reconciler, spec), list(spec.key))
+    return union_all([kept, changed]).withColumns(labels).drop("diff_type")
 
 
 def _was(found: DiffType) -> Column:

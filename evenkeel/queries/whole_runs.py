@@ -5,22 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.codes import DiffType, Direction, ErrorMode, Rule, Severity, Side, Status, Strategy
-from evenkeel.frames import union_all
+from evenkeel.codes import Direction, ErrorMode, Rule, Severity, Side, Status, Strategy
+from evenkeel.frames import row_per_aggregate, union_all
 from evenkeel.functions.columns import constants
 from evenkeel.history.trail import RUN_LOG, SYNC_CONFIG, issues_of
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.run import Run
 from evenkeel.jobs.workflows import sync_gaps, sync_list
 from evenkeel.model import Limit, Policy, RunOptions, TableConfig, TableSpec
-from evenkeel.operators.compare import classify
 from evenkeel.operators.resolve import COUNTERS
+from evenkeel.operators.volumes import key_fingerprints
 from evenkeel.plans.gaps import GapFilter
 from evenkeel.queries import shop
+from evenkeel.session import in_parallel
 from evenkeel.sources.warehouse import Warehouse
 
 _PUSH_TO_B = Policy(Direction.A_TO_B)
@@ -105,24 +107,21 @@ def sync_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted.sync_all()
 
     def figures(spec: TableSpec) -> DataFrame:
-        config = shop.config(spec)
-        seen, final = between.twin(spec.name, config), restarted.twin(spec.name, config)
-        marks = [classify(final).select(F.explode(F.lit(list(Side))).alias("side"), *constants(differing=True))]
-        for side in Side:
-            changed = classify(replace(final, a=final.rows(side), b=seen.rows(side)))
-            marks += [
-                seen.rows(side).select(*constants(side=side, seen=True)),
-                final.rows(side).select(*constants(side=side, final=True)),
-                changed.where(F.col("diff_type") != DiffType.INSERT_TO_A).select(*constants(side=side, changed=True)),
-            ]
-        return union_all(marks).groupBy(*constants(table_name=spec.name), "side").agg(
-            F.count("seen").alias("rows_after_crash"),
-            F.count("final").alias("rows_final"),
-            F.count("changed").alias("rows_changed"),
-            F.count("differing").alias("keys_differing"),
-        )
-
-    return union_all(map(figures, shop.KEYED_TABLES))
+        seen, final = (view.twin(spec.name, shop.config(spec)) for view in (between, restarted))
+        versions = {"seen_A": seen.a, "seen_B": seen.b, "final_A": final.a, "final_B": final.b}
+        per_side = [
+            F.struct(
+                *constants(table_name=spec.name, side=side),
+                F.count(f"seen_{side}").alias("rows_after_crash"),
+                F.count(f"final_{side}").alias("rows_final"),
+                F.expr(f"count(final_{side}) FILTER (WHERE NOT final_{side} <=> seen_{side})").alias("rows_changed"),
+                F.expr("count_if(NOT final_A <=> final_B)").alias("keys_differing"),
+            )
+            for side in Side
+        ]
+        return row_per_aggregate(key_fingerprints(versions, final.key, final.values), per_side)
+
+    return union_all(in_parallel(spark, [partial(figures, spec) for spec in shop.KEYED_TABLES]))
 
 
 def sync_twice(spark: SparkSession, data_dir: str) -> DataFrame:

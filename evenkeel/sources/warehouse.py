@@ -12,8 +12,9 @@ import re
 import threading
 import uuid
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from evenkeel.errors import ConcurrentWrite, NotFound
 from evenkeel.frames import conform, from_records, join_on
 from evenkeel.functions.columns import columns
+from evenkeel.session import in_parallel
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.scratch import scratch_folder, write_measured
 
@@ -170,33 +172,39 @@ class Draft(Tables):
         self.put(name, self.stage(rows))
 
     def append(self, name: str, rows: DataFrame) -> Files:
-        """Add rows without touching the files that the table already has."""
+        """Add rows, in new files that are returned, without touching those that the table already has."""
         files = self.stage(conform(rows, self.files(name).schema) if self.has(name) else rows)
         self.add(name, files)
         return files
 
-    def upsert(self, name: str, rows: DataFrame, replaced_keys: DataFrame, nullable_key: bool = True) -> None:
-        """Add `rows` and drop the stored rows with `replaced_keys`, rewriting only the files that hold them.
-
-        Both frames are read more than once, so they should come from staged files.
-        """
-        schema, key = self.files(name).schema, replaced_keys.columns
-        stored = self.read(name)
+    def upsert(self, name: str, rows: DataFrame, replaced_keys: DataFrame, nullable_key: bool = True) -> Files:
+        """Append `rows` in place of the stored rows with `replaced_keys`, which are read more than once."""
+        rows = conform(rows, self.files(name).schema)
+        writes = [partial(self._without_keys, name, replaced_keys, nullable_key), partial(self.stage, rows)]
+        kept, added = in_parallel(self.spark, writes)
+        self.put(name, kept)
+        self.add(name, added)
+        return added
+
+    def _without_keys(self, name: str, keys: DataFrame, nullable_key: bool) -> Files:
+        """Rewrite only those files of a table that hold any of the keys."""
+        schema, stored = self.files(name).schema, self.read(name)
         touched = every_file = set(stored.inputFiles())
         if len(every_file) > 1:
-            located = stored.select(*columns(key), F.input_file_name().alias("_file"))
-            hits = join_on(located, replaced_keys, key, "left_semi", nullable_key).select("_file").distinct()
+            located = stored.select(*columns(keys.columns), F.input_file_name().alias("_file"))
+            hits = join_on(located, keys, keys.columns, "left_semi", nullable_key).select("_file").distinct()
             touched = {row["_file"] for row in hits.collect()}
-        rewritten = Files(schema, _as_paths(touched)).read(self.spark)
-        survivors = join_on(rewritten, replaced_keys, key, "left_anti", nullable_key)
-        written = self.stage(conform(rows, schema).unionByName(survivors))
-        self.put(name, Files(schema, _as_paths(every_file - touched) + written.paths))
+        if not touched:
+            return self.files(name)
+        affected = Files(schema, _as_paths(touched)).read(self.spark)
+        rewritten = self.stage(join_on(affected, keys, keys.columns, "left_anti", nullable_key))
+        return Files(schema, _as_paths(every_file - touched) + rewritten.paths)
 
     def _accept(self, changes: Mapping[str, object], expected: Mapping[str, object]) -> None:
         self._changes.update(changes)
 
 
-def _as_paths(uris: Sequence[str] | set[str]) -> tuple[str, ...]:
+def _as_paths(uris: Iterable[str]) -> tuple[str, ...]:
     """Spark reports files as encoded URIs, but reads them from glob patterns."""
     return tuple(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris))
 

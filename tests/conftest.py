@@ -1,6 +1,7 @@
 import pytest
 
 from evenkeel import Warehouse, build_session
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

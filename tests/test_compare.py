@@ -36,7 +36,7 @@ def twin(spark, sides):
 
 
 @pytest.mark.parametrize("large", [(), ("y",)], ids=["by value", "by digest"])
-def test_classification_matches_brute_force(twin, sides, large):
+def test_classification_matches_brute_force(twin, sides, large, as_if_large):
     a, b = sides
     expected = [(*key, "INSERT_TO_B") for key in a.keys() - b.keys()]
     expected += [(*key, "INSERT_TO_A") for key in b.keys() - a.keys()]
@@ -75,7 +75,7 @@ def test_resolution_names_each_write(twin, policy, expected):
 
 
 @pytest.mark.parametrize("large", [(), ("b",)], ids=["by value", "by digest"])
-def test_awkward_column_names_order_and_types(spark, large):
+def test_awkward_column_names_order_and_types(spark, large, as_if_large):
     schema = "`row.id` int, a array<int>, b string, `diff_type` double, `tag map` map<string,int>"
     a = frame(spark, schema, [(1, [1, None], "x", -0.0, {"k": 1}), (2, [1], "x", float("nan"), {}), (3, [], "x", 1.0, {})])
     b = frame(spark, schema, [(1, [1, None], "x", 0.0, {}), (2, [1], "x", float("nan"), {}), (3, None, "x", 1.0, {})])
@@ -92,7 +92,7 @@ def test_table_that_is_all_key(spark):
     assert_same_rows(reconciled(twin, Policy("A_TO_B")).b, [(1,), (2,), (3,)])
 
 
-def test_table_with_hundreds_of_columns(spark):
+def test_table_with_hundreds_of_columns(spark, as_if_large):
     schema = ", ".join(f"c{n} int" for n in range(300))
     a, b = (frame(spark, schema, [(1, *[0] * 299), (2, *[0] * 298, last)]) for last in (0, None))
     found = compare.differences(Twin("WIDE", a, b, ("c0",)))

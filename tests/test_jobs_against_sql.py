@@ -2,37 +2,34 @@
 
 import pytest
 
-from evenkeel.queries import (
-    data_checks,
-    differences,
-    expected_sql,
-    gaps,
-    history,
-    planning,
-    stated_in_sql,
-    streams,
-    table_runs,
-    whole_runs,
-)
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, session_settings
+from evenkeel.queries import expected_sql, stated_in_sql
+from evenkeel.queries.index import jobs
+from tests.odd_shop import write_odd_shop
+from tests.support import assert_matches_sql, data_dir
 
-MODULES = (data_checks, differences, gaps, history, planning, streams, table_runs, whole_runs)
-WITH_HOT_KEYS = ("orphan_rows", "last_table_state", "parent_order_check", "dry_versus_real", "conflict_summary")
+JOBS = jobs()
 
+# Runs and streams have hand-made odd cases of their own.
+REPORTS = [name for name in stated_in_sql() if not JOBS[name].__module__.endswith(("_runs", "streams"))]
+WITH_HOT_KEYS = ["orphan_rows", "last_table_state", "parent_order_check", "dry_versus_real", "conflict_summary"]
 
-def job(name):
-    (found,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
-    return found
+
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory):
+    return write_odd_shop(tmp_path_factory.mktemp("odd"), seed=2)
 
 
 @pytest.mark.parametrize("name", stated_in_sql())
 def test_job_matches_its_sql(spark, name):
     folder = data_dir("sf0.001")
-    assert_matches_sql(job(name)(spark, folder), expected_sql(name), folder)
+    assert_matches_sql(JOBS[name](spark, folder), expected_sql(name), folder)
+
+
+@pytest.mark.parametrize("name", [*REPORTS, "sync_all"])
+def test_job_matches_its_sql_on_odd_rows(spark, odd_folder, name):
+    assert_matches_sql(JOBS[name](spark, odd_folder), expected_sql(name), odd_folder)
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEYS)
-def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, name):
-    folder = data_dir("sf0.01")
-    with session_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(job(name)(spark, folder), expected_sql(name), folder)
+def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, odd_folder, name, as_if_large):
+    assert_matches_sql(JOBS[name](spark, odd_folder), expected_sql(name), odd_folder)

@@ -14,7 +14,7 @@ from evenkeel.jobs.sides import side_table
 from evenkeel.jobs.table_sync import set_aside_table
 from evenkeel.sources.extracts import write_extract
 from tests.small_shop import CLIENT, INVOICE, ITEM, TABLES, counters, open_shop, reopened, statuses
-from tests.support import assert_same_rows, frame, write_parquet
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings, write_parquet
 
 A_WINS = Policy(strategy="SOURCE_A_WINS")
 PUSH = Policy("A_TO_B")
@@ -249,6 +249,24 @@ def test_null_in_a_declared_key_is_matched_rather_than_inserted_again(warehouse,
     assert_same_rows(shop.read("T", "B"), [(None, 1)])
 
 
+def test_skipping_agreeing_groups_still_finds_rows_that_moved(warehouse, tmp_path):
+    a, b = [(1, 1), (2, 2), (3, None), (4, 4)], [(1, 1), (2, 3), (4, None), (5, 5)]
+    specs = [TableSpec("T", ["k"], fingerprint_by="day")]
+    shop = open_shop(warehouse, tmp_path, A_WINS, specs, {"T": ("k int, day int", a, b)})
+    assert counters(shop.sync_all(), "T") == (1, 1, 2, 0, 2)
+    assert_same_rows(shop.read("T", "B"), [*a, (5, 5)])
+
+
+def test_large_values_are_synced_when_nothing_can_be_broadcast(spark, warehouse, tmp_path):
+    a, b = [("x" * 70_000 + "a", 1), (None, 2), ("same", 3)], [("x" * 70_000 + "b", 1), ("", 2), ("same", 3)]
+    specs = [TableSpec("T", ["k"], large_columns=["body"])]
+    shop = open_shop(warehouse, tmp_path, PUSH, specs, {"T": ("body string, k int", a, b)})
+    with session_settings(spark, AS_IF_LARGE):
+        assert counters(shop.sync_all(), "T") == (0, 0, 2, 0, 0)
+    assert_same_rows(shop.read("T", "B"), a)
+    assert_same_rows(conflicts.causes(CONFLICT_LOG.read(warehouse)), [("T", "NOT_IN_IMAGE", None, 2)])
+
+
 def test_new_extract_replaces_a_side_and_deleted_rows_come_back(warehouse, tmp_path):
     spec = TableSpec("T", ["k"])
     open_shop(warehouse, tmp_path, Policy(), [spec], {"T": ("k int", [(1,)], [(2,)])}).sync_all()
