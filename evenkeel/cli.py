@@ -17,6 +17,7 @@ from evenkeel.history.trail import CONFLICT_LOG, RUN_HEADER, RUN_LOG
 from evenkeel.jobs import workflows
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.run import Run
+from evenkeel.jobs.statistics import latest_gap_report
 from evenkeel.model import CATCH_UP, Policy, RunOptions, TableConfig, parse_names
 from evenkeel.operators.resolve import COUNTERS
 from evenkeel.plans.gaps import GapFilter
@@ -85,8 +86,10 @@ def sync_gaps(reconciler: Reconciler, arguments: Namespace) -> bool:
 
 
 def gaps(reconciler: Reconciler, arguments: Namespace) -> None:
-    """Count both sides of every shared table and store the gap report."""
-    _show(workflows.measure_gaps(reconciler).details.orderBy("report_order"), arguments)
+    """Count both sides of every shared table and store the gap report, or show the latest one."""
+    report = latest_gap_report(reconciler.warehouse) if arguments.latest else workflows.measure_gaps(reconciler)
+    print(f"report {report.header.gap_id}: {report.header.tables_gap} of {report.header.total_tables} tables differ")
+    _show(report.details.orderBy("report_order"), arguments)
 
 
 def status(reconciler: Reconciler, arguments: Namespace) -> None:
@@ -140,6 +143,7 @@ def _report_catch_up(outcome: workflows.CatchUp, arguments: Namespace) -> bool:
     if outcome.rehearsal is None:
         print("no table to run")
         return False
+    _show(outcome.blocking_issues, arguments)
     failures = [_report(run) for run in (outcome.rehearsal, outcome.run) if run]
     _show(outcome.volumes, arguments)
     return any(failures)
@@ -198,7 +202,7 @@ def _parser() -> ArgumentParser:
         _add_profile(catching_up, CATCH_UP)
         catching_up.add_argument("--real", action="store_true", help="follow the rehearsal with a real run")
 
-    add(gaps)
+    add(gaps).add_argument("--latest", action="store_true", help="count nothing; show the stored report")
     add(status).add_argument("run_id", nargs="?", type=int)
     add(open_conflicts)
     add(purge).add_argument("keep_days", type=int)

@@ -21,7 +21,8 @@ def counts_per_run(conflicts: DataFrame) -> DataFrame:
         F.count("*").alias("logged_rows"),
         F.count_if(F.col("resolution_strategy") != DIRECTION_FORCED).alias("real_conflicts"),
     )
-    return numbered_within(counts, ["run_id"], [F.desc("logged_rows"), "table_name", "resolution_strategy"], "rank_in_run")
+    most_first = [F.desc("logged_rows"), "table_name", "resolution_strategy"]
+    return numbered_within(counts, ["run_id"], most_first, "rank_in_run")
 
 
 def counts_per_day(conflicts: DataFrame, headers: DataFrame) -> DataFrame:
@@ -44,11 +45,15 @@ def awaiting_decision(conflicts: DataFrame, log: DataFrame) -> DataFrame:
     latest_run = F.max_by("run_id", F.struct("start_date", "log_id")).alias("latest_run")
     comparisons = log.where(succeeded()).groupBy("table_name").agg(latest_run)
     unresolved = conflicts.where(F.col("resolution_strategy") == Strategy.ERROR_ON_CONFLICT)
-    current = F.when(F.col("run_id") == F.col("latest_run"), F.struct("conflict_id", "pk_display", "value_a", "value_b"))
+    images = F.struct("conflict_id", "pk_display", "value_a", "value_b")
     keys = (
         lookup_join(unresolved, comparisons, ["table_name"])
         .groupBy("table_name", "pk_hash_key")
-        .agg(F.max(current).alias("open"), F.min("resolved_date").alias("first_seen"), F.count("*").alias("times_logged"))
+        .agg(
+            F.max(F.when(F.col("run_id") == F.col("latest_run"), images)).alias("open"),
+            F.min("resolved_date").alias("first_seen"),
+            F.count("*").alias("times_logged"),
+        )
     )
     return keys.where("open IS NOT NULL").select(
         "table_name", "pk_hash_key", "open.pk_display", "open.value_a", "open.value_b", "first_seen", "times_logged"

@@ -8,6 +8,7 @@ squares fit needs a single pass over the log.
 from __future__ import annotations
 
 import uuid
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -21,6 +22,9 @@ from evenkeel.sources.warehouse import Warehouse
 _MODEL_NOTE = "duration_model"
 _UNTRAINED_SECONDS = 1.0
 
+# Far outside its training data a fit may run to zero or infinity; forecasts stay within these bounds.
+_SHORTEST_SECONDS, _LONGEST_SECONDS = 1e-6, 1e9
+
 # Guesses at how many scanned rows cost as much as the overhead, and as one write. The fit weighs them.
 _ROWS_PER_OVERHEAD = (1e2, 1e4, 1e6)
 _ROWS_PER_WRITE = (0, 30, 300, 3000)
@@ -51,14 +55,15 @@ def predict_durations(warehouse: Warehouse, workloads: DataFrame) -> DataFrame:
     if path is None:
         return workloads.withColumn("predicted_seconds", F.lit(_UNTRAINED_SECONDS))
     scored = LinearRegressionModel.load(path).transform(workloads.select("*", _features()))
-    finite = F.greatest(F.least("prediction", F.lit(30.0)), F.lit(-30.0))
-    return scored.select(*workloads.columns, F.exp(finite).alias("predicted_seconds"))
+    seconds = F.greatest(F.least(F.exp("prediction"), F.lit(_LONGEST_SECONDS)), F.lit(_SHORTEST_SECONDS))
+    return scored.select(*workloads.columns, seconds.alias("predicted_seconds"))
 
 
 def _features() -> Column:
     dry = F.col("dry_run").eqNullSafe("Y")
     rows = F.greatest("table_rows", F.lit(0.0))
     applied = F.when(dry, 0.0).otherwise(F.greatest(F.col("writes").cast("double"), F.lit(0.0)))
-    costs = [F.log1p((rows + applied * write) / overhead) for overhead in _ROWS_PER_OVERHEAD for write in _ROWS_PER_WRITE]
+    scales = product(_ROWS_PER_OVERHEAD, _ROWS_PER_WRITE)
+    costs = [F.log1p((rows + applied * per_write) / per_overhead) for per_overhead, per_write in scales]
     flags = [flag.cast("double") for flag in (dry, F.isnull("table_rows"))]
     return array_to_vector(F.array(*costs, *flags)).alias("features")

@@ -66,14 +66,15 @@ def _purge_table(draft: Draft, table: ControlTable, date: str, cutoff: datetime)
 
 def inventory(tables: Tables, control_tables: Sequence[ControlTable], count_column: str = "row_count") -> DataFrame:
     """The number of rows in each control table."""
-    counts = (t.read(tables).agg(*constants(table_name=t.name), F.count("*").alias(count_column)) for t in control_tables)
-    return union_all(counts)
+    count = F.count("*").alias(count_column)
+    return union_all(table.read(tables).agg(*constants(table_name=table.name), count) for table in control_tables)
 
 
 def reset(warehouse: Warehouse) -> DataFrame:
     """Empty configuration and history, restart their ids, and report `rows_before` and `rows_after`.
 
-    The twins and the stored run options stay.
+    Details are emptied before their headers and all is published at once, so no log row is ever seen
+    without its run. The twins and the stored run options stay.
     """
     emptied = [table for table in (*_DETAILS, *_HEADERS) if warehouse.has(table.name)] + [trail.SYNC_CONFIG]
     before = inventory(warehouse, emptied, "rows_before")

@@ -124,7 +124,8 @@ def order_audit(log: DataFrame, links: DataFrame) -> DataFrame:
     )
     parents = links.where("child != parent").selectExpr("child AS table_name", "parent").distinct()
     wanted = lookup_join(places.drop("parent_order"), parents, ["table_name"])
-    found = lookup_join(wanted, places.selectExpr("run_id", "table_name AS parent", "parent_order"), ["run_id", "parent"])
+    parent_places = places.selectExpr("run_id", "table_name AS parent", "parent_order")
+    found = lookup_join(wanted, parent_places, ["run_id", "parent"])
     last = found.groupBy("run_id", "table_name", "child_order").agg(F.max("parent_order").alias("last_parent_order"))
     return last.withColumn("in_order", F.col("last_parent_order") < F.col("child_order"))
 

@@ -14,7 +14,7 @@ from evenkeel.functions.columns import columns
 from evenkeel.jobs.scope import parents_first, reachable
 from evenkeel.jobs.sides import Sides
 from evenkeel.model import TableConfig, TableSpec
-from evenkeel.operators.compatibility import Issue, blocking, schema_issues
+from evenkeel.operators.compatibility import Issue, blocking, check_twin
 from evenkeel.operators.integrity import missing_lineage, missing_parents
 from evenkeel.sources.warehouse import Draft
 from evenkeel.twin import Twin
@@ -38,14 +38,16 @@ def backfill_parents(
 
     Parents that neither side has are reported and stop nothing. A dry run only counts.
     """
-    related = reachable([child.name], lambda name: sides.spec(name).parents) if depth is Backfill.LINEAGE else child.parents
+    related = child.parents
+    if depth is Backfill.LINEAGE:
+        related = reachable(related, lambda name: sides.spec(name).parents)
     shared = [name for name in related - {child.name} if all(sides.exists(draft, name, side) for side in Side)]
     if not child.parents.intersection(shared):
         return []
     ordered, trapped = parents_first(shared, sides.spec)
     twins = {name: sides.twin(draft, name, settings.get(name, TableConfig())) for name in ordered + trapped}
     for twin in twins.values():
-        if problems := blocking(schema_issues(twin)):
+        if problems := blocking(check_twin(twin, verify_key=False).issues):
             raise IncompatibleTable(f"cannot backfill the parents of {child.name}: {problems[0]}")
 
     if depth is Backfill.LINEAGE:

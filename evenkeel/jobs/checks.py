@@ -59,7 +59,7 @@ def check_structure(
 def check_cycles(
     warehouse: Warehouse, dictionary: DataFrame, handling: CycleHandling = CycleHandling.DISABLE_FK
 ) -> DataFrame:
-    """Report every table of side A that is on or below a foreign-key cycle, and return those tables."""
+    """Report and return the tables of side A that a foreign-key cycle traps or, under BLOCK, excludes."""
     trapped = trapped_tables(dictionary, one_side(dictionary, Side.A), handling)
     blocks = F.col("issue_type") == IssueType.FK_CYCLE_NOT_DEFERRABLE
     severity = F.when(blocks, Severity.BLOCKING).otherwise(Severity.WARNING)

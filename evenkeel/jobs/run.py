@@ -35,7 +35,7 @@ from evenkeel.model import Policy, RunOptions
 from evenkeel.operators.compatibility import Issue, TwinCheck, blocking
 from evenkeel.operators.resolve import counters, written_types
 from evenkeel.plans.configuration import as_record
-from evenkeel.session import in_parallel, job_pool
+from evenkeel.session import job_pool
 from evenkeel.sources.warehouse import Draft, Files, Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,9 +114,10 @@ class Run:
             with job_pool(self._warehouse.spark) as start:
                 self._start_checks(start)
                 groups = self._admit_tables()
-                if self._may_compare_ahead():
-                    for name in (name for group in groups for name in group):
-                        self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
+                for name in self._comparable_ahead([name for group in groups for name in group]):
+                    self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
+                with self._warehouse.draft() as draft:
+                    report_issues(draft, self.check_id, self.issues)
                 for number, group in enumerate(groups, start=1):
                     if not self._must_stop():
                         yield from self._run_group(number, group)
@@ -175,9 +176,10 @@ class Run:
     def _must_stop(self) -> bool:
         return self._group_refused or (self.request.error_mode is ErrorMode.STOP and self._tally()[Status.FAILED] > 0)
 
-    def _may_compare_ahead(self) -> bool:
+    def _comparable_ahead(self, names: list[str]) -> list[str]:
         """Comparisons can overlap unless a backfill may change a later table, or a failure may cancel it."""
-        return self._options.backfill is Backfill.NONE and self.request.error_mode is ErrorMode.CONTINUE
+        independent = self._options.backfill is Backfill.NONE and self.request.error_mode is ErrorMode.CONTINUE
+        return names if independent else names[:1]
 
     def _policy(self, name: str) -> Policy:
         configured = self._scope.settings[name].policy
@@ -191,7 +193,7 @@ class Run:
                 self._checks[name] = start(partial(check_for_run, self._warehouse, self._sides, name, config, options))
 
     def _admit_tables(self) -> list[list[str]]:
-        """Store the report of the checks, and group the tables that may run.
+        """Wait for the checks, and group the tables that may run.
 
         A table whose check raised an error is admitted, and fails with that error when its turn comes.
         """
@@ -199,8 +201,6 @@ class Run:
         fit = {name: self._scope.settings[name] for name, issues in found.items() if not blocking(issues)}
         groups, cycle_issues = commit_groups(fit, self._sides.spec, self._options.cycle_handling)
         self.issues += [issue for issues in found.values() for issue in issues] + cycle_issues
-        with self._warehouse.draft() as draft:
-            report_issues(draft, self.check_id, self.issues)
         for name in sorted(set(self._scope.names).difference(*groups)):
             self.outcomes[name] = TableOutcome(name, Status.EXCLUDED)
         return groups

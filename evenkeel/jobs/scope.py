@@ -55,7 +55,7 @@ def with_ancestors(scope: Scope, spec_of: SpecOf, enrol: bool) -> Scope:
 
     enrolled = {name: inherited(name) for name in sorted(lineage - configured.keys())} if enrol else {}
     disabled = sorted(name for name, config in configured.items() if not config.active)
-    issues = [Issue(name, IssueType.FK_PARENT_ENROLLED, detail_a=new.policy.direction) for name, new in enrolled.items()]
+    issues = [Issue(name, IssueType.FK_PARENT_ENROLLED, detail_a=enrolled[name].policy.direction) for name in enrolled]
     issues += [Issue(name, IssueType.FK_PARENT_DISABLED) for name in disabled]
     return Scope(
         sorted([*configured, *enrolled]),

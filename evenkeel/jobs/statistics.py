@@ -57,7 +57,8 @@ def report_gaps(
     if max_age is not None and max_age <= timedelta(0):
         raise InvalidParameter(f"max_age must be positive, got {max_age}")
     now = as_of or utc_now()
-    statistics = union_all(rows.withColumn("side", F.lit(side)) for side, rows in zip(Side, (statistics_a, statistics_b)))
+    sides = {Side.A: statistics_a, Side.B: statistics_b}
+    statistics = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     totals = gap_totals(statistics, now - max_age if max_age else datetime.min).first()
     for side in "ab":
         if max_age and not totals[f"fresh_{side}"]:

@@ -11,20 +11,20 @@ from evenkeel.codes import Side
 from evenkeel.errors import InvalidParameter
 from evenkeel.frames import from_records
 from evenkeel.history.trail import issues_of
-from evenkeel.jobs.checks import Check
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.run import Run
 from evenkeel.jobs.statistics import GapReport, collect_row_counts, report_gaps
 from evenkeel.model import CATCH_UP, TableConfig, parse_names
 from evenkeel.plans.dictionary import one_side, with_presence
 from evenkeel.plans.gaps import GapFilter, largest_gaps
+from evenkeel.plans.structure import blocking_summary
 
 
 @dataclass(frozen=True)
 class CatchUp:
     """The steps of a catch-up that took place; all are None if there was no table to run."""
 
-    check: Check | None = None
+    blocking_issues: DataFrame | None = None
     rehearsal: Run | None = None
     run: Run | None = None
     volumes: DataFrame | None = None
@@ -80,7 +80,7 @@ def _catch_up(reconciler: Reconciler, names: Sequence[str], profile: TableConfig
     if not active:
         return CatchUp()
     rehearsal = reconciler.sync_tables(active, dry_run=True)
-    check = Check(rehearsal.check_id, issues_of(reconciler.warehouse, rehearsal.check_id))
+    blockers = blocking_summary(issues_of(reconciler.warehouse, rehearsal.check_id))
     run = reconciler.sync_tables(active) if real else None
     counted = [name for name in reconciler.shared_tables() if name in rehearsal.outcomes]
-    return CatchUp(check, rehearsal, run, reconciler.volumes(counted))
+    return CatchUp(blockers, rehearsal, run, reconciler.volumes(counted))

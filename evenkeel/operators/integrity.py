@@ -6,7 +6,6 @@ A foreign key with a null in any column points to nothing and is never violated.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from evenkeel.codes import Side
 from evenkeel.frames import join_on, union_all
 from evenkeel.functions.columns import all_of, column, columns, constants
 from evenkeel.model import ForeignKey, TableSpec
-from evenkeel.operators.compare import side_counts, stacked
+from evenkeel.operators.compare import stacked
 from evenkeel.operators.graph import ancestors, connected_components, load_levels
 from evenkeel.operators.skew import lookup_join
 from evenkeel.sources.scratch import materialize
@@ -129,13 +128,9 @@ def insert_waves(twin: Twin, self_link: ForeignKey) -> DataFrame:
 
 def commit_groups(twin: Twin, self_link: ForeignKey) -> DataFrame:
     """Split a table that points to itself into groups of rows, from both sides, with no link between them."""
-
-    def as_links(rows: DataFrame) -> DataFrame:
-        return rows.select(_node(twin.key).alias("child"), _node(self_link.columns).alias("parent"))
-
-    links = stacked(replace(twin, a=as_links(twin.a), b=as_links(twin.b)), ["child", "parent"])
-    nodes = links.groupBy(F.col("child").alias("node")).agg((F.count("*") == 1).alias("one_sided"))
-    nodes = materialize(nodes)
+    ends = [_node(twin.key).alias("child"), _node(self_link.columns).alias("parent")]
+    links = union_all(twin.rows(side).select(*ends) for side in Side)
+    nodes = materialize(links.groupBy(F.col("child").alias("node")).agg((F.count("*") == 1).alias("one_sided")))
     edges = lookup_join(links.dropna(), nodes.selectExpr("node AS parent"), ["parent"], "left_semi")
     members = connected_components(nodes, edges).withColumnRenamed("component", "group_id")
     groups = members.groupBy("group_id").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -56,9 +56,8 @@ def column_statistics(rows: DataFrame) -> DataFrame:
         value = column(name)
         # Hashing first admits every type, and empty text, which the sketch would skip.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
-        return _measures(
-            name, num_rows=F.count("*"), num_nulls=F.count_if(value.isNull()), num_distinct=F.hll_sketch_estimate(sketch)
-        )
+        distinct = F.hll_sketch_estimate(sketch)
+        return _measures(name, num_rows=F.count("*"), num_nulls=F.count_if(value.isNull()), num_distinct=distinct)
 
     return row_per_aggregate(rows, map(statistics, rows.columns))
 

@@ -81,7 +81,8 @@ def rows_to_write(twin: Twin, differences: DataFrame, policy: Policy, side: Side
     Synced columns come from the other side. All others keep their value, which is null in a new row.
     """
     synced = {name.upper() for name in twin.synced}
-    values = [column(side.other if name.upper() in synced else side, name).alias(name) for name in twin.rows(side).columns]
+    sources = {name: side.other if name.upper() in synced else side for name in twin.rows(side).columns}
+    values = [column(source, name).alias(name) for name, source in sources.items()]
     return differences.where(F.col("diff_type").isin(written_types(policy, side))).select(*values)
 
 

@@ -45,12 +45,20 @@ def load_order(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
 def trapped_tables(
     dictionary: DataFrame, tables: DataFrame, handling: CycleHandling = CycleHandling.DISABLE_FK
 ) -> DataFrame:
-    """The tables on or below a cycle, in a fixed order per cluster, with how that cluster can be written."""
+    """The tables on or below a cycle, in a fixed order per cluster, with how that cluster can be written.
+
+    Blocking excludes a whole cluster, so its other tables are then listed too, without a `cycle_order`.
+    """
     members = _placed(dictionary, tables.selectExpr("table_name AS node"))
     clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"), _cycle_issue(handling))
-    trapped = lookup_join(members.where("level IS NULL"), clusters, ["component"])
-    return numbered_within(trapped, ["component"], ["node"], "cycle_order").selectExpr(
-        "node AS table_name", "component AS cluster_name", "cluster_size", "cycle_order", "cycle_issue AS issue_type"
+    trapped, blocked = F.isnull("level"), F.col("cycle_issue") == IssueType.FK_CYCLE_NOT_DEFERRABLE
+    affected = lookup_join(members, clusters, ["component"]).where(trapped | blocked)
+    return numbered_within(affected, ["component"], [trapped.desc(), "node"], "place").selectExpr(
+        "node AS table_name",
+        "component AS cluster_name",
+        "cluster_size",
+        "if(level IS NULL, place, NULL) AS cycle_order",
+        "cycle_issue AS issue_type",
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import SparkSession
 from evenkeel.errors import InvalidParameter
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.sides import Source
-from evenkeel.model import ForeignKey, Limit, TableSpec
+from evenkeel.model import ForeignKey, Limit, TableSpec, parse_names
+from evenkeel.plans.specs import table_specs
 from evenkeel.sources.extracts import Extract
 from evenkeel.sources.jdbc import Database, RemoteTable
 from evenkeel.sources.warehouse import Warehouse
@@ -26,7 +28,8 @@ def open_project(spark: SparkSession, path: str) -> Reconciler:
         project = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         root, tables = project["warehouse"], project.get("tables", {})
         databases = {name: _database(**fields) for name, fields in project.get("databases", {}).items()}
-        specs = [_spec(name, fields) for name, fields in tables.items()]
+        known = _known_specs(spark, project.get("dictionary"), tables)
+        specs = [_spec(known.get(name.upper(), TableSpec(name)), fields) for name, fields in tables.items()]
         sides = [
             {name: _source(fields[side], databases) for name, fields in tables.items() if side in fields}
             for side in _SIDES
@@ -42,10 +45,18 @@ def _database(url: str, properties: Mapping[str, str] | None = None, **settings)
     return Database(os.path.expandvars(url), expanded, **settings)
 
 
-def _spec(name: str, fields: Mapping) -> TableSpec:
+def _known_specs(spark: SparkSession, dictionary: str | None, names: Iterable[str]) -> dict[str, TableSpec]:
+    if dictionary is None:
+        return {}
+    return {spec.name: spec for spec in table_specs(spark.read.parquet(dictionary), parse_names(names))}
+
+
+def _spec(known: TableSpec, fields: Mapping) -> TableSpec:
+    """What the project file declares overrides what the dictionary says."""
     declared = {field: value for field, value in fields.items() if field not in _SIDES}
-    nested = {field: [kind(**entry) for entry in declared.get(field, [])] for field, kind in _NESTED.items()}
-    return TableSpec(name, **{**declared, **nested})
+    for field in declared.keys() & _NESTED.keys():
+        declared[field] = [_NESTED[field](**entry) for entry in declared[field]]
+    return replace(known, **declared)
 
 
 def _source(source: str | Mapping, databases: Mapping[str, Database]) -> Source:

@@ -54,10 +54,12 @@ def check_twin_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify candidate keys exactly on each side, before one of them is configured."""
     twins = shop.twins(spark, data_dir, [shop.BUYER, shop.PURCHASE_LINE, shop.EVENT_JOURNAL])
-    return union_all(
-        key_profile(replace(twins[name], key=key)).select(*constants(table_name=name, key_list=",".join(key).upper()), "*")
-        for name, key in _CANDIDATE_KEYS
-    )
+
+    def verified(name: str, key: tuple[str, ...]) -> DataFrame:
+        candidate = constants(table_name=name, key_list=",".join(key).upper())
+        return key_profile(replace(twins[name], key=key)).select(*candidate, "*")
+
+    return union_all(verified(name, key) for name, key in _CANDIDATE_KEYS)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a join once the shuffle has shown that every partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A run repeats the same few plans for every table; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,7 +49,8 @@ class RemoteTable:
         name = self.split_column
 
         def extent(condition: str) -> tuple[int, ...]:
-            return connection.numbers(f"SELECT COUNT({name}), MIN({name}), MAX({name}) FROM {self.table} WHERE {condition}")
+            query = f"SELECT COUNT({name}), MIN({name}), MAX({name}) FROM {self.table} WHERE {condition}"
+            return connection.numbers(query)
 
         ranges = [extent("1 = 1")]
         while len(ranges) < self.database.connections and (divisible := [r for r in ranges if r[1] < r[2]]):

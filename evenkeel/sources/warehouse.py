@@ -28,6 +28,9 @@ from evenkeel.session import in_parallel
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.scratch import scratch_folder, write_measured
 
+# Most manifests list only what changed, so that publishing stays cheap among thousands of tables.
+_FULL_MANIFEST_EVERY = 100
+
 
 @dataclass(frozen=True)
 class Files:
@@ -102,8 +105,11 @@ class Warehouse(Tables):
         self._lock = threading.Lock()
         latest = self._manifests.last_name("*.json")
         self._version = int(latest.removesuffix(".json")) if latest else 0
-        stored = json.loads(self._manifests.read_text(latest)) if latest else {}
-        super().__init__(spark, root, {name: _decode(name, value) for name, value in stored.items()})
+        stored = {}
+        for version in range(max(1, self._version - self._version % _FULL_MANIFEST_EVERY), self._version + 1):
+            stored.update(json.loads(self._manifests.read_text(_manifest_name(version))))
+        entries = {name: _decode(name, value) for name, value in stored.items() if value is not None}
+        super().__init__(spark, root, entries)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -124,10 +130,11 @@ class Warehouse(Tables):
         with self._lock:
             overtaken = any(self._entries.get(name) != expected.get(name) for name in changes)
             entries = {name: value for name, value in {**self._entries, **changes}.items() if value is not None}
-            manifest = json.dumps(entries, default=_encode)
-            if overtaken or not self._manifests.create_text(f"{self._version + 1:012d}.json", manifest):
+            version = self._version + 1
+            manifest = json.dumps(changes if version % _FULL_MANIFEST_EVERY else entries, default=_encode)
+            if overtaken or not self._manifests.create_text(_manifest_name(version), manifest):
                 raise ConcurrentWrite(f"another writer published to {self.root}; open it again and retry")
-            self._entries, self._version = entries, self._version + 1
+            self._entries, self._version = entries, version
 
 
 class Draft(Tables):
@@ -149,9 +156,6 @@ class Draft(Tables):
         if error_type is None and self._changes:
             self._parent._accept(self._changes, self._base)
 
-    def discard(self) -> None:
-        self._changes.clear()
-
     def set_note(self, name: str, value: object) -> None:
         self._changes[f"note:{name}"] = value
 
@@ -209,6 +213,10 @@ def _as_paths(uris: Iterable[str]) -> tuple[str, ...]:
     return tuple(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris))
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _encode(files: Files) -> dict:
     return {"schema": files.schema.jsonValue(), "paths": files.paths}
 

@@ -24,7 +24,8 @@ from evenkeel.twin import Twin
 
 def batch_log(target: str) -> ControlTable:
     """The counts of every batch that was applied to a target."""
-    return ControlTable(f"batch_log/{target}", "batch_id bigint, applied_at timestamp_ntz, inserted bigint, updated bigint")
+    schema = "batch_id bigint, applied_at timestamp_ntz, inserted bigint, updated bigint"
+    return ControlTable(f"batch_log/{target}", schema)
 
 
 def upsert_stream(
@@ -38,13 +39,13 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Insert new keys and update differing rows; `excluded` columns keep the target's values.
 
-    If a key arrives more than once within a batch, its last row by `newest_by` counts.
+    A later batch overrides an earlier one. Within a batch, a key's last row by `newest_by` counts.
     """
     policy = Policy(Direction.A_TO_B)
 
     def merge(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         # Narrowed to the batch's keys first, the target is scanned but not shuffled.
-        held = join_on(draft.read(target), batch.select(*columns(key)), key, "left_semi", null_safe=True)
+        held = join_on(draft.read(target), batch.select(*columns(key)).distinct(), key, "left_semi", null_safe=True)
         twin = Twin(target, latest_per(batch, key, newest_by), held, tuple(key), tuple(excluded))
         staged, found = draft.stage_measured(compare.differences(twin), **compare.type_counts())
         differences = staged.read(draft.spark)

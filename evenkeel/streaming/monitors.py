@@ -108,5 +108,6 @@ def conflict_count_stream(
         earlier = draft.read(target).join(keys, list(DAILY_KEY), "left_semi")
         draft.upsert(target, summed_per_day(increments.unionByName(earlier)), keys, nullable_key=False)
 
-    ensure_table(warehouse, target, "logged_day date, table_name string, unresolved bigint, resolved bigint, forced bigint")
+    schema = "logged_day date, table_name string, unresolved bigint, resolved bigint, forced bigint"
+    ensure_table(warehouse, target, schema)
     return start_stream(conflicts, warehouse, target, add, every)

@@ -20,7 +20,8 @@ from evenkeel.codes import DIRECTION_FORCED, Direction, Mode, RunType, Strategy
 from evenkeel.operators.resolve import WRITE_COUNTERS
 from tests.support import data_dir
 
-TEXTS = ["", " ", "<NULL>", "NULL", "a", "A", "a ", "a~~", "~~a", "é" * 5, "é" * 11, 'q"\\,\r\n', "\U0001f600"]
+TEXTS = ["", " ", "<NULL>", "NULL", "a", "A", "a ", "a~~", "~~a"]
+TEXTS += ["\u00e9", "e\u0301", "\u00e9" * 11, 'q"\\,\r\n', "\U0001f600"]
 IDS = [-(2**63), -1, *range(20), 2**31, 2**63 - 1]
 MONEY = [Decimal(text) for text in ("0", "-0.5", "0.01", "100", "9999.99", "-10000", "99999999.99")]
 TIMES = [
@@ -32,7 +33,7 @@ TIMES = [
     datetime(2025, 11, 2, 1, 30),
     datetime(2025, 12, 31, 12),
 ]
-NAMES = [*(f"T{n}" for n in range(24)), "t1", "T1 ", "", "CATALOG", "AUTHORS", "Ａ", "\U0001f600"]
+NAMES = [*(f"T{n}" for n in range(24)), "t1", "T1 ", "", "CATALOG", "AUTHORS", "\uff21", "\U0001f600"]
 COLUMNS = ["ID", "id", "CODE", "BODY", "CREATED_DATE", "DATE_MODIF"]
 IMAGES = ['{"A":1,"B":"x"}', '{ "B":"\\u0078", "A":1 }', '{"A":2,"a":null}', '{"B":"null"}', "{}", '{"A":1', "[]", ""]
 
@@ -65,7 +66,9 @@ class _Tables:
 
     def twin(self, name: str, keys: Iterable[dict], choices: Mapping[str, list]) -> dict[str, list]:
         rows = [self.row(choices, **key) for key in keys]
-        return {f"{name}_a": self.some(rows, 0.85), f"{name}_b": [self.drifted(r, choices) for r in self.some(rows, 0.55)]}
+        side_a = self.some(rows, 0.85)
+        side_b = [self.drifted(row, choices) for row in self.some(rows, 0.55)]
+        return {f"{name}_a": side_a, f"{name}_b": side_b}
 
     def all(self) -> dict[str, list]:
         return {**self.twins(), **self.metadata(), **self.history()}
@@ -79,11 +82,12 @@ class _Tables:
         line = {"article_id": IDS[:4], "quantity": MONEY[:6], "unit_price": MONEY, "recipient_id": ids, "remark": texts}
         entry = {"side": "AB", "terminal": texts, "event_code": _or_null(TEXTS[:4]), "caption": _or_null(TEXTS[:3])}
         entry |= {"logged_at": times, "received_at": TIMES[2:4]}
+        line_keys = [{"purchase_id": parent, "line_no": n} for parent, n in product(IDS[::2], IDS[:3])]
         journal = [self.row(entry) for _ in range(90)]
         return {
             **self.twin("buyer", ({"buyer_id": n} for n in IDS), buyer),
             **self.twin("purchase", ({"purchase_id": n} for n in IDS), purchase),
-            **self.twin("purchase_line", ({"purchase_id": p, "line_no": n} for p, n in product(IDS[::2], IDS[:3])), line),
+            **self.twin("purchase_line", line_keys, line),
             "event_journal": journal + [{**row, "side": "B"} for row in self.some(journal, 0.3)],
         }
 
@@ -106,8 +110,9 @@ class _Tables:
         }
 
     def table_sides(self, name: str) -> list[dict]:
-        column = {"data_type": ["NUMBER"] * 4 + ["CLOB", "LONG"], "type_owner": [None] * 7 + [""], "data_length": [1, 22]}
-        column |= {"data_precision": [None, 9], "data_scale": [None, 0], "is_nullable": [True, False]}
+        column = {"data_type": ["NUMBER"] * 4 + ["CLOB", "LONG"], "type_owner": [None] * 7 + [""]}
+        column |= {"data_length": [1, 22], "data_precision": [None, 9], "data_scale": [None, 0]}
+        column |= {"is_nullable": [True, False]}
         names = [[], ["ID"], ["ID", "CODE"], ["CODE", "ID"], ["GONE"]]
         key = {"is_enabled": [True, False], "column_names": names}
         link = {"parent_table": NAMES, "is_enabled": [True, True, False], "is_deferrable": [True, True, False]}
@@ -131,8 +136,9 @@ class _Tables:
         header |= {"requested_tables": [None, "", " t1,,T2 ,t1, nope", "T3,T4,T5,\U0001f600"], "executed_by": TEXTS}
         header |= {"error_mode": ["STOP"], "total_tables": [0, 1, 2, 3], "tables_excluded": [0, 1]}
         log = {"run_id": IDS, "table_name": NAMES[:12], "start_date": TIMES, "end_date": _or_null(TIMES)}
-        log |= {"status": ["IN_PROGRESS", "SUCCESS", "SUCCESS_WITH_CONFLICTS", "FAILED"], "error_message": _or_null(TEXTS)}
-        log |= {"cluster_no": [None, 1, 2], "cluster_order": [None, 1, 2, 3], **dict.fromkeys(WRITE_COUNTERS, [0, 0, 2**40])}
+        log |= {"status": ["IN_PROGRESS", "SUCCESS", "SUCCESS_WITH_CONFLICTS", "FAILED"]}
+        log |= {"error_message": _or_null(TEXTS), "cluster_no": [None, 1, 2], "cluster_order": [None, 1, 2, 3]}
+        log |= dict.fromkeys(WRITE_COUNTERS, [0, 0, 2**40])
         conflict = {"run_id": IDS, "table_name": NAMES[:3], "pk_hash_key": TEXTS[4:7], "resolved_date": TIMES}
         conflict |= {"pk_display": _or_null(TEXTS), "value_a": _or_null(IMAGES), "value_b": _or_null(IMAGES)}
         conflict |= {"resolution_strategy": [*Strategy, DIRECTION_FORCED], "resolved_side": [None, "A", "B"]}

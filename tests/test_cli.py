@@ -2,7 +2,7 @@ import pytest
 
 from evenkeel.cli import main
 from tests.small_shop import TABLES
-from tests.support import write_parquet
+from tests.support import data_dir, write_parquet
 
 
 @pytest.fixture
@@ -41,6 +41,7 @@ def test_a_day_of_operation(evenkeel):
     for command, code, expected in [
         ("check", 0, "issue_type"),
         ("gaps", 0, "DIFF"),
+        ("gaps --latest", 0, "report 1: 2 of 2 tables differ"),
         ("sync-gaps --max-tables 0", 0, "no table to run"),
         ("sync-list client --exclude-columns stamp", 0, "run 1 (dry): SUCCESS_WITH_CONFLICTS"),
         ("configure invoice --direction A_TO_B", 0, ""),
@@ -59,12 +60,23 @@ def test_a_day_of_operation(evenkeel):
         assert (found, expected in printed) == (code, True), f"{command}: {printed}"
 
 
-@pytest.mark.parametrize("command", ["sync client", "status 7", "purge 0", "options colour=red", "options backfill=YES"])
+@pytest.mark.parametrize("command", ["sync client", "status 7", "purge 0", "options size=9", "options backfill=YES"])
 def test_refused_requests_exit_with_2(evenkeel, command):
     code, printed = evenkeel(command)
     assert code == 2 and "error:" in printed
 
 
+def test_project_takes_its_key_and_limits_from_a_dictionary(spark, tmp_path, capsys):
+    folder = data_dir("sf0.001")
+    (tmp_path / "project.toml").write_text(f"""
+        warehouse = "{tmp_path}/warehouse"
+        dictionary = "{folder}/dict_tables.parquet"
+        tables.buyer = {{ side_a = "{folder}/buyer_a.parquet", side_b = "{folder}/buyer_b.parquet" }}
+    """)
+    assert main([str(tmp_path / "project.toml"), "sync"]) == 0
+    assert "BUYER: SUCCESS_WITH_CONFLICTS" in capsys.readouterr().out
+
+
 def test_unusable_project_file(spark, tmp_path):
     (tmp_path / "project.toml").write_text("[tables.t]\nkeys = 1")
     assert main([str(tmp_path / "project.toml"), "check"]) == 2

@@ -1,3 +1,4 @@
+import math
 import random
 from dataclasses import replace
 
@@ -10,7 +11,7 @@ from evenkeel.operators.keys import key_profile
 from evenkeel.operators.merge import absent_rows, reconciled
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
-LOOKALIKES = [None, "", " ", "<NULL>", "a", "A", "a ", "a~~", "~~a", "é", "é"]
+LOOKALIKES = [None, "", " ", "<NULL>", "a", "A", "a ", "a~~", "~~a", "\u00e9", "e\u0301"]
 SCHEMA = "k1 string, k2 string, x string, y string, stamp string"
 POLICIES = [Policy(direction, mode) for direction in (Direction.A_TO_B, Direction.B_TO_A) for mode in Mode]
 POLICIES += [Policy(mode=mode, strategy=strategy) for strategy in Strategy for mode in Mode]
@@ -77,8 +78,8 @@ def test_resolution_names_each_write(twin, policy, expected):
 @pytest.mark.parametrize("large", [(), ("b",)], ids=["by value", "by digest"])
 def test_awkward_column_names_order_and_types(spark, large, as_if_large):
     schema = "`row.id` int, a array<int>, b string, `diff_type` double, `tag map` map<string,int>"
-    a = frame(spark, schema, [(1, [1, None], "x", -0.0, {"k": 1}), (2, [1], "x", float("nan"), {}), (3, [], "x", 1.0, {})])
-    b = frame(spark, schema, [(1, [1, None], "x", 0.0, {}), (2, [1], "x", float("nan"), {}), (3, None, "x", 1.0, {})])
+    a = frame(spark, schema, [(1, [1, None], "x", -0.0, {"k": 1}), (2, [1], "x", math.nan, {}), (3, [], "x", 1.0, {})])
+    b = frame(spark, schema, [(1, [1, None], "x", 0.0, {}), (2, [1], "x", math.nan, {}), (3, None, "x", 1.0, {})])
     b = b.selectExpr("`tag map`", "diff_type", "b AS B", "a", "`row.id` AS `ROW.ID`")
     twin = Twin("AWKWARD", a, b, ("row.id",), large=large)
     assert_same_rows(compare.classify(twin), [(3, "CONFLICT_CANDIDATE")])
@@ -139,7 +140,8 @@ def test_schema_issues(spark, schema_a, schema_b, expected):
 def test_an_excluded_key_column_is_still_matched_on(twin):
     twin = replace(twin, excluded=("k1", "stamp"))
     assert twin.synced == ["k1", "k2", "x", "y"]
-    assert [(issue.issue_type, issue.severity) for issue in check_twin(twin).issues] == [("KEY_COLUMN_EXCLUDED", "WARNING")]
+    (issue,) = check_twin(twin).issues
+    assert (issue.issue_type, issue.severity) == ("KEY_COLUMN_EXCLUDED", "WARNING")
 
 
 def test_issues_say_how_many_rows_they_touch(spark):

@@ -135,7 +135,7 @@ def test_buyers_given_new_ids_are_found_again(spark, folder):
 
 
 def test_proposed_buyers_are_one_sided_and_used_once(spark, folder):
-    states = dict(duck(folder).execute(f"SELECT buyer_id, state FROM ({expected_sql('parts/buyer_states')})").fetchall())
+    states = {key: state for key, state, _ in duck(folder).execute(expected_sql("parts/buyer_states")).fetchall()}
     pairs = differences.match_rekeyed_rows(spark, folder).collect()
     assert {(states[pair.buyer_id_a], states[pair.buyer_id_b]) for pair in pairs} == {("ONLY_A", "ONLY_B")}
     assert len({pair.buyer_id_a for pair in pairs}) == len({pair.buyer_id_b for pair in pairs}) == len(pairs)

@@ -24,7 +24,8 @@ def test_direct_parents_are_copied_once(warehouse, tmp_path):
     tables = with_invoices(a=[(12, 3, "OPEN"), (13, 99, "OPEN"), (14, None, "OPEN")])
     shop = open_shop(warehouse, tmp_path, PUSH, [CLIENT, INVOICE], tables)
     shop.set_options(RunOptions(backfill="PARENTS"))
-    report = [("CLIENT", "PARENT_BACKFILLED", 1), ("CLIENT", "PARENT_BACKFILL_FAILED", 1), ("INVOICE", "FK_CHILD_RETRIED", 1)]
+    report = [("CLIENT", "PARENT_BACKFILLED", 1), ("CLIENT", "PARENT_BACKFILL_FAILED", 1)]
+    report += [("INVOICE", "FK_CHILD_RETRIED", 1)]
 
     assert_same_rows(reported(warehouse, shop.sync_table("INVOICE", dry_run=True)), report)
     assert_same_rows(shop.read("CLIENT", "B"), TABLES["CLIENT"][2])
@@ -40,7 +41,8 @@ def test_lineage_leaves_no_new_orphan(warehouse, tmp_path):
     shop = open_shop(warehouse, tmp_path, PUSH)
     run = shop.sync_table("ITEM", options=RunOptions(backfill="LINEAGE", verify_foreign_keys=True))
     assert run.status == "SUCCESS"
-    expected = [("CLIENT", "PARENT_BACKFILLED", 2), ("INVOICE", "PARENT_BACKFILLED", 1), ("ITEM", "FK_CHILD_RETRIED", 3)]
+    expected = [("CLIENT", "PARENT_BACKFILLED", 2), ("INVOICE", "PARENT_BACKFILLED", 1)]
+    expected += [("ITEM", "FK_CHILD_RETRIED", 3)]
     assert [(issue.table_name, issue.issue_type, issue.affected_rows) for issue in run.issues] == expected
     assert_same_rows(shop.read("INVOICE", "B"), [(10, 1, "OPEN"), (11, 3, "OVERDUE")])
     assert_same_rows(INTEGRITY_REPORT.read(warehouse).select("table_name", "publishable"), [(t, True) for t in TABLES])

@@ -63,7 +63,7 @@ def test_key_hash_and_display(spark):
 
 
 def test_exact_digest_is_not_fooled_by_markers_or_separators(spark):
-    texts = [None, "", "-", "<NULL>", "a", "a~~", "~~a", "1:a", "0:", "é", "é"]
+    texts = [None, "", "-", "<NULL>", "a", "a~~", "~~a", "1:a", "0:", "\u00e9", "e\u0301"]
     rows = [(x, y, z) for x in texts for y in texts for z in (None, b"", b"\xfe", b"\xff")]
     table = frame(spark, "x string, y string, z binary", rows)
     assert table.select(exact_digest(table.schema.fields)).distinct().count() == len(rows)
@@ -122,8 +122,8 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 @pytest.mark.parametrize(
     "rule, bound, data_type, fitting, lost",
     [
-        (Rule.MAX_BYTES, 2, "string", ["ab", "é", None], ["ab ", "éa"]),
-        (Rule.MAX_CHARS, 2, "string", ["éé", None], ["abc"]),
+        (Rule.MAX_BYTES, 2, "string", ["ab", "\u00e9", None], ["ab ", "\u00e9a"]),
+        (Rule.MAX_CHARS, 2, "string", ["\u00e9\u00e9", None], ["abc"]),
         (Rule.NOT_NULL, None, "string", [""], [None]),
         (Rule.FITS_TYPE, "int", "bigint", [-(2**31), None], [2**31]),
         (Rule.FITS_TYPE, "decimal(4,1)", "decimal(10,3)", decimals("-999.9"), decimals("1000", "0.25", "999.95")),

@@ -20,7 +20,8 @@ OLD = CUTOFF - timedelta(microseconds=1)
 def history(warehouse):
     with warehouse.draft() as draft:
         RUN_HEADER.append(draft, [{"run_id": n, "start_date": at} for n, at in enumerate([OLD, OLD, CUTOFF], 1)])
-        RUN_LOG.append(draft, [{"run_id": n, "start_date": at} for n, at in [(1, OLD), (2, OLD), (2, CUTOFF), (2, NOW)]])
+        tables = [(1, OLD), (2, OLD), (2, CUTOFF), (2, NOW)]
+        RUN_LOG.append(draft, [{"run_id": n, "start_date": at} for n, at in tables])
         CONFLICT_LOG.append(draft, [{"run_id": 1, "resolved_date": OLD}])
     return warehouse
 

@@ -28,7 +28,8 @@ def rows(spark, skewed):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, "k int, label string", [(None, "null"), (0, "again"), *((k, str(k)) for k in range(0, 1000, 2))])
+    even_keys = [(k, str(k)) for k in range(0, 1000, 2)]
+    return frame(spark, "k int, label string", [(None, "null"), (0, "again"), *even_keys])
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

@@ -12,6 +12,7 @@ from evenkeel.jobs import checks, registration, scope, statistics
 from evenkeel.plans.clusters import run_plan
 from evenkeel.plans.configuration import settings_of
 from evenkeel.plans.dictionary import one_side
+from evenkeel.plans.specs import table_specs
 from evenkeel.queries import expected_sql, planning, shop
 from tests.support import assert_same_rows, data_dir, duck
 
@@ -49,13 +50,22 @@ def test_structure_check_of_one_table_a_list_or_all(warehouse, dictionary, confi
 
 
 def test_rigid_cycles_block_when_asked_to(warehouse, dictionary, folder):
-    checks.check_cycles(warehouse, dictionary, CycleHandling.BLOCK)
-    verdicts = {
-        "FK_CYCLE_DEFERRABLE": ("FK_CYCLE_DEFERRABLE", "WARNING"),
-        "FK_CYCLE_HANDLED_BY_DISABLE": ("FK_CYCLE_NOT_DEFERRABLE", "BLOCKING"),
-    }
-    stored = COMPATIBILITY_REPORT.read(warehouse).select("table_name", "issue_type", "severity")
-    assert_same_rows(stored, [(name, *verdicts[issue]) for name, *_, issue in stated(folder, "fk_cycles")])
+    affected = checks.check_cycles(warehouse, dictionary, CycleHandling.BLOCK)
+    trapped = stated(folder, "fk_cycles")
+    rigid_clusters = {(cluster, size) for _, cluster, size, _, issue in trapped if issue != "FK_CYCLE_DEFERRABLE"}
+    stored = COMPATIBILITY_REPORT.read(warehouse)
+    blocked = stored.where("severity = 'BLOCKING' AND issue_type = 'FK_CYCLE_NOT_DEFERRABLE'")
+    assert_same_rows(affected.join(blocked, "table_name").groupBy("cluster_name").count(), rigid_clusters)
+    warned = stored.exceptAll(blocked).select("table_name", "issue_type", "severity")
+    assert_same_rows(warned, [(row[0], row[-1], "WARNING") for row in trapped if row[-1] == "FK_CYCLE_DEFERRABLE"])
+
+
+def test_specs_come_from_the_dictionary(dictionary):
+    specs = {spec.name: spec for spec in table_specs(dictionary, ["BUYER", "EVENT_JOURNAL", "NO_SUCH_TABLE"])}
+    assert {name: spec.key for name, spec in specs.items()} == {"BUYER": ("BUYER_ID",), "EVENT_JOURNAL": ()}
+    buyer = specs["BUYER"]
+    assert (buyer.foreign_keys, buyer.large_columns) == ((ForeignKey("SPONSOR_ID", "BUYER", True),), ("NOTES", "BADGE"))
+    assert {"FULL_NAME NOT_NULL", "CREDIT_LIMIT FITS_TYPE decimal(12,2)"} <= set(map(str, buyer.limits_b))
 
 
 def test_enrolment_adds_rows_once_and_changes_none(spark, dictionary, configuration, folder):

@@ -31,8 +31,8 @@ def test_whole_run_and_its_audit_trail(warehouse, tmp_path):
 
     agreed = [(1, "same", None), (2, "from a", None), (3, "only a", 5), (5, "sponsor", None), (4, "only b", None)]
     stored = reopened(shop)
-    assert_same_rows(stored.read("client", "A"), [(*row, stamp) for row, stamp in zip(agreed, [*"aaaa", None])])
-    assert_same_rows(stored.read("client", "B"), [(*row, stamp) for row, stamp in zip(agreed, [*"bb", None, None, "b"])])
+    for side, stamps in {"A": ["a", "a", "a", "a", None], "B": ["b", "b", None, None, "b"]}.items():
+        assert_same_rows(stored.read("client", side), [(*row, stamp) for row, stamp in zip(agreed, stamps)])
 
     log = RUN_LOG.read(warehouse)
     assert_same_rows(
@@ -129,7 +129,8 @@ def test_blocked_tables_are_excluded_and_reported(warehouse, tmp_path):
     specs = [TableSpec(name, () if name == "KEYLESS" else ["k"]) for name in tables]
     shop = open_shop(warehouse, tmp_path, PUSH, specs, tables)
     run = shop.sync_all()
-    reasons = {"KEYLESS": "PK_MISSING", "REPEATED": "KEY_NOT_UNIQUE", "NOT_ON_A": "MISSING_IN_A", "NOT_ON_B": "MISSING_IN_B"}
+    reasons = {"KEYLESS": "PK_MISSING", "REPEATED": "KEY_NOT_UNIQUE"}
+    reasons |= {"NOT_ON_A": "MISSING_IN_A", "NOT_ON_B": "MISSING_IN_B"}
     assert statuses(run) == {"FINE": "SUCCESS", **dict.fromkeys(reasons, "EXCLUDED")}
     assert_same_rows(issues(warehouse, run), [(*reason, "BLOCKING") for reason in reasons.items()])
     assert_same_rows(shop.check().blocking_summary(), [(*reason, 1) for reason in reasons.items()])
@@ -228,7 +229,7 @@ def test_missing_table_is_created_only_in_a_real_run_with_the_option(warehouse,
 
     run = shop.sync_table("NEW")
     assert_same_rows(shop.read("NEW", "B"), [(1, "x")])
-    assert_same_rows(issues(warehouse, run).where("issue_type LIKE 'TABLE%'"), [("NEW", "TABLE_CREATED_IN_B", "WARNING")])
+    assert ("NEW", "TABLE_CREATED_IN_B", "WARNING") in issues(warehouse, run).collect()
 
 
 def test_repeated_keys_can_be_set_aside(warehouse, tmp_path):

@@ -51,6 +51,16 @@ def test_a_second_writer_is_refused(warehouse):
     assert fresh(warehouse).note("counter") == 1
 
 
+def test_state_is_rebuilt_after_any_number_of_publications(warehouse):
+    for number in range(1, 203):
+        with warehouse.draft() as draft:
+            draft.set_note(f"step/{number}", number)
+            if number % 2 == 0:
+                draft.set_note(f"step/{number // 2}", None)
+        if number in (1, 99, 100, 101, 202):
+            assert list(fresh(warehouse).notes_under("step").values()) == list(range(number // 2 + 1, number + 1))
+
+
 def test_unknown_table(warehouse):
     assert warehouse.read("nothing", PAIRS).columns == ["k", "v"]
     with pytest.raises(NotFound):
@@ -88,7 +98,8 @@ def test_an_iteration_keeps_two_versions(spark):
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
 def test_every_value_survives_an_extract(spark, tmp_path, file_format):
     # Hostile text, made up for the test.
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "\x00", "﻿", " ", "\U0001f600", "x", "\\N"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'"]
+    pieces += ["\x00", "\ufeff", "\u2028", "\U0001f600", "x", "\\N"]
     chance = random.Random(4)
     texts = [None, "", '""', "NULL", "null", "<NULL>", "y" * 70_000, *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(500)]
@@ -98,7 +109,8 @@ def test_every_value_survives_an_extract(spark, tmp_path, file_format):
         (Decimal("9" * 27), datetime(1970, 1, 1), None, None, b"", float("inf"), False),
         (None,) * 7,
     ]
-    schema = "first string, n decimal(30,3), t timestamp_ntz, z timestamp, d date, b binary, f double, ok boolean, last string"
+    schema = "first string, n decimal(30,3), t timestamp_ntz, z timestamp, d date, b binary, f double"
+    schema += ", ok boolean, last string"
     rows = frame(spark, schema, [(text, *typed[n % 3], text) for n, text in enumerate(texts)] + [(None,) * 9])
     assert_same_rows(write_extract(rows, str(tmp_path / "extract"), file_format).read(spark), rows)
 

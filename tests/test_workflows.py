@@ -28,7 +28,7 @@ def test_list_is_only_rehearsed_unless_told_otherwise(warehouse, tmp_path):
         "CLIENT": replace(own, excluded_columns=["name", "stamp"]),
         "INVOICE": replace(PROFILE, excluded_columns=[]),
     }
-    assert outcome.run is None and not outcome.check.has_blocking_issues()
+    assert outcome.run is None and outcome.blocking_issues.isEmpty()
     assert counters(outcome.rehearsal, "INVOICE") == (1, 0, 0, 0, 1)
     assert_same_rows(outcome.volumes.select("table_name", "verdict"), [("CLIENT", "A_MORE"), ("INVOICE", "A_MORE")])
 
