@@ -16,7 +16,7 @@ from evenkeel.history import conflicts, retention, runs
 from evenkeel.history.trail import CONFLICT_LOG, RUN_HEADER, RUN_LOG
 from evenkeel.jobs import workflows
 from evenkeel.jobs.reconciler import Reconciler
-from evenkeel.jobs.run import Run
+from evenkeel.jobs.record import RunRecord
 from evenkeel.jobs.statistics import latest_gap_report
 from evenkeel.model import CATCH_UP, Policy, RunOptions, TableConfig, parse_names
 from evenkeel.operators.resolve import COUNTERS
@@ -128,7 +128,7 @@ def _show(rows: DataFrame, arguments: Namespace) -> None:
     rows.show(arguments.show_rows, truncate=False)
 
 
-def _report(run: Run) -> bool:
+def _report(run: RunRecord) -> bool:
     """Print a run, and return whether any of it failed."""
     print(f"run {run.run_id}{' (dry)' if run.request.dry_run else ''}: {run.status}")
     for outcome in run.outcomes.values():

@@ -31,7 +31,7 @@ LOSSLESS_JSON = {**TIME_FORMATS, "ignoreNullFields": "false"}
 
 def sha256_hex(value: Column) -> Column:
     """Upper-case hexadecimal SHA-256 of bytes, or of text as UTF-8. Null stays null."""
-    return F.upper(F.sha2(value, 256))
+    return F.hex(F.unhex(F.sha2(value, 256)))
 
 
 def canonical_text(value: Column, data_type: T.DataType) -> Column:

@@ -8,17 +8,20 @@ from dataclasses import replace
 from evenkeel.codes import IssueType, RepeatedKeys, Severity, Side
 from evenkeel.jobs.sides import Sides
 from evenkeel.model import RunOptions, TableConfig
-from evenkeel.operators.compatibility import Issue, TwinCheck, check_twin, with_affected_rows
-from evenkeel.sources.warehouse import Tables
+from evenkeel.operators.compatibility import Issue, TwinCheck, blocking, check_twin, with_affected_rows
+from evenkeel.sources.warehouse import Draft, Tables
+from evenkeel.twin import Twin
 
 
-def check_for_run(tables: Tables, sides: Sides, name: str, config: TableConfig, options: RunOptions) -> TwinCheck:
+def check_for_run(draft: Draft, sides: Sides, name: str, config: TableConfig, options: RunOptions) -> TwinCheck:
     """Check a table, leaving out or softening the issues that the options tell a run to deal with."""
     creates_b = options.create_missing_table and config.policy.inserts_into(Side.B)
-    if missing := _missing_table(tables, sides, name, [Side.A] if creates_b else Side):
+    if missing := _missing_table(draft, sides, name, [Side.A] if creates_b else Side):
         return TwinCheck(missing)
-    trusted = options.trust_declared_keys and sides.spec(name).key
-    check = check_twin(sides.twin(tables, name, config), verify_key=not trusted)
+    twin = sides.twin(draft, name, config)
+    if options.trust_declared_keys and sides.spec(name).key:
+        return check_twin(twin, verify_key=False)
+    check = _check_once_per_delivery(draft, twin, sides.origin(draft, name))
     if options.repeated_keys is RepeatedKeys.SET_ASIDE:
         warnings = {issue: replace(issue, severity=Severity.WARNING) for issue in check.repeats}
         return replace(check, issues=[warnings.get(issue, issue) for issue in check.issues])
@@ -34,6 +37,17 @@ def check_with_evidence(tables: Tables, sides: Sides, name: str, config: TableCo
     return check.repeats or with_affected_rows(twin, check.issues)
 
 
+def _check_once_per_delivery(draft: Draft, twin: Twin, origin: str) -> TwinCheck:
+    """Verifying a key costs a shuffle. Runs keep a unique key unique, so the proof holds until new data comes."""
+    note, subject = f"unique_key/{twin.name}", f"{twin.key} in {origin}"
+    proof = draft.note(note)
+    if proof and proof["subject"] == subject:
+        return check_twin(replace(twin, nullable_key=proof["nullable"]), verify_key=False)
+    check = check_twin(twin)
+    draft.set_note(note, None if blocking(check.issues) else {"subject": subject, "nullable": check.nullable_key})
+    return check
+
+
 def _missing_table(tables: Tables, sides: Sides, name: str, required: Iterable[Side]) -> list[Issue]:
     absent = [side for side in required if not sides.exists(tables, name, side)]
     return [Issue(name, IssueType(f"MISSING_IN_{side}"), Severity.BLOCKING) for side in absent[:1]]

@@ -7,7 +7,6 @@ from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from evenkeel.codes import ErrorMode, Mode, RunType, Side, Status
 from evenkeel.errors import IncompatibleTable, InvalidParameter, TableNotConfigured
@@ -15,13 +14,15 @@ from evenkeel.frames import from_records
 from evenkeel.history.trail import SYNC_CONFIG
 from evenkeel.jobs.admission import check_with_evidence
 from evenkeel.jobs.checks import Check, store_check
-from evenkeel.jobs.run import Run, RunRequest
+from evenkeel.jobs.record import RunRecord, RunRequest
+from evenkeel.jobs.registration import store_settings
+from evenkeel.jobs.run import Run
 from evenkeel.jobs.scope import Scope, with_ancestors
 from evenkeel.jobs.sides import Sides, Source
-from evenkeel.model import AUTO_DISCOVERY, RunOptions, TableConfig, TableSpec, parse_names
+from evenkeel.model import AUTO_DISCOVERY, RunOptions, TableConfig, TableSpec, parse_names, table_name
 from evenkeel.operators.compatibility import blocking
 from evenkeel.operators.volumes import row_counts, volumes
-from evenkeel.plans.configuration import as_record, settings_of, with_registered
+from evenkeel.plans.configuration import settings_of, with_registered
 from evenkeel.session import in_parallel
 from evenkeel.sources.warehouse import Warehouse
 from evenkeel.twin import Twin
@@ -58,11 +59,11 @@ class Reconciler:
 
     def read(self, name: str, side: Side | str) -> DataFrame:
         """The published rows of one side."""
-        return self._sides.read(self.warehouse, name.strip().upper(), Side(side))
+        return self._sides.read(self.warehouse, table_name(name), Side(side))
 
     def twin(self, name: str, config: TableConfig = TableConfig()) -> Twin:
         """Both published sides, for use with the operators."""
-        return self._sides.twin(self.warehouse, name.strip().upper(), config)
+        return self._sides.twin(self.warehouse, table_name(name), config)
 
     def twins(self, names: Iterable[str]) -> list[Twin]:
         return in_parallel(self.warehouse.spark, [partial(self.twin, name) for name in names])
@@ -88,12 +89,8 @@ class Reconciler:
 
     def configure(self, settings: Mapping[str, TableConfig]) -> None:
         """Store the configuration of these tables, in place of what they had."""
-        records = [{"table_name": name.strip().upper(), **as_record(config)} for name, config in settings.items()]
         with self.warehouse.draft() as draft:
-            if draft.has(SYNC_CONFIG.name):
-                names = [record["table_name"] for record in records]
-                SYNC_CONFIG.replace(draft, SYNC_CONFIG.read(draft).where(~F.col("table_name").isin(names)))
-            SYNC_CONFIG.append(draft, records)
+            store_settings(draft, {table_name(name): config for name, config in settings.items()})
 
     def register(self, names: Iterable[str], profile: TableConfig) -> None:
         """Give unconfigured tables the profile. Configured ones only gain its excluded columns."""
@@ -118,7 +115,7 @@ class Reconciler:
         error_mode: ErrorMode | str = ErrorMode.CONTINUE,
         sync_mode: Mode | str | None = None,
         options: RunOptions | None = None,
-    ) -> Run:
+    ) -> RunRecord:
         """Run every active table. With an empty configuration, first register all shared tables."""
         return self.prepare(dry_run=dry_run, error_mode=error_mode, sync_mode=sync_mode, options=options).finish()
 
@@ -130,7 +127,7 @@ class Reconciler:
         error_mode: ErrorMode | str = ErrorMode.CONTINUE,
         sync_mode: Mode | str | None = None,
         options: RunOptions | None = None,
-    ) -> Run:
+    ) -> RunRecord:
         """Run the named tables, which must be active, together with all their ancestors."""
         run = self.prepare(names or (), dry_run=dry_run, error_mode=error_mode, sync_mode=sync_mode, options=options)
         return run.finish()
@@ -142,7 +139,7 @@ class Reconciler:
         dry_run: bool = False,
         sync_mode: Mode | str | None = None,
         options: RunOptions | None = None,
-    ) -> Run:
+    ) -> RunRecord:
         """Run one active table alone. A blocking issue is logged and then raised."""
         request = self._request(RunType.SYNC_TABLE, [name], dry_run, ErrorMode.STOP, sync_mode, options)
         run = Run(self.warehouse, self._sides, request, self._requested_scope(request)).finish()

@@ -1,7 +1,9 @@
-"""Filling the stored configuration from the dictionaries. Existing settings are never overwritten."""
+"""Filling the stored configuration. Registering tables from the dictionaries never overwrites a setting."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from evenkeel.frames import as_struct
 from evenkeel.history.trail import SYNC_CONFIG
 from evenkeel.jobs.checks import Check, store_check
 from evenkeel.model import CATCH_UP, TableConfig
-from evenkeel.plans.configuration import with_registered
+from evenkeel.plans.configuration import as_record, with_registered
 from evenkeel.plans.dictionary import discovered_tables, one_side
 from evenkeel.plans.gaps import gap_details
 from evenkeel.plans.lineage import enrolled_configuration, parent_findings
@@ -18,6 +20,16 @@ from evenkeel.sources.scratch import materialize
 from evenkeel.sources.warehouse import Files, Warehouse
 
 
+def store_settings(draft: Draft, settings: Mapping[str, TableConfig]) -> None:
+    """Store the settings of these tables, in place of any that they had."""
+    if not settings:
+        return
+    records = [{"table_name": name, **as_record(config)} for name, config in settings.items()]
+    if draft.has(SYNC_CONFIG.name):
+        SYNC_CONFIG.replace(draft, SYNC_CONFIG.read(draft).where(~F.col("table_name").isin(list(settings))))
+    SYNC_CONFIG.append(draft, records)
+
+
 def register_discovered(warehouse: Warehouse, dictionary: DataFrame) -> DataFrame:
     """Give the default configuration to every ordinary shared table that has none; return the new rows."""
     with warehouse.draft() as draft:

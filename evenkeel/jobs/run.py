@@ -1,4 +1,4 @@
-"""A reconciliation run, from its header to its final status.
+"""Carrying out a reconciliation run.
 
 Tables linked by foreign keys form a group. A group's new table versions, conflicts and log rows are
 published in one step; a table that fails takes only its own work with it.
@@ -7,86 +7,42 @@ published in one step; a table that fails takes only its own work with it.
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
-from dataclasses import asdict, dataclass, replace
-from datetime import datetime
+from dataclasses import replace
 from functools import partial
 
-from evenkeel.codes import Backfill, DiffType, ErrorMode, IssueType, Mode, RunType, Side, Status
-from evenkeel.errors import RunFailed, WriteRefused
+from evenkeel.codes import Backfill, ErrorMode, IssueType, Side, Status
+from evenkeel.errors import EvenkeelError, WriteRefused
 from evenkeel.functions.times import utc_now
-from evenkeel.history.trail import (
-    COMPATIBILITY_REPORT,
-    INTEGRITY_REPORT,
-    RUN_HEADER,
-    RUN_LOG,
-    SYNC_CONFIG,
-    report_issues,
-)
 from evenkeel.jobs.admission import check_for_run
 from evenkeel.jobs.backfill import backfill_parents
+from evenkeel.jobs.record import RunRecord, RunRequest, TableOutcome
+from evenkeel.jobs.registration import store_settings
 from evenkeel.jobs.scope import Scope, commit_groups
-from evenkeel.jobs.sides import Sides, side_table
-from evenkeel.jobs.table_sync import Comparison, compare_table, record_findings, write_sides
-from evenkeel.jobs.verification import count_violations, violation_issue
-from evenkeel.model import Policy, RunOptions
+from evenkeel.jobs.sides import Sides
+from evenkeel.jobs.table_sync import Comparison, compare_table, create_if_missing, record_findings, write_sides
+from evenkeel.jobs.verification import count_violations, report_violations
+from evenkeel.model import TableConfig
 from evenkeel.operators.compatibility import Issue, TwinCheck, blocking
 from evenkeel.operators.resolve import counters, written_types
-from evenkeel.plans.configuration import as_record
 from evenkeel.session import job_pool
-from evenkeel.sources.warehouse import Draft, Files, Tables, Warehouse
+from evenkeel.sources.warehouse import Draft, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RunRequest:
-    """What was asked for. `sync_mode` overrides the configured mode of every table for this run only."""
-
-    run_type: RunType
-    requested: tuple[str, ...]
-    dry_run: bool
-    error_mode: ErrorMode
-    sync_mode: Mode | None
-    options: RunOptions
-
-
-@dataclass(frozen=True)
-class TableOutcome:
-    """What happened to one table. In a dry run the counters are the writes that would have been made."""
-
-    table_name: str
-    status: Status
-    start_date: datetime | None = None
-    end_date: datetime | None = None
-    error_message: str | None = None
-    inserted_a_to_b: int = 0
-    inserted_b_to_a: int = 0
-    updated_a_to_b: int = 0
-    updated_b_to_a: int = 0
-    conflict_count: int = 0
-
-
 class Run:
     """Nothing happens until `steps()` is iterated or `finish()` is called."""
 
     def __init__(self, warehouse: Warehouse, sides: Sides, request: RunRequest, scope: Scope):
-        self.request = request
-        self.run_id: int | None = None
-        self.check_id: int | None = None
-        self.status = Status.IN_PROGRESS
-        self.issues = list(scope.issues)
-        self.outcomes: dict[str, TableOutcome] = {}
+        self.record = RunRecord(request, total_tables=len(scope.names))
         self._warehouse = warehouse
         self._sides = sides
+        self._request = request
         self._scope = scope
-        self._options = request.options
-        self._started = utc_now()
         self._checks: dict[str, Future[TwinCheck]] = {}
         self._compared_ahead: dict[str, Future[Comparison]] = {}
-        self._group_refused = False
         self._steps = self._execute()
 
     def steps(self) -> Iterator[TableOutcome]:
@@ -96,199 +52,133 @@ class Run:
         """
         return self._steps
 
-    def finish(self) -> Run:
+    def finish(self) -> RunRecord:
         for outcome in self._steps:
-            log.info("run %s: %s", self.run_id, outcome)
-        return self
-
-    def raise_on_failure(self) -> Run:
-        """For callers who want an exception, rather than a status, when a table has failed."""
-        if failed := [outcome for outcome in self.outcomes.values() if outcome.status is Status.FAILED]:
-            raise RunFailed("; ".join(f"{outcome.table_name}: {outcome.error_message}" for outcome in failed))
-        return self
+            log.info("run %s: %s", self.record.run_id, outcome)
+        return self.record
 
     def _execute(self) -> Iterator[TableOutcome]:
-        self._sides.forget_snapshots()
-        open_header = self._open()
+        self._open()
         try:
             with job_pool(self._warehouse.spark) as start:
-                self._start_checks(start)
-                groups = self._admit_tables()
-                for name in self._comparable_ahead([name for group in groups for name in group]):
-                    self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
                 with self._warehouse.draft() as draft:
-                    report_issues(draft, self.check_id, self.issues)
+                    groups, issues = self._admit_tables(start, draft)
+                    self._compare_ahead(start, [name for group in groups for name in group])
+                    self.record.report(draft, self._scope.issues + issues)
                 for number, group in enumerate(groups, start=1):
                     if not self._must_stop():
                         yield from self._run_group(number, group)
         except Exception:
-            self._close(open_header, Status.FAILED)
+            with self._warehouse.draft() as draft:
+                self.record.close(draft, aborted=True)
             raise
-        self._close(open_header, self._final_status())
-
-    def _open(self) -> Files:
         with self._warehouse.draft() as draft:
-            self.run_id = RUN_HEADER.next_id(draft)
-            self.check_id = COMPATIBILITY_REPORT.next_id(draft)
-            if not self.request.dry_run:
-                self._sides.record_sources(draft)
-                if registered := self._scope.registered.items():
-                    SYNC_CONFIG.append(draft, [{"table_name": name, **as_record(new)} for name, new in registered])
-            return RUN_HEADER.append(draft, [self._header()])
+            self.record.close(draft)
 
-    def _close(self, open_header: Files, status: Status) -> None:
-        self.status = status
+    def _open(self) -> None:
+        self._sides.refresh()
         with self._warehouse.draft() as draft:
-            draft.put(RUN_HEADER.name, draft.files(RUN_HEADER.name).without(open_header))
-            RUN_HEADER.append(draft, [{**self._header(), "end_date": utc_now()}])
-
-    def _header(self) -> dict[str, object]:
-        tally = self._tally()
-        return {
-            "run_id": self.run_id,
-            "check_id": self.check_id,
-            "run_type": self.request.run_type,
-            "requested_tables": ",".join(self.request.requested) or None,
-            "dry_run": "Y" if self.request.dry_run else "N",
-            "error_mode": self.request.error_mode,
-            "executed_by": self._warehouse.spark.sparkContext.sparkUser(),
-            "start_date": self._started,
-            "status": self.status,
-            "total_tables": len(self._scope.names),
-            "tables_success": tally[Status.SUCCESS],
-            "tables_conflict": tally[Status.SUCCESS_WITH_CONFLICTS],
-            "tables_failed": tally[Status.FAILED],
-            "tables_excluded": tally[Status.EXCLUDED],
-        }
-
-    def _tally(self) -> Counter[Status]:
-        return Counter(outcome.status for outcome in self.outcomes.values())
-
-    def _final_status(self) -> Status:
-        tally = self._tally()
-        if self._group_refused or (self.request.run_type is RunType.SYNC_TABLE and tally[Status.EXCLUDED]):
-            return Status.FAILED
-        if tally[Status.FAILED]:
-            all_failed = tally[Status.FAILED] == len(self._scope.names) - tally[Status.EXCLUDED]
-            return Status.FAILED if all_failed else Status.PARTIAL
-        return Status.SUCCESS_WITH_CONFLICTS if tally[Status.SUCCESS_WITH_CONFLICTS] else Status.SUCCESS
-
-    def _must_stop(self) -> bool:
-        return self._group_refused or (self.request.error_mode is ErrorMode.STOP and self._tally()[Status.FAILED] > 0)
-
-    def _comparable_ahead(self, names: list[str]) -> list[str]:
-        """Comparisons can overlap unless a backfill may change a later table, or a failure may cancel it."""
-        independent = self._options.backfill is Backfill.NONE and self.request.error_mode is ErrorMode.CONTINUE
-        return names if independent else names[:1]
-
-    def _policy(self, name: str) -> Policy:
-        configured = self._scope.settings[name].policy
-        return replace(configured, mode=self.request.sync_mode or configured.mode)
+            self.record.open(draft)
+            if not self._request.dry_run:
+                self._sides.record_sources(draft)
+                store_settings(draft, self._scope.registered)
 
-    def _start_checks(self, start: Callable) -> None:
-        options = replace(self._options, create_missing_table=False) if self.request.dry_run else self._options
-        for name in self._scope.names:
-            config = replace(self._scope.settings[name], policy=self._policy(name))
-            if config.active:
-                self._checks[name] = start(partial(check_for_run, self._warehouse, self._sides, name, config, options))
+    def _config(self, name: str) -> TableConfig:
+        """A table's settings with the run's mode override applied."""
+        config = self._scope.settings[name]
+        return replace(config, policy=replace(config.policy, mode=self._request.sync_mode or config.policy.mode))
 
-    def _admit_tables(self) -> list[list[str]]:
-        """Wait for the checks, and group the tables that may run.
+    def _admit_tables(self, start: Callable, draft: Draft) -> tuple[list[list[str]], list[Issue]]:
+        """Check all active tables side by side, and group those that may run.
 
         A table whose check raised an error is admitted, and fails with that error when its turn comes.
         """
+        options = self._request.options
+        if self._request.dry_run:
+            options = replace(options, create_missing_table=False)
+        for name in self._scope.names:
+            if (config := self._config(name)).active:
+                self._checks[name] = start(partial(check_for_run, draft, self._sides, name, config, options))
+
         found = {name: [] if check.exception() else check.result().issues for name, check in self._checks.items()}
-        fit = {name: self._scope.settings[name] for name, issues in found.items() if not blocking(issues)}
-        groups, cycle_issues = commit_groups(fit, self._sides.spec, self._options.cycle_handling)
-        self.issues += [issue for issues in found.values() for issue in issues] + cycle_issues
+        fit = {name: self._config(name) for name, issues in found.items() if not blocking(issues)}
+        groups, cycle_issues = commit_groups(fit, self._sides.spec, options.cycle_handling)
         for name in sorted(set(self._scope.names).difference(*groups)):
-            self.outcomes[name] = TableOutcome(name, Status.EXCLUDED)
-        return groups
+            self.record.outcomes[name] = TableOutcome(name, Status.EXCLUDED)
+        return groups, [issue for issues in found.values() for issue in issues] + cycle_issues
+
+    def _compare_ahead(self, start: Callable, names: list[str]) -> None:
+        """Comparisons can overlap unless a backfill may change a later table, or a failure may cancel it."""
+        independent = self._request.options.backfill is Backfill.NONE and self._request.error_mode is ErrorMode.CONTINUE
+        for name in names if independent else names[:1]:
+            self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
 
     def _compare(self, tables: Tables, name: str) -> Comparison:
-        check = self._checks[name].result()
-        twin = replace(self._sides.twin(tables, name, self._scope.settings[name]), nullable_key=check.nullable_key)
-        fingerprint_by = self._sides.spec(name).fingerprint_by
-        return compare_table(tables, twin, self._policy(name), self.run_id, bool(check.repeats), fingerprint_by)
+        check, config = self._checks[name].result(), self._config(name)
+        return compare_table(
+            tables,
+            replace(self._sides.twin(tables, name, config), nullable_key=check.nullable_key),
+            config.policy,
+            self.record.run_id,
+            set_repeats_aside=bool(check.repeats),
+            fingerprint_by=self._sides.spec(name).fingerprint_by,
+        )
+
+    def _must_stop(self) -> bool:
+        return self._request.error_mode is ErrorMode.STOP and self.record.tally()[Status.FAILED] > 0
 
     def _run_group(self, number: int, group: list[str]) -> Iterator[TableOutcome]:
+        outcomes, tried = self.record.outcomes, []
         with self._warehouse.draft() as publication:
-            tried = []
             try:
                 with publication.draft() as writes:
                     for name in group:
                         if not self._must_stop():
+                            outcomes[name] = self._run_table(writes, name)
                             tried.append(name)
-                            self.outcomes[name] = self._run_table(writes, name)
-                            yield self.outcomes[name]
-                    if self._options.verify_foreign_keys and not self.request.dry_run:
+                            yield outcomes[name]
+                    if self._request.options.verify_foreign_keys and not self._request.dry_run:
                         self._verify(publication, writes, tried)
                     self._sides.send_changes(writes)
-            except WriteRefused as refusal:
-                self._refuse_group(tried, refusal)
-            RUN_LOG.append(publication, [self._log_row(publication, number, *entry) for entry in enumerate(tried, 1)])
+            except Exception as error:
+                self._warn(f"group {number}", error)
+                outcomes.update({name: outcomes[name].failed(error) for name in tried})
+            self.record.log_group(publication, number, tried)
 
     def _run_table(self, group: Draft, name: str) -> TableOutcome:
-        started = utc_now()
+        outcome = TableOutcome(name, Status.IN_PROGRESS, self._config(name).policy.mode, utc_now())
         try:
             with group.draft() as draft:
                 ahead = self._compared_ahead.pop(name, None)
                 comparison = ahead.result() if ahead else self._compare(draft, name)
                 record_findings(draft, comparison)
-                issues = self._create_if_missing(draft, comparison) + self._backfill(draft, comparison)
-                write_sides(draft, self._sides, comparison, self.request.dry_run)
-                report_issues(draft, self.check_id, issues)
+                repairs = create_if_missing(draft, self._sides, comparison.twin) + self._backfill(draft, comparison)
+                write_sides(draft, self._sides, comparison, self._request.dry_run)
+                self.record.report(draft, repairs)
         except Exception as error:
-            log.warning("run %s: %s failed", self.run_id, name, exc_info=not isinstance(error, WriteRefused))
-            return TableOutcome(name, Status.FAILED, started, utc_now(), f"{type(error).__name__}: {error}")
-        self.issues += issues
+            self._warn(name, error)
+            return outcome.failed(error)
         counts = counters(comparison.found, comparison.policy)
         status = Status.SUCCESS_WITH_CONFLICTS if counts["conflict_count"] else Status.SUCCESS
-        return TableOutcome(name, status, comparison.started, utc_now(), **counts)
-
-    def _create_if_missing(self, draft: Draft, comparison: Comparison) -> list[Issue]:
-        twin = comparison.twin
-        if self._sides.exists(draft, twin.name, Side.B):
-            return []
-        draft.put(side_table(twin.name, Side.B), Files(twin.b.schema))
-        return [Issue(twin.name, IssueType.TABLE_CREATED_IN_B, detail_b=twin.b.schema.toDDL())]
+        return replace(outcome, status=status, start_date=comparison.started, end_date=utc_now(), **counts)
 
     def _backfill(self, draft: Draft, comparison: Comparison) -> list[Issue]:
-        depth = self._options.backfill
-        inserts = comparison.policy.inserts_into(Side.B) and comparison.found[DiffType.INSERT_TO_B]
-        if depth is Backfill.NONE or not inserts:
+        depth = self._request.options.backfill
+        if depth is Backfill.NONE or not counters(comparison.found, comparison.policy)["inserted_a_to_b"]:
             return []
         child, rows = self._sides.spec(comparison.twin.name), comparison.new_rows_for_b()
-        return backfill_parents(draft, self._sides, self._scope.settings, child, rows, depth, self.request.dry_run)
+        return backfill_parents(draft, self._sides, self._scope.settings, child, rows, depth, self._request.dry_run)
 
     def _verify(self, publication: Draft, writes: Draft, names: list[str]) -> None:
         """Store the integrity report, and refuse the group if its writes add violations."""
-        written_sides = [side for side in Side if any(written_types(self._policy(name), side) for name in names)]
-        backfilled = [issue.table_name for issue in self.issues if issue.issue_type is IssueType.PARENT_BACKFILLED]
+        written_sides = [side for side in Side if any(written_types(self._config(name).policy, side) for name in names)]
+        backfilled = [each.table_name for each in self.record.issues if each.issue_type is IssueType.PARENT_BACKFILLED]
         children = dict.fromkeys(names + backfilled)
-        report = count_violations(publication, writes, self._sides, self._scope.settings, children, written_sides)
-        new = sum(line["new_violations"] for line in report)
-        stamp = {"run_id": self.run_id, "check_date": utc_now(), "publishable": not new}
-        INTEGRITY_REPORT.append(publication, [{**line, **stamp} for line in report])
-        if new:
-            issues = [violation_issue(line) for line in report if line["new_violations"]]
-            report_issues(publication, self.check_id, issues)
-            self.issues += issues
-            raise WriteRefused(f"the group would add {new} foreign key violations")
-
-    def _refuse_group(self, names: list[str], refusal: WriteRefused) -> None:
-        self._group_refused = True
-        for name in names:
-            earlier = self.outcomes[name]
-            message = earlier.error_message or f"{type(refusal).__name__}: {refusal}"
-            self.outcomes[name] = TableOutcome(name, Status.FAILED, earlier.start_date, utc_now(), message)
-
-    def _log_row(self, draft: Draft, group_number: int, position: int, name: str) -> dict[str, object]:
-        return {
-            **asdict(self.outcomes[name]),
-            "log_id": RUN_LOG.next_id(draft),
-            "run_id": self.run_id,
-            "cluster_no": group_number,
-            "cluster_order": position,
-            "sync_mode": self._policy(name).mode,
-        }
+        counts = count_violations(publication, writes, self._sides, self._scope.settings, children, written_sides)
+        if violations := report_violations(publication, self.record.run_id, counts):
+            self.record.report(publication, violations)
+            raise WriteRefused(f"the group would leave {sum(each.affected_rows for each in violations)} new orphans")
+
+    def _warn(self, subject: str, error: Exception) -> None:
+        unexpected = not isinstance(error, EvenkeelError)
+        log.warning("run %s: %s failed: %s", self.record.run_id, subject, error, exc_info=unexpected)

@@ -1,7 +1,7 @@
 """Where the two sides of each table currently are, and how changes reach them.
 
 A side starts as the extract that was delivered, and continues in the warehouse once a run has changed
-it. Passing the same extract again, or none, resumes from there; a different extract starts afresh.
+it. Passing the same extract again, or none, resumes from there; a new or replaced one starts afresh.
 A remote table is copied to a new extract at each run, and its changes are also sent back.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,7 +18,7 @@ from evenkeel.codes import Side
 from evenkeel.errors import NotFound, WriteRefused
 from evenkeel.frames import from_records
 from evenkeel.functions.columns import any_of, columns
-from evenkeel.model import TableConfig, TableSpec
+from evenkeel.model import TableConfig, TableSpec, table_name
 from evenkeel.operators.profile import limit_losses
 from evenkeel.sources.extracts import Extract
 from evenkeel.sources.folders import Folder
@@ -34,30 +34,38 @@ def side_table(name: str, side: Side) -> str:
     return f"side_{side.lower()}/{name}"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """An extract, and the signature that its files had when they were read."""
+
+    extract: Extract
+    signature: str
+
+
 class Sides:
     """The declared tables and their sources. A plain string is the path of a Parquet extract."""
 
     def __init__(self, specs: Iterable[TableSpec], side_a: Mapping[str, Source], side_b: Mapping[str, Source]):
         self._specs = {spec.name: spec for spec in specs}
         self._sources = {
-            side_table(name.strip().upper(), side): Extract(source) if isinstance(source, str) else source
+            side_table(table_name(name), side): Extract(source) if isinstance(source, str) else source
             for side, sources in zip(Side, (side_a, side_b))
             for name, source in sources.items()
         }
-        self._snapshots: dict[RemoteTable, Extract] = {}
-        self._opened: dict[Extract, DataFrame] = {}
+        self._deliveries: dict[str, Delivery] = {}
+        self._opened: dict[Delivery, DataFrame] = {}
 
     def spec(self, name: str) -> TableSpec:
         return self._specs.get(name) or TableSpec(name)
 
     def names(self, tables: Tables) -> list[str]:
         """Every table that is declared, is the parent of one, or has a source on either side."""
-        sourced = {table.partition("/")[2] for table in (*self._sources, *tables.notes_under("extract"))}
+        sourced = {table.partition("/")[2] for table in (*self._sources, *tables.notes_under("delivery"))}
         return sorted(sourced.union(self._specs, *(spec.parents for spec in self._specs.values())))
 
     def exists(self, tables: Tables, name: str, side: Side) -> bool:
         table = side_table(name, side)
-        return table in self._sources or tables.has(table) or self._recorded(tables, table) is not None
+        return table in self._sources or tables.has(table) or _recorded(tables, table) is not None
 
     def read(self, tables: Tables, name: str, side: Side) -> DataFrame:
         table = side_table(name, side)
@@ -65,10 +73,10 @@ class Sides:
             raise NotFound(f"side {side} has no table {name}")
         if self._is_stored(tables, table):
             return tables.read(table)
-        extract = self._extract(tables, table)
-        if extract not in self._opened:
-            self._opened[extract] = extract.read(tables.spark)
-        return self._opened[extract]
+        delivery = self._delivery(tables, table)
+        if delivery not in self._opened:
+            self._opened[delivery] = delivery.extract.read(tables.spark)
+        return self._opened[delivery]
 
     def twin(self, tables: Tables, name: str, config: TableConfig = TableConfig()) -> Twin:
         """Both current sides. If B lacks the table, it appears as the empty table that a run would create."""
@@ -82,15 +90,19 @@ class Sides:
             b = from_records(tables.spark, [], StructType(kept))
         return Twin(name, a, b, key, config.excluded_columns, spec.large_columns, nullable_key=not spec.key)
 
-    def forget_snapshots(self) -> None:
-        """Have remote tables read again when they are next needed."""
-        self._snapshots.clear()
+    def origin(self, tables: Tables, name: str) -> str:
+        """A text that changes whenever either side of the table starts from a new delivery."""
+        return repr([self._delivery(tables, side_table(name, side)) for side in Side])
+
+    def refresh(self) -> None:
+        """Look at the sources again when they are next needed."""
+        self._deliveries.clear()
 
     def record_sources(self, draft: Draft) -> None:
         """Remember the extracts, so that later jobs need only the warehouse."""
         for table, source in self._sources.items():
-            if isinstance(source, Extract) and source != self._recorded(draft, table):
-                self._record(draft, table, source)
+            if isinstance(source, Extract) and (delivery := self._delivery(draft, table)) != _recorded(draft, table):
+                _record(draft, table, delivery)
                 draft.put(table, None)
 
     def enforce_limits(self, twin: Twin, side: Side, rows: DataFrame) -> None:
@@ -108,9 +120,9 @@ class Sides:
         """Add rows to a side, in place of those with the `replaced` keys, and return their files."""
         table = side_table(twin.name, side)
         if not self._is_stored(draft, table):
-            extract = self._extract(draft, table)
-            draft.put(table, _as_files(draft, extract, self.read(draft, twin.name, side)))
-            self._record(draft, table, extract)
+            delivery = self._delivery(draft, table)
+            draft.put(table, _as_files(draft, delivery.extract, self.read(draft, twin.name, side)))
+            _record(draft, table, delivery)
         if replaced is None:
             written = draft.append(table, rows)
         else:
@@ -136,24 +148,28 @@ class Sides:
         return isinstance(self._sources.get(side_table(name, side)), RemoteTable)
 
     def _is_stored(self, tables: Tables, table: str) -> bool:
-        return tables.has(table) and self._extract(tables, table) == self._recorded(tables, table)
-
-    def _extract(self, tables: Tables, table: str) -> Extract | None:
-        source = self._sources.get(table) or self._recorded(tables, table)
-        if not isinstance(source, RemoteTable):
-            return source
-        if source not in self._snapshots:
-            self._snapshots[source] = Extract(*tables.stage(source.read(tables.spark)).paths)
-        return self._snapshots[source]
-
-    @staticmethod
-    def _recorded(tables: Tables, table: str) -> Extract | None:
-        fields = tables.note(f"extract/{table}")
-        return fields and Extract(**fields)
-
-    @staticmethod
-    def _record(draft: Draft, table: str, extract: Extract) -> None:
-        draft.set_note(f"extract/{table}", asdict(extract))
+        return tables.has(table) and self._delivery(tables, table) == _recorded(tables, table)
+
+    def _delivery(self, tables: Tables, table: str) -> Delivery | None:
+        """What a side starts from: the given or else the recorded source, as its files are now."""
+        recorded = _recorded(tables, table)
+        source = self._sources.get(table) or (recorded and recorded.extract)
+        if source and table not in self._deliveries:
+            if isinstance(source, RemoteTable):
+                source = Extract(*tables.stage(source.read(tables.spark)).paths)
+            found = Delivery(source, Folder(tables.spark, source.path).signature())
+            cleared_away = not found.signature and recorded and recorded.extract == source
+            self._deliveries.setdefault(table, recorded if cleared_away else found)
+        return self._deliveries.get(table)
+
+
+def _recorded(tables: Tables, table: str) -> Delivery | None:
+    note = tables.note(f"delivery/{table}")
+    return note and Delivery(Extract(**note["extract"]), note["signature"])
+
+
+def _record(draft: Draft, table: str, delivery: Delivery) -> None:
+    draft.set_note(f"delivery/{table}", asdict(delivery))
 
 
 def _as_files(tables: Tables, extract: Extract, rows: DataFrame) -> Files:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.codes import DiffType, Side
+from evenkeel.codes import DiffType, IssueType, Side
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import columns, total
 from evenkeel.functions.times import utc_now
@@ -17,6 +17,7 @@ from evenkeel.history.trail import CONFLICT_LOG, stamp_conflicts
 from evenkeel.jobs.sides import Sides, side_table
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
+from evenkeel.operators.compatibility import Issue
 from evenkeel.operators.keys import repeated_keys
 from evenkeel.operators.skew import broadcast_within_limit, lookup_join
 from evenkeel.operators.volumes import changed_groups_only
@@ -93,6 +94,14 @@ def record_findings(draft: Draft, comparison: Comparison) -> None:
         draft.add(CONFLICT_LOG.name, comparison.conflicts)
 
 
+def create_if_missing(draft: Draft, sides: Sides, twin: Twin) -> list[Issue]:
+    """Create side B's table, empty, if it has none, and return what there is to report."""
+    if sides.exists(draft, twin.name, Side.B):
+        return []
+    draft.put(side_table(twin.name, Side.B), Files(twin.b.schema))
+    return [Issue(twin.name, IssueType.TABLE_CREATED_IN_B, detail_b=twin.b.schema.toDDL())]
+
+
 def write_sides(draft: Draft, sides: Sides, comparison: Comparison, dry_run: bool) -> None:
     """Validate and write the changes of both sides. A dry run stops after validating."""
     twin, policy, found = comparison.twin, comparison.policy, comparison.found

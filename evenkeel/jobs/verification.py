@@ -7,12 +7,14 @@ from dataclasses import replace
 from functools import partial
 
 from evenkeel.codes import IssueType, Severity, Side
+from evenkeel.functions.times import utc_now
+from evenkeel.history.trail import INTEGRITY_REPORT
 from evenkeel.jobs.sides import Sides
 from evenkeel.model import ForeignKey, TableConfig
 from evenkeel.operators.compatibility import Issue
 from evenkeel.operators.integrity import violation_counts
 from evenkeel.session import in_parallel
-from evenkeel.sources.warehouse import Tables
+from evenkeel.sources.warehouse import Draft, Tables
 from evenkeel.twin import Twin
 
 
@@ -47,7 +49,15 @@ def count_violations(
     return in_parallel(before.spark, checks)
 
 
-def violation_issue(record: Mapping) -> Issue:
+def report_violations(draft: Draft, run_id: int, counts: list[dict]) -> list[Issue]:
+    """Store the counts in the integrity report, and return an issue for each foreign key with new violations."""
+    issues = [_issue(record) for record in counts if record["new_violations"]]
+    verdict = {"run_id": run_id, "check_date": utc_now(), "publishable": not issues}
+    INTEGRITY_REPORT.append(draft, [{**record, **verdict} for record in counts])
+    return issues
+
+
+def _issue(record: Mapping) -> Issue:
     return Issue(
         record["table_name"],
         IssueType.FK_REPAIR_FAILED,

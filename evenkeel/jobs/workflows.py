@@ -12,7 +12,7 @@ from evenkeel.errors import InvalidParameter
 from evenkeel.frames import from_records
 from evenkeel.history.trail import issues_of
 from evenkeel.jobs.reconciler import Reconciler
-from evenkeel.jobs.run import Run
+from evenkeel.jobs.record import RunRecord
 from evenkeel.jobs.statistics import GapReport, collect_row_counts, report_gaps
 from evenkeel.model import CATCH_UP, TableConfig, parse_names
 from evenkeel.plans.dictionary import one_side, with_presence
@@ -25,8 +25,8 @@ class CatchUp:
     """The steps of a catch-up that took place; all are None if there was no table to run."""
 
     blocking_issues: DataFrame | None = None
-    rehearsal: Run | None = None
-    run: Run | None = None
+    rehearsal: RunRecord | None = None
+    run: RunRecord | None = None
     volumes: DataFrame | None = None
 
 

@@ -33,7 +33,8 @@ def parse_names(names: str | Iterable[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(name for name in cleaned if name))
 
 
-def _table_name(name: str) -> str:
+def table_name(name: str) -> str:
+    """A name as it is stored: trimmed and in upper case."""
     if not name or not name.strip():
         raise InvalidParameter("a table name must not be blank")
     return name.strip().upper()
@@ -58,7 +59,7 @@ class ForeignKey:
     deferrable: bool = False
 
     def __post_init__(self) -> None:
-        _convert(self, columns=_columns, parent=_table_name)
+        _convert(self, columns=_columns, parent=table_name)
 
     @property
     def label(self) -> str:
@@ -100,7 +101,7 @@ class TableSpec:
     fingerprint_by: str | None = None
 
     def __post_init__(self) -> None:
-        _convert(self, name=_table_name, key=_columns, large_columns=_columns)
+        _convert(self, name=table_name, key=_columns, large_columns=_columns)
         _convert(self, foreign_keys=tuple, limits_a=tuple, limits_b=tuple)
 
     @property

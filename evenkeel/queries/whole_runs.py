@@ -15,7 +15,7 @@ from evenkeel.frames import row_per_aggregate, union_all
 from evenkeel.functions.columns import constants
 from evenkeel.history.trail import RUN_LOG, SYNC_CONFIG, issues_of
 from evenkeel.jobs.reconciler import Reconciler
-from evenkeel.jobs.run import Run
+from evenkeel.jobs.record import RunRecord
 from evenkeel.jobs.workflows import sync_gaps, sync_list
 from evenkeel.model import Limit, Policy, RunOptions, TableConfig, TableSpec
 from evenkeel.operators.resolve import COUNTERS
@@ -176,16 +176,16 @@ def _reopened(reconciler: Reconciler) -> Reconciler:
     return Reconciler(Warehouse(reconciler.warehouse.spark, reconciler.warehouse.root), shop.KEYED_TABLES)
 
 
-def _log(reconciler: Reconciler, run: Run | None) -> DataFrame:
+def _log(reconciler: Reconciler, run: RunRecord | None) -> DataFrame:
     return RUN_LOG.read(reconciler.warehouse).where(F.col("run_id") == (run.run_id if run else None))
 
 
-def _results(reconciler: Reconciler, run: Run | None) -> DataFrame:
+def _results(reconciler: Reconciler, run: RunRecord | None) -> DataFrame:
     """Each table of a run with its log row and its published volumes."""
     results = reconciler.volumes(run.outcomes if run else ()).join(_log(reconciler, run), "table_name", "left")
     return results.fillna({"status": Status.EXCLUDED, **dict.fromkeys(COUNTERS, 0)})
 
 
-def _origin(run: Run | None, if_requested: str) -> Column:
+def _origin(run: RunRecord | None, if_requested: str) -> Column:
     requested = F.col("table_name").isin(list(run.request.requested if run else ()))
     return F.when(requested, if_requested).otherwise("ENROLLED").alias("origin")

@@ -33,7 +33,7 @@ _ROWS_PER_CSV_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class Extract:
-    """A table in files that do not change once delivered; a newer delivery gets a new path.
+    """A table as it was delivered in files.
 
     schema: column definitions in DDL, required for text formats.
     required: columns that no record may leave empty, such as the key.

@@ -27,6 +27,14 @@ class Folder:
         matches = self._matching(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def signature(self) -> str:
+        """Modification time, bytes and number of files: enough to notice that the content was replaced."""
+        parts = []
+        for status in self._fs.globStatus(self._path) or []:
+            content = self._fs.getContentSummary(status.getPath())
+            parts.append(f"{status.getModificationTime()}:{content.getLength()}:{content.getFileCount()}")
+        return ",".join(parts)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -12,6 +12,7 @@ from evenkeel.history import conflicts, runs
 from evenkeel.history.trail import CONFLICT_LOG, RUN_HEADER, RUN_LOG, SYNC_CONFIG, issues_of
 from evenkeel.jobs.sides import side_table
 from evenkeel.jobs.table_sync import set_aside_table
+from evenkeel.operators import compatibility
 from evenkeel.sources.extracts import write_extract
 from tests.small_shop import CLIENT, INVOICE, ITEM, TABLES, counters, open_shop, reopened, statuses
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings, write_parquet
@@ -156,7 +157,7 @@ def test_list_enrols_ancestors_once(warehouse, tmp_path):
     assert list(run.outcomes) == ["CLIENT", "INVOICE"]
     assert shop.settings()["CLIENT"] == TableConfig(PUSH, updated_by="AUTO_FK_LINEAGE")
     assert_same_rows(issues(warehouse, run), [("CLIENT", "FK_PARENT_ENROLLED", "WARNING")])
-    assert shop.prepare("invoice").issues == []
+    assert shop.sync_tables("invoice").issues == []
     assert SYNC_CONFIG.read(warehouse).count() == 2
 
 
@@ -276,6 +277,30 @@ def test_new_extract_replaces_a_side_and_deleted_rows_come_back(warehouse, tmp_p
     assert_same_rows(reopened(later, [spec]).read("T", "B"), [(1,), (2,), (3,)])
 
 
+def test_extract_replaced_in_place_counts_as_a_new_delivery(warehouse, tmp_path):
+    shop = open_shop(warehouse, tmp_path, PUSH, [TableSpec("T", ["k"])], {"T": ("k int, v int", [(1, 1)], [(1, 0)])})
+    shop.sync_all()
+    write_parquet(tmp_path / "b" / "T.parquet", "k int, v int", [(1, 7), (2, 7)])
+    assert counters(shop.sync_all(), "T") == (0, 0, 1, 0, 0)
+    (tmp_path / "b" / "T.parquet").unlink()
+    assert_same_rows(reopened(shop).read("T", "B"), [(1, 1), (2, 7)])
+
+
+def test_key_is_verified_once_per_delivery_and_key(warehouse, tmp_path, monkeypatch):
+    scans, profile = [], compatibility.key_profile
+    monkeypatch.setattr(compatibility, "key_profile", lambda twin: scans.append(twin.key) or profile(twin))
+    shop = open_shop(warehouse, tmp_path, None, [TableSpec("T")], {"T": ("k int, v int", [(None, 0), (2, 0)], [])})
+
+    def run_on(key, **settings):
+        shop.configure({"T": TableConfig(PUSH, key_columns=key)})
+        return shop.sync_all(**settings).outcomes["T"]
+
+    inserted = [run_on("k", dry_run=dry_run).inserted_a_to_b for dry_run in (True, False, False)]
+    assert (inserted, scans) == ([2, 2, 0], [("K",)])
+    write_parquet(tmp_path / "b" / "T.parquet", "k int, v int", [(2, 0), (2, 1)])
+    assert run_on("k").status == run_on("v").status == "EXCLUDED"
+
+
 def test_text_extract_against_a_partitioned_folder(spark, warehouse, tmp_path):
     schema = "k int, v string, day int"
     a = write_extract(frame(spark, schema, [(1, "new", 7), (2, "", 8)]), str(tmp_path / "a"), "csv")
