@@ -7,14 +7,15 @@ published in one step; a table that fails takes only its own work with it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, wait
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from evenkeel.codes import Backfill, ErrorMode, IssueType, Side, Status
 from evenkeel.errors import EvenkeelError, WriteRefused
 from evenkeel.functions.times import utc_now
+from evenkeel.history.trail import CONFLICT_LOG
 from evenkeel.jobs.admission import check_for_run
 from evenkeel.jobs.backfill import backfill_parents
 from evenkeel.jobs.record import RunRecord, RunRequest, TableOutcome
@@ -27,11 +28,21 @@ from evenkeel.model import TableConfig
 from evenkeel.operators.compatibility import Issue, TwinCheck, blocking
 from evenkeel.operators.resolve import counters, written_types
 from evenkeel.session import job_pool
-from evenkeel.sources.warehouse import Draft, Tables, Warehouse
+from evenkeel.sources.warehouse import Draft, Files, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _TableWork:
+    """What one table contributes to its group. A failed table has only its outcome."""
+
+    outcome: TableOutcome
+    changes: Draft | None = None
+    conflicts: Files | None = None
+    repairs: list[Issue] = field(default_factory=list)
+
+
 class Run:
     """Nothing happens until `steps()` is iterated or `finish()` is called."""
 
@@ -42,7 +53,7 @@ class Run:
         self._request = request
         self._scope = scope
         self._checks: dict[str, Future[TwinCheck]] = {}
-        self._compared_ahead: dict[str, Future[Comparison]] = {}
+        self._ahead: dict[str, Future[_TableWork]] = {}
         self._steps = self._execute()
 
     def steps(self) -> Iterator[TableOutcome]:
@@ -63,7 +74,7 @@ class Run:
             with job_pool(self._warehouse.spark) as start:
                 with self._warehouse.draft() as draft:
                     groups, issues = self._admit_tables(start, draft)
-                    self._compare_ahead(start, [name for group in groups for name in group])
+                    self._work_ahead(start, [name for group in groups for name in group])
                     self.record.report(draft, self._scope.issues + issues)
                 for number, group in enumerate(groups, start=1):
                     if not self._must_stop():
@@ -107,11 +118,29 @@ class Run:
             self.record.outcomes[name] = TableOutcome(name, Status.EXCLUDED)
         return groups, [issue for issues in found.values() for issue in issues] + cycle_issues
 
-    def _compare_ahead(self, start: Callable, names: list[str]) -> None:
-        """Comparisons can overlap unless a backfill may change a later table, or a failure may cancel it."""
+    def _work_ahead(self, start: Callable, names: list[str]) -> None:
+        """Tables can be worked on side by side, unless a backfill may change one or a failure may cancel it."""
         independent = self._request.options.backfill is Backfill.NONE and self._request.error_mode is ErrorMode.CONTINUE
         for name in names if independent else names[:1]:
-            self._compared_ahead[name] = start(partial(self._compare, self._warehouse, name))
+            parents = [self._ahead[parent] for parent in self._sides.spec(name).parents if parent in self._ahead]
+            self._ahead[name] = start(partial(self._work_on, name, self._warehouse.draft(), parents))
+
+    def _work_on(self, name: str, draft: Draft, parents: Sequence[Future] = ()) -> _TableWork:
+        """Compare a table and stage its conflicts; then, once its parents are written, write its sides."""
+        outcome = TableOutcome(name, Status.IN_PROGRESS, self._config(name).policy.mode, utc_now())
+        try:
+            comparison = self._compare(draft, name)
+            record_findings(draft, comparison)
+            wait(parents)
+            repairs = create_if_missing(draft, self._sides, comparison.twin) + self._backfill(draft, comparison)
+            write_sides(draft, self._sides, comparison, self._request.dry_run)
+        except Exception as error:
+            self._warn(name, error)
+            return _TableWork(outcome.failed(error))
+        counts = counters(comparison.found, comparison.policy)
+        status = Status.SUCCESS_WITH_CONFLICTS if counts["conflict_count"] else Status.SUCCESS
+        outcome = replace(outcome, status=status, end_date=utc_now(), **counts)
+        return _TableWork(outcome, draft, comparison.conflicts, repairs)
 
     def _compare(self, tables: Tables, name: str) -> Comparison:
         check, config = self._checks[name].result(), self._config(name)
@@ -146,21 +175,13 @@ class Run:
             self.record.log_group(publication, number, tried)
 
     def _run_table(self, group: Draft, name: str) -> TableOutcome:
-        outcome = TableOutcome(name, Status.IN_PROGRESS, self._config(name).policy.mode, utc_now())
-        try:
-            with group.draft() as draft:
-                ahead = self._compared_ahead.pop(name, None)
-                comparison = ahead.result() if ahead else self._compare(draft, name)
-                record_findings(draft, comparison)
-                repairs = create_if_missing(draft, self._sides, comparison.twin) + self._backfill(draft, comparison)
-                write_sides(draft, self._sides, comparison, self._request.dry_run)
-                self.record.report(draft, repairs)
-        except Exception as error:
-            self._warn(name, error)
-            return outcome.failed(error)
-        counts = counters(comparison.found, comparison.policy)
-        status = Status.SUCCESS_WITH_CONFLICTS if counts["conflict_count"] else Status.SUCCESS
-        return replace(outcome, status=status, start_date=comparison.started, end_date=utc_now(), **counts)
+        work = self._ahead.pop(name).result() if name in self._ahead else self._work_on(name, group.draft())
+        if work.conflicts:
+            group.add(CONFLICT_LOG.name, work.conflicts)
+        if work.changes:
+            group.accept(work.changes)
+        self.record.report(group, work.repairs)
+        return work.outcome
 
     def _backfill(self, draft: Draft, comparison: Comparison) -> list[Issue]:
         depth = self._request.options.backfill

@@ -18,6 +18,7 @@ from evenkeel.codes import Side
 from evenkeel.errors import NotFound, WriteRefused
 from evenkeel.frames import from_records
 from evenkeel.functions.columns import any_of, columns
+from evenkeel.jobs.scope import parents_first
 from evenkeel.model import TableConfig, TableSpec, table_name
 from evenkeel.operators.profile import limit_losses
 from evenkeel.sources.extracts import Extract
@@ -47,11 +48,13 @@ class Sides:
 
     def __init__(self, specs: Iterable[TableSpec], side_a: Mapping[str, Source], side_b: Mapping[str, Source]):
         self._specs = {spec.name: spec for spec in specs}
-        self._sources = {
-            side_table(table_name(name), side): Extract(source) if isinstance(source, str) else source
+        given = {
+            (table_name(name), side): Extract(source) if isinstance(source, str) else source
             for side, sources in zip(Side, (side_a, side_b))
             for name, source in sources.items()
         }
+        self._sources = {side_table(*table): source for table, source in given.items()}
+        self._remotes = {table: source for table, source in given.items() if isinstance(source, RemoteTable)}
         self._deliveries: dict[str, Delivery] = {}
         self._opened: dict[Delivery, DataFrame] = {}
 
@@ -99,7 +102,7 @@ class Sides:
         self._deliveries.clear()
 
     def record_sources(self, draft: Draft) -> None:
-        """Remember the extracts, so that later jobs need only the warehouse."""
+        """Remember the extracts, so that later jobs need only the warehouse. A new one drops the stored side."""
         for table, source in self._sources.items():
             if isinstance(source, Extract) and (delivery := self._delivery(draft, table)) != _recorded(draft, table):
                 _record(draft, table, delivery)
@@ -112,7 +115,7 @@ class Sides:
             if losses:
                 reasons = "; ".join(f"{loss.lost_rows} rows break {loss.limit}" for loss in losses)
                 raise WriteRefused(f"side {side} refuses to write {twin.name}: {reasons}")
-        if self._remote(twin.name, side) and twin.nullable_key:
+        if (twin.name, side) in self._remotes and twin.nullable_key:
             if not rows.where(any_of(part.isNull() for part in columns(twin.key))).isEmpty():
                 raise WriteRefused(f"rows of {twin.name} with a null in their key cannot be merged into a database")
 
@@ -127,26 +130,25 @@ class Sides:
             written = draft.append(table, rows)
         else:
             written = draft.upsert(table, rows, replaced, twin.nullable_key)
-        if self._remote(twin.name, side):
+        if (twin.name, side) in self._remotes:
             synced = StructType([twin.fields(side)[name.upper()] for name in twin.synced])
-            draft.add(f"outbox/{table}", Files(synced, written.paths))
-            draft.set_note(f"outbox/{table}", synced.names[: len(twin.key)])
+            draft.add(_outbox(twin.name, side), Files(synced, written.paths))
+            draft.set_note(_outbox(twin.name, side), synced.names[: len(twin.key)])
         return written
 
     def send_changes(self, draft: Draft) -> None:
-        """Merge what was written to remote tables into their databases, in the order of writing."""
+        """Merge what was written to remote tables into their databases, parents first."""
+        waiting = [(name, side) for name, side in self._remotes if draft.has(_outbox(name, side))]
+        ordered, trapped = parents_first((name for name, _ in waiting), self.spec)
         changes = defaultdict(list)
-        for table, key in draft.notes_under("outbox").items():
-            remote = self._sources[table]
-            changes[remote.database].append(RemoteChange(remote, draft.read(f"outbox/{table}"), key))
-            draft.put(f"outbox/{table}", None)
-            draft.set_note(f"outbox/{table}", None)
+        for name, side in sorted(waiting, key=lambda table: (ordered + trapped).index(table[0])):
+            remote, outbox = self._remotes[name, side], _outbox(name, side)
+            changes[remote.database].append(RemoteChange(remote, draft.read(outbox), key=draft.note(outbox)))
+            draft.put(outbox, None)
+            draft.set_note(outbox, None)
         for database, pending in changes.items():
             merge_changes(draft.spark, database, pending)
 
-    def _remote(self, name: str, side: Side) -> bool:
-        return isinstance(self._sources.get(side_table(name, side)), RemoteTable)
-
     def _is_stored(self, tables: Tables, table: str) -> bool:
         return tables.has(table) and self._delivery(tables, table) == _recorded(tables, table)
 
@@ -163,6 +165,11 @@ class Sides:
         return self._deliveries.get(table)
 
 
+def _outbox(name: str, side: Side) -> str:
+    """Within a draft: the table of rows still to be sent to a remote side, and the note that names its key."""
+    return f"outbox/{side_table(name, side)}"
+
+
 def _recorded(tables: Tables, table: str) -> Delivery | None:
     note = tables.note(f"delivery/{table}")
     return note and Delivery(Extract(**note["extract"]), note["signature"])

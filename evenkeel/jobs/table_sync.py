@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +47,6 @@ class Comparison:
 
     twin: Twin
     policy: Policy
-    started: datetime
     found: dict[str, int]
     key_bytes: int
     differences: Files
@@ -70,7 +68,7 @@ def compare_table(
     tables: Tables, twin: Twin, policy: Policy, run_id: int, set_repeats_aside: bool, fingerprint_by: str | None
 ) -> Comparison:
     """Compare the sides once. Counts, conflicts and writes all derive from the staged differences."""
-    started, set_aside, conflicts = utc_now(), None, None
+    set_aside = conflicts = None
     if set_repeats_aside:
         twin, repeats = _split_off_repeats(twin)
         set_aside = tables.stage(repeats)
@@ -82,16 +80,15 @@ def compare_table(
     if found[DiffType.CONFLICT_CANDIDATE]:
         records = resolve.conflict_records(twin, differences.read(tables.spark), policy)
         conflicts = CONFLICT_LOG.stage(tables, stamp_conflicts(records, run_id, utc_now()))
-    return Comparison(twin, policy, started, found, key_bytes, differences, conflicts, set_aside)
+    return Comparison(twin, policy, found, key_bytes, differences, conflicts, set_aside)
 
 
 def record_findings(draft: Draft, comparison: Comparison) -> None:
+    """Replace what the table's previous run found, skipped and wrote."""
     draft.put(differences_table(comparison.twin.name), comparison.differences)
     draft.put(set_aside_table(comparison.twin.name), comparison.set_aside)
     for side in Side:
         draft.put(written_table(comparison.twin.name, side), Files(comparison.twin.rows(side).schema))
-    if comparison.conflicts:
-        draft.add(CONFLICT_LOG.name, comparison.conflicts)
 
 
 def create_if_missing(draft: Draft, sides: Sides, twin: Twin) -> list[Issue]:

@@ -11,6 +11,7 @@ import json
 import re
 import threading
 import uuid
+from abc import ABC, abstractmethod
 from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -48,7 +49,7 @@ class Files:
         return Files(self.schema, tuple(path for path in self.paths if path not in other.paths))
 
 
-class Tables:
+class Tables(ABC):
     """A consistent view of named tables, and of notes: small JSON values such as counters and options."""
 
     def __init__(self, spark: SparkSession, root: str, entries: Mapping[str, object]):
@@ -64,7 +65,7 @@ class Tables:
         return default if value is None else value
 
     def notes_under(self, group: str) -> dict[str, object]:
-        """The notes named `group/...`, by the rest of their name, oldest first."""
+        """The notes named `group/...`, by the rest of their name."""
         prefix = f"note:{group}/"
         entries = self._entries.items()
         return {name.removeprefix(prefix): value for name, value in entries if name.startswith(prefix) and value}
@@ -92,8 +93,13 @@ class Tables:
     def draft(self) -> Draft:
         return Draft(self)
 
-    def _accept(self, changes: Mapping[str, object], expected: Mapping[str, object]) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def accept(self, draft: Draft) -> None:
+        """Take over the changes of a draft."""
+
+    def _refuse_if_overtaken(self, draft: Draft) -> None:
+        if overtaken := [name for name in draft._changes if self._entries.get(name) != draft._base.get(name)]:
+            raise ConcurrentWrite(f"{', '.join(overtaken)} in {self.root} changed while a draft of it was open")
 
 
 class Warehouse(Tables):
@@ -126,13 +132,13 @@ class Warehouse(Tables):
         used = {match[1] for path in paths if (match := re.search(r"/data/(\w+)(/[^/]*)?$", path))}
         return [data + name for name in Folder(self.spark, data).names() if name not in used]
 
-    def _accept(self, changes: Mapping[str, object], expected: Mapping[str, object]) -> None:
+    def accept(self, draft: Draft) -> None:
         with self._lock:
-            overtaken = any(self._entries.get(name) != expected.get(name) for name in changes)
-            entries = {name: value for name, value in {**self._entries, **changes}.items() if value is not None}
+            self._refuse_if_overtaken(draft)
+            entries = {name: value for name, value in (self._entries | draft._changes).items() if value is not None}
             version = self._version + 1
-            manifest = json.dumps(changes if version % _FULL_MANIFEST_EVERY else entries, default=_encode)
-            if overtaken or not self._manifests.create_text(_manifest_name(version), manifest):
+            manifest = json.dumps(draft._changes if version % _FULL_MANIFEST_EVERY else entries, default=_encode)
+            if not self._manifests.create_text(_manifest_name(version), manifest):
                 raise ConcurrentWrite(f"another writer published to {self.root}; open it again and retry")
             self._entries, self._version = entries, version
 
@@ -154,7 +160,11 @@ class Draft(Tables):
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None and self._changes:
-            self._parent._accept(self._changes, self._base)
+            self._parent.accept(self)
+
+    def accept(self, draft: Draft) -> None:
+        self._refuse_if_overtaken(draft)
+        self._changes.update(draft._changes)
 
     def set_note(self, name: str, value: object) -> None:
         self._changes[f"note:{name}"] = value
@@ -204,9 +214,6 @@ class Draft(Tables):
         rewritten = self.stage(join_on(affected, keys, keys.columns, "left_anti", nullable_key))
         return Files(schema, _as_paths(every_file - touched) + rewritten.paths)
 
-    def _accept(self, changes: Mapping[str, object], expected: Mapping[str, object]) -> None:
-        self._changes.update(changes)
-
 
 def _as_paths(uris: Iterable[str]) -> tuple[str, ...]:
     """Spark reports files as encoded URIs, but reads them from glob patterns."""

@@ -3,13 +3,14 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel import Direction, Mode, Policy, Strategy, Twin
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.compatibility import check_twin, with_affected_rows
 from evenkeel.operators.keys import key_profile
 from evenkeel.operators.merge import absent_rows, reconciled
-from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, final_plan, frame, session_settings
 
 LOOKALIKES = [None, "", " ", "<NULL>", "a", "A", "a ", "a~~", "~~a", "\u00e9", "e\u0301"]
 SCHEMA = "k1 string, k2 string, x string, y string, stamp string"
@@ -108,6 +109,23 @@ def test_bucketed_sides_are_compared_without_a_shuffle(spark):
         assert "Exchange" not in final_plan(compare.classify(twin))
 
 
+@pytest.mark.parametrize(
+    "table, key, price, expected",
+    [
+        ("orders", "o_orderkey", "o_totalprice", (215, 116, 117)),
+        ("customer", "c_custkey", "c_acctbal", (22, 12, 12)),
+        ("part", "p_partkey", "p_retailprice", (29, 16, 15)),
+    ],
+)
+def test_known_drift_is_counted_and_then_gone(spark, table, key, price, expected):
+    a = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+    drifted = a.where(f"{key} % 7 != 0").withColumn(price, F.expr(f"if({key} % 11 = 3, {price} + 1, {price})"))
+    added = a.where(f"{key} % 13 = 0").withColumn(key, F.col(key) + 10_000_000)
+    twin = Twin(table, a, drifted.union(added), (key,))
+    assert_same_rows(compare.count_differences(twin), [expected])
+    assert compare.classify(reconciled(twin, Policy(strategy="SOURCE_A_WINS"))).isEmpty()
+
+
 def test_absent_rows_treats_null_as_a_value(spark):
     candidates = frame(spark, "k string, v int", [(None, 1), ("", 2), ("a", 3)])
     assert_same_rows(absent_rows(candidates, frame(spark, "k string", [(None,), (None,), ("a",)]), ["k"]), [("", 2)])
