@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from evenkeel.codes import DIRECTION_FORCED, Strategy
 from evenkeel.functions.images import parse_image
 from evenkeel.history.runs import of_real_runs, succeeded
+from evenkeel.joins import lookup_join
 from evenkeel.operators.ranking import numbered_within
-from evenkeel.operators.skew import lookup_join
 
 DAILY_KEY = ("logged_day", "table_name")
 DAILY_COUNTS = ("unresolved", "resolved", "forced")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.history.runs import writes
-from evenkeel.operators.skew import lookup_join
+from evenkeel.joins import lookup_join
 from evenkeel.sources.warehouse import Warehouse
 
 _MODEL_NOTE = "duration_model"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from evenkeel.codes import RunType, Status
 from evenkeel.errors import NotFound
 from evenkeel.functions.times import seconds_between
+from evenkeel.joins import lookup_join
 from evenkeel.operators.ranking import numbered
 from evenkeel.operators.resolve import WRITE_COUNTERS
-from evenkeel.operators.skew import lookup_join
 
 
 def succeeded() -> Column:

@@ -42,9 +42,9 @@ def _check_once_per_delivery(draft: Draft, twin: Twin, origin: str) -> TwinCheck
     note, subject = f"unique_key/{twin.name}", f"{twin.key} in {origin}"
     proof = draft.note(note)
     if proof and proof["subject"] == subject:
-        return check_twin(replace(twin, nullable_key=proof["nullable"]), verify_key=False)
+        return check_twin(replace(twin, primary_key=proof["primary"]), verify_key=False)
     check = check_twin(twin)
-    draft.set_note(note, None if blocking(check.issues) else {"subject": subject, "nullable": check.nullable_key})
+    draft.set_note(note, None if blocking(check.issues) else {"subject": subject, "primary": check.primary_key})
     return check
 
 

@@ -146,7 +146,7 @@ class Run:
         check, config = self._checks[name].result(), self._config(name)
         return compare_table(
             tables,
-            replace(self._sides.twin(tables, name, config), nullable_key=check.nullable_key),
+            replace(self._sides.twin(tables, name, config), primary_key=check.primary_key),
             config.policy,
             self.record.run_id,
             set_repeats_aside=bool(check.repeats),

@@ -91,7 +91,7 @@ class Sides:
             dropped = set(config.excluded_columns) - {part.upper() for part in key}
             kept = [field for field in a.schema if field.name.upper() not in dropped and is_comparable(field.dataType)]
             b = from_records(tables.spark, [], StructType(kept))
-        return Twin(name, a, b, key, config.excluded_columns, spec.large_columns, nullable_key=not spec.key)
+        return Twin(name, a, b, key, config.excluded_columns, spec.large_columns, primary_key=bool(spec.key))
 
     def origin(self, tables: Tables, name: str) -> str:
         """A text that changes whenever either side of the table starts from a new delivery."""
@@ -129,7 +129,7 @@ class Sides:
         if replaced is None:
             written = draft.append(table, rows)
         else:
-            written = draft.upsert(table, rows, replaced, twin.nullable_key)
+            written = draft.upsert(table, rows, replaced, twin.primary_key)
         if (twin.name, side) in self._remotes:
             synced = StructType([twin.fields(side)[name.upper()] for name in twin.synced])
             draft.add(_outbox(twin.name, side), Files(synced, written.paths))

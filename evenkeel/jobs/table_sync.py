@@ -14,11 +14,11 @@ from evenkeel.functions.columns import columns, total
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import CONFLICT_LOG, stamp_conflicts
 from evenkeel.jobs.sides import Sides, side_table
+from evenkeel.joins import broadcast_within_limit, lookup_join
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.compatibility import Issue
 from evenkeel.operators.keys import repeated_keys
-from evenkeel.operators.skew import broadcast_within_limit, lookup_join
 from evenkeel.operators.volumes import changed_groups_only
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import materialize

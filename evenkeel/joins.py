@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the rows, and broadcasts behind a size check."""
+"""Joins in which null matches null, joins that stay balanced under hot keys, and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.frames import join_on
-from evenkeel.functions.columns import column, columns
+from evenkeel.functions.columns import all_of, column, columns
+from evenkeel.twin import is_comparable
 
 # The sketch that finds hot keys reports at most this many, so any other holds under 0.5 percent of the rows.
 _HOT_KEYS = 200
@@ -22,6 +22,14 @@ _PIECES_PER_TASK = 32
 _EXPANSION = 4
 
 
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns. The columns of `left` keep their order."""
+    renamed = {name: f"_right_{position}" for position, name in enumerate(on)}
+    pairs = [(column(name), column(other)) for name, other in renamed.items()]
+    same = all_of(x.eqNullSafe(y) if null_safe else x == y for x, y in pairs)
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -40,8 +48,10 @@ def lookup_join(
     key_hash = F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key_fields.toNullable()))
     salt_table = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
     salt_count = F.when(key_hash.isin(list(salts)), salt_table[key_hash]).otherwise(1)
-    # The salt follows from the row itself, so a recomputed task sends every row where the lost one did.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*columns(rows.columns)), salt_count))
+    hashable = columns(field.name for field in rows.schema if is_comparable(field.dataType))
+    # Unlike a random salt, this sends every row of a recomputed task where the lost task did. The
+    # partition is part of it so that exact copies of one row spread out too.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salt_count))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from evenkeel.codes import DiffType, IssueType, Side
-from evenkeel.frames import join_on, union_all
+from evenkeel.frames import union_all
 from evenkeel.functions.columns import all_of, any_of, column, columns, constants
 from evenkeel.functions.digests import exact_digest
-from evenkeel.operators.skew import fits_broadcast
+from evenkeel.joins import fits_broadcast, join_on
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 

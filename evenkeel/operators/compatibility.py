@@ -38,10 +38,10 @@ def blocking(issues: Iterable[Issue]) -> list[Issue]:
 
 @dataclass(frozen=True)
 class TwinCheck:
-    """The issues of a twin, and whether its key may hold nulls."""
+    """The issues of a twin, and whether its key is unique and never null."""
 
     issues: list[Issue]
-    nullable_key: bool = True
+    primary_key: bool = False
 
     @property
     def repeats(self) -> list[Issue]:
@@ -55,10 +55,10 @@ def check_twin(twin: Twin, verify_key: bool = True) -> TwinCheck:
     issues = schema_issues(twin)
     key = {name.upper() for name in twin.key}
     if not verify_key or any(issue.column_name in key for issue in blocking(issues)):
-        return TwinCheck(issues, twin.nullable_key)
+        return TwinCheck(issues, twin.primary_key)
     profiles = sorted(key_profile(twin).collect())
     repeats = [_repeated_key_issue(twin, profile) for profile in profiles if not profile.is_unique]
-    return TwinCheck(repeats[:1] + issues, any(profile.null_key_rows for profile in profiles))
+    return TwinCheck(repeats[:1] + issues, not repeats and not any(profile.null_key_rows for profile in profiles))
 
 
 def schema_issues(twin: Twin) -> list[Issue]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
-from evenkeel.operators.skew import lookup_join
+from evenkeel.joins import lookup_join
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import LoopState, materialize
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.codes import Side
-from evenkeel.frames import join_on, union_all
+from evenkeel.frames import union_all
 from evenkeel.functions.columns import all_of, column, columns, constants
+from evenkeel.joins import join_on, lookup_join
 from evenkeel.model import ForeignKey, TableSpec
 from evenkeel.operators.compare import stacked
 from evenkeel.operators.graph import ancestors, connected_components, load_levels
-from evenkeel.operators.skew import lookup_join
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 

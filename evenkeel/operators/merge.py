@@ -8,12 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from evenkeel.codes import Side
-from evenkeel.frames import join_on
 from evenkeel.functions.columns import columns
+from evenkeel.joins import fits_broadcast, join_on
 from evenkeel.model import Policy
 from evenkeel.operators.compare import differences
 from evenkeel.operators.resolve import differing_keys, rows_to_write
-from evenkeel.operators.skew import lookup_join
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
@@ -34,8 +33,10 @@ def reconciled(twin: Twin, policy: Policy) -> Twin:
 def absent_rows(candidates: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates, which have distinct keys, whose key `existing` lacks. Null matches null.
 
-    An anti join would have to shuffle `existing`. Asking which candidates it holds only scans it, as
-    long as the candidates are few.
+    An anti join has to shuffle `existing`. If the candidates are few, it is first narrowed to their
+    keys, which takes only a scan.
     """
-    held = lookup_join(existing.select(*columns(key)), candidates.select(*columns(key)), key, "left_semi", True)
+    held = existing.select(*columns(key))
+    if fits_broadcast(candidates):
+        held = join_on(held, candidates.select(*columns(key)), key, "left_semi", null_safe=True)
     return join_on(candidates, held.distinct(), key, "left_anti", null_safe=True)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.frames import from_records, join_on
+from evenkeel.frames import from_records
 from evenkeel.functions.columns import columns
+from evenkeel.joins import join_on
 from evenkeel.sources.scratch import materialize
 
 

@@ -14,8 +14,8 @@ from evenkeel.frames import from_records, union_all
 from evenkeel.functions.columns import column, columns, constants
 from evenkeel.functions.digests import quick_hash
 from evenkeel.functions.gaps import gap_columns, volume_verdict
+from evenkeel.joins import lookup_join
 from evenkeel.operators.compare import absent_from, diff_type, paired, side_counts, slimmed, stacked
-from evenkeel.operators.skew import lookup_join
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin

@@ -1,7 +1,4 @@
-"""Clusters of tables that are published together, and the order of writes within them.
-
-A table that points to itself counts as a cycle here, as it does for a database that enforces its keys.
-"""
+"""Clusters of tables that are published together, and the order of writes within them."""
 
 from __future__ import annotations
 
@@ -12,9 +9,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.codes import CycleHandling, IssueType, Severity
 from evenkeel.frames import union_all
+from evenkeel.joins import lookup_join
 from evenkeel.operators.graph import connected_components, load_levels
 from evenkeel.operators.ranking import numbered, numbered_within
-from evenkeel.operators.skew import lookup_join
 from evenkeel.plans.configuration import is_active
 from evenkeel.plans.dictionary import foreign_key_links
 from evenkeel.plans.lineage import enrolled_configuration, parent_findings
@@ -26,7 +23,7 @@ from evenkeel.sources.scratch import materialize
 def ranked_clusters(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
     """Each of `tables(table_name, priority)` with its cluster's name, size, mean priority and rank."""
     nodes = tables.selectExpr("table_name AS node", "priority")
-    members = connected_components(nodes, _links_within(dictionary, nodes))
+    members = connected_components(nodes, _links_within(foreign_key_links(dictionary), nodes))
     clusters = numbered(_cluster_totals(members), ["avg_priority", "component"], "cluster_rank")
     return lookup_join(members, clusters, ["component"]).selectExpr(
         "node AS table_name", "component AS cluster_name", "cluster_size", "avg_priority", "cluster_rank"
@@ -34,9 +31,13 @@ def ranked_clusters(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def load_order(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
-    """Each table's `load_level`, null on or below a cycle, and its number of distinct parents."""
+    """Each table's `load_level` and its number of distinct parents.
+
+    The level is null on or below a cycle. A table that points to itself is one, as it is for a database
+    that checks every row on arrival.
+    """
     nodes = tables.selectExpr("table_name AS node")
-    links = _links_within(dictionary, nodes)
+    links = _links_within(foreign_key_links(dictionary), nodes)
     parents = links.groupBy(F.col("child").alias("node")).agg(F.count_distinct("parent").alias("parents"))
     levels = load_levels(nodes, links).join(parents, "node", "left")
     return levels.selectExpr("node AS table_name", "level AS load_level", "int(coalesce(parents, 0)) AS parent_count")
@@ -45,11 +46,11 @@ def load_order(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
 def trapped_tables(
     dictionary: DataFrame, tables: DataFrame, handling: CycleHandling = CycleHandling.DISABLE_FK
 ) -> DataFrame:
-    """The tables on or below a cycle, in a fixed order per cluster, with how that cluster can be written.
+    """The tables without a `load_level`, in a fixed order per cluster, with how that cluster can be written.
 
     Blocking excludes a whole cluster, so its other tables are then listed too, without a `cycle_order`.
     """
-    members = _placed(dictionary, tables.selectExpr("table_name AS node"))
+    members = _placed(foreign_key_links(dictionary), tables.selectExpr("table_name AS node"))
     clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"), _cycle_issue(handling))
     trapped, blocked = F.isnull("level"), F.col("cycle_issue") == IssueType.FK_CYCLE_NOT_DEFERRABLE
     affected = lookup_join(members, clusters, ["component"]).where(trapped | blocked)
@@ -69,6 +70,7 @@ def run_plan(
 
     `action` is RUN or EXCLUDE, with the blocking issue types as `excluded_for`. Tables that run have a
     `run_order`: clusters by mean priority, and within each, parents first and trapped tables last.
+    A run writes all rows of a table in one step, so pointing to itself traps no table here.
     """
     enrolled = enrolled_configuration(parent_findings(dictionary, configuration))
     tables = materialize(
@@ -84,7 +86,7 @@ def run_plan(
     reasons = blockers.groupBy("table_name").agg(issue_types.alias("excluded_for"))
     checked = materialize(tables.join(reasons, "table_name", "left").withColumnRenamed("table_name", "node"))
 
-    members = _placed(dictionary, checked.where("excluded_for IS NULL"))
+    members = _placed(foreign_key_links(dictionary).where("child != parent"), checked.where("excluded_for IS NULL"))
     clustered = lookup_join(members, _cluster_totals(members, _cycle_issue(handling)), ["component"])
     refused = F.when(F.col("cycle_issue") == IssueType.FK_CYCLE_NOT_DEFERRABLE, F.col("cycle_issue"))
     everything = union_all([clustered.withColumn("excluded_for", refused), checked.where("excluded_for IS NOT NULL")])
@@ -106,14 +108,14 @@ def run_plan(
     )
 
 
-def _links_within(dictionary: DataFrame, nodes: DataFrame) -> DataFrame:
-    from_nodes = foreign_key_links(dictionary).join(nodes.selectExpr("node AS child"), "child", "left_semi")
+def _links_within(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    from_nodes = links.join(nodes.selectExpr("node AS child"), "child", "left_semi")
     return lookup_join(from_nodes, nodes.selectExpr("node AS parent"), ["parent"], "left_semi")
 
 
-def _placed(dictionary: DataFrame, nodes: DataFrame) -> DataFrame:
+def _placed(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add to the nodes their `component`, their `level`, and whether all their links are `deferrable`."""
-    links = materialize(_links_within(dictionary, nodes))
+    links = materialize(_links_within(links, nodes))
     searches = [partial(connected_components, nodes, links), partial(load_levels, nodes.select("node"), links)]
     components, levels = in_parallel(nodes.sparkSession, searches)
     deferrable = links.groupBy(F.col("child").alias("node")).agg(F.bool_and("is_deferrable").alias("deferrable"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from evenkeel.codes import IssueType, Side
 from evenkeel.functions.columns import column
 from evenkeel.functions.names import split_names
+from evenkeel.joins import lookup_join
 from evenkeel.model import AUTO_DISCOVERY, TableConfig
-from evenkeel.operators.skew import lookup_join
 from evenkeel.plans.configuration import as_columns, is_active
 
 # Dictionary vocabulary: kinds of table that hold user rows, types that cannot be compared, large types.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from evenkeel.codes import Direction, IssueType
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import constants
+from evenkeel.joins import lookup_join
 from evenkeel.model import AUTO_FK_LINEAGE, TableConfig
 from evenkeel.operators.graph import ancestors
-from evenkeel.operators.skew import lookup_join
 from evenkeel.plans.configuration import as_columns, is_active, is_enabled
 from evenkeel.plans.dictionary import foreign_key_links
 from evenkeel.session import in_parallel

@@ -60,7 +60,7 @@ def extract(data_dir: str, spec: TableSpec, side: Side) -> Extract:
 
 def twin(spark: SparkSession, data_dir: str, spec: TableSpec, excluded: tuple[str, ...] = STAMPS) -> Twin:
     a, b = in_parallel(spark, [partial(extract(data_dir, spec, side).read, spark) for side in Side])
-    return Twin(spec.name, a, b, spec.key or JOURNAL_KEY, excluded, spec.large_columns, nullable_key=not spec.key)
+    return Twin(spec.name, a, b, spec.key or JOURNAL_KEY, excluded, spec.large_columns, primary_key=bool(spec.key))
 
 
 def twins(

@@ -14,9 +14,9 @@ from evenkeel.jobs.backfill import backfill_table
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.sides import side_table
 from evenkeel.jobs.table_sync import differences_table, set_aside_table, written_table
+from evenkeel.joins import lookup_join
 from evenkeel.model import Policy, RunOptions, TableConfig, TableSpec
 from evenkeel.operators.compare import merged_key
-from evenkeel.operators.skew import lookup_join
 from evenkeel.queries import shop
 from evenkeel.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.errors import WriteRefused
+from evenkeel.errors import InvalidParameter, WriteRefused
 from evenkeel.functions.columns import columns
 
 _STAGING_ATTEMPTS = 3
@@ -29,20 +29,37 @@ class Database:
 
 @dataclass(frozen=True)
 class RemoteTable:
-    """A table in a database. Reads are split on `split_column`, an indexed integer column."""
+    """A table in a database.
+
+    split_column: an indexed integer column, by ranges of which the table is read in parallel.
+    slices: in its place, SQL conditions that between them select every row exactly once.
+    schema: Spark types in DDL for columns whose default mapping differs from the other side's.
+    """
 
     database: Database
     table: str
-    split_column: str
+    split_column: str | None = None
+    slices: Sequence[str] = ()
+    schema: str = ""
+
+    def __post_init__(self) -> None:
+        if bool(self.split_column) == bool(self.slices):
+            raise InvalidParameter(f"the remote table {self.table} needs either a split column or slices")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", "customSchema": self.schema}
+        properties.update(self.database.properties)
+        predicates = list(self.slices or self._ranges(spark))
+        return spark.read.jdbc(self.database.url, self.table, predicates=predicates, properties=properties)
+
+    def _ranges(self, spark: SparkSession) -> list[str]:
         with Connection(spark, self.database) as connection:
             bounds = self._split_points(connection)
+        if not bounds:
+            return ["1 = 1"]
         name = self.split_column
-        predicates = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)]
-        predicates += [f"{name} < {bounds[0]} OR {name} IS NULL", f"{name} >= {bounds[-1]}"] if bounds else ["1 = 1"]
-        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.database.properties}
-        return spark.read.jdbc(self.database.url, self.table, predicates=predicates, properties=properties)
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)]
+        return [f"{name} < {bounds[0]} OR {name} IS NULL", *inner, f"{name} >= {bounds[-1]}"]
 
     def _split_points(self, connection: Connection) -> list[int]:
         """Keep halving the fullest range. Equal strides would put clustered ids into a single task."""

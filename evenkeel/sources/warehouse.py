@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import ConcurrentWrite, NotFound
-from evenkeel.frames import conform, from_records, join_on
+from evenkeel.frames import conform, from_records
 from evenkeel.functions.columns import columns
+from evenkeel.joins import join_on, lookup_join
 from evenkeel.session import in_parallel
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.scratch import scratch_folder, write_measured
@@ -191,27 +192,31 @@ class Draft(Tables):
         self.add(name, files)
         return files
 
-    def upsert(self, name: str, rows: DataFrame, replaced_keys: DataFrame, nullable_key: bool = True) -> Files:
-        """Append `rows` in place of the stored rows with `replaced_keys`, which are read more than once."""
+    def upsert(self, name: str, rows: DataFrame, replaced_keys: DataFrame, primary_key: bool = False) -> Files:
+        """Append `rows` in place of the stored rows with `replaced_keys`, which are read more than once.
+
+        Unless their columns are the table's `primary_key`, the table may hold null and hot keys.
+        """
         rows = conform(rows, self.files(name).schema)
-        writes = [partial(self._without_keys, name, replaced_keys, nullable_key), partial(self.stage, rows)]
+        writes = [partial(self._without_keys, name, replaced_keys, primary_key), partial(self.stage, rows)]
         kept, added = in_parallel(self.spark, writes)
         self.put(name, kept)
         self.add(name, added)
         return added
 
-    def _without_keys(self, name: str, keys: DataFrame, nullable_key: bool) -> Files:
+    def _without_keys(self, name: str, keys: DataFrame, primary_key: bool) -> Files:
         """Rewrite only those files of a table that hold any of the keys."""
         schema, stored = self.files(name).schema, self.read(name)
+        join = partial(join_on, null_safe=False) if primary_key else partial(lookup_join, null_safe=True)
         touched = every_file = set(stored.inputFiles())
         if len(every_file) > 1:
             located = stored.select(*columns(keys.columns), F.input_file_name().alias("_file"))
-            hits = join_on(located, keys, keys.columns, "left_semi", nullable_key).select("_file").distinct()
+            hits = join(located, keys, keys.columns, "left_semi").select("_file").distinct()
             touched = {row["_file"] for row in hits.collect()}
         if not touched:
             return self.files(name)
         affected = Files(schema, _as_paths(touched)).read(self.spark)
-        rewritten = self.stage(join_on(affected, keys, keys.columns, "left_anti", nullable_key))
+        rewritten = self.stage(join(affected, keys, keys.columns, "left_anti"))
         return Files(schema, _as_paths(every_file - touched) + rewritten.paths)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.codes import DiffType, Direction, Side
-from evenkeel.frames import conform, join_on
+from evenkeel.frames import conform
 from evenkeel.functions.columns import columns
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import ControlTable
+from evenkeel.joins import join_on
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.merge import absent_rows

@@ -106,7 +106,7 @@ def conflict_count_stream(
         increments = draft.stage(counts_per_day(batch, headers())).read(draft.spark)
         keys = increments.select(*DAILY_KEY)
         earlier = draft.read(target).join(keys, list(DAILY_KEY), "left_semi")
-        draft.upsert(target, summed_per_day(increments.unionByName(earlier)), keys, nullable_key=False)
+        draft.upsert(target, summed_per_day(increments.unionByName(earlier)), keys, primary_key=True)
 
     schema = "logged_day date, table_name string, unresolved bigint, resolved bigint, forced bigint"
     ensure_table(warehouse, target, schema)

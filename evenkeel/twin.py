@@ -36,8 +36,8 @@ class Twin:
     key: columns on which rows are matched; operators assume that it is unique within each side.
     excluded: columns that are neither compared nor copied. Key columns cannot be excluded.
     large: long text or binary columns, which are kept out of shuffles and row images.
-    nullable_key: whether the key may hold nulls, which then match each other. Turn it off for
-        primary keys: plain equality sorts faster and lets bucketed sources skip the shuffle.
+    primary_key: whether the key is known to be unique and never null in the stored tables. It is then
+        joined by plain equality, which sorts faster and lets bucketed sources skip the shuffle.
     """
 
     name: str
@@ -46,7 +46,12 @@ class Twin:
     key: tuple[str, ...]
     excluded: tuple[str, ...] = ()
     large: tuple[str, ...] = ()
-    nullable_key: bool = True
+    primary_key: bool = False
+
+    @property
+    def nullable_key(self) -> bool:
+        """Whether joins on the key must let null match null."""
+        return not self.primary_key
 
     def rows(self, side: Side) -> DataFrame:
         return self.a if side is Side.A else self.b

@@ -104,7 +104,7 @@ def test_table_with_hundreds_of_columns(spark, as_if_large):
 def test_bucketed_sides_are_compared_without_a_shuffle(spark):
     for name, ids in {"bucketed_a": range(0, 60), "bucketed_b": range(1, 60)}.items():
         frame(spark, "id int, v int", [(n, n) for n in ids]).coalesce(1).write.bucketBy(4, "id").saveAsTable(name)
-    twin = Twin("BUCKETED", spark.table("bucketed_a"), spark.table("bucketed_b"), ("id",), nullable_key=False)
+    twin = Twin("BUCKETED", spark.table("bucketed_a"), spark.table("bucketed_b"), ("id",), primary_key=True)
     with session_settings(spark, AS_IF_LARGE):
         assert "Exchange" not in final_plan(compare.classify(twin))
 

@@ -5,9 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.frames import join_on
+from evenkeel.joins import join_on, lookup_join
 from evenkeel.operators.ranking import latest_per, numbered, numbered_within
-from evenkeel.operators.skew import lookup_join
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
 ROWS = 6000
@@ -49,6 +48,12 @@ def test_hot_keys_are_spread_over_all_tasks(rows, lookup):
     assert max(sizes) < 1.3 * sum(sizes) / 8
 
 
+def test_exact_copies_are_spread_too(spark, rows, lookup):
+    copies = spark.range(0, ROWS, numPartitions=64).selectExpr("int(id DIV 100000) AS k", "map(1, 1) AS tags")
+    tasks = lookup_join(copies, lookup, ["k"], "left_semi").groupBy(F.spark_partition_id()).count()
+    assert max(task["count"] for task in tasks.collect()) < ROWS / 3
+
+
 def test_small_lookup_is_broadcast_without_salt(spark, skewed, lookup):
     plan = final_plan(lookup_join(frame(spark, "id int, k int", skewed), lookup, ["k"], "left"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -138,7 +138,9 @@ def test_plan_agrees_with_the_order_that_a_run_would_choose(spark, configuration
     for group in scope.commit_groups(fit, spec_of, CycleHandling.DISABLE_FK)[0]:
         places = {name: place[exact_name[name]] for name in group}
         assert max(places.values()) - min(places.values()) == len(group) - 1
-        for name in scope.parents_first(group, spec_of)[0]:
+        ordered, trapped = scope.parents_first(group, spec_of)
+        assert trapped == sorted(name for name in group if running[places[name] - 1].load_level is None)
+        for name in ordered:
             assert all(places[parent] < places[name] for parent in spec_of(name).parents & places.keys())
 
 

@@ -85,6 +85,13 @@ def test_clustered_ids_are_read_in_even_ranges(spark, database):
     assert (len(sizes), sum(sizes)) == (4, 401) and max(sizes) <= 151
 
 
+def test_table_without_an_integer_column_is_read_by_slices(spark, database):
+    execute(spark, database, "CREATE TABLE T (CODE CHAR(1), N DECIMAL(9))", "INSERT INTO T VALUES ('a', 1), ('z', 2)")
+    rows = RemoteTable(database, "T", slices=["CODE < 'm'", "CODE >= 'm'"], schema="N bigint").read(spark)
+    assert rows.dtypes == [("CODE", "string"), ("N", "bigint")]
+    assert_same_rows(rows.withColumn("task", F.spark_partition_id()), [("a", 1, 0), ("z", 2, 1)])
+
+
 def test_rows_staged_twice_by_a_retried_task_arrive_once(spark, database, monkeypatch):
     execute(spark, database, "CREATE TABLE T (CODE VARCHAR(9), N INT)", "INSERT INTO T VALUES ('a', 0)")
     write, loads = DataFrameWriter.jdbc, []
