@@ -33,8 +33,9 @@ _OPTIONS_NOTE = "run_options"
 class Reconciler:
     """Reconciles twin tables, keeping configuration, results and history in a warehouse.
 
-    `side_a` and `side_b` map table names to sources. They may be left out once a real run has
-    recorded them. The sources themselves are never changed, except for remote tables.
+    `side_a` and `side_b` map table names to sources. Extracts are never changed, and may be left out
+    once a real run has recorded them. Remote tables are updated in place and must always be given,
+    since their credentials are not stored.
     """
 
     def __init__(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from os import PathLike
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,7 +28,7 @@ from evenkeel.sources.jdbc import RemoteChange, RemoteTable, merge_changes
 from evenkeel.sources.warehouse import Draft, Files, Tables
 from evenkeel.twin import Twin, is_comparable
 
-Source = str | Extract | RemoteTable
+Source = str | PathLike | Extract | RemoteTable
 
 
 def side_table(name: str, side: Side) -> str:
@@ -44,12 +45,12 @@ class Delivery:
 
 
 class Sides:
-    """The declared tables and their sources. A plain string is the path of a Parquet extract."""
+    """The declared tables and their sources. A plain path is that of a Parquet extract."""
 
     def __init__(self, specs: Iterable[TableSpec], side_a: Mapping[str, Source], side_b: Mapping[str, Source]):
         self._specs = {spec.name: spec for spec in specs}
         given = {
-            (table_name(name), side): Extract(source) if isinstance(source, str) else source
+            (table_name(name), side): Extract(str(source)) if isinstance(source, (str, PathLike)) else source
             for side, sources in zip(Side, (side_a, side_b))
             for name, source in sources.items()
         }

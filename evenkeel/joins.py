@@ -72,12 +72,12 @@ def broadcast_within_limit(frame: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame, or else everything it reads, is within the session's broadcast threshold.
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    The second test is for joins, whose size the optimizer takes to be the product of their inputs.
-    """
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate, capped by the size of all inputs: it takes a join to be their product."""
     plan = frame._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     input_bytes = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
-    return min(plan.stats().sizeInBytes(), input_bytes) <= threshold
+    return min(plan.stats().sizeInBytes(), input_bytes)

@@ -13,13 +13,17 @@ from evenkeel.codes import DiffType, IssueType, Side
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import all_of, any_of, column, columns, constants
 from evenkeel.functions.digests import exact_digest
-from evenkeel.joins import fits_broadcast, join_on
+from evenkeel.joins import estimated_bytes, fits_broadcast, join_on
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
 FOUND_TYPES = (DiffType.INSERT_TO_B, DiffType.INSERT_TO_A, DiffType.CONFLICT_CANDIDATE)
 DIGEST = "row_digest"
 
+# Digests cost processor time, and a second scan costs more. Below these sizes, shuffling values is cheaper.
+MANY_COLUMNS = 32
+WIDE_ROW_BYTES = 256
+
 
 def paired(twin: Twin, how: str = "full") -> DataFrame:
     """Join the sides on the key. Their columns are addressed as `A.name` and `B.name`."""
@@ -74,10 +78,21 @@ def row_digests(rows: DataFrame, keep: Sequence[str], fields: Sequence[StructFie
     return rows.select(*columns(keep), exact_digest(ordered).alias(DIGEST))
 
 
+def with_large_values_digested(twin: Twin, keep: Sequence[str] = ()) -> Twin:
+    """The twin with each large text or binary column, except those to `keep`, replaced by its SHA-256."""
+    wanted = set(twin.large_values).difference(keep)
+    names = [name for name, kind in twin.a.dtypes if name in wanted and kind in ("string", "binary")]
+    digests = {name: F.unhex(F.sha2(column(name), 256)) for name in names}
+    return replace(twin, a=twin.a.withColumns(digests), b=twin.b.withColumns(digests))
+
+
 def slimmed(twin: Twin, keep: Sequence[str] = ()) -> Twin:
-    """A twin with the same differences that is cheap to shuffle: wide rows shrink to a digest."""
-    if not twin.is_wide:
-        return twin
+    """A twin with the same differences that is cheap to shuffle. The `keep` columns stay readable.
+
+    Large values shrink to a digest each, and rows of very many columns to a single one.
+    """
+    if len(twin.values) <= MANY_COLUMNS:
+        return with_large_values_digested(twin, keep)
     kept = list(dict.fromkeys([*twin.key, *keep]))
     a, b = (row_digests(twin.rows(side), kept, twin.value_fields) for side in Side)
     return replace(twin, a=a, b=b, excluded=tuple(keep), large=())
@@ -100,7 +115,7 @@ def differences(twin: Twin) -> DataFrame:
     Narrow or small tables are compared in a single shuffle. Wide rows are compared by digest first and
     fetched only for the keys that differ; while those are few, the rows are scanned but never shuffled.
     """
-    if twin.is_wide and not (fits_broadcast(twin.a) and fits_broadcast(twin.b)):
+    if _has_many_wide_rows(twin):
         keys = materialize(classify(twin).drop("diff_type"))
         a, b = (join_on(twin.rows(side), keys, twin.key, "left_semi", twin.nullable_key) for side in Side)
         twin = replace(twin, a=a, b=b)
@@ -110,6 +125,13 @@ def differences(twin: Twin) -> DataFrame:
     return paired(twin).select(diff_type(twin), *images).where("diff_type IS NOT NULL")
 
 
+def _has_many_wide_rows(twin: Twin) -> bool:
+    can_shrink = twin.large_values or len(twin.values) > MANY_COLUMNS
+    if not can_shrink or fits_broadcast(twin.a):
+        return False
+    return estimated_bytes(twin.a) > WIDE_ROW_BYTES * twin.a.count()
+
+
 def state_view(twin: Twin, shown: Sequence[str]) -> DataFrame:
     """Every key with its `state`, and the `shown` columns of both sides as `name_a` and `name_b`."""
     slim = slimmed(twin, shown)

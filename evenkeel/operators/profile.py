@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from evenkeel.frames import row_per_aggregate
 from evenkeel.functions.columns import column, constants
 from evenkeel.functions.limits import breaks_limit
 from evenkeel.model import Limit
-from evenkeel.operators.compare import differs, paired
+from evenkeel.operators.compare import differs, paired, with_large_values_digested
 from evenkeel.twin import Twin
 
 # 2 ** 14 registers: a standard error of about 0.8 percent in 16 KB per column.
@@ -75,8 +74,7 @@ def limit_losses(rows: DataFrame, limits: Sequence[Limit]) -> DataFrame:
 
 def column_drift(twin: Twin) -> DataFrame:
     """How often each compared column differs among shared keys, and how often it is the only one to."""
-    digests = {name: F.unhex(F.sha2(column(name), 256)) for name in twin.large_values}
-    shared = paired(replace(twin, a=twin.a.withColumns(digests), b=twin.b.withColumns(digests)), "inner")
+    shared = paired(with_large_values_digested(twin), "inner")
     flags = shared.select(
         F.array(*(differs(name) for name in twin.values)).alias("differs"),
         F.array(*(column(Side.A, n).isNull() != column(Side.B, n).isNull() for n in twin.values)).alias("one_null"),

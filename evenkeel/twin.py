@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 
 from evenkeel.codes import Side
 
-# Beyond this many compared columns, a digest is cheaper to shuffle than the values.
-WIDE_ROW_COLUMNS = 12
-
 
 def is_comparable(data_type: T.DataType) -> bool:
     """Whether Spark defines equality for the type."""
@@ -88,7 +85,3 @@ class Twin:
     def small_values(self) -> list[str]:
         large = _upper(self.large)
         return [name for name in self.values if name.upper() not in large]
-
-    @property
-    def is_wide(self) -> bool:
-        return bool(self.large_values) or len(self.values) > WIDE_ROW_COLUMNS

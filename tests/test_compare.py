@@ -37,8 +37,17 @@ def twin(spark, sides):
     return Twin("ODD", a, b, ("k1", "k2"), excluded=("STAMP",))
 
 
-@pytest.mark.parametrize("large", [(), ("y",)], ids=["by value", "by digest"])
-def test_classification_matches_brute_force(twin, sides, large, as_if_large):
+@pytest.fixture(params=["one shuffle", "value digests first", "row digests first"])
+def each_method(request, monkeypatch, as_if_large):
+    """Make small rows take each of the ways in which a twin can be compared."""
+    if request.param != "one shuffle":
+        monkeypatch.setattr(compare, "WIDE_ROW_BYTES", 0)
+    if request.param == "row digests first":
+        monkeypatch.setattr(compare, "MANY_COLUMNS", 0)
+
+
+@pytest.mark.parametrize("large", [(), ("y",)], ids=["small values", "a large value"])
+def test_classification_matches_brute_force(twin, sides, large, each_method):
     a, b = sides
     expected = [(*key, "INSERT_TO_B") for key in a.keys() - b.keys()]
     expected += [(*key, "INSERT_TO_A") for key in b.keys() - a.keys()]
@@ -76,8 +85,8 @@ def test_resolution_names_each_write(twin, policy, expected):
     assert_same_rows(resolved.select("diff_type", "direction").distinct(), expected)
 
 
-@pytest.mark.parametrize("large", [(), ("b",)], ids=["by value", "by digest"])
-def test_awkward_column_names_order_and_types(spark, large, as_if_large):
+@pytest.mark.parametrize("large", [(), ("b",)], ids=["small values", "a large value"])
+def test_awkward_column_names_order_and_types(spark, large, each_method):
     schema = "`row.id` int, a array<int>, b string, `diff_type` double, `tag map` map<string,int>"
     a = frame(spark, schema, [(1, [1, None], "x", -0.0, {"k": 1}), (2, [1], "x", math.nan, {}), (3, [], "x", 1.0, {})])
     b = frame(spark, schema, [(1, [1, None], "x", 0.0, {}), (2, [1], "x", math.nan, {}), (3, None, "x", 1.0, {})])
