@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear complete or not at all. Returns False if the name is taken."""
         unfinished, target = self._child(f"_{uuid.uuid4().hex}.tmp"), self._child(name)
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(unfinished, target)
