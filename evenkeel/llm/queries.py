@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.llm.decontamination import flag_contamination
 from evenkeel.llm.language import identify_languages, train_language_model
+from evenkeel.llm.line_dedup import dedup_lines
 from evenkeel.llm.near_dedup import Similarity, near_duplicate_groups
 from evenkeel.llm.packing import pack_pieces
 from evenkeel.llm.quality_classifier import QualityNetwork, score_quality, train_quality_network
+from evenkeel.llm.quality_rules import LINE_RULES, apply_quality_rules
 from evenkeel.llm.sampling import in_fold
 from evenkeel.llm.tokens import token_pieces
 
@@ -36,6 +39,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds items of the benchmark, how many, and how completely."""
+    flagged = flag_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "containment")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every document line by line, and report whether it stays and on what grounds."""
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    cleaning = [*(f"n_{rule}_lines" for rule in LINE_RULES), "lost_chars"]
+    return apply_quality_rules(read(spark, data_dir, "documents")).select("doc_id", *base, "kept", *cleaning)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line equals or nearly equals."""
+    return dedup_lines(read(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
 def quality_network(spark: SparkSession, data_dir: str) -> QualityNetwork:
     """The network learned from the folder's labelled documents outside the test fold."""
     labels = read(spark, data_dir, "labels").where(~in_fold("doc_id", *QUALITY_TEST_FOLD))
