@@ -68,9 +68,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Text `i` consists of the `vocabulary` entries numbered `codes[offsets[i]:offsets[i + 1]]`."""
+    """Text `i` consists of the `distinct` words numbered `codes[offsets[i]:offsets[i + 1]]`."""
 
-    vocabulary: list[bytes]
+    distinct: pa.LargeBinaryArray
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -82,4 +82,4 @@ def split_words(texts: pa.LargeBinaryArray, lower: bool = False) -> Words:
     encoded = lists.flatten().view(pa.large_binary()).dictionary_encode()
     codes, offsets = encoded.indices.to_numpy(), lists.offsets.to_numpy()
     blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, b"").as_py())
-    return Words(encoded.dictionary.to_pylist(), np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
+    return Words(encoded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))

@@ -133,8 +133,8 @@ def common_words(documents: DataFrame, size: int = 20_000) -> frozenset[str]:
         for batch in batches:
             for texts in text_slices(batch["text"], _SLICE_BYTES):
                 words = split_words(texts, lower=True)
-                uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-                counted = pa.record_batch({"word": pa.array(words.vocabulary, pa.binary()), "uses": uses})
+                uses = np.bincount(words.codes, minlength=len(words.distinct))
+                counted = pa.record_batch({"word": words.distinct.cast(pa.binary()), "uses": uses})
                 yield counted.filter(pc.match_substring_regex(counted["word"], shape))
 
     ship_package(documents.sparkSession)

@@ -24,7 +24,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words is a single shingle, and one without words has none.
     """
     words = split_words(texts, lower=True)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64)[words.codes]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64)[words.codes]
     runs = [hashes]
     for extra in range(1, width):
         runs.append(_scramble(runs[-1][:-1]) + hashes[extra:])

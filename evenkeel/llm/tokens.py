@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from evenkeel.llm.batches import split_words, text_function
+from evenkeel.llm.batches import offsets_of, split_words, text_function
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -27,9 +29,9 @@ _KEEPS_WORDS_APART = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-_SLICE_BYTES = 1 << 22
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2000
+_SLICE_BYTES = 1 << 23
+_REMEMBERED_WORDS = 1_500_000
+_WORDS_PER_CALL = 200
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -59,34 +61,46 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if its tokens cannot depend on other words."""
+    """A tokenizer that remembers the ids of words, if the tokens of one word cannot depend on another."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._ids([text])[0] for text in texts.to_pylist()]
+            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _decoded(texts))
+            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         words = split_words(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words.vocabulary if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            batch = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(batch, self._ids(batch)))
-        ids = pa.array([self._known[word] for word in words.vocabulary], pa.large_binary()).take(words.codes)
+        ids = self._look_up(words.distinct).take(words.codes)
         _, offsets, data = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[words.offsets].tolist()
-        return [data[start:stop].to_pybytes() for start, stop in zip(bounds, bounds[1:])]
-
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [data[start:stop].to_pybytes() for start, stop in pairwise(bounds)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """A full memory keeps its older half, because frequent words tend to come first."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = (known[: _REMEMBERED_WORDS // 2] for known in (self._words, self._ids))
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        batches = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, batches)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoding = self._tokenizer.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(words)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
 @lru_cache(maxsize=1)
