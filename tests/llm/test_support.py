@@ -1,0 +1,32 @@
+"""The helpers that all corpus operators rest on."""
+
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow as pa
+
+from evenkeel.llm.batches import text_slices
+from evenkeel.llm.sampling import balanced_sample
+from evenkeel.llm.steps import Steps
+from tests.support import assert_same_rows, frame
+
+
+def test_a_sample_is_bounded_balanced_and_independent_of_layout(spark):
+    rows = [(n, "common") for n in range(2000)] + [(7, "common")] * 1000 + [(1, "rare"), (2, "rare"), (3, None)]
+    table = frame(spark, "n int, label string", rows)
+    sample = balanced_sample(table, "label", 40)
+    assert sample.class_sizes == {"common": 3000, "rare": 2}
+    assert_same_rows(sample.rows.groupBy("label").count(), [("common", 20), ("rare", 2)])
+    assert_same_rows(sample.rows, balanced_sample(table.repartition(3), "label", 40).rows)
+
+
+def test_steps_lie_in_the_shared_folder_until_their_block_ends(spark):
+    with Steps(spark) as steps:
+        written = Path(urlparse(steps.store(spark.range(3)).inputFiles()[0]).path)
+        assert written.exists() and written.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not written.exists()
+
+
+def test_slices_hold_whole_texts():
+    slices = text_slices(pa.array(["ab", None, "cd", "far too long", "e"]), 4)
+    assert [part.to_pylist() for part in slices] == [[b"ab", b"", b"cd"], [b"far too long"], [b"e"]]
