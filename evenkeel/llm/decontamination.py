@@ -24,6 +24,7 @@ from evenkeel.errors import InvalidParameter
 from evenkeel.functions.columns import any_of
 from evenkeel.joins import join_on, lookup_join
 from evenkeel.llm.expressions import matches, or_empty, positions
+from evenkeel.llm.sieve import not_listed, possibly_listed
 from evenkeel.llm.steps import Steps
 from evenkeel.sources.scratch import materialize
 
@@ -88,8 +89,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
         hits = steps.store(among(sketches, index).distinct())
         candidates = steps.store(lookup_join(hits, index, ["hash"]).select("doc_id", "item").distinct())
 
-        sought = items.select("item", "item_id", "size", F.inline("shingles"))
-        suspects = join_on(texts, candidates.select("doc_id").distinct(), ["doc_id"], "left_semi", null_safe=True)
+        sought = items.select(F.inline("shingles"))
+        suspects = possibly_listed(texts, candidates)
         present = among(_shingles(suspects, widths).select("doc_id", "hash", "shingle"), sought).distinct()
         needed = lookup_join(candidates, items.drop("sketch"), ["item"]).select("*", F.inline("shingles"))
         shared = join_on(needed, steps.store(present), ["doc_id", "shingle"], "left_semi", null_safe=True)
@@ -108,8 +109,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows that hold no item, unchanged."""
-    leaks = find_contamination(documents, benchmark, rule).select("doc_id").distinct()
-    return join_on(documents, leaks, ["doc_id"], "left_anti", null_safe=True)
+    return not_listed(documents, find_contamination(documents, benchmark, rule))
 
 
 def _words() -> Column:

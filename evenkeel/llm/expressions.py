@@ -37,6 +37,11 @@ def array_sum(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + term(value))
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit that the lowest six bits of `number` name is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -1,0 +1,44 @@
+"""Selecting or dropping documents by id without shuffling the texts of all the others.
+
+The ids are folded into a blocked Bloom filter, a table of at most `_BLOCKS` rows however many ids there are,
+which can therefore always be broadcast. Only the documents that pass it take part in the exact join. With
+very many ids the filter fills up and lets more through, which costs time but never changes a result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evenkeel.joins import fits_broadcast, join_on
+from evenkeel.llm.expressions import single_bit, unused_name
+
+_BLOCKS = 1 << 20
+
+
+def possibly_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """All the rows whose `doc_id` is listed, and few others."""
+    return _sift(documents, listed, "left_semi")
+
+
+def not_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Exactly the rows whose `doc_id` is not listed. Null is an id like any other."""
+    ids = listed.select("doc_id").distinct()
+    if fits_broadcast(ids):
+        return join_on(documents, ids, ["doc_id"], "left_anti", null_safe=True)
+    acquitted = join_on(possibly_listed(documents, listed), ids, ["doc_id"], "left_anti", null_safe=True)
+    return _sift(documents, listed, "left_anti").union(acquitted)
+
+
+def _sift(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    block, bits = _place()
+    number, content = unused_name(documents, "block"), unused_name(documents, "bits")
+    bloom = F.broadcast(listed.groupBy(block).agg(F.bit_or(bits)).toDF(number, content))
+    return documents.join(bloom, (block == F.col(number)) & (bits.bitwiseAND(F.col(content)) == bits), how)
+
+
+def _place() -> tuple[Column, Column]:
+    """The block of a `doc_id` and its two bits there, taken from different parts of one hash."""
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
+    return F.pmod(F.shiftright(hashed, 12), F.lit(_BLOCKS)), bits
