@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InvalidParameter
 from evenkeel.joins import lookup_join
 from evenkeel.llm.batches import offsets_of, text_function
+from evenkeel.llm.sieve import not_listed, possibly_listed
 from evenkeel.llm.steps import Steps
 from evenkeel.llm.superminhash import band_keys, shingle_sets, signatures
 from evenkeel.llm.union_find import group_roots
 from evenkeel.sources.scratch import materialize
 
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged."""
-    copies = near_duplicate_groups(documents, similarity).where("NOT kept")
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return not_listed(documents, near_duplicate_groups(documents, similarity).where("NOT kept"))
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,16 +94,15 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return documents.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _full_sets(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
     """Sets are larger than their texts, so they are rebuilt for the nodes that need them instead of being kept."""
 
     def shingles(texts: pa.Array) -> pa.ListArray:
         return _as_lists(shingle_sets(texts, similarity.shingle_words))
 
     as_set = text_function(documents.sparkSession, shingles, "array<long>", _SLICE_BYTES)
-    texts = documents.selectExpr("doc_id AS node", "text").join(nodes, "node", "left_semi")
-    once = texts.groupBy("node").agg(F.min("text").alias("text"))
-    sets = once.select("node", as_set("text").alias("shingles"))
+    texts = possibly_listed(documents, wanted).groupBy("doc_id").agg(F.min("text").alias("text"))
+    sets = texts.join(wanted, "doc_id").select(F.col("doc_id").alias("node"), as_set("text").alias("shingles"))
     return sets.withColumn("size", F.size("shingles").cast("long"))
 
 
@@ -119,7 +118,7 @@ def _link_nodes(steps: Steps, documents: DataFrame, nodes: DataFrame, similarity
     shared = steps.store(buckets.where("members > 1").drop("members"))
     followers = steps.store(lookup_join(entries, shared, ["key"]).where("node != other"))
     stars = steps.store(followers.select("node", "other").distinct())
-    involved = stars.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    involved = steps.store(stars.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct())
     sets = steps.store(_full_sets(documents, involved, similarity))
     roots = group_roots(steps, steps.store(_verified(stars, sets, similarity)))
 
