@@ -14,8 +14,8 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _UNSET = np.iinfo(np.uint64).max
-# The elements of this many ordinary sets fit the processor's cache.
-_SETS_AT_ONCE = 128
+# The working arrays of this many elements fit the processor's cache.
+_ELEMENTS_AT_ONCE = 12_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -43,8 +43,13 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     j + 1. Since an element has a low rank in few slots, the slots are won by different elements more often
     than in MinHash, which lowers the variance.
     """
-    groups = (sets[start : start + _SETS_AT_ONCE] for start in range(0, len(sets), _SETS_AT_ONCE))
-    return np.concatenate([_signatures(group, size) for group in groups])
+    result, sizes = np.empty((len(sets), size), np.uint64), np.array([len(members) for members in sets])
+    # Sets of like size stop at about the same rank, so they are worked on together.
+    order = np.argsort(sizes)
+    group_of = sizes[order].cumsum() // _ELEMENTS_AT_ONCE + np.log2(sizes[order] + 1) // 2
+    for group in np.split(order, np.flatnonzero(np.diff(group_of)) + 1):
+        result[group] = _signatures([sets[number] for number in group], size)
+    return result
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
@@ -66,11 +71,12 @@ def _signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
         partner = (rank + ((random >> 32) * (size - rank) >> 32)).astype(np.uint16)
         offer = (random & 0xFFFFFFFF) | np.uint64(rank << 32)
         np.minimum.at(result.reshape(-1), owner * size + _undo_swaps(partner, swaps), offer)
-        unfinished = np.flatnonzero((result == _UNSET).any(axis=1)[owner])
-        if not len(unfinished):
+        unfinished = (result == _UNSET).any(axis=1)[owner]
+        if not unfinished.any():
             break
-        elements, owner = elements[unfinished], owner[unfinished]
-        swaps = np.vstack([swaps, partner]).take(unfinished, axis=1)
+        swaps = np.vstack([swaps, partner])
+        if not unfinished.all():
+            elements, owner, swaps = elements[unfinished], owner[unfinished], swaps.compress(unfinished, axis=1)
     return result
 
 
