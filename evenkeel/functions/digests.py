@@ -100,18 +100,33 @@ def key_hash(key: Sequence[T.StructField], *qualifier: str) -> Column:
     return sha256_hex(portable_text(key, *qualifier))
 
 
-def exact_digest(fields: Sequence[T.StructField]) -> Column:
-    """32 bytes that are equal just when all the fields are: each value is prefixed with its length."""
+def exact_digest(fields: Sequence[T.StructField], *qualifier: str) -> Column:
+    """32 bytes that are equal just when all the fields are, at any depth."""
+    parts = (_exact_text(column(*qualifier, field.name), field.dataType) for field in fields)
+    return F.unhex(F.sha2(F.concat_ws("", *parts), 256))
 
-    def part(field: T.StructField) -> Column:
-        value = column(field.name)
-        plain = isinstance(field.dataType, (T.BinaryType, T.TimestampNTZType))
-        text = value.cast("string") if plain else canonical_text(value, field.dataType)
-        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
-    return F.unhex(F.sha2(F.concat_ws("", *map(part, fields)), 256))
+def quick_hash(fields: Sequence[T.StructField]) -> Column:
+    """A 64-bit hash. `xxhash64` alone skips nulls and borders, and would miss a value that moved next door."""
+
+    def parts(field: T.StructField) -> tuple[Column, Column]:
+        value, nested = column(field.name), isinstance(field.dataType, (T.ArrayType, T.StructType))
+        return value.isNull(), _exact_text(value, field.dataType) if nested else value
 
+    return F.xxhash64(*(part for field in fields for part in parts(field)))
 
-def quick_hash(values: Sequence[Column]) -> Column:
-    """A 64-bit hash. `xxhash64` alone skips nulls, and would miss a value that moved to the next column."""
-    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+def _exact_text(value: Column, data_type: T.DataType) -> Column:
+    """A text that shows where it ends: null is a dash, members go in brackets, and all else follows its length."""
+    match data_type:
+        case T.ArrayType():
+            elements = F.transform(value, lambda element: _exact_text(element, data_type.elementType))
+            known = F.concat(F.lit("["), F.array_join(elements, ""), F.lit("]"))
+        case T.StructType():
+            members = (_exact_text(value.getField(field.name), field.dataType) for field in data_type)
+            known = F.when(value.isNotNull(), F.concat(F.lit("["), *members, F.lit("]")))
+        case _:
+            plain = isinstance(data_type, (T.BinaryType, T.TimestampNTZType))
+            text = value.cast("string") if plain else canonical_text(value, data_type)
+            known = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+    return F.coalesce(known, F.lit("-"))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.codes import DiffType, Side
@@ -20,15 +20,29 @@ from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
+# The plan of one job goes to each of its tasks, so it must not grow with the number of tables.
+_SCANS_PER_JOB = 256
 
-def row_counts(spark: SparkSession, twins: Iterable[Twin]) -> DataFrame:
-    """`table_name`, `side` and exact `num_rows` for both sides of every twin. No column is read."""
 
-    def count(twin: Twin, side: Side) -> dict[str, object]:
-        return {"table_name": twin.name, "side": side, "num_rows": twin.rows(side).count()}
+def row_counts(spark: SparkSession, twins: Iterable[Twin]) -> DataFrame:
+    """`table_name`, `side` and exact `num_rows` for both sides of every twin, as they are now.
 
-    counts = in_parallel(spark, [partial(count, twin, side) for twin in twins for side in Side])
-    return from_records(spark, counts, "table_name string, side string, num_rows bigint")
+    No column is read, and one job counts over a hundred tables.
+    """
+    scans = [(twin, side) for twin in twins for side in Side]
+
+    def count(first: int) -> list[Row]:
+        batch = enumerate(scans[first : first + _SCANS_PER_JOB], start=first)
+        tagged = union_all(twin.rows(side).select(*constants(scan=number)) for number, (twin, side) in batch)
+        return tagged.groupBy("scan").count().collect()
+
+    batches = in_parallel(spark, [partial(count, first) for first in range(0, len(scans), _SCANS_PER_JOB)])
+    counts = dict(row for batch in batches for row in batch)
+    records = (
+        {"table_name": twin.name, "side": side, "num_rows": counts.get(number, 0)}
+        for number, (twin, side) in enumerate(scans)
+    )
+    return from_records(spark, records, "table_name string, side string, num_rows bigint")
 
 
 def volumes(counts: DataFrame) -> DataFrame:
@@ -72,13 +86,13 @@ def gap_against_differences(twin: Twin, group: str) -> DataFrame:
 
 def table_fingerprint(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row: `row_count`, and a `fingerprint` that ignores row order, column order and file layout."""
-    hashed = rows.select(_row_hash(names))
+    hashed = rows.select(_row_hash(rows, names))
     return hashed.agg(F.count("*").alias("row_count"), _fingerprint(F.col("_hash")).alias("fingerprint"))
 
 
 def group_fingerprints(twin: Twin, groups: Mapping[str, Column]) -> DataFrame:
     """Counts and fingerprints of both sides per group. Groups that are `in_sync` need no row comparison."""
-    hashed = stacked(twin, twin.synced).select("_side", *_named(groups), _row_hash(twin.synced))
+    hashed = stacked(twin, twin.synced).select("_side", *_named(groups), _row_hash(twin.a, twin.synced))
 
     def fingerprint(side: Side) -> Column:
         own = F.when(F.col("_side") == side, F.col("_hash"))
@@ -104,17 +118,16 @@ def changed_groups_only(twin: Twin, group: Column) -> Twin:
 
 def key_fingerprints(versions: Mapping[str, DataFrame], key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Any number of versions of a table in one shuffle: per key, each version's hash of `values`, or null."""
-    row_hash = quick_hash(columns(values))
-    hashed = union_all(rows.select(*columns(key), row_hash.alias(name)) for name, rows in versions.items())
-    return hashed.groupBy(*columns(key)).agg(*(F.max(name).alias(name) for name in versions))
+    hashed = (rows.select(*columns(key), _row_hash(rows, values).alias(name)) for name, rows in versions.items())
+    return union_all(hashed).groupBy(*columns(key)).agg(*(F.max(name).alias(name) for name in versions))
 
 
 def _named(groups: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in groups.items()]
 
 
-def _row_hash(names: Sequence[str]) -> Column:
-    return quick_hash(columns(sorted(names, key=str.upper))).alias("_hash")
+def _row_hash(rows: DataFrame, names: Sequence[str]) -> Column:
+    return quick_hash(rows.select(*columns(sorted(names, key=str.upper))).schema.fields).alias("_hash")
 
 
 def _fingerprint(row_hash: Column) -> Column:
