@@ -15,6 +15,7 @@ from evenkeel.codes import (
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.model import ForeignKey, Limit, Policy, RunOptions, TableConfig, TableSpec
 from evenkeel.session import build_session
+from evenkeel.sources.catalog import CatalogSchema, CatalogTable, TableFolder
 from evenkeel.sources.extracts import Extract
 from evenkeel.sources.jdbc import Database, RemoteTable
 from evenkeel.sources.warehouse import Warehouse
@@ -22,6 +23,8 @@ from evenkeel.twin import Twin
 
 __all__ = [
     "Backfill",
+    "CatalogSchema",
+    "CatalogTable",
     "CycleHandling",
     "Database",
     "Direction",
@@ -40,6 +43,7 @@ __all__ = [
     "Status",
     "Strategy",
     "TableConfig",
+    "TableFolder",
     "TableSpec",
     "Twin",
     "Warehouse",

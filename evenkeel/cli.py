@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,25 +79,29 @@ def sync_list(reconciler: Reconciler, arguments: Namespace) -> bool:
 
 
 def sync_gaps(reconciler: Reconciler, arguments: Namespace) -> bool:
-    """Register the tables whose counts differ and rehearse them; write only with --real."""
+    """Register the tables whose stored counts differ and rehearse them; write only with --real."""
     wanted = GapFilter(arguments.exclude_tables, arguments.max_table_rows, arguments.min_diff_pct, arguments.max_tables)
-    report, outcome = workflows.sync_gaps(reconciler, wanted, _profile(arguments), real=arguments.real)
+    switches = {"real": arguments.real, "recount": arguments.recount, "max_age": arguments.max_age}
+    report, outcome = workflows.sync_gaps(reconciler, wanted, _profile(arguments), **switches)
     _show(report.details.orderBy("report_order"), arguments)
     return _report_catch_up(outcome, arguments)
 
 
 def gaps(reconciler: Reconciler, arguments: Namespace) -> None:
     """Count both sides of every shared table and store the gap report, or show the latest one."""
-    report = latest_gap_report(reconciler.warehouse) if arguments.latest else workflows.measure_gaps(reconciler)
+    if arguments.latest:
+        report = latest_gap_report(reconciler.warehouse)
+    else:
+        report = workflows.measure_gaps(reconciler, recount=arguments.max_age is None, max_age=arguments.max_age)
     print(f"report {report.header.gap_id}: {report.header.tables_gap} of {report.header.total_tables} tables differ")
     _show(report.details.orderBy("report_order"), arguments)
 
 
 def status(reconciler: Reconciler, arguments: Namespace) -> None:
-    """Show the last ten runs, or the tables of one run."""
+    """Show the latest runs, or the tables of one run."""
     headers, log = RUN_HEADER.read(reconciler.warehouse), RUN_LOG.read(reconciler.warehouse)
     if arguments.run_id is None:
-        _show(runs.latest_runs(headers, log).orderBy(F.desc("run_id")), arguments)
+        _show(runs.latest_runs(headers, log, arguments.runs).orderBy(F.desc("run_id")), arguments)
     else:
         header, tables = runs.run_details(headers, log, arguments.run_id)
         print(f"run {header.run_id}: {header.status}, started {header.start_date}, dry run {header.dry_run}")
@@ -119,6 +124,11 @@ def reset(reconciler: Reconciler, arguments: Namespace) -> None:
     _show(retention.reset(reconciler.warehouse), arguments)
 
 
+def compact(reconciler: Reconciler, arguments: Namespace) -> None:
+    """Rewrite the tables that have been updated, so that they are read without a join again."""
+    print("\n".join(reconciler.warehouse.compact()))
+
+
 def unused(reconciler: Reconciler, arguments: Namespace) -> None:
     """List the warehouse folders that no published table needs any more."""
     print("\n".join(reconciler.warehouse.unused_folders()))
@@ -158,6 +168,10 @@ def _profile(arguments: Namespace) -> TableConfig:
     )
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _add_profile(parser: ArgumentParser, default: TableConfig) -> None:
     parser.add_argument("--direction", choices=list(Direction), default=default.policy.direction)
     parser.add_argument("--mode", choices=list(Mode), default=default.policy.mode)
@@ -198,14 +212,22 @@ def _parser() -> ArgumentParser:
     by_gap.add_argument("--max-table-rows", type=int)
     by_gap.add_argument("--min-diff-pct", type=float)
     by_gap.add_argument("--max-tables", type=int)
+    by_gap.add_argument("--recount", action="store_true", help="count all shared tables first")
     for catching_up in (by_list, by_gap):
         _add_profile(catching_up, CATCH_UP)
         catching_up.add_argument("--real", action="store_true", help="follow the rehearsal with a real run")
 
-    add(gaps).add_argument("--latest", action="store_true", help="count nothing; show the stored report")
-    add(status).add_argument("run_id", nargs="?", type=int)
+    reporting = add(gaps)
+    reporting.add_argument("--latest", action="store_true", help="count nothing; show the stored report")
+    for counting in (by_gap, reporting):
+        counting.add_argument("--max-age", type=_hours, metavar="HOURS", help="use stored counts, unless older")
+
+    listing = add(status)
+    listing.add_argument("run_id", nargs="?", type=int)
+    listing.add_argument("--runs", type=int, default=10, help="how many runs to list")
     add(open_conflicts)
     add(purge).add_argument("keep_days", type=int)
     add(reset).add_argument("--yes", action="store_true", required=True, help="confirms the reset")
+    add(compact)
     add(unused)
     return parser

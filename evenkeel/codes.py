@@ -115,6 +115,7 @@ class IssueType(Code):
     LENGTH_MISMATCH = auto()
     NULLABLE_MISMATCH = auto()
     TABLE_CREATED_IN_B = auto()
+    SIDE_SUPERSEDED = auto()
     FK_PARENT_ENROLLED = auto()
     FK_PARENT_DISABLED = auto()
     FK_CYCLE_DEFERRABLE = auto()

@@ -46,3 +46,11 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 def row_per_aggregate(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
     """Evaluate like structs of aggregates in a single pass, and return each as a row, even for no input."""
     return rows.agg(F.array(*structs).alias("structs")).select(F.inline("structs"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

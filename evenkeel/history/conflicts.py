@@ -48,7 +48,7 @@ def awaiting_decision(conflicts: DataFrame, log: DataFrame) -> DataFrame:
     images = F.struct("conflict_id", "pk_display", "value_a", "value_b")
     keys = (
         lookup_join(unresolved, comparisons, ["table_name"])
-        .groupBy("table_name", "pk_hash_key")
+        .groupBy(*_row_identity(conflicts))
         .agg(
             F.max(F.when(F.col("run_id") == F.col("latest_run"), images)).alias("open"),
             F.min("resolved_date").alias("first_seen"),
@@ -63,11 +63,11 @@ def awaiting_decision(conflicts: DataFrame, log: DataFrame) -> DataFrame:
 def resolved_repeatedly(conflicts: DataFrame, headers: DataFrame) -> DataFrame:
     """The keys that two or more real runs had to resolve: something keeps undoing the result."""
     resolved = conflicts.where("resolved_side IS NOT NULL").select(
-        "table_name", "pk_hash_key", "run_id", F.struct("resolved_date", "conflict_id", "resolved_side").alias("event")
+        *_row_identity(conflicts), "run_id", F.struct("resolved_date", "conflict_id", "resolved_side").alias("event")
     )
     keys = (
         of_real_runs(resolved, headers)
-        .groupBy("table_name", "pk_hash_key")
+        .groupBy(*_row_identity(conflicts))
         .agg(
             F.count_distinct("run_id").alias("run_count"),
             F.min("event.resolved_date").alias("first_seen"),
@@ -91,3 +91,8 @@ def causes(conflicts: DataFrame) -> DataFrame:
     )
     cause = F.when(F.col("unreadable"), "UNREADABLE").when(F.isnull("column_name"), "NOT_IN_IMAGE").otherwise("COLUMN")
     return findings.groupBy("table_name", cause.alias("cause"), "column_name").agg(F.count("*").alias("conflict_rows"))
+
+
+def _row_identity(conflicts: DataFrame) -> list[str]:
+    """A log that another system wrote has no `key_digest`."""
+    return [name for name in ("table_name", "pk_hash_key", "key_digest") if name in conflicts.columns]

@@ -82,7 +82,7 @@ CONFLICT_LOG = ControlTable(
     "conflict_log",
     """conflict_id bigint, run_id bigint, table_name string, pk_hash_key string, pk_display string,
     value_a string, value_b string, resolution_strategy string, resolved_side string,
-    resolved_date timestamp_ntz""",
+    resolved_date timestamp_ntz, key_digest string""",
 )
 
 COMPATIBILITY_REPORT = ControlTable(
@@ -140,7 +140,7 @@ def issues_of(tables: Tables, check_id: int) -> DataFrame:
 def stamp_conflicts(records: DataFrame, run_id: int, logged_at: datetime) -> DataFrame:
     """Make conflict records into log rows. The id is a hash: a sequence would serialise the write."""
     run = F.lit(run_id).cast("long")
-    conflict_id = F.xxhash64(run, "table_name", "pk_hash_key")
+    conflict_id = F.xxhash64(run, "table_name", "key_digest")
     return records.withColumns({"run_id": run, "conflict_id": conflict_id, "resolved_date": moment(logged_at)})
 
 
@@ -149,5 +149,5 @@ def log_conflicts(draft: Draft, run_id: int, records: DataFrame) -> None:
     rows = stamp_conflicts(records, run_id, utc_now())
     if draft.has(CONFLICT_LOG.name):
         logged = CONFLICT_LOG.read(draft).where(F.col("run_id") == run_id)
-        rows = rows.join(logged, ["table_name", "pk_hash_key"], "left_anti")
+        rows = rows.join(logged, ["table_name", "key_digest"], "left_anti")
     CONFLICT_LOG.append(draft, rows)

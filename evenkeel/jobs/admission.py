@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from evenkeel.codes import IssueType, RepeatedKeys, Severity, Side
+from evenkeel.frames import from_records
 from evenkeel.jobs.sides import Sides
-from evenkeel.model import RunOptions, TableConfig
+from evenkeel.model import RunOptions, TableConfig, parse_names
 from evenkeel.operators.compatibility import Issue, TwinCheck, blocking, check_twin, with_affected_rows
+from evenkeel.plans.structure import structural_issues
 from evenkeel.sources.warehouse import Draft, Tables
 from evenkeel.twin import Twin
 
 
-def check_for_run(draft: Draft, sides: Sides, name: str, config: TableConfig, options: RunOptions) -> TwinCheck:
-    """Check a table, leaving out or softening the issues that the options tell a run to deal with."""
+def declared_issues(sides: Sides, settings: Mapping[str, TableConfig]) -> dict[str, list[Issue]]:
+    """For each of these tables, where the structures that the sides declare disagree. No row of theirs is read."""
+    issues = {name: [] for name in settings}
+    for spec in map(sides.spec, settings):
+        keys = [",".join(key).upper() for key in (spec.key, spec.key_b)]
+        if all(keys) and keys[0] != keys[1]:
+            issues[spec.name].append(Issue(spec.name, IssueType.PK_MISMATCH, Severity.BLOCKING, None, *keys))
+    if sides.dictionary is not None:
+        records = [
+            {"table_name": name, "key_columns": parse_names(sides.spec(name).key) or config.key_columns}
+            for name, config in settings.items()
+        ]
+        checked = from_records(sides.dictionary.sparkSession, records, "table_name string, key_columns array<string>")
+        entries = sides.dictionary.where(F.col("table_name").isin(list(settings)))
+        for row in structural_issues(entries, checked).collect():
+            codes = {"issue_type": IssueType(row.issue_type), "severity": Severity(row.severity)}
+            issues[row.table_name].append(Issue(**row.asDict() | codes))
+    return issues
+
+
+def check_for_run(
+    draft: Draft, sides: Sides, name: str, config: TableConfig, options: RunOptions, declared: Sequence[Issue]
+) -> TwinCheck:
+    """Check a table, leaving out or softening the issues that the options tell a run to deal with.
+
+    A table that its `declared` issues block is not even opened.
+    """
     creates_b = options.create_missing_table and config.policy.inserts_into(Side.B)
-    if missing := _missing_table(draft, sides, name, [Side.A] if creates_b else Side):
-        return TwinCheck(missing)
-    twin = sides.twin(draft, name, config)
-    if options.trust_declared_keys and sides.spec(name).key:
-        return check_twin(twin, verify_key=False)
-    check = _check_once_per_delivery(draft, twin, sides.origin(draft, name))
-    if options.repeated_keys is RepeatedKeys.SET_ASIDE:
-        warnings = {issue: replace(issue, severity=Severity.WARNING) for issue in check.repeats}
-        return replace(check, issues=[warnings.get(issue, issue) for issue in check.issues])
-    return check
+    dealt_with = (None, IssueType.MISSING_IN_B) if creates_b else None
+    declared = [issue for issue in declared if (issue.column_name, issue.issue_type) != dealt_with]
+    if blocking(declared):
+        return TwinCheck(declared)
+    missing = _missing_table(draft, sides, name, [Side.A] if creates_b else Side)
+    check = TwinCheck(missing) if missing else _check_stored(draft, sides, name, config, options)
+    return replace(check, issues=merged_issues(check.issues, declared))
 
 
 def check_with_evidence(tables: Tables, sides: Sides, name: str, config: TableConfig) -> list[Issue]:
@@ -37,11 +63,28 @@ def check_with_evidence(tables: Tables, sides: Sides, name: str, config: TableCo
     return check.repeats or with_affected_rows(twin, check.issues)
 
 
-def _check_once_per_delivery(draft: Draft, twin: Twin, origin: str) -> TwinCheck:
+def merged_issues(found: Sequence[Issue], declared: Sequence[Issue]) -> list[Issue]:
+    """The issues of one table, with those that both the data and the declarations show listed once."""
+    by_subject = {(issue.column_name, issue.issue_type, issue.severity): issue for issue in (*declared, *found)}
+    return list(by_subject.values())
+
+
+def _check_stored(draft: Draft, sides: Sides, name: str, config: TableConfig, options: RunOptions) -> TwinCheck:
+    twin = sides.twin(draft, name, config)
+    if options.trust_declared_keys and sides.spec(name).key:
+        return check_twin(twin, verify_key=False)
+    check = _check_once_per_delivery(draft, twin, sides.origin(draft, name))
+    if options.repeated_keys is RepeatedKeys.SET_ASIDE:
+        warnings = {issue: replace(issue, severity=Severity.WARNING) for issue in check.repeats}
+        return replace(check, issues=[warnings.get(issue, issue) for issue in check.issues])
+    return check
+
+
+def _check_once_per_delivery(draft: Draft, twin: Twin, origin: str | None) -> TwinCheck:
     """Verifying a key costs a shuffle. Runs keep a unique key unique, so the proof holds until new data comes."""
     note, subject = f"unique_key/{twin.name}", f"{twin.key} in {origin}"
     proof = draft.note(note)
-    if proof and proof["subject"] == subject:
+    if origin and proof and proof["subject"] == subject:
         return check_twin(replace(twin, primary_key=proof["primary"]), verify_key=False)
     check = check_twin(twin)
     draft.set_note(note, None if blocking(check.issues) else {"subject": subject, "primary": check.primary_key})

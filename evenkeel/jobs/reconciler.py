@@ -12,7 +12,7 @@ from evenkeel.codes import ErrorMode, Mode, RunType, Side, Status
 from evenkeel.errors import IncompatibleTable, InvalidParameter, TableNotConfigured
 from evenkeel.frames import from_records
 from evenkeel.history.trail import SYNC_CONFIG
-from evenkeel.jobs.admission import check_with_evidence
+from evenkeel.jobs.admission import check_with_evidence, declared_issues, merged_issues
 from evenkeel.jobs.checks import Check, store_check
 from evenkeel.jobs.record import RunRecord, RunRequest
 from evenkeel.jobs.registration import store_settings
@@ -24,6 +24,7 @@ from evenkeel.operators.compatibility import blocking
 from evenkeel.operators.volumes import row_counts, volumes
 from evenkeel.plans.configuration import settings_of, with_registered
 from evenkeel.session import in_parallel
+from evenkeel.sources.catalog import TableGroup, discover
 from evenkeel.sources.warehouse import Warehouse
 from evenkeel.twin import Twin
 
@@ -34,8 +35,9 @@ class Reconciler:
     """Reconciles twin tables, keeping configuration, results and history in a warehouse.
 
     `side_a` and `side_b` map table names to sources. Extracts are never changed, and may be left out
-    once a real run has recorded them. Remote tables are updated in place and must always be given,
-    since their credentials are not stored.
+    once a real run has recorded them. Catalog tables and remote tables are updated in place and must
+    always be given. With a `dictionary` of both sides, every run and check first compares the declared
+    structures, and leaves out the tables that they block.
     """
 
     def __init__(
@@ -44,9 +46,15 @@ class Reconciler:
         tables: Iterable[TableSpec] = (),
         side_a: Mapping[str, Source] | None = None,
         side_b: Mapping[str, Source] | None = None,
+        dictionary: DataFrame | None = None,
     ):
         self.warehouse = warehouse
-        self._sides = Sides(tables, side_a or {}, side_b or {})
+        self._sides = Sides(tables, side_a or {}, side_b or {}, dictionary)
+
+    @classmethod
+    def between(cls, warehouse: Warehouse, side_a: TableGroup, side_b: TableGroup) -> Reconciler:
+        """A reconciler for whatever tables two catalog schemas or folders hold, under the keys that they record."""
+        return cls(warehouse, *discover(warehouse.spark, side_a, side_b))
 
     def table_names(self) -> list[str]:
         return self._sides.names(self.warehouse)
@@ -103,11 +111,13 @@ class Reconciler:
     def check(self, names: str | Iterable[str] | None = None) -> Check:
         """Check stored twins, all by default, and report each issue with the rows that it touches."""
         names = self.table_names() if names is None else parse_names(names)
-        settings = self.settings(names)
+        stored = self.settings(names)
+        settings = {name: stored.get(name, TableConfig()) for name in names}
+        self._sides.refresh()
         check = partial(check_with_evidence, self.warehouse, self._sides)
-        tasks = [partial(check, name, settings.get(name, TableConfig())) for name in names]
-        found = in_parallel(self.warehouse.spark, tasks)
-        return store_check(self.warehouse, [issue for issues in found for issue in issues])
+        found = in_parallel(self.warehouse.spark, [partial(check, *table) for table in settings.items()])
+        per_table = map(merged_issues, found, declared_issues(self._sides, settings).values())
+        return store_check(self.warehouse, [issue for issues in per_table for issue in issues])
 
     def sync_all(
         self,

@@ -64,6 +64,7 @@ class RunRecord:
     issues: list[Issue] = field(default_factory=list)
     outcomes: dict[str, TableOutcome] = field(default_factory=dict)
     _open_header: Files | None = field(default=None, repr=False)
+    _open_rows: dict[str, tuple[dict, Files]] = field(default_factory=dict, repr=False)
 
     def tally(self) -> Counter[Status]:
         return Counter(outcome.status for outcome in self.outcomes.values())
@@ -85,12 +86,19 @@ class RunRecord:
         report_issues(draft, self.check_id, issues)
         self.issues += issues
 
-    def log_group(self, draft: Draft, number: int, names: Iterable[str]) -> None:
-        group = {"run_id": self.run_id, "cluster_no": number}
-        rows = [
-            {**asdict(self.outcomes[name]), **group, "cluster_order": position, "log_id": RUN_LOG.next_id(draft)}
-            for position, name in enumerate(names, start=1)
-        ]
+    def log_start(self, draft: Draft, started: TableOutcome, group: int, position: int) -> None:
+        """Store a table's log row as IN_PROGRESS, so that a run that never ends shows where it stopped."""
+        log_id = RUN_LOG.next_id(draft)
+        place = {"log_id": log_id, "run_id": self.run_id, "cluster_no": group, "cluster_order": position}
+        self._open_rows[started.table_name] = place, RUN_LOG.append(draft, [asdict(started) | place])
+
+    def log_group(self, draft: Draft, names: Iterable[str]) -> None:
+        """Replace the open log rows of these tables by their outcomes."""
+        rows = []
+        for name in names:
+            place, files = self._open_rows.pop(name)
+            draft.put(RUN_LOG.name, draft.files(RUN_LOG.name).without(files))
+            rows.append(asdict(self.outcomes[name]) | place)
         RUN_LOG.append(draft, rows)
 
     def close(self, draft: Draft, aborted: bool = False) -> None:

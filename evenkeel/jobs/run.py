@@ -16,7 +16,7 @@ from evenkeel.codes import Backfill, ErrorMode, IssueType, Side, Status
 from evenkeel.errors import EvenkeelError, WriteRefused
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import CONFLICT_LOG
-from evenkeel.jobs.admission import check_for_run
+from evenkeel.jobs.admission import check_for_run, declared_issues
 from evenkeel.jobs.backfill import backfill_parents
 from evenkeel.jobs.record import RunRecord, RunRequest, TableOutcome
 from evenkeel.jobs.registration import store_settings
@@ -59,7 +59,8 @@ class Run:
     def steps(self) -> Iterator[TableOutcome]:
         """Yield each table's outcome once it is written, which is before its group is published.
 
-        A run that is abandoned midway leaves its header IN_PROGRESS, and of its current group nothing.
+        A run that is abandoned midway leaves its header and its current table's log row IN_PROGRESS,
+        and nothing else of its current group.
         """
         return self._steps
 
@@ -91,7 +92,7 @@ class Run:
         with self._warehouse.draft() as draft:
             self.record.open(draft)
             if not self._request.dry_run:
-                self._sides.record_sources(draft)
+                self.record.report(draft, self._sides.record_sources(draft))
                 store_settings(draft, self._scope.registered)
 
     def _config(self, name: str) -> TableConfig:
@@ -107,9 +108,10 @@ class Run:
         options = self._request.options
         if self._request.dry_run:
             options = replace(options, create_missing_table=False)
-        for name in self._scope.names:
-            if (config := self._config(name)).active:
-                self._checks[name] = start(partial(check_for_run, draft, self._sides, name, config, options))
+        active = {name: config for name in self._scope.names if (config := self._config(name)).active}
+        check = partial(check_for_run, draft, self._sides)
+        for name, declared in declared_issues(self._sides, active).items():
+            self._checks[name] = start(partial(check, name, active[name], options, declared))
 
         found = {name: [] if check.exception() else check.result().issues for name, check in self._checks.items()}
         fit = {name: self._config(name) for name, issues in found.items() if not blocking(issues)}
@@ -127,7 +129,7 @@ class Run:
 
     def _work_on(self, name: str, draft: Draft, parents: Sequence[Future] = ()) -> _TableWork:
         """Compare a table and stage its conflicts; then, once its parents are written, write its sides."""
-        outcome = TableOutcome(name, Status.IN_PROGRESS, self._config(name).policy.mode, utc_now())
+        outcome = self._started(name)
         try:
             comparison = self._compare(draft, name)
             record_findings(draft, comparison)
@@ -157,22 +159,27 @@ class Run:
         return self._request.error_mode is ErrorMode.STOP and self.record.tally()[Status.FAILED] > 0
 
     def _run_group(self, number: int, group: list[str]) -> Iterator[TableOutcome]:
-        outcomes, tried = self.record.outcomes, []
+        outcomes, tried, writes = self.record.outcomes, [], self._warehouse.draft()
+        for position, name in enumerate(group, start=1):
+            if not self._must_stop():
+                with self._warehouse.draft() as draft:
+                    self.record.log_start(draft, self._started(name), number, position)
+                outcomes[name] = self._run_table(writes, name)
+                tried.append(name)
+                yield outcomes[name]
         with self._warehouse.draft() as publication:
             try:
-                with publication.draft() as writes:
-                    for name in group:
-                        if not self._must_stop():
-                            outcomes[name] = self._run_table(writes, name)
-                            tried.append(name)
-                            yield outcomes[name]
-                    if self._request.options.verify_foreign_keys and not self._request.dry_run:
-                        self._verify(publication, writes, tried)
-                    self._sides.send_changes(writes)
+                if self._request.options.verify_foreign_keys and not self._request.dry_run:
+                    self._verify(publication, writes, tried)
+                self._sides.send_changes(writes)
+                publication.accept(writes)
             except Exception as error:
                 self._warn(f"group {number}", error)
                 outcomes.update({name: outcomes[name].failed(error) for name in tried})
-            self.record.log_group(publication, number, tried)
+            self.record.log_group(publication, tried)
+
+    def _started(self, name: str) -> TableOutcome:
+        return TableOutcome(name, Status.IN_PROGRESS, self._config(name).policy.mode, utc_now())
 
     def _run_table(self, group: Draft, name: str) -> TableOutcome:
         work = self._ahead.pop(name).result() if name in self._ahead else self._work_on(name, group.draft())

@@ -2,33 +2,42 @@
 
 A side starts as the extract that was delivered, and continues in the warehouse once a run has changed
 it. Passing the same extract again, or none, resumes from there; a new or replaced one starts afresh.
-A remote table is copied to a new extract at each run, and its changes are also sent back.
+A remote table is copied to a new extract at each run, and its changes are also sent back. A catalog
+table is read where it is, and its changes wait in the draft until they are sent.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from evenkeel.codes import Side
+from evenkeel.codes import IssueType, Side
 from evenkeel.errors import NotFound, WriteRefused
 from evenkeel.frames import from_records
 from evenkeel.functions.columns import any_of, columns
 from evenkeel.jobs.scope import parents_first
+from evenkeel.joins import without_keys
 from evenkeel.model import TableConfig, TableSpec, table_name
+from evenkeel.operators.compatibility import Issue
 from evenkeel.operators.profile import limit_losses
+from evenkeel.session import in_parallel
+from evenkeel.sources.catalog import CatalogTable
 from evenkeel.sources.extracts import Extract
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.jdbc import RemoteChange, RemoteTable, merge_changes
 from evenkeel.sources.warehouse import Draft, Files, Tables
 from evenkeel.twin import Twin, is_comparable
 
-Source = str | PathLike | Extract | RemoteTable
+log = logging.getLogger(__name__)
+
+Source = str | PathLike | Extract | RemoteTable | CatalogTable
 
 
 def side_table(name: str, side: Side) -> str:
@@ -47,7 +56,14 @@ class Delivery:
 class Sides:
     """The declared tables and their sources. A plain path is that of a Parquet extract."""
 
-    def __init__(self, specs: Iterable[TableSpec], side_a: Mapping[str, Source], side_b: Mapping[str, Source]):
+    def __init__(
+        self,
+        specs: Iterable[TableSpec],
+        side_a: Mapping[str, Source],
+        side_b: Mapping[str, Source],
+        dictionary: DataFrame | None = None,
+    ):
+        self.dictionary = dictionary
         self._specs = {spec.name: spec for spec in specs}
         given = {
             (table_name(name), side): Extract(str(source)) if isinstance(source, (str, PathLike)) else source
@@ -55,9 +71,10 @@ class Sides:
             for name, source in sources.items()
         }
         self._sources = {side_table(*table): source for table, source in given.items()}
-        self._remotes = {table: source for table, source in given.items() if isinstance(source, RemoteTable)}
+        self._in_place = {table: source for table, source in given.items() if not isinstance(source, Extract)}
+        self._remotes = {table for table, source in given.items() if isinstance(source, RemoteTable)}
         self._deliveries: dict[str, Delivery] = {}
-        self._opened: dict[Delivery, DataFrame] = {}
+        self._opened: dict[Delivery | CatalogTable, DataFrame] = {}
 
     def spec(self, name: str) -> TableSpec:
         return self._specs.get(name) or TableSpec(name)
@@ -68,13 +85,18 @@ class Sides:
         return sorted(sourced.union(self._specs, *(spec.parents for spec in self._specs.values())))
 
     def exists(self, tables: Tables, name: str, side: Side) -> bool:
+        """Whether the table is really there, and not just declared."""
         table = side_table(name, side)
-        return table in self._sources or tables.has(table) or _recorded(tables, table) is not None
+        if listed := self._catalog_table(table):
+            return tables.has(_outbox(name, side)) or listed.exists(tables.spark)
+        return self._delivery(tables, table) is not None or self._is_stored(tables, table)
 
     def read(self, tables: Tables, name: str, side: Side) -> DataFrame:
         table = side_table(name, side)
         if not self.exists(tables, name, side):
             raise NotFound(f"side {side} has no table {name}")
+        if self._catalog_table(table):
+            return self._with_unsent_changes(tables, name, side)
         if self._is_stored(tables, table):
             return tables.read(table)
         delivery = self._delivery(tables, table)
@@ -94,20 +116,41 @@ class Sides:
             b = from_records(tables.spark, [], StructType(kept))
         return Twin(name, a, b, key, config.excluded_columns, spec.large_columns, primary_key=bool(spec.key))
 
-    def origin(self, tables: Tables, name: str) -> str:
-        """A text that changes whenever either side of the table starts from a new delivery."""
+    def origin(self, tables: Tables, name: str) -> str | None:
+        """A text that changes whenever either side starts from a new delivery. None if a side can change unseen."""
+        if any(self._catalog_table(side_table(name, side)) for side in Side):
+            return None
         return repr([self._delivery(tables, side_table(name, side)) for side in Side])
 
     def refresh(self) -> None:
         """Look at the sources again when they are next needed."""
         self._deliveries.clear()
-
-    def record_sources(self, draft: Draft) -> None:
-        """Remember the extracts, so that later jobs need only the warehouse. A new one drops the stored side."""
-        for table, source in self._sources.items():
-            if isinstance(source, Extract) and (delivery := self._delivery(draft, table)) != _recorded(draft, table):
+        self._opened = {source: rows for source, rows in self._opened.items() if isinstance(source, Delivery)}
+
+    def record_sources(self, draft: Draft) -> list[Issue]:
+        """Remember the extracts, so that later jobs need only the warehouse.
+
+        A new delivery drops the reconciled side that stemmed from the last one, which is reported.
+        """
+        remembered = {table: _recorded(draft, table).extract for table in draft.notes_under("delivery")}
+        delivered = [table for table, source in (remembered | self._sources).items() if isinstance(source, Extract)]
+        deliveries = in_parallel(draft.spark, [partial(self._delivery, draft, table) for table in delivered])
+        issues = []
+        for table, delivery in zip(delivered, deliveries):
+            if delivery and delivery != _recorded(draft, table):
+                if draft.has(table):
+                    folder, _, name = table.partition("/")
+                    side, path = Side(folder[-1].upper()), delivery.extract.path
+                    issues.append(Issue(name, IssueType.SIDE_SUPERSEDED, side=side, detail_a=path))
                 _record(draft, table, delivery)
                 draft.put(table, None)
+        return issues
+
+    def create(self, draft: Draft, name: str, side: Side, schema: StructType) -> None:
+        """Give a side an empty table."""
+        table = side_table(name, side)
+        draft.put(_outbox(name, side) if self._catalog_table(table) else table, Files(schema))
+        _record(draft, table, None)
 
     def enforce_limits(self, twin: Twin, side: Side, rows: DataFrame) -> None:
         """Raise if the side would refuse or alter any of the rows."""
@@ -123,6 +166,8 @@ class Sides:
     def write(self, draft: Draft, twin: Twin, side: Side, rows: DataFrame, replaced: DataFrame | None = None) -> Files:
         """Add rows to a side, in place of those with the `replaced` keys, and return their files."""
         table = side_table(twin.name, side)
+        if self._catalog_table(table):
+            return _hold_back(draft, twin.name, side, rows, replaced)
         if not self._is_stored(draft, table):
             delivery = self._delivery(draft, table)
             draft.put(table, _as_files(draft, delivery.extract, self.read(draft, twin.name, side)))
@@ -138,51 +183,97 @@ class Sides:
         return written
 
     def send_changes(self, draft: Draft) -> None:
-        """Merge what was written to remote tables into their databases, parents first."""
-        waiting = [(name, side) for name, side in self._remotes if draft.has(_outbox(name, side))]
+        """Apply what was written to catalog tables and remote tables, parents first."""
+        waiting = [(name, side) for name, side in self._in_place if draft.has(_outbox(name, side))]
         ordered, trapped = parents_first((name for name, _ in waiting), self.spec)
         changes = defaultdict(list)
         for name, side in sorted(waiting, key=lambda table: (ordered + trapped).index(table[0])):
-            remote, outbox = self._remotes[name, side], _outbox(name, side)
-            changes[remote.database].append(RemoteChange(remote, draft.read(outbox), key=draft.note(outbox)))
+            target, outbox = self._in_place[name, side], _outbox(name, side)
+            if isinstance(target, CatalogTable):
+                self._update_catalog_table(draft, name, side)
+            else:
+                changes[target.database].append(RemoteChange(target, draft.read(outbox), key=draft.note(outbox)))
             draft.put(outbox, None)
             draft.set_note(outbox, None)
         for database, pending in changes.items():
             merge_changes(draft.spark, database, pending)
 
+    def _catalog_table(self, table: str) -> CatalogTable | None:
+        source = self._sources.get(table)
+        return source if isinstance(source, CatalogTable) else None
+
+    def _with_unsent_changes(self, tables: Tables, name: str, side: Side) -> DataFrame:
+        listed, outbox, replaced = self._in_place[name, side], _outbox(name, side), _replaced(name, side)
+        if listed not in self._opened:
+            if not listed.exists(tables.spark):
+                return tables.read(outbox)
+            self._opened[listed] = listed.read(tables.spark)
+        rows = self._opened[listed]
+        if tables.has(replaced):
+            rows = without_keys(rows, tables.read(replaced))
+        return rows.unionByName(tables.read(outbox)) if tables.has(outbox) else rows
+
+    def _update_catalog_table(self, draft: Draft, name: str, side: Side) -> None:
+        """Inserts are appended. Plain tables cannot change a row, so an update replaces them from a staged copy."""
+        listed = self._in_place[name, side]
+        if draft.has(_replaced(name, side)):
+            whole = draft.stage(self.read(draft, name, side))
+            log.info("replacing %s; should that be cut short, its rows are in %s", listed.name, *whole.paths)
+            listed.write(whole.read(draft.spark), overwrite=True)
+            draft.put(_replaced(name, side), None)
+        else:
+            listed.write(draft.read(_outbox(name, side)), overwrite=False)
+        self._opened.pop(listed, None)
+
     def _is_stored(self, tables: Tables, table: str) -> bool:
         return tables.has(table) and self._delivery(tables, table) == _recorded(tables, table)
 
     def _delivery(self, tables: Tables, table: str) -> Delivery | None:
-        """What a side starts from: the given or else the recorded source, as its files are now."""
+        """What a side starts from: the given or else the recorded source, as its files are now. None without files.
+
+        Files that were cleared away still count as delivered if the stored side no longer needs them.
+        """
         recorded = _recorded(tables, table)
         source = self._sources.get(table) or (recorded and recorded.extract)
         if source and table not in self._deliveries:
             if isinstance(source, RemoteTable):
                 source = Extract(*tables.stage(source.read(tables.spark)).paths)
-            found = Delivery(source, Folder(tables.spark, source.path).signature())
-            cleared_away = not found.signature and recorded and recorded.extract == source
-            self._deliveries.setdefault(table, recorded if cleared_away else found)
+            folder, stored = Folder(tables.spark, source.path), tables.files(table)
+            if signature := folder.signature():
+                self._deliveries.setdefault(table, Delivery(source, source.delivery_id or signature))
+            elif stored and folder.uri not in stored.paths and recorded and recorded.extract == source:
+                self._deliveries.setdefault(table, recorded)
         return self._deliveries.get(table)
 
 
 def _outbox(name: str, side: Side) -> str:
-    """Within a draft: the table of rows still to be sent to a remote side, and the note that names its key."""
+    """Within a draft: the table of rows still to be sent to a side, and the note that names a remote one's key."""
     return f"outbox/{side_table(name, side)}"
 
 
+def _replaced(name: str, side: Side) -> str:
+    """Within a draft: the keys whose rows in a catalog table the outbox replaces."""
+    return f"replaced/{side_table(name, side)}"
+
+
+def _hold_back(draft: Draft, name: str, side: Side, rows: DataFrame, replaced: DataFrame | None) -> Files:
+    if replaced is not None:
+        draft.append(_replaced(name, side), replaced)
+    return draft.append(_outbox(name, side), rows)
+
+
 def _recorded(tables: Tables, table: str) -> Delivery | None:
     note = tables.note(f"delivery/{table}")
     return note and Delivery(Extract(**note["extract"]), note["signature"])
 
 
-def _record(draft: Draft, table: str, delivery: Delivery) -> None:
-    draft.set_note(f"delivery/{table}", asdict(delivery))
+def _record(draft: Draft, table: str, delivery: Delivery | None) -> None:
+    draft.set_note(f"delivery/{table}", delivery and asdict(delivery))
 
 
 def _as_files(tables: Tables, extract: Extract, rows: DataFrame) -> Files:
     """Plain Parquet is shared in place. Other formats and partitioned folders are copied, once."""
-    if extract == Extract(extract.path):
+    if replace(extract, delivery_id=None) == Extract(extract.path):
         folder = Folder(tables.spark, extract.path)
         if folder.last_name("*=*") is None:
             return Files(rows.schema, (folder.uri,))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from evenkeel.codes import Side
 from evenkeel.errors import InvalidParameter, NotFound, StaleStatistics
-from evenkeel.frames import union_all
+from evenkeel.frames import from_records, union_all
 from evenkeel.functions.columns import constants
 from evenkeel.functions.times import moment, utc_now
 from evenkeel.history.trail import COLUMN_STATISTICS, GAP_DETAIL, GAP_HEADER, TABLE_STATISTICS
 from evenkeel.operators.profile import column_statistics
+from evenkeel.operators.ranking import latest_per
 from evenkeel.operators.volumes import row_counts
 from evenkeel.plans.gaps import gap_totals, ordered_gaps
 from evenkeel.sources.warehouse import Warehouse
@@ -35,6 +36,14 @@ def collect_row_counts(warehouse: Warehouse, twins: Sequence[Twin]) -> DataFrame
         return TABLE_STATISTICS.append(draft, counts).read(warehouse.spark)
 
 
+def stored_row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """The newest stored count of both sides of these tables; null for a side that was never counted."""
+    sides = [{"table_name": name, "side": side} for name in names for side in Side]
+    wanted = from_records(warehouse.spark, sides, "table_name string, side string")
+    newest = latest_per(TABLE_STATISTICS.read(warehouse), wanted.columns, ["last_analyzed", "num_rows"])
+    return wanted.join(newest, wanted.columns, "left")
+
+
 def collect_column_statistics(warehouse: Warehouse, twin: Twin) -> DataFrame:
     """Store and return null counts and estimated distinct values for every column of both sides."""
     collected = moment(utc_now()).alias("last_analyzed")
@@ -52,8 +61,12 @@ def report_gaps(
     statistics_b: DataFrame,
     max_age: timedelta | None = None,
     as_of: datetime | None = None,
+    required: bool = False,
 ) -> GapReport:
-    """Store a gap report under a new id. With `max_age`, refuse if a side's newest count is older."""
+    """Store a gap report under a new id.
+
+    It is refused if a side's newest count is older than `max_age`, or if counts are `required` and a side has none.
+    """
     if max_age is not None and max_age <= timedelta(0):
         raise InvalidParameter(f"max_age must be positive, got {max_age}")
     now = as_of or utc_now()
@@ -61,7 +74,7 @@ def report_gaps(
     statistics = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
     totals = gap_totals(statistics, now - max_age if max_age else datetime.min).first()
     for side in "ab":
-        if max_age and not totals[f"fresh_{side}"]:
+        if (max_age or required) and not totals[f"fresh_{side}"]:
             raise StaleStatistics(f"side {side.upper()} was last analyzed {totals[f'stats_date_{side}'] or 'never'}")
     with warehouse.draft() as draft:
         header = Row(gap_id=GAP_HEADER.next_id(draft), collect_date=now, **totals.asDict())

@@ -5,16 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.codes import DiffType, IssueType, Side
 from evenkeel.frames import union_all
-from evenkeel.functions.columns import columns, total
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import CONFLICT_LOG, stamp_conflicts
 from evenkeel.jobs.sides import Sides, side_table
-from evenkeel.joins import broadcast_within_limit, lookup_join
+from evenkeel.joins import lookup_join
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.compatibility import Issue
@@ -48,7 +47,6 @@ class Comparison:
     twin: Twin
     policy: Policy
     found: dict[str, int]
-    key_bytes: int
     differences: Files
     conflicts: Files | None
     set_aside: Files | None
@@ -57,8 +55,7 @@ class Comparison:
         return self.differences.read(self.twin.a.sparkSession)
 
     def differing_keys(self) -> DataFrame:
-        """Broadcast if they were measured to be few, so that an update does not shuffle its target."""
-        return broadcast_within_limit(resolve.differing_keys(self.twin, self.read_differences()), self.key_bytes)
+        return resolve.differing_keys(self.twin, self.read_differences())
 
     def new_rows_for_b(self) -> DataFrame:
         return self.read_differences().where(F.col("diff_type") == DiffType.INSERT_TO_B).select(f"{Side.A}.*")
@@ -74,13 +71,11 @@ def compare_table(
         set_aside = tables.stage(repeats)
     if fingerprint_by:
         twin = changed_groups_only(twin, F.expr(fingerprint_by))
-    measures = {**compare.type_counts(), "key_bytes": _differing_key_bytes(twin)}
-    differences, found = tables.stage_measured(compare.differences(twin), **measures)
-    key_bytes = found.pop("key_bytes")
+    differences, found = tables.stage_measured(compare.differences(twin), **compare.type_counts())
     if found[DiffType.CONFLICT_CANDIDATE]:
         records = resolve.conflict_records(twin, differences.read(tables.spark), policy)
         conflicts = CONFLICT_LOG.stage(tables, stamp_conflicts(records, run_id, utc_now()))
-    return Comparison(twin, policy, found, key_bytes, differences, conflicts, set_aside)
+    return Comparison(twin, policy, found, differences, conflicts, set_aside)
 
 
 def record_findings(draft: Draft, comparison: Comparison) -> None:
@@ -95,7 +90,7 @@ def create_if_missing(draft: Draft, sides: Sides, twin: Twin) -> list[Issue]:
     """Create side B's table, empty, if it has none, and return what there is to report."""
     if sides.exists(draft, twin.name, Side.B):
         return []
-    draft.put(side_table(twin.name, Side.B), Files(twin.b.schema))
+    sides.create(draft, twin.name, Side.B, twin.b.schema)
     return [Issue(twin.name, IssueType.TABLE_CREATED_IN_B, detail_b=twin.b.schema.toDDL())]
 
 
@@ -116,13 +111,6 @@ def write_sides(draft: Draft, sides: Sides, comparison: Comparison, dry_run: boo
     in_parallel(draft.spark, [partial(write, side) for side in changed])
 
 
-def _differing_key_bytes(twin: Twin) -> Column:
-    """An aggregate over differences: an upper bound on the size of the differing keys as rows in memory."""
-    text = F.struct(*columns(twin.key, Side.A)).cast("string")
-    row_bytes = F.octet_length(text) + 8 + 16 * len(twin.key)
-    return total(F.when(F.col("diff_type") == DiffType.CONFLICT_CANDIDATE, row_bytes))
-
-
 def _split_off_repeats(twin: Twin) -> tuple[Twin, DataFrame]:
     """The twin without the keys that repeat on either side, and the rows that have such keys."""
     keys = materialize(repeated_keys(twin))

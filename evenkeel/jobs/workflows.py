@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from evenkeel.frames import from_records
 from evenkeel.history.trail import issues_of
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.record import RunRecord
-from evenkeel.jobs.statistics import GapReport, collect_row_counts, report_gaps
+from evenkeel.jobs.statistics import GapReport, collect_row_counts, report_gaps, stored_row_counts
 from evenkeel.model import CATCH_UP, TableConfig, parse_names
 from evenkeel.plans.dictionary import one_side, with_presence
 from evenkeel.plans.gaps import GapFilter, largest_gaps
@@ -49,18 +50,34 @@ def sync_list(
     return presence.select("table_name", "presence"), outcome
 
 
-def measure_gaps(reconciler: Reconciler) -> GapReport:
-    """Count both sides of every shared table exactly, and store the counts and their gap report."""
-    counts = collect_row_counts(reconciler.warehouse, reconciler.twins(reconciler.shared_tables()))
-    return report_gaps(reconciler.warehouse, one_side(counts, Side.A), one_side(counts, Side.B))
+def measure_gaps(
+    reconciler: Reconciler, *, recount: bool = True, max_age: timedelta | None = None, as_of: datetime | None = None
+) -> GapReport:
+    """Store a gap report on the shared tables, from exact new counts or else from the stored ones.
+
+    Raises `StaleStatistics`, and stores nothing, if a side has no count or none within `max_age`.
+    """
+    warehouse, shared = reconciler.warehouse, reconciler.shared_tables()
+    if recount:
+        counts = collect_row_counts(warehouse, reconciler.twins(shared))
+    else:
+        counts = stored_row_counts(warehouse, shared)
+    return report_gaps(warehouse, *(one_side(counts, side) for side in Side), max_age, as_of, required=not recount)
 
 
 def sync_gaps(
-    reconciler: Reconciler, selection: GapFilter = GapFilter(), profile: TableConfig = CATCH_UP, *, real: bool = False
+    reconciler: Reconciler,
+    selection: GapFilter = GapFilter(),
+    profile: TableConfig = CATCH_UP,
+    *,
+    real: bool = False,
+    recount: bool = False,
+    max_age: timedelta | None = None,
+    as_of: datetime | None = None,
 ) -> tuple[GapReport, CatchUp]:
-    """Measure the gaps, and catch up the tables that pass the filter."""
+    """Report the gaps as `measure_gaps` does, but count only on request; catch up the tables that pass the filter."""
     _validate(profile)
-    report = measure_gaps(reconciler)
+    report = measure_gaps(reconciler, recount=recount, max_age=max_age, as_of=as_of)
     selected = [gap.table_name for gap in largest_gaps(report.details, selection).orderBy("gap_rank").collect()]
     return report, _catch_up(reconciler, selected, profile, real)
 

@@ -1,14 +1,15 @@
-"""Joins in which null matches null, joins that stay balanced under hot keys, and size-checked broadcasts."""
+"""Joins in which null matches null, that stay balanced under hot keys, or that shuffle only likely matches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import all_of, column, columns
+from evenkeel.frames import unused_name
+from evenkeel.functions.columns import all_of, column, columns, single_bit
 from evenkeel.twin import is_comparable
 
 # The sketch that finds hot keys reports at most this many, so any other holds under 0.5 percent of the rows.
@@ -18,45 +19,49 @@ _SKETCH_SIZE = 1000
 # Salted pieces land on tasks at random, so they must be much smaller than a task's share to even out.
 _PIECES_PER_TASK = 32
 
-# Spark applies its broadcast threshold to compressed files, which grow about this much when read.
-_EXPANSION = 4
+# A Bloom filter has at most this many words of 64 bits, which sift well for up to some ten million keys.
+_BLOOM_WORDS = 1 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns. The columns of `left` keep their order."""
-    renamed = {name: f"_right_{position}" for position, name in enumerate(on)}
+    renamed = {name: unused_name(left, f"_right_{position}") for position, name in enumerate(on)}
     pairs = [(column(name), column(other)) for name, other in renamed.items()]
     same = all_of(x.eqNullSafe(y) if null_safe else x == y for x, y in pairs)
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    salts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key (inner, left, semi or anti).
 
     A lookup under the session's broadcast threshold is left to Spark, which then does not shuffle
-    `rows` at all. Otherwise one extra pass finds the hot keys; each is salted in proportion to its
-    share, and only their lookup rows are replicated.
+    `rows` at all. Otherwise one extra pass finds the hot keys, unless their `salts` are known; each is
+    salted in proportion to its share, and only their lookup rows are replicated.
     """
-    salts = {} if fits_broadcast(lookup) else _salts_of_hot_keys(rows, on)
+    if salts is None and not fits_broadcast(lookup):
+        salts = salts_of_hot_keys(rows, on)
     if not salts:
         return join_on(rows, lookup, on, how, null_safe)
 
-    key_fields = rows.select(*columns(on)).schema
-    # Equal values hash alike only in the same type.
-    key_hash = F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key_fields.toNullable()))
+    key_hash, salt = _key_hash(rows, on), unused_name(rows, "_salt")
     salt_table = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
     salt_count = F.when(key_hash.isin(list(salts)), salt_table[key_hash]).otherwise(1)
     hashable = columns(field.name for field in rows.schema if is_comparable(field.dataType))
     # Unlike a random salt, this sends every row of a recomputed task where the lost task did. The
     # partition is part of it so that exact copies of one row spread out too.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salt_count))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), salt_count))
+    replicated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return join_on(salted, replicated, [*on, salt], how, null_safe).drop(salt)
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each key that would fill half a task or more."""
     hashes = rows.select(F.xxhash64(*columns(on)).alias("key"))
     total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS}, {_SKETCH_SIZE})").first()
@@ -65,10 +70,37 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(filled * _PIECES_PER_TASK) for key, filled in tasks.items() if filled >= 0.5}
 
 
-def broadcast_within_limit(frame: DataFrame, measured_bytes: int) -> DataFrame:
-    """Hint a broadcast only if the frame's measured size in memory is within the session's threshold."""
-    fits = measured_bytes <= _EXPANSION * frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(frame) if fits else frame
+def with_keys(rows: DataFrame, keys: DataFrame, null_safe: bool = True) -> DataFrame:
+    """The rows that match one of `keys` in all its columns. Hardly any others are shuffled, however many they are."""
+    likely = rows if fits_broadcast(keys) else sift(rows, keys)
+    return join_on(likely, keys, keys.columns, "left_semi", null_safe)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, null_safe: bool = True) -> DataFrame:
+    """The rows that match none of `keys`. If those are many, a second scan takes the place of a whole shuffle."""
+    if fits_broadcast(keys):
+        return join_on(rows, keys, keys.columns, "left_anti", null_safe)
+    return sift(rows, keys, "left_anti").union(join_on(sift(rows, keys), keys, keys.columns, "left_anti", null_safe))
+
+
+def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """All rows that match one of `keys` and a few others; or with `left_anti` the rest. Nothing of them is shuffled.
+
+    The keys are folded into a blocked Bloom filter, whose size is bounded, so that it can always be
+    broadcast. Very many keys fill it up and let more rows through, which only costs time.
+    """
+    hashed = _key_hash(rows, keys.columns)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_BLOOM_WORDS))
+    bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
+    number, content = unused_name(rows, "word"), unused_name(rows, "bits")
+    bloom = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits)).toDF(number, content))
+    return rows.join(bloom, (word == F.col(number)) & (bits.bitwiseAND(F.col(content)) == bits), how)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Equal values hash alike only in the same type, so both sides of a join use the types of `rows`."""
+    fields = rows.select(*columns(on)).schema.toNullable()
+    return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in fields))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

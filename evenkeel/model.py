@@ -89,7 +89,8 @@ class TableSpec:
 
     `large_columns` names long text and binary columns. They are compared by digest and left out of
     logged row images. `fingerprint_by` is a SQL expression over compared columns, such as
-    `to_date(placed_at)`; a run then skips the groups of rows whose fingerprints agree.
+    `to_date(placed_at)`; a run then skips the groups of rows whose fingerprints agree. `key_b` is the key
+    that side B declares, if that is known; one that differs blocks the table.
     """
 
     name: str
@@ -99,9 +100,10 @@ class TableSpec:
     limits_a: tuple[Limit, ...] = ()
     limits_b: tuple[Limit, ...] = ()
     fingerprint_by: str | None = None
+    key_b: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        _convert(self, name=table_name, key=_columns, large_columns=_columns)
+        _convert(self, name=table_name, key=_columns, key_b=_columns, large_columns=_columns)
         _convert(self, foreign_keys=tuple, limits_a=tuple, limits_b=tuple)
 
     @property

@@ -7,22 +7,22 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from evenkeel.codes import DiffType, IssueType, Side
+from evenkeel.errors import InvalidParameter
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import all_of, any_of, column, columns, constants
 from evenkeel.functions.digests import exact_digest
-from evenkeel.joins import estimated_bytes, fits_broadcast, join_on
+from evenkeel.joins import join_on, sift, with_keys
 from evenkeel.sources.scratch import materialize
-from evenkeel.twin import Twin
+from evenkeel.twin import Twin, is_unbounded
 
 FOUND_TYPES = (DiffType.INSERT_TO_B, DiffType.INSERT_TO_A, DiffType.CONFLICT_CANDIDATE)
 DIGEST = "row_digest"
 
-# Digests cost processor time, and a second scan costs more. Below these sizes, shuffling values is cheaper.
+# Digests cost processor time, and a second scan costs more. Up to this width, shuffling values is cheaper.
 MANY_COLUMNS = 32
-WIDE_ROW_BYTES = 256
 
 
 def paired(twin: Twin, how: str = "full") -> DataFrame:
@@ -112,12 +112,12 @@ def count_differences(twin: Twin) -> DataFrame:
 def differences(twin: Twin) -> DataFrame:
     """`diff_type` and the whole stored rows, as structs `A` and `B`, wherever the sides disagree.
 
-    Narrow or small tables are compared in a single shuffle. Wide rows are compared by digest first and
-    fetched only for the keys that differ; while those are few, the rows are scanned but never shuffled.
+    Narrow rows are compared in a single shuffle. Otherwise only keys and compared values, the large ones as
+    digests, are shuffled, and a second scan fetches the whole rows of the keys that differ.
     """
-    if _has_many_wide_rows(twin):
+    if _is_bulky(twin):
         keys = materialize(classify(twin).drop("diff_type"))
-        a, b = (join_on(twin.rows(side), keys, twin.key, "left_semi", twin.nullable_key) for side in Side)
+        a, b = (with_keys(twin.rows(side), keys, twin.nullable_key) for side in Side)
         twin = replace(twin, a=a, b=b)
     images = [
         F.when(~absent_from(side), F.struct(*columns(twin.rows(side).columns, side))).alias(side) for side in Side
@@ -125,11 +125,12 @@ def differences(twin: Twin) -> DataFrame:
     return paired(twin).select(diff_type(twin), *images).where("diff_type IS NOT NULL")
 
 
-def _has_many_wide_rows(twin: Twin) -> bool:
-    can_shrink = twin.large_values or len(twin.values) > MANY_COLUMNS
-    if not can_shrink or fits_broadcast(twin.a):
-        return False
-    return estimated_bytes(twin.a) > WIDE_ROW_BYTES * twin.a.count()
+def _is_bulky(twin: Twin) -> bool:
+    """Whether whole rows can be much larger than what a comparison needs of them."""
+    synced = {name.upper() for name in twin.synced}
+    uncompared = (field for side in Side for name, field in twin.fields(side).items() if name not in synced)
+    shrinks = bool(twin.large_values) or len(twin.values) > MANY_COLUMNS
+    return shrinks or any(is_unbounded(field.dataType) for field in uncompared)
 
 
 def state_view(twin: Twin, shown: Sequence[str]) -> DataFrame:
@@ -152,7 +153,8 @@ def rows_to_send(
     digests = Twin("digests", row_digests(rows, key, fields), remote_digests, tuple(key))
     kind = F.when(absent_from(Side.B), DiffType.INSERT_TO_B).otherwise(DiffType.UPDATE_TO_B)
     stale = paired(digests, "left").where(differs(DIGEST)).select(*columns(key, Side.A), kind.alias("diff_type"))
-    return join_on(rows, materialize(stale), key, "inner", null_safe=True)
+    stale = materialize(stale)
+    return join_on(sift(rows, stale.drop("diff_type")), stale, key, "inner", null_safe=True)
 
 
 def large_value_differences(twin: Twin) -> DataFrame:
@@ -178,6 +180,36 @@ def large_value_differences(twin: Twin) -> DataFrame:
     )
 
 
+def list_differences(twin: Twin) -> DataFrame:
+    """One row per shared key and compared list column that differs, pointing to where the lists first part.
+
+    `first_position` counts from 1. For lists of records, `first_field` names the first field that differs
+    there; it is null if a list has ended or holds a null in that place. Null lists have no size, and
+    against a null list there is no position.
+    """
+    lists = [field for field in twin.value_fields if isinstance(field.dataType, ArrayType)]
+    if not lists:
+        raise InvalidParameter(f"{twin.name} has no compared column that holds lists")
+
+    def finding(field: StructField) -> Column:
+        a, b = (column(side, field.name) for side in Side)
+        shorter = F.least(F.array_size(a), F.array_size(b))
+        same = F.slice(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), 1, shorter)
+        position = F.array_position(F.array_append(same, False), False).cast("int")
+        x, y = F.get(a, position - 1), F.get(b, position - 1)
+        element = field.dataType.elementType
+        names = element.names if isinstance(element, StructType) else []
+        differing = [F.when(~x.getField(name).eqNullSafe(y.getField(name)), name.lower()) for name in names]
+        first_field = F.when(x.isNotNull() & y.isNotNull(), F.coalesce(*differing, F.lit(None).cast("string")))
+        place = {"size_a": F.array_size(a), "size_b": F.array_size(b), "first_position": position}
+        described = constants(column_name=field.name.upper(), **place, first_field=first_field)
+        return F.when(differs(field.name), F.struct(*described))
+
+    findings = F.explode(F.array(*map(finding, lists))).alias("_finding")
+    found = paired(twin, "inner").select(*columns(twin.key, Side.A), findings)
+    return found.where("_finding IS NOT NULL").select(*columns(twin.key), "_finding.*")
+
+
 def copy_count_differences(twin: Twin) -> DataFrame:
     """For a twin without a usable key: each distinct row whose number of copies differs between the sides."""
     copies = stacked(twin, twin.synced).groupBy(*columns(twin.synced)).agg(*side_counts())

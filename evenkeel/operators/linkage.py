@@ -1,8 +1,9 @@
 """Proposing which one-sided rows are the same thing under two keys, before a run duplicates them.
 
-Two rows are candidates if they share a value that nobody else has on either side, so placeholders and
-common names pair nothing and no group is ever expanded into pairs. How much such a coincidence proves
-is learned from the rows that do match by key.
+Two one-sided rows are candidates if they share a clue that no other one-sided row has: a value, all values,
+or a value together with either end of another. So placeholders and common names pair nothing by themselves,
+large blocks are split, and no block is ever expanded into pairs. How much such a coincidence proves is
+learned from the rows that do match by key.
 """
 
 from __future__ import annotations
@@ -10,24 +11,30 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.codes import Side
+from evenkeel.frames import union_all
 from evenkeel.functions.columns import column, columns
-from evenkeel.operators.compare import side_counts, stacked
+from evenkeel.joins import lookup_join
+from evenkeel.operators.compare import stacked
 from evenkeel.sources.scratch import materialize
 from evenkeel.twin import Twin
 
 AGREEMENTS = ("EQUAL", "SIMILAR", "DIFFERENT", "UNKNOWN")
 _TYPO_EDITS = 2
+_END_CHARS = 3
 
 
-def propose_rekeyed_pairs(twin: Twin, attributes: Sequence[str], min_probability: float = 0.8) -> DataFrame:
-    """Pairs of an A-only and a B-only row, each row at most once, judged by the identifying `attributes`.
+def match_rekeyed_rows(twin: Twin, attributes: Sequence[str], min_probability: float = 0.8) -> DataFrame:
+    """Judge the one-sided rows by the identifying `attributes`. No row appears twice.
 
-    Returns both keys as `name_a` and `name_b`, `name_agreement` per attribute, and `match_probability`.
+    With the `outcome` PROPOSED, a result pairs the keys `name_a` and `name_b`, and gives `name_agreement` per
+    attribute and a `match_probability`. With AMBIGUOUS, it names one unpaired row that shares a value with
+    rows of the other side, in a block of `block_rows` that no clue could split.
     """
     rows = stacked(twin, [*twin.key, *attributes]).select(
         "_side", F.struct(*columns(twin.key)).alias("key"), F.array(*map(_normalised, attributes)).alias("traits")
@@ -35,20 +42,23 @@ def propose_rekeyed_pairs(twin: Twin, attributes: Sequence[str], min_probability
     rows = materialize(rows.withColumn("shared", F.count("*").over(Window.partitionBy("key")) > 1))
     log_odds = _learn(rows.where("shared"), len(attributes))
 
+    blocks = materialize(_blocks(rows, len(attributes)))
     scored = (
-        _candidates(rows, len(attributes))
-        .where("NOT A.shared AND NOT B.shared")
+        _candidates(blocks)
         .withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
         .where(F.col("match_probability") >= min_probability)
     )
     # A row has at most one candidate per clue, so these windows are tiny.
     best_first = [F.desc("match_probability"), "A.key", "B.key"]
     places = {f"place_{s}": F.row_number().over(Window.partitionBy(f"{s}.key").orderBy(*best_first)) for s in Side}
-    mutual = scored.withColumns(places).where("place_A = 1 AND place_B = 1")
-    return mutual.select(
+    pairs = materialize(scored.withColumns(places).where("place_A = 1 AND place_B = 1"))
+    ambiguous = _ambiguous(rows.where("NOT shared"), blocks, pairs)
+    return union_all([pairs, ambiguous]).select(
         *(column(side, "key", name).alias(f"{name}_{side.lower()}") for side in Side for name in twin.key),
         *(F.col("agreement")[position].alias(f"{name}_agreement") for position, name in enumerate(attributes)),
         "match_probability",
+        F.when(F.isnull("block_rows"), "PROPOSED").otherwise("AMBIGUOUS").alias("outcome"),
+        "block_rows",
     )
 
 
@@ -57,18 +67,44 @@ def _normalised(name: str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _candidates(rows: DataFrame, traits: int) -> DataFrame:
-    """Rows `A` and `B` that alone share one trait, or all of them, with their `agreement` on each trait."""
-    clues = F.array(*(F.col("traits")[position] for position in range(traits)), F.to_json("traits"))
-    holders = rows.where(F.exists("traits", F.isnotnull)).select("*", F.posexplode(clues).alias("kind", "clue"))
-    row = F.struct("key", "traits", "shared")
-    pairs = (
-        holders.where("clue IS NOT NULL")
-        .groupBy("kind", "clue")
-        .agg(*side_counts(), *(F.min(F.when(F.col("_side") == side, row)).alias(side) for side in Side))
-        .where("rows_a = 1 AND rows_b = 1")
+def _blocks(rows: DataFrame, traits: int) -> DataFrame:
+    """The clues that one-sided rows of both sides hold, with their number and the first of them on each side.
+
+    The first kinds of clue are the traits themselves. A clue is `telling` if it consists of whole values
+    that no row matched by key holds too.
+    """
+    values = [F.col("traits")[position] for position in range(traits)]
+    compounds = [
+        F.concat(whole, F.lit("\n"), end(other, F.lit(_END_CHARS)))
+        for whole, other in permutations(values, 2)
+        for end in (F.left, F.right)
+    ]
+    clues = F.posexplode(F.array(*values, F.to_json("traits"), *compounds)).alias("kind", "clue")
+    holders = rows.where(F.exists("traits", F.isnotnull)).select("*", clues).where("clue IS NOT NULL")
+    lone = {side: (F.col("_side") == side) & ~F.col("shared") for side in Side}
+    blocks = holders.groupBy("kind", "clue").agg(
+        *(F.count_if(lone[side]).alias(f"rows_{side.lower()}") for side in Side),
+        *(F.min(F.when(lone[side], F.struct("key", "traits"))).alias(side) for side in Side),
+        ((F.col("kind") <= traits) & ~F.max("shared")).alias("telling"),
     )
-    return pairs.select(*Side).distinct().withColumn("agreement", F.zip_with("A.traits", "B.traits", _agreement))
+    return blocks.where("rows_a > 0 AND rows_b > 0")
+
+
+def _candidates(blocks: DataFrame) -> DataFrame:
+    """Rows `A` and `B` that alone share a clue, with their `agreement`. A weaker clue needs two agreeing traits."""
+    pairs = blocks.where("rows_a = 1 AND rows_b = 1").groupBy(*Side).agg(F.max("telling").alias("telling"))
+    agreeing = F.size(F.filter("agreement", lambda level: level.isin("EQUAL", "SIMILAR")))
+    compared = pairs.withColumn("agreement", F.zip_with("A.traits", "B.traits", _agreement))
+    return compared.where(F.col("telling") | (agreeing >= 2))
+
+
+def _ambiguous(one_sided: DataFrame, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The unpaired rows that hold the value of a larger block, as `A` or `B`, with the smallest such block's size."""
+    unpaired = one_sided.join(pairs.select(F.explode(F.array("A.key", "B.key")).alias("key")), "key", "left_anti")
+    crowded = blocks.selectExpr("kind", "clue", "rows_a + rows_b AS block_rows").where("block_rows > 2")
+    held = unpaired.select("*", F.posexplode("traits").alias("kind", "clue"))
+    as_side = [F.when(F.col("_side") == side, F.struct("key", "traits")).alias(side) for side in Side]
+    return lookup_join(held, crowded, ["kind", "clue"]).groupBy(*as_side).agg(F.min("block_rows").alias("block_rows"))
 
 
 def _agreement(a: Column, b: Column) -> Column:
@@ -88,7 +124,8 @@ def _learn(shared: DataFrame, traits: int) -> Column:
     """
     fold = F.pmod(F.xxhash64("key"), F.lit(3))
     exercise = shared.where(fold != F.when(F.col("_side") == Side.A, 1).otherwise(2))
-    outcomes = _candidates(exercise, traits).select(F.expr("A.key = B.key AS same"), F.posexplode("agreement"))
+    candidates = _candidates(_blocks(exercise.withColumn("shared", F.lit(False)), traits))
+    outcomes = candidates.select(F.expr("A.key = B.key AS same"), F.posexplode("agreement"))
     seen = Counter({tuple(row[:3]): row["count"] for row in outcomes.groupBy("same", "pos", "col").count().collect()})
     examples = {same: sum(seen[same, 0, level] for level in AGREEMENTS) for same in (True, False)}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from evenkeel.codes import Side
 from evenkeel.functions.columns import columns
-from evenkeel.joins import fits_broadcast, join_on
+from evenkeel.joins import join_on, with_keys, without_keys
 from evenkeel.model import Policy
 from evenkeel.operators.compare import differences
 from evenkeel.operators.resolve import differing_keys, rows_to_write
@@ -24,7 +24,7 @@ def reconciled(twin: Twin, policy: Policy) -> Twin:
     def after(side: Side) -> DataFrame:
         untouched = twin.rows(side)
         if policy.updates(side):
-            untouched = join_on(untouched, differing_keys(twin, found), twin.key, "left_anti", twin.nullable_key)
+            untouched = without_keys(untouched, differing_keys(twin, found), twin.nullable_key)
         return rows_to_write(twin, found, policy, side).unionByName(untouched)
 
     return replace(twin, a=after(Side.A), b=after(Side.B))
@@ -33,10 +33,7 @@ def reconciled(twin: Twin, policy: Policy) -> Twin:
 def absent_rows(candidates: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates, which have distinct keys, whose key `existing` lacks. Null matches null.
 
-    An anti join has to shuffle `existing`. If the candidates are few, it is first narrowed to their
-    keys, which takes only a scan.
+    An anti join would have to shuffle `existing`, so that is first narrowed to the candidates' keys by a scan.
     """
-    held = existing.select(*columns(key))
-    if fits_broadcast(candidates):
-        held = join_on(held, candidates.select(*columns(key)), key, "left_semi", null_safe=True)
+    held = with_keys(existing.select(*columns(key)), candidates.select(*columns(key)))
     return join_on(candidates, held.distinct(), key, "left_anti", null_safe=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.codes import DiffType, Direction, Mode, Side, Strategy
 from evenkeel.functions.columns import column, columns, constants
-from evenkeel.functions.digests import key_hash
+from evenkeel.functions.digests import exact_digest, key_hash
 from evenkeel.functions.images import key_display, row_image
 from evenkeel.model import Policy
 from evenkeel.operators.compare import FOUND_TYPES, count_differences
@@ -96,7 +96,10 @@ def differing_keys(twin: Twin, differences: DataFrame) -> DataFrame:
 
 
 def conflict_records(twin: Twin, differences: DataFrame, policy: Policy) -> DataFrame:
-    """Every differing key with both row images and how it is resolved. Images omit large columns."""
+    """Every differing key with both row images and how it is resolved. Images omit large columns.
+
+    Keys that merely look alike can share the portable `pk_hash_key`, but never the `key_digest`.
+    """
     pictured = [*twin.key, *twin.small_values]
     return differing(differences).select(
         *constants(table_name=twin.name),
@@ -106,6 +109,7 @@ def conflict_records(twin: Twin, differences: DataFrame, policy: Policy) -> Data
         row_image(pictured, Side.B).alias("value_b"),
         *constants(resolution_strategy=policy.resolution),
         _resolved_side(policy),
+        F.hex(exact_digest(twin.key_fields, Side.A)).alias("key_digest"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 from evenkeel.errors import InvalidParameter
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.sides import Source
-from evenkeel.model import ForeignKey, Limit, TableSpec, parse_names
+from evenkeel.model import ForeignKey, Limit, TableSpec, parse_names, table_name
 from evenkeel.plans.specs import table_specs
+from evenkeel.sources.catalog import CatalogSchema, CatalogTable, TableFolder, TableGroup, discover
 from evenkeel.sources.extracts import Extract
 from evenkeel.sources.jdbc import Database, RemoteTable
 from evenkeel.sources.warehouse import Warehouse
@@ -28,15 +29,20 @@ def open_project(spark: SparkSession, path: str) -> Reconciler:
         project = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         root, tables = project["warehouse"], project.get("tables", {})
         databases = {name: _database(**fields) for name, fields in project.get("databases", {}).items()}
-        known = _known_specs(spark, project.get("dictionary"), tables)
-        specs = [_spec(known.get(name.upper(), TableSpec(name)), fields) for name, fields in tables.items()]
-        sides = [
-            {name: _source(fields[side], databases) for name, fields in tables.items() if side in fields}
-            for side in _SIDES
-        ]
+        whole_sides = [_table_group(project[side]) for side in _SIDES if side in project]
+        found, *sides = discover(spark, *whole_sides) if whole_sides else ([], {}, {})
+        specs = {spec.name: spec for spec in found}
+        dictionary = spark.read.parquet(project["dictionary"]) if "dictionary" in project else None
+        if dictionary is not None:
+            specs |= {spec.name: spec for spec in table_specs(dictionary, parse_names([*specs, *tables]))}
+        for name, fields in zip(map(table_name, tables), tables.values()):
+            specs[name] = _spec(specs.get(name, TableSpec(name)), fields)
+            for side, sources in zip(_SIDES, sides):
+                if side in fields:
+                    sources[name] = _source(fields[side], databases)
     except (OSError, tomllib.TOMLDecodeError, KeyError, TypeError) as error:
         raise InvalidParameter(f"cannot use the project file {path}: {error!r}") from error
-    return Reconciler(Warehouse(spark, root), specs, *sides)
+    return Reconciler(Warehouse(spark, root), specs.values(), *sides, dictionary)
 
 
 def _database(url: str, properties: Mapping[str, str] | None = None, **settings) -> Database:
@@ -45,14 +51,12 @@ def _database(url: str, properties: Mapping[str, str] | None = None, **settings)
     return Database(os.path.expandvars(url), expanded, **settings)
 
 
-def _known_specs(spark: SparkSession, dictionary: str | None, names: Iterable[str]) -> dict[str, TableSpec]:
-    if dictionary is None:
-        return {}
-    return {spec.name: spec for spec in table_specs(spark.read.parquet(dictionary), parse_names(names))}
+def _table_group(group: str | Mapping) -> TableGroup:
+    return TableFolder(group) if isinstance(group, str) else CatalogSchema(group["schema"])
 
 
 def _spec(known: TableSpec, fields: Mapping) -> TableSpec:
-    """What the project file declares overrides what the dictionary says."""
+    """What the project file declares overrides what the dictionary or the sides say."""
     declared = {field: value for field, value in fields.items() if field not in _SIDES}
     for field in declared.keys() & _NESTED.keys():
         declared[field] = [_NESTED[field](**entry) for entry in declared[field]]
@@ -64,4 +68,4 @@ def _source(source: str | Mapping, databases: Mapping[str, Database]) -> Source:
         return source
     if "database" in source:
         return RemoteTable(**{**source, "database": databases[source["database"]]})
-    return Extract(**source)
+    return CatalogTable(source["table"]) if "table" in source else Extract(**source)

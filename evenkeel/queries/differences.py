@@ -14,10 +14,10 @@ from evenkeel.functions.columns import constants
 from evenkeel.functions.digests import key_hash, portable_text, sha256_hex
 from evenkeel.history.trail import CONFLICT_LOG, RUN_HEADER, log_conflicts
 from evenkeel.model import Policy
-from evenkeel.operators import compare, resolve
-from evenkeel.operators.linkage import propose_rekeyed_pairs
+from evenkeel.operators import compare, linkage, resolve
 from evenkeel.operators.profile import column_drift
 from evenkeel.operators.volumes import changed_groups_only, table_fingerprint
+from evenkeel.plans.dictionary import one_side
 from evenkeel.queries import shop
 from evenkeel.session import in_parallel
 from evenkeel.sources.extracts import write_extract
@@ -54,6 +54,13 @@ def diff_large_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.large_value_differences(shop.twin(spark, data_dir, shop.BUYER))
 
 
+def diff_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the dictionaries' lists of columns, keys and foreign keys, and show where each pair first parts."""
+    lists = shop.read(spark, data_dir, "dict_tables")
+    a, b = (one_side(lists, side).select("table_name", "column_defs", "key_defs", "fk_defs") for side in Side)
+    return compare.list_differences(Twin("DICT_TABLES", a, b, ("table_name",), primary_key=True))
+
+
 def state_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer with its state, and both sides' name and email next to each other."""
     return compare.state_view(shop.twin(spark, data_dir, shop.BUYER), ["full_name", "email"])
@@ -86,7 +93,7 @@ def conflict_images(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with warehouse.draft() as draft:
         log_conflicts(draft, RUN_HEADER.next_id(draft), records)
-    return CONFLICT_LOG.read(warehouse).select(*records.columns)
+    return CONFLICT_LOG.read(warehouse).select(*records.drop("key_digest").columns)
 
 
 def row_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +156,8 @@ def diff_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose which A-only and B-only buyers are one person under two ids."""
-    return propose_rekeyed_pairs(shop.twin(spark, data_dir, shop.BUYER), ["full_name", "email"])
+    """Propose which A-only and B-only buyers are one person under two ids, and list those left ambiguous."""
+    return linkage.match_rekeyed_rows(shop.twin(spark, data_dir, shop.BUYER), ["full_name", "email"])
 
 
 def _both_sides(twin: Twin) -> DataFrame:

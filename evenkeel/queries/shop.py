@@ -83,6 +83,8 @@ def warehouse_with(spark: SparkSession, data_dir: str, *tables: ControlTable) ->
     return warehouse
 
 
-def reconciler(warehouse: Warehouse, data_dir: str, specs: Sequence[TableSpec]) -> Reconciler:
+def reconciler(
+    warehouse: Warehouse, data_dir: str, specs: Sequence[TableSpec], dictionary: DataFrame | None = None
+) -> Reconciler:
     side_a, side_b = ({spec.name: extract(data_dir, spec, side) for spec in specs} for side in Side)
-    return Reconciler(warehouse, specs, side_a, side_b)
+    return Reconciler(warehouse, specs, side_a, side_b, dictionary)

@@ -27,7 +27,10 @@ def stream_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     journal, warehouse = shop.twin(spark, data_dir, shop.EVENT_JOURNAL), Warehouse.temporary(spark)
     with warehouse.draft() as draft:
         original = draft.append("journal", journal.b)
-    replay(journal.a, lambda feed: mirror.append_new_stream(feed, warehouse, "journal", journal.synced))
+    replay(
+        journal.a,
+        lambda feed: mirror.append_new_stream(feed, warehouse, "journal", journal.synced, event_time="logged_at"),
+    )
     return warehouse.files("journal").without(original).read(spark).select(*journal.synced)
 
 

@@ -18,6 +18,7 @@ from evenkeel.joins import lookup_join
 from evenkeel.model import Policy, RunOptions, TableConfig, TableSpec
 from evenkeel.operators.compare import merged_key
 from evenkeel.queries import shop
+from evenkeel.sources.scratch import scratch_folder
 from evenkeel.sources.warehouse import Warehouse
 
 
@@ -62,7 +63,8 @@ def sync_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_create_missing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side B has no buyers table: create it from A's structure, without the stamp, and load it."""
     side_a = {"BUYER": shop.extract(data_dir, shop.BUYER, Side.A)}
-    reconciler = Reconciler(Warehouse.temporary(spark), [shop.BUYER], side_a)
+    side_b = {"BUYER": shop.path(scratch_folder(spark, "new-side").uri, "buyer")}
+    reconciler = Reconciler(Warehouse.temporary(spark), [shop.BUYER], side_a, side_b)
     reconciler.configure({"BUYER": TableConfig(Policy(Direction.A_TO_B), excluded_columns=shop.STAMPS)})
     reconciler.sync_table("BUYER", options=RunOptions(create_missing_table=True)).raise_on_failure()
     return reconciler.read("BUYER", Side.B)

@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.codes import Direction, ErrorMode, Rule, Severity, Side, Status, Strategy
+from evenkeel.codes import Direction, ErrorMode, Rule, Side, Strategy
 from evenkeel.frames import row_per_aggregate, union_all
 from evenkeel.functions.columns import constants
-from evenkeel.history.trail import RUN_LOG, SYNC_CONFIG, issues_of
+from evenkeel.history.trail import RUN_LOG, SYNC_CONFIG
 from evenkeel.jobs.reconciler import Reconciler
 from evenkeel.jobs.record import RunRecord
 from evenkeel.jobs.workflows import sync_gaps, sync_list
@@ -22,6 +22,7 @@ from evenkeel.operators.resolve import COUNTERS
 from evenkeel.operators.volumes import key_fingerprints
 from evenkeel.plans.gaps import GapFilter
 from evenkeel.queries import shop
+from evenkeel.queries.results import blocking_types, run_log, run_results
 from evenkeel.session import in_parallel
 from evenkeel.sources.warehouse import Warehouse
 
@@ -42,14 +43,14 @@ def sync_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every active twin as the stored configuration says; one row of counters per twin."""
     reconciler = shop.reconciler(shop.warehouse_with(spark, data_dir, SYNC_CONFIG), data_dir, shop.ALL_TABLES)
     run = reconciler.sync_all(options=RunOptions(auto_configure=False))
-    return _results(reconciler, run).select("table_name", "status", *COUNTERS, "rows_a", "rows_b")
+    return run_results(reconciler, run).select("table_name", "status", *COUNTERS, "rows_a", "rows_b")
 
 
 def sync_all_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a run in which A wins: everything is counted and logged, and neither side changes."""
     reconciler = _configured(spark, data_dir, _A_WINS)
     run = reconciler.sync_all(dry_run=True)
-    return _results(reconciler, run).select("table_name", "status", *COUNTERS, "rows_a", "rows_b")
+    return run_results(reconciler, run).select("table_name", "status", *COUNTERS, "rows_a", "rows_b")
 
 
 def sync_all_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,11 @@ def sync_all_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     reconciler = shop.reconciler(warehouse, data_dir, shop.ALL_TABLES)
     run = reconciler.sync_all()
-    blockers = issues_of(warehouse, run.check_id).where(F.col("severity") == Severity.BLOCKING)
+    blockers = blocking_types(reconciler, run).selectExpr("table_name", "blocking_issues[0] AS issue_type")
     return (
-        _results(reconciler, run)
+        run_results(reconciler, run)
         .join(SYNC_CONFIG.read(warehouse), "table_name")
-        .join(blockers.groupBy("table_name").agg(F.min("issue_type").alias("issue_type")), "table_name", "left")
+        .join(blockers, "table_name", "left")
         .select("table_name", "updated_by", "status", "issue_type", *_EXCHANGE)
     )
 
@@ -71,7 +72,7 @@ def sync_list_with_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     reconciler = shop.reconciler(Warehouse.temporary(spark), data_dir, shop.KEYED_TABLES)
     reconciler.configure({"PURCHASE_LINE": TableConfig(_PUSH_TO_B)})
     run = reconciler.sync_tables(" purchase_line ")
-    results = _results(reconciler, run).join(SYNC_CONFIG.read(reconciler.warehouse), "table_name")
+    results = run_results(reconciler, run).join(SYNC_CONFIG.read(reconciler.warehouse), "table_name")
     run_order = F.col("cluster_order").alias("run_order")
     return results.select("table_name", _origin(run, "REQUESTED"), run_order, "sync_direction", *_PUSH)
 
@@ -81,7 +82,7 @@ def sync_continue_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     reconciler = _configured(spark, data_dir, _PUSH_TO_B, _WITH_NARROW_STATUS)
     run = reconciler.sync_all(error_mode=ErrorMode.CONTINUE)
     run_status = constants(run_status=run.status)
-    return _results(reconciler, run).select("table_name", "status", *_PUSH, *run_status, "error_message")
+    return run_results(reconciler, run).select("table_name", "status", *_PUSH, *run_status, "error_message")
 
 
 def sync_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def sync_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     second = _reopened(first)
     resumed = second.sync_all()
     return union_all(
-        _results(reconciler, run).select(
+        run_results(reconciler, run).select(
             *constants(run_no=number), "table_name", "status", *_PUSH, *constants(run_status=run.status)
         )
         for number, reconciler, run in [(1, first, stopped), (2, second, resumed)]
@@ -138,12 +139,12 @@ def guided_list_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a hand-typed list through presence check, registration, rehearsal, real run and volume check."""
     reconciler = shop.reconciler(Warehouse.temporary(spark), data_dir, shop.KEYED_TABLES)
     presence, outcome = sync_list(reconciler, "purchase_line, Buyer,,PURCHASE,buyer, no_such_table", real=True)
-    planned = _log(reconciler, outcome.rehearsal).selectExpr(
+    planned = run_log(reconciler, outcome.rehearsal).selectExpr(
         "table_name", "inserted_a_to_b + inserted_b_to_a AS planned_inserts"
     )
     return (
         presence.join(planned, "table_name", "left")
-        .join(_results(reconciler, outcome.run), "table_name", "left")
+        .join(run_results(reconciler, outcome.run), "table_name", "left")
         .select("table_name", "presence", "planned_inserts", *_EXCHANGE, "verdict")
         .fillna(0)
         .fillna({"verdict": "ALIGNED"})
@@ -153,8 +154,8 @@ def guided_list_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the twins, pick the largest gap outside the line tables, rehearse, and repair it."""
     reconciler = shop.reconciler(Warehouse.temporary(spark), data_dir, shop.KEYED_TABLES)
-    report, outcome = sync_gaps(reconciler, GapFilter(exclude="%LINE", max_tables=1), real=True)
-    results = _results(reconciler, outcome.run).drop("diff").join(report.details, "table_name", "left")
+    report, outcome = sync_gaps(reconciler, GapFilter(exclude="%LINE", max_tables=1), real=True, recount=True)
+    results = run_results(reconciler, outcome.run).drop("diff").join(report.details, "table_name", "left")
     return results.select("table_name", _origin(outcome.run, "GAP"), "diff", *_EXCHANGE).fillna({"diff": 0})
 
 
@@ -176,16 +177,6 @@ def _reopened(reconciler: Reconciler) -> Reconciler:
     return Reconciler(Warehouse(reconciler.warehouse.spark, reconciler.warehouse.root), shop.KEYED_TABLES)
 
 
-def _log(reconciler: Reconciler, run: RunRecord | None) -> DataFrame:
-    return RUN_LOG.read(reconciler.warehouse).where(F.col("run_id") == (run.run_id if run else None))
-
-
-def _results(reconciler: Reconciler, run: RunRecord | None) -> DataFrame:
-    """Each table of a run with its log row and its published volumes."""
-    results = reconciler.volumes(run.outcomes if run else ()).join(_log(reconciler, run), "table_name", "left")
-    return results.fillna({"status": Status.EXCLUDED, **dict.fromkeys(COUNTERS, 0)})
-
-
 def _origin(run: RunRecord | None, if_requested: str) -> Column:
     requested = F.col("table_name").isin(list(run.request.requested if run else ()))
     return F.when(requested, if_requested).otherwise("ENROLLED").alias("origin")

@@ -38,6 +38,7 @@ class Extract:
     schema: column definitions in DDL, required for text formats.
     required: columns that no record may leave empty, such as the key.
     tag_column, tag: for a feed that mixes both sides, the column and value that mark this side's rows.
+    delivery_id: the sender's name for this delivery. If given, it alone says whether the files are new.
     """
 
     path: str
@@ -46,6 +47,7 @@ class Extract:
     required: tuple[str, ...] = ()
     tag_column: str | None = None
     tag: str | None = None
+    delivery_id: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "required", tuple(self.required))

@@ -5,14 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
     """A folder on storage that the whole cluster can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -28,12 +29,20 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def signature(self) -> str:
-        """Modification time, bytes and number of files: enough to notice that the content was replaced."""
-        parts = []
-        for status in self._fs.globStatus(self._path) or []:
-            content = self._fs.getContentSummary(status.getPath())
-            parts.append(f"{status.getModificationTime()}:{content.getLength()}:{content.getFileCount()}")
-        return ",".join(parts)
+        """A text that changes whenever a data file is added, removed or rewritten. Empty if there is none.
+
+        Hidden files, such as `_SUCCESS`, do not count. Spark aggregates the listing of a folder without
+        opening its files.
+        """
+        matches = self._fs.globStatus(self._path) or []
+        if not len(matches):
+            return ""
+        if len(matches) == 1 and matches[0].isFile():
+            return f"{matches[0].getModificationTime()}:{matches[0].getLen()}:1"
+        listing = self._spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        each_file = F.xxhash64("path", "length", "modificationTime").cast("decimal(28,0)")
+        total, count = listing.agg(F.sum(each_file), F.count("*")).first()
+        return f"{total}:{count}" if count else ""
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

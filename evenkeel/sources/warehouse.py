@@ -1,8 +1,9 @@
 """Named Parquet tables in one folder, several of which can be changed in a single visible step.
 
-Spark writes every change to a new folder. A small numbered manifest says which files make up each
+Spark writes every change to a new folder. A small numbered manifest says which folders make up each
 table, so publishing is the creation of one file, and a job that dies leaves nothing that a reader
-would see. No file is ever changed or removed. A warehouse expects one writing process at a time.
+would see. An update writes just the new rows and the keys they replace, which readers then leave out of
+the older folders. No file is ever changed or removed. A warehouse expects one writing process at a time.
 """
 
 from __future__ import annotations
@@ -13,19 +14,17 @@ import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections import ChainMap
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import unquote
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.errors import ConcurrentWrite, NotFound
-from evenkeel.frames import conform, from_records
-from evenkeel.functions.columns import columns
-from evenkeel.joins import join_on, lookup_join
+from evenkeel.frames import conform, from_records, union_all
+from evenkeel.joins import without_keys
 from evenkeel.session import in_parallel
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.scratch import scratch_folder, write_measured
@@ -33,21 +32,50 @@ from evenkeel.sources.scratch import scratch_folder, write_measured
 # Most manifests list only what changed, so that publishing stays cheap among thousands of tables.
 _FULL_MANIFEST_EVERY = 100
 
+# Each update adds a join to every read, so beyond this many they are folded into one.
+_MAX_REMOVALS = 8
+
+# Finds, in any path, the name of the folder that a warehouse wrote it to.
+STAGED_FOLDER = r"/data/([0-9a-f]{32})(?:/[^/]*)?$"
+
+
+@dataclass(frozen=True)
+class Removal:
+    """The rows with these `keys` no longer count in the first `reach` paths of a table."""
+
+    keys: Files
+    reach: int
+    null_safe: bool
+
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet files or folders that never change, and the schema to read them with."""
+    """Parquet folders that never change, oldest first; the schema to read them with; and what was replaced since."""
 
     schema: StructType
     paths: tuple[str, ...] = ()
+    removals: tuple[Removal, ...] = ()
+
+    @property
+    def all_paths(self) -> tuple[str, ...]:
+        return self.paths + tuple(path for removal in self.removals for path in removal.keys.paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             return from_records(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*self.paths)
+        if not self.removals:
+            return spark.read.schema(self.schema).parquet(*self.paths)
+        keys, layers, start = [removal.keys.read(spark) for removal in self.removals], [], 0
+        for age, removal in enumerate(self.removals):
+            rows = Files(self.schema, self.paths[start : removal.reach]).read(spark)
+            layers.append(without_keys(rows, union_all(keys[age:]), removal.null_safe))
+            start = removal.reach
+        return union_all([*layers, Files(self.schema, self.paths[start:]).read(spark)])
 
     def without(self, other: Files) -> Files:
-        return Files(self.schema, tuple(path for path in self.paths if path not in other.paths))
+        stays = [path not in other.paths for path in self.paths]
+        removals = tuple(replace(removal, reach=sum(stays[: removal.reach])) for removal in self.removals)
+        return Files(self.schema, tuple(compress(self.paths, stays)), removals)
 
 
 class Tables(ABC):
@@ -129,10 +157,19 @@ class Warehouse(Tables):
         An operator may delete them once no job is running and no reader holds an older state.
         """
         data = f"{self.root}/data/"
-        paths = (path for entry in self._entries.values() if isinstance(entry, Files) for path in entry.paths)
-        used = {match[1] for path in paths if (match := re.search(r"/data/(\w+)(/[^/]*)?$", path))}
+        paths = (path for entry in self._entries.values() if isinstance(entry, Files) for path in entry.all_paths)
+        used = {match[1] for path in paths if (match := re.search(STAGED_FOLDER, path))}
         return [data + name for name in Folder(self.spark, data).names() if name not in used]
 
+    def compact(self) -> list[str]:
+        """Rewrite every updated table as one folder that is read without a join, and return their names."""
+        entries = self._entries.items()
+        names = [name.removeprefix("table:") for name, entry in entries if isinstance(entry, Files) and entry.removals]
+        for name in names:
+            with self.draft() as draft:
+                draft.replace(name, draft.read(name))
+        return names
+
     def accept(self, draft: Draft) -> None:
         with self._lock:
             self._refuse_if_overtaken(draft)
@@ -181,7 +218,7 @@ class Draft(Tables):
     def add(self, name: str, files: Files) -> None:
         """Add staged files, which have the table's columns, to the table."""
         current = self.files(name)
-        self.put(name, Files(current.schema, current.paths + files.paths) if current else files)
+        self.put(name, replace(current, paths=current.paths + files.paths) if current else files)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.put(name, self.stage(rows))
@@ -193,47 +230,43 @@ class Draft(Tables):
         return files
 
     def upsert(self, name: str, rows: DataFrame, replaced_keys: DataFrame, primary_key: bool = False) -> Files:
-        """Append `rows` in place of the stored rows with `replaced_keys`, which are read more than once.
+        """Append `rows` in place of the stored rows with `replaced_keys`. The stored rows are not even read.
 
-        Unless their columns are the table's `primary_key`, the table may hold null and hot keys.
+        Unless their columns are the table's `primary_key`, a null in the keys matches null.
         """
-        rows = conform(rows, self.files(name).schema)
-        writes = [partial(self._without_keys, name, replaced_keys, primary_key), partial(self.stage, rows)]
-        kept, added = in_parallel(self.spark, writes)
-        self.put(name, kept)
-        self.add(name, added)
+        table = self.files(name)
+        writes = [partial(self.stage, conform(rows, table.schema)), partial(self.stage, replaced_keys)]
+        added, keys = in_parallel(self.spark, writes)
+        # All removals of a table are read together, so a change of key starts from a clean copy.
+        if any(earlier.keys.schema != keys.schema or earlier.null_safe == primary_key for earlier in table.removals):
+            table = self.stage(table.read(self.spark))
+        elif len(table.removals) >= _MAX_REMOVALS:
+            table = self._folded(table)
+        removal = Removal(keys, len(table.paths), not primary_key)
+        self.put(name, Files(table.schema, table.paths + added.paths, (*table.removals, removal)))
         return added
 
-    def _without_keys(self, name: str, keys: DataFrame, primary_key: bool) -> Files:
-        """Rewrite only those files of a table that hold any of the keys."""
-        schema, stored = self.files(name).schema, self.read(name)
-        join = partial(join_on, null_safe=False) if primary_key else partial(lookup_join, null_safe=True)
-        touched = every_file = set(stored.inputFiles())
-        if len(every_file) > 1:
-            located = stored.select(*columns(keys.columns), F.input_file_name().alias("_file"))
-            hits = join(located, keys, keys.columns, "left_semi").select("_file").distinct()
-            touched = {row["_file"] for row in hits.collect()}
-        if not touched:
-            return self.files(name)
-        affected = Files(schema, _as_paths(touched)).read(self.spark)
-        rewritten = self.stage(join(affected, keys, keys.columns, "left_anti"))
-        return Files(schema, _as_paths(every_file - touched) + rewritten.paths)
-
-
-def _as_paths(uris: Iterable[str]) -> tuple[str, ...]:
-    """Spark reports files as encoded URIs, but reads them from glob patterns."""
-    return tuple(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris))
+    def _folded(self, table: Files) -> Files:
+        """The same rows with a single removal. Only what was written since the first one is written again."""
+        first = table.removals[0]
+        base = Files(table.schema, table.paths[: first.reach])
+        rows = self.stage(table.without(base).read(self.spark))
+        keys = self.stage(union_all(removal.keys.read(self.spark) for removal in table.removals).distinct())
+        return Files(table.schema, base.paths + rows.paths, (replace(first, keys=keys),))
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _encode(files: Files) -> dict:
-    return {"schema": files.schema.jsonValue(), "paths": files.paths}
+def _encode(part: Files | Removal | StructType) -> dict:
+    return part.jsonValue() if isinstance(part, StructType) else vars(part)
 
 
 def _decode(name: str, value):
-    if name.startswith("table:"):
-        return Files(StructType.fromJson(value["schema"]), tuple(value["paths"]))
-    return value
+    return _decode_files(value) if name.startswith("table:") else value
+
+
+def _decode_files(stored: dict) -> Files:
+    removals = (Removal(**{**each, "keys": _decode_files(each["keys"])}) for each in stored.get("removals", ()))
+    return Files(StructType.fromJson(stored["schema"]), tuple(stored["paths"]), tuple(removals))

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.codes import DiffType, Direction, Side
 from evenkeel.frames import conform
-from evenkeel.functions.columns import columns
+from evenkeel.functions.columns import column, columns
+from evenkeel.functions.digests import quick_hash
 from evenkeel.functions.times import utc_now
 from evenkeel.history.trail import ControlTable
-from evenkeel.joins import join_on
+from evenkeel.joins import join_on, with_keys
 from evenkeel.model import Policy
 from evenkeel.operators import compare, resolve
 from evenkeel.operators.merge import absent_rows
 from evenkeel.operators.ranking import latest_per
 from evenkeel.sources.warehouse import Draft, Warehouse
-from evenkeel.streaming.sink import start_stream
+from evenkeel.streaming.sink import ensure_table, start_stream
 from evenkeel.twin import Twin
 
 
@@ -40,14 +41,18 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Insert new keys and update differing rows; `excluded` columns keep the target's values.
 
-    A later batch overrides an earlier one. Within a batch, a key's last row by `newest_by` counts.
+    Of all rows that ever arrive for a key, the last by `newest_by` counts, whatever batches they come in; a
+    hash of the row settles ties. The version applied to each key is kept in the table `versions/<target>`.
+    A batch scans both tables without shuffling them, and writes only what it changes.
     """
-    policy = Policy(Direction.A_TO_B)
+    policy, versions = Policy(Direction.A_TO_B), f"versions/{target}"
+    version = F.struct(*columns(newest_by), quick_hash(arrivals.schema.fields).alias("_tie"))
+    stamped = arrivals.withColumn("_version", version)
 
     def merge(draft: Draft, batch: DataFrame, batch_id: int) -> None:
-        # Narrowed to the batch's keys first, the target is scanned but not shuffled.
-        held = join_on(draft.read(target), batch.select(*columns(key)).distinct(), key, "left_semi", null_safe=True)
-        twin = Twin(target, latest_per(batch, key, newest_by), held, tuple(key), tuple(excluded))
+        fresh = _advance_versions(draft, versions, batch, key)
+        held = with_keys(draft.read(target), fresh.select(*columns(key)))
+        twin = Twin(target, fresh, held, tuple(key), tuple(excluded))
         staged, found = draft.stage_measured(compare.differences(twin), **compare.type_counts())
         differences = staged.read(draft.spark)
         inserted, updated = found[DiffType.INSERT_TO_B], found[DiffType.CONFLICT_CANDIDATE]
@@ -58,19 +63,28 @@ def upsert_stream(
             draft.append(target, rows)
         _log_batch(draft, target, batch_id, inserted, updated)
 
-    return start_stream(arrivals, warehouse, target, merge, every)
+    ensure_table(warehouse, versions, stamped.select(*columns(key), "_version").schema)
+    return start_stream(stamped, warehouse, target, merge, every)
 
 
 def append_new_stream(
-    arrivals: DataFrame, warehouse: Warehouse, target: str, entry: Sequence[str], every: str | None = None
+    arrivals: DataFrame,
+    warehouse: Warehouse,
+    target: str,
+    entry: Sequence[str],
+    every: str | None = None,
+    event_time: str | None = None,
 ) -> StreamingQuery:
     """Append each distinct combination of the `entry` columns that the target does not hold yet.
 
-    The target itself is the memory of what was seen, so no watermark limits how late a copy may come.
+    The target itself is the memory of what was seen, so no watermark limits how late a copy may come. If one
+    of the columns is named as the `event_time`, a batch reads only the target's row groups of its own days.
     """
 
     def append(draft: Draft, batch: DataFrame, batch_id: int) -> None:
         stored = draft.read(target)
+        if event_time:
+            stored = stored.where(_within_days_of(batch, event_time))
         new = absent_rows(batch.select(*columns(entry)).distinct(), stored, entry)
         files, measured = draft.stage_measured(conform(new, stored.schema), rows=F.count("*"))
         if measured["rows"]:
@@ -80,6 +94,28 @@ def append_new_stream(
     return start_stream(arrivals, warehouse, target, append, every)
 
 
+def _advance_versions(draft: Draft, versions: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch that are newer than all others of their key so far. Their versions are recorded."""
+    applied = with_keys(draft.read(versions), batch.select(*columns(key))).withColumnRenamed("_version", "_applied")
+    newest = join_on(latest_per(batch, key, ["_version"]), applied, key, "left", null_safe=True)
+    not_late = newest.where("_applied IS NULL OR _applied < _version")
+    files, seen = draft.stage_measured(not_late, before=F.count("_applied"))
+    fresh = files.read(draft.spark)
+    if seen["before"]:
+        draft.upsert(versions, fresh, fresh.where("_applied IS NOT NULL").select(*columns(key)))
+    else:
+        draft.add(versions, files)
+    return fresh.drop("_version", "_applied")
+
+
+def _within_days_of(batch: DataFrame, event_time: str) -> Column:
+    """A filter that Parquet statistics can answer. Null times pass, since no day speaks for them."""
+    time = column(event_time)
+    first, last = batch.agg(F.min(time.cast("date")), F.max(time.cast("date"))).first()
+    kind = batch.select(time).schema[0].dataType
+    return time.isNull() | time.between(F.lit(first).cast(kind), F.date_add(F.lit(last), 1).cast(kind))
+
+
 def _log_batch(draft: Draft, target: str, batch_id: int, inserted: int, updated: int) -> None:
     record = {"batch_id": batch_id, "applied_at": utc_now(), "inserted": inserted, "updated": updated}
     batch_log(target).append(draft, [record])

@@ -1,7 +1,7 @@
 """Live views of how far the sides are apart.
 
-None sets a watermark, because a late row must still count. State therefore grows with the number of
-keys; on a large feed, use the RocksDB state store.
+None sets a watermark, because a late row must still count. Where state therefore grows with the number
+of keys, it is kept in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from evenkeel.history.conflicts import DAILY_KEY, counts_per_day, summed_per_day
 from evenkeel.operators.compare import side_counts
 from evenkeel.operators.ranking import latest_per
 from evenkeel.sources.warehouse import Draft, Tables, Warehouse
-from evenkeel.streaming.sink import ensure_table, start_stream
+from evenkeel.streaming.sink import ensure_table, start_stream, state_on_disk
+
+_BATCHES_PER_COMPACTION = 64
 
 
 def match_stream(
@@ -35,7 +37,8 @@ def match_stream(
 ) -> StreamingQuery:
     """Track per key whether both sides of a feed (column `side`) have it and agree on its latest `value`.
 
-    Each batch appends just the states that it changed; `current_matches` reads the latest of each key.
+    Each batch appends just the states that it changed; `current_matches` reads the latest of each key. Now
+    and then the superseded states are dropped, so that reading does not slow down with the age of the stream.
     """
     feed = feed.withColumnRenamed("side", "_side")
 
@@ -57,9 +60,12 @@ def match_stream(
 
     def append(draft: Draft, changed: DataFrame, batch_id: int) -> None:
         draft.append(target, versioned(changed, batch_id))
+        if len(draft.files(target).paths) > _BATCHES_PER_COMPACTION:
+            draft.replace(target, latest_per(draft.read(target), key, ["batch_id"]))
 
     ensure_table(warehouse, target, versioned(states, 0).schema)
-    return start_stream(states, warehouse, target, append, every)
+    with state_on_disk(warehouse.spark):
+        return start_stream(states, warehouse, target, append, every)
 
 
 def current_matches(tables: Tables, target: str, key: Sequence[str]) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from evenkeel.frames import as_struct
 from evenkeel.sources.warehouse import Draft, Files, Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -41,6 +48,19 @@ def start_stream(
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams first started within this block keep their state in RocksDB, unless the session names a store."""
+    unset = {name: value for name, value in _ROCKSDB_SETTINGS.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def ensure_table(warehouse: Warehouse, name: str, schema: StructType | str) -> None:
     """Create an empty table, so that it can be read before the first batch arrives."""
     if not warehouse.has(name):

@@ -22,6 +22,11 @@ def is_comparable(data_type: T.DataType) -> bool:
     return not isinstance(data_type, (T.MapType, T.VariantType, T.NullType, T.UserDefinedType))
 
 
+def is_unbounded(data_type: T.DataType) -> bool:
+    """Whether values of the type can have any size."""
+    return isinstance(data_type, (T.StringType, T.BinaryType, T.VariantType)) or not isinstance(data_type, T.AtomicType)
+
+
 def _upper(names: Iterable[str]) -> set[str]:
     return {name.upper() for name in names}
 

@@ -46,6 +46,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run a frame, and return the column types and the number of rows of each of its shuffles."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append((node.schema().simpleString(), node.metrics().apply("shuffleRecordsWritten").value()))
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return found
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every Parquet table in the folder."""
     connection = duckdb.connect()

@@ -40,14 +40,17 @@ def evenkeel(spark, tmp_path, capsys):
 def test_a_day_of_operation(evenkeel):
     for command, code, expected in [
         ("check", 0, "issue_type"),
+        ("sync-gaps", 2, "never"),
         ("gaps", 0, "DIFF"),
+        ("sync-gaps --max-age 0.000001", 2, "last analyzed"),
         ("gaps --latest", 0, "report 1: 2 of 2 tables differ"),
         ("sync-gaps --max-tables 0", 0, "no table to run"),
         ("sync-list client --exclude-columns stamp", 0, "run 1 (dry): SUCCESS_WITH_CONFLICTS"),
         ("configure invoice --direction A_TO_B", 0, ""),
         ("sync", 1, "INVOICE: FAILED"),
         ("sync-table invoice --mode UPDATE", 0, "updated_a_to_b=1"),
-        ("status", 0, "SYNC_TABLE"),
+        ("compact", 0, "side_b/INVOICE"),
+        ("status --runs 1", 0, "SYNC_TABLE"),
         ("status 2", 0, "run 2: PARTIAL"),
         ("open-conflicts", 0, "ID=2"),
         ("options backfill=LINEAGE verify_foreign_keys=true", 0, "verify_foreign_keys=True"),

@@ -10,7 +10,16 @@ from evenkeel.operators import compare, resolve
 from evenkeel.operators.compatibility import check_twin, with_affected_rows
 from evenkeel.operators.keys import key_profile
 from evenkeel.operators.merge import absent_rows, reconciled
-from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, final_plan, frame, session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    data_dir,
+    final_plan,
+    frame,
+    session_settings,
+    shuffles,
+    write_parquet,
+)
 
 LOOKALIKES = [None, "", " ", "<NULL>", "a", "A", "a ", "a~~", "~~a", "\u00e9", "e\u0301"]
 SCHEMA = "k1 string, k2 string, x string, y string, stamp string"
@@ -40,8 +49,7 @@ def twin(spark, sides):
 @pytest.fixture(params=["one shuffle", "value digests first", "row digests first"])
 def each_method(request, monkeypatch, as_if_large):
     """Make small rows take each of the ways in which a twin can be compared."""
-    if request.param != "one shuffle":
-        monkeypatch.setattr(compare, "WIDE_ROW_BYTES", 0)
+    monkeypatch.setattr(compare, "_is_bulky", lambda twin: request.param != "one shuffle")
     if request.param == "row digests first":
         monkeypatch.setattr(compare, "MANY_COLUMNS", 0)
 
@@ -110,6 +118,24 @@ def test_table_with_hundreds_of_columns(spark, as_if_large):
     assert_same_rows(found.select("A.c0", "A.c299", "B.c299"), [(2, 0, None)])
 
 
+@pytest.mark.parametrize("treatment", ["excluded", "one-sided", "large"])
+def test_bulky_columns_are_shuffled_only_for_rows_that_differ(spark, tmp_path, monkeypatch, as_if_large, treatment):
+    agreeing = [(k, 0, "x") for k in range(1, 500)]
+    a, b = (
+        spark.read.parquet(write_parquet(tmp_path / name, "k int, v int, bulk string", [*agreeing, (0, v, "x")]))
+        for name, v in {"a": 1, "b": 2}.items()
+    )
+    twins = {
+        "excluded": Twin("T", a, b, ("k",), excluded=("bulk",)),
+        "one-sided": Twin("T", a.drop("bulk"), b, ("k",)),
+        "large": Twin("T", a, b, ("k",), large=("bulk",)),
+    }
+    steps, store = [], compare.materialize
+    monkeypatch.setattr(compare, "materialize", lambda rows: steps.append(rows) or store(rows))
+    steps.append(compare.differences(twins[treatment]))
+    assert {rows for step in steps for types, rows in shuffles(step) if "string" in types} == {1}
+
+
 def test_bucketed_sides_are_compared_without_a_shuffle(spark):
     for name, ids in {"bucketed_a": range(0, 60), "bucketed_b": range(1, 60)}.items():
         frame(spark, "id int, v int", [(n, n) for n in ids]).coalesce(1).write.bucketBy(4, "id").saveAsTable(name)

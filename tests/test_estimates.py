@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evenkeel import Twin
 from evenkeel.history import forecast
 from evenkeel.operators.compare import estimate_differences
-from evenkeel.operators.linkage import propose_rekeyed_pairs
+from evenkeel.operators.linkage import match_rekeyed_rows
 from evenkeel.operators.profile import column_statistics
 from evenkeel.operators.volumes import table_fingerprint
 from evenkeel.queries import differences, expected_sql, gaps, history, shop
@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, data_dir, duck, frame
 
 TIMED = """(SELECT *, epoch_us(end_date - start_date) / 1e6 AS seconds FROM run_log
            WHERE status LIKE 'SUCCESS%' AND end_date > start_date)"""
+PROPOSED = "outcome = 'PROPOSED'"
 WORKLOAD = "table_rows double, writes bigint, dry_run string, seconds double"
 
 
@@ -127,7 +128,7 @@ def test_buyers_given_new_ids_are_found_again(spark, folder):
     moved = F.when(F.col("buyer_id").isin(hidden), F.col("buyer_id") + shift).otherwise(F.col("buyer_id"))
     twin = replace(buyers, b=buyers.b.withColumn("buyer_id", moved))
 
-    pairs = [row[:2] for row in propose_rekeyed_pairs(twin, ["full_name", "email"]).collect()]
+    pairs = [row[:2] for row in match_rekeyed_rows(twin, ["full_name", "email"]).where(PROPOSED).collect()]
 
     judged = [b == a + shift for a, b in pairs if a in hidden or b >= shift]
     assert sum(judged) >= 0.95 * len(hidden)
@@ -136,16 +137,30 @@ def test_buyers_given_new_ids_are_found_again(spark, folder):
 
 def test_proposed_buyers_are_one_sided_and_used_once(spark, folder):
     states = {key: state for key, state, _ in duck(folder).execute(expected_sql("parts/buyer_states")).fetchall()}
-    pairs = differences.match_rekeyed_rows(spark, folder).collect()
+    pairs = differences.match_rekeyed_rows(spark, folder).where(PROPOSED).collect()
     assert {(states[pair.buyer_id_a], states[pair.buyer_id_b]) for pair in pairs} == {("ONLY_A", "ONLY_B")}
     assert len({pair.buyer_id_a for pair in pairs}) == len({pair.buyer_id_b for pair in pairs}) == len(pairs)
 
 
-def test_typos_are_matched_but_placeholders_and_blanks_are_not(spark):
-    # The people and addresses are made up.
+def match_people(spark, only_a, only_b):
+    """Match one-sided rows beside two hundred that match by key. The people and addresses are made up."""
     known = [(n, f"person {n * 7919}", f"p{n}@shop.example" if n > 2 else "none@shop.example") for n in range(200)]
+    a, b = (frame(spark, "id int, name string, email string", known + rows) for rows in (only_a, only_b))
+    return match_rekeyed_rows(Twin("PEOPLE", a, b, ("id",)), ["name", "email"])
+
+
+def test_typos_are_matched_but_placeholders_and_blanks_are_not(spark):
     only_a = [(900, "Ada Quill", "quill@shop.example"), (901, "Bo Reed", "none@shop.example"), (902, None, "")]
     only_b = [(950, "Ada Quil", " Quill@shop.example"), (951, "Cy Stone", "none@shop.example"), (952, "", None)]
-    a, b = (frame(spark, "id int, name string, email string", known + rows) for rows in (only_a, only_b))
-    pairs = propose_rekeyed_pairs(Twin("PEOPLE", a, b, ("id",)), ["name", "email"])
-    assert_same_rows(pairs.drop("match_probability"), [(900, 950, "SIMILAR", "EQUAL")])
+    pairs = match_people(spark, only_a, only_b).drop("match_probability")
+    assert_same_rows(pairs, [(900, 950, "SIMILAR", "EQUAL", "PROPOSED", None)])
+
+
+def test_shared_addresses_hide_no_pair_and_what_cannot_be_split_is_reported(spark):
+    family, twins = "family@shop.example", ("Di Marsh", "marsh@shop.example")
+    only_a = [(900, "Ada Quill", "p7@shop.example"), (901, "Bo Reed", family), (902, "Cy Stone", family), (903, *twins)]
+    only_b = [(950, "Ada Quil", "p7@shop.example"), (951, "Bo Reid", family), (952, "Si Stone", family)]
+    found = match_people(spark, only_a, [*only_b, (953, *twins), (954, *twins)])
+    proposed = [(a, a + 50, "PROPOSED", None) for a in (900, 901, 902)]
+    ambiguous = [(*ids, "AMBIGUOUS", 3) for ids in [(903, None), (None, 953), (None, 954)]]
+    assert_same_rows(found.select("id_a", "id_b", "outcome", "block_rows"), proposed + ambiguous)

@@ -33,6 +33,16 @@ def test_purge_keeps_the_cutoff_and_headers_that_log_rows_need(history):
     assert_same_rows(retention.purge(history, 10, NOW), [(name, 0, *kept) for name, _, *kept in expected])
 
 
+def test_purge_rewrites_only_the_folder_on_the_border(warehouse):
+    with warehouse.draft() as draft:
+        spans = ([OLD, OLD], [OLD, CUTOFF], [NOW, NOW])
+        *_, recent = [RUN_LOG.append(draft, [{"start_date": at} for at in span]) for span in spans]
+    assert_same_rows(retention.purge(warehouse, 10, NOW), [("run_log", 3, 3, CUTOFF)])
+    kept = warehouse.files(RUN_LOG.name)
+    assert kept.paths[:1] == recent.paths
+    assert_same_rows(kept.without(recent).read(warehouse.spark).select("start_date"), [(CUTOFF,)])
+
+
 def test_purge_that_stops_midway_changes_nothing(history, monkeypatch):
     read = ControlTable.read
 
@@ -80,7 +90,7 @@ def test_unknown_run(history):
 
 
 def test_logging_the_same_conflicts_again_adds_nothing(spark, warehouse):
-    records = frame(spark, "table_name string, pk_hash_key string", [("T", "1"), ("U", "1")])
+    records = frame(spark, "table_name string, key_digest string", [("T", "1"), ("U", "1")])
     for run_id in (1, 1, 2):
         with warehouse.draft() as draft:
             log_conflicts(draft, run_id, records)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.joins import join_on, lookup_join
+from evenkeel.joins import join_on, lookup_join, sift, with_keys, without_keys
 from evenkeel.operators.ranking import latest_per, numbered, numbered_within
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
@@ -63,6 +63,16 @@ def test_salted_join_of_no_rows(rows, lookup):
     assert lookup_join(rows.where("id < 0"), lookup, ["k"]).isEmpty()
 
 
+def test_an_overfull_bloom_filter_lets_more_through_but_changes_no_result(rows, lookup, monkeypatch):
+    keys = lookup.select(F.col("k").cast("bigint"))
+    matching = join_on(rows, keys, ["k"], "left_semi", null_safe=True).collect()
+    assert_same_rows(sift(rows, keys), matching)
+    monkeypatch.setattr("evenkeel.joins._BLOOM_WORDS", 16)
+    assert len(matching) < sift(rows, keys).count() < ROWS
+    assert_same_rows(with_keys(rows, keys), matching)
+    assert_same_rows(without_keys(rows, keys).collect() + matching, rows)
+
+
 def test_numbering_spans_partitions(rows):
     assert_same_rows(numbered(rows, [F.desc("id")], "place").drop("k"), [(n, ROWS - n) for n in range(ROWS)])
     assert numbered(rows.where("id < 0"), ["id"], "place").isEmpty()

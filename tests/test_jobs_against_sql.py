@@ -1,5 +1,7 @@
 """Every ready-made job whose result SQL can state returns exactly that result."""
 
+from pathlib import Path
+
 import pytest
 
 from evenkeel.queries import expected_sql, stated_in_sql
@@ -9,7 +11,8 @@ from tests.support import assert_matches_sql, data_dir
 
 JOBS = jobs()
 
-# Runs and streams have hand-made odd cases of their own.
+# Runs and streams are slow, so one of each way of writing stands for the rest on the data set's odd rows.
+WRITERS = ["sync_all", "sync_table_both_ways", "sync_configured_key", "stream_upsert", "stream_insert_if_absent"]
 REPORTS = [name for name in stated_in_sql() if not JOBS[name].__module__.endswith(("_runs", "streams"))]
 WITH_HOT_KEYS = ["orphan_rows", "last_table_state", "parent_order_check", "dry_versus_real", "conflict_summary"]
 
@@ -30,6 +33,13 @@ def test_job_matches_its_sql_on_odd_rows(spark, odd_folder, name):
     assert_matches_sql(JOBS[name](spark, odd_folder), expected_sql(name), odd_folder)
 
 
+@pytest.mark.parametrize("name", WRITERS)
+def test_writing_job_matches_its_sql_on_the_odd_data_set(spark, name):
+    if not Path(folder := data_dir("odd")).is_dir():
+        pytest.skip("the data set has no folder of odd rows")
+    assert_matches_sql(JOBS[name](spark, folder), expected_sql(name), folder)
+
+
 @pytest.mark.parametrize("name", WITH_HOT_KEYS)
 def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, odd_folder, name, as_if_large):
     assert_matches_sql(JOBS[name](spark, odd_folder), expected_sql(name), odd_folder)

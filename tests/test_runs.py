@@ -15,7 +15,7 @@ from evenkeel.jobs.table_sync import set_aside_table
 from evenkeel.operators import compatibility
 from evenkeel.sources.extracts import write_extract
 from tests.small_shop import CLIENT, INVOICE, ITEM, TABLES, counters, open_shop, reopened, statuses
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings, write_parquet
+from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, frame, session_settings, write_parquet
 
 A_WINS = Policy(strategy="SOURCE_A_WINS")
 PUSH = Policy("A_TO_B")
@@ -98,6 +98,39 @@ def test_held_conflict_stays_open_until_the_sides_agree(warehouse, tmp_path):
     assert_same_rows(logged, [(1, "ERROR_ON_CONFLICT", None), (2, "DIRECTION_FORCED", "A")])
 
 
+def test_keys_that_only_look_alike_are_separate_conflicts(warehouse, tmp_path):
+    keys = [(None, "x"), ("<NULL>", "x"), ("a~~", "b"), ("a", "~~b")]
+    tables = {"T": ("k1 string, k2 string, v int", *([(*key, v) for key in keys] for v in (1, 2)))}
+    open_shop(warehouse, tmp_path, Policy(), [TableSpec("T", ["k1", "k2"])], tables).sync_all()
+    logged = CONFLICT_LOG.read(warehouse)
+    assert_same_rows(logged.agg(F.count_distinct("pk_hash_key"), F.count_distinct("conflict_id")), [(2, 4)])
+    assert conflicts.awaiting_decision(logged, RUN_LOG.read(warehouse)).count() == 4
+
+
+def test_the_dictionary_gates_a_run_even_if_all_rows_would_fit(spark, warehouse, tmp_path):
+    def entry(name, side, key=("K", "V"), length=9, nullable=True):
+        columns = [("K", "NUMBER", None, 22, None, None, False), ("V", "VARCHAR2", None, length, None, None, nullable)]
+        return name, side, columns, [("PK", "P", True, key)]
+
+    drift = {"REKEYED": {"key": ("V", "K")}, "SHORTER": {"length": 8}, "STRICTER": {"nullable": False}}
+    layout = spark.read.parquet(f"{data_dir('sf0.001')}/dict_tables.parquet")
+    layout = layout.select("table_name", "side", "column_defs", "key_defs").schema
+    entries = [row for name in drift for row in (entry(name, "A"), entry(name, "B", **drift[name]))]
+    a, b = (write_parquet(tmp_path / side, "k int, v string", rows) for side, rows in [("a", [(1, "x")]), ("b", [])])
+    specs = [TableSpec(name, ["k", "v"]) for name in drift]
+    shop = Reconciler(warehouse, specs, dict.fromkeys(drift, a), dict.fromkeys(drift, b), frame(spark, layout, entries))
+
+    run = shop.sync_all()
+
+    assert run.status == "SUCCESS"
+    assert statuses(run) == {"REKEYED": "EXCLUDED", "SHORTER": "EXCLUDED", "STRICTER": "SUCCESS"}
+    blockers = [("REKEYED", "PK_MISMATCH"), ("SHORTER", "LENGTH_MISMATCH")]
+    expected = [*((*blocker, "BLOCKING") for blocker in blockers), ("STRICTER", "NULLABLE_MISMATCH", "WARNING")]
+    assert_same_rows(issues(warehouse, run), expected)
+    assert [shop.read(name, "B").count() for name in drift] == [0, 0, 1]
+    assert_same_rows(shop.check().blocking_summary().drop("issue_count"), blockers)
+
+
 def test_bad_requests_are_rejected_before_any_write(warehouse, tmp_path):
     shop = open_shop(warehouse, tmp_path)
     shop.configure({"CLIENT": TableConfig(), "INVOICE": TableConfig(enabled=False)})
@@ -211,6 +244,8 @@ def test_abandoned_run_shows_nothing_and_needs_no_cleanup(warehouse, tmp_path):
     restarted = reopened(shop)
     assert_same_rows(restarted.read("CLIENT", "B"), TABLES["CLIENT"][2])
     assert restarted.warehouse.unused_folders()
+    stuck = runs.never_ended(RUN_HEADER.read(restarted.warehouse), RUN_LOG.read(restarted.warehouse))
+    assert_same_rows(stuck.drop("last_activity"), [(1, 0, "CLIENT")])
     assert counters(restarted.sync_all(), "CLIENT") == (2, 1, 1, 0, 1)
     headers = RUN_HEADER.read(restarted.warehouse).select("run_id", "status", F.isnull("end_date"))
     assert_same_rows(headers, [(1, "IN_PROGRESS", True), (2, "SUCCESS_WITH_CONFLICTS", False)])
@@ -282,6 +317,7 @@ def test_extract_replaced_in_place_counts_as_a_new_delivery(warehouse, tmp_path)
     shop.sync_all()
     write_parquet(tmp_path / "b" / "T.parquet", "k int, v int", [(1, 7), (2, 7)])
     assert counters(shop.sync_all(), "T") == (0, 0, 1, 0, 0)
+    warehouse.compact()
     (tmp_path / "b" / "T.parquet").unlink()
     assert_same_rows(reopened(shop).read("T", "B"), [(1, 1), (2, 7)])
 

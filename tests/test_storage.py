@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,7 @@ from evenkeel.frames import as_struct
 from evenkeel.sources.extracts import write_extract
 from evenkeel.sources.scratch import LoopState, materialize
 from evenkeel.sources.warehouse import Files
-from tests.support import assert_same_rows, frame, write_parquet
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings, write_parquet
 
 PAIRS = "k int, v string"
 
@@ -67,19 +68,28 @@ def test_unknown_table(warehouse):
         warehouse.read("nothing")
 
 
-def test_upsert_rewrites_only_the_files_with_replaced_keys(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "sifted"])
+def test_upserts_write_only_what_they_change(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr("evenkeel.sources.warehouse._MAX_REMOVALS", 2)
     warehouse, source = Warehouse(spark, str(tmp_path / "a 100% odd+name")), tmp_path / "in put"
-    for name, rows in {"cold [1]%": [(1, "a"), (2, "b")], "hot": [(3, "c"), (None, "d"), (4, "e")]}.items():
-        write_parquet(source / f"{name}.parquet", PAIRS, rows)
+    expected = dict.fromkeys([None, *range(1000)], "old")
+    write_parquet(source / "part [1]%.parquet", PAIRS, expected.items())
     with warehouse.draft() as draft:
         draft.put("rows", Files(as_struct(PAIRS), (str(source),)))
-        for changes in ([(3, "C"), (None, "D"), (5, "new")], [(5, "newer")]):
-            rows = frame(spark, PAIRS, changes)
-            draft.upsert("rows", rows, rows.select("k"))
-    stored = fresh(warehouse).read("rows")
-    assert_same_rows(stored, [(1, "a"), (2, "b"), (3, "C"), (None, "D"), (4, "e"), (5, "newer")])
-    assert ["cold" in path for path in stored.inputFiles() if "in%20put" in path] == [True]
-    assert spark.read.parquet(str(source)).count() == 5
+    with session_settings(spark, settings):
+        for changes in ({3: "a", None: "a", 5000: "a"}, {5000: "b", 4: "b"}, {3: "c", 6000: "c"}, {None: "d"}):
+            rows = frame(spark, PAIRS, changes.items())
+            with warehouse.draft() as draft:
+                draft.upsert("rows", rows, rows.select("k"))
+            expected |= changes
+        assert_same_rows(fresh(warehouse).read("rows"), expected.items())
+    base, *written = fresh(warehouse).files("rows").all_paths
+    assert base == str(source) and all(re.search("/data/[0-9a-f]+$", path) for path in written)
+    assert spark.read.schema(PAIRS).parquet(f"{warehouse.root}/data/*").count() < len(expected) / 20
+
+    assert warehouse.compact() == ["rows"] and len(warehouse.files("rows").all_paths) == 1
+    assert_same_rows(fresh(warehouse).read("rows"), expected.items())
+    assert set(written) <= set(warehouse.unused_folders())
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

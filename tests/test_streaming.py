@@ -54,6 +54,20 @@ def test_upsert(warehouse, deliver):
     assert_same_rows(mirror.batch_log(TARGET).read(result).drop("applied_at"), [(0, 1, 1), (1, 0, 2)])
 
 
+def test_a_late_older_version_loses_and_a_batch_writes_only_its_changes(warehouse, deliver):
+    schema = "k int, v string, stamp int"
+    store(warehouse, schema, [(k, "old", 0) for k in range(500)])
+    result = deliver(
+        lambda feed, target: mirror.upsert_stream(feed, target, TARGET, ["k"], ["stamp"], excluded=["stamp"]),
+        schema,
+        [(1, "ninth", 9), (2, "old", 9)],
+        [(1, "first", 1), (2, "first", 1), (499, "first", 1)],
+    )
+    assert_same_rows(result.read(TARGET).where("v != 'old'"), [(1, "ninth", 0), (499, "first", 0)])
+    base, *added = result.files(TARGET).paths
+    assert (base,) == warehouse.files(TARGET).paths and warehouse.spark.read.parquet(*added).count() == 2
+
+
 def test_append_of_new_entries(warehouse, deliver):
     schema = "k string, v string"
     held = [("held", None), ("held", None)]
@@ -86,6 +100,17 @@ def test_two_sided_match(deliver):
     assert_same_rows(result.read(TARGET).groupBy("batch_id").count(), [(0, 3), (1, 2)])
 
 
+def test_match_state_is_on_disk_and_its_log_is_compacted(deliver, monkeypatch, tmp_path):
+    monkeypatch.setattr(monitors, "_BATCHES_PER_COMPACTION", 1)
+    result = deliver(
+        lambda feed, target: monitors.match_stream(feed, target, TARGET, ["k"], "v", "received"),
+        FEED,
+        *([(side, "key", "same", None, at(5))] for side in "AB"),
+    )
+    assert_same_rows(result.read(TARGET).select("state", "batch_id"), [("IDENTICAL", 1)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "warehouse" / "streams" / TARGET / "offsets" / "0").read_text()
+
+
 def test_hourly_gap_is_corrected_by_late_rows(deliver):
     result = deliver(
         lambda feed, target: monitors.hourly_gap_stream(feed, target, TARGET, "logged", "received"),

@@ -1,17 +1,20 @@
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 
-from evenkeel import Policy, TableConfig
-from evenkeel.errors import InvalidParameter
-from evenkeel.history.trail import RUN_HEADER, TABLE_STATISTICS
+from evenkeel import Policy, TableConfig, Twin
+from evenkeel.errors import InvalidParameter, StaleStatistics
+from evenkeel.history.trail import GAP_HEADER, RUN_HEADER, TABLE_STATISTICS
 from evenkeel.jobs.statistics import latest_gap_report
 from evenkeel.jobs.workflows import CatchUp, sync_gaps, sync_list
 from evenkeel.model import CATCH_UP
+from evenkeel.operators.volumes import row_counts
 from evenkeel.plans.gaps import GapFilter
 from tests.small_shop import CLIENT, INVOICE, TABLES, counters, open_shop
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
+NOW = datetime(2026, 1, 1)
 PROFILE = replace(CATCH_UP, excluded_columns=["stamp", "no_such_column"])
 
 
@@ -35,7 +38,7 @@ def test_list_is_only_rehearsed_unless_told_otherwise(warehouse, tmp_path):
 
 def test_gap_repair_rehearses_first_and_brings_the_parents_along(warehouse, tmp_path):
     shop = open_shop(warehouse, tmp_path)
-    report, outcome = sync_gaps(shop, GapFilter("it_m", min_diff_pct=30), PROFILE, real=True)
+    report, outcome = sync_gaps(shop, GapFilter("it_m", min_diff_pct=30), PROFILE, real=True, recount=True)
     assert outcome.run.request.requested == ("INVOICE",)
     assert_same_rows(RUN_HEADER.read(warehouse).select("run_id", "dry_run"), [(1, "Y"), (2, "N")])
     assert_same_rows(outcome.volumes.select("table_name", "verdict"), [("CLIENT", "ALIGNED"), ("INVOICE", "ALIGNED")])
@@ -43,10 +46,37 @@ def test_gap_repair_rehearses_first_and_brings_the_parents_along(warehouse, tmp_
     assert TABLE_STATISTICS.read(warehouse).dropna().count() == 6
 
 
+def test_gap_repair_uses_stored_counts_and_refuses_missing_or_stale_ones(warehouse, tmp_path):
+    shop, day = open_shop(warehouse, tmp_path), timedelta(days=1)
+    with pytest.raises(StaleStatistics, match="never"):
+        sync_gaps(shop)
+    counts = [("CLIENT", "A", 4, day), ("CLIENT", "B", 4, 9 * day), ("CLIENT", "B", 70, day), ("ITEM", "A", 3, day)]
+    with warehouse.draft() as draft:
+        rows = [(*count, NOW - age) for *count, age in counts]
+        TABLE_STATISTICS.append(draft, frame(warehouse.spark, TABLE_STATISTICS.schema, rows))
+    with pytest.raises(StaleStatistics):
+        sync_gaps(shop, real=True, max_age=day / 2, as_of=NOW)
+    assert not warehouse.has(GAP_HEADER.name) and not shop.settings()
+
+    report, outcome = sync_gaps(shop, max_age=day, as_of=NOW)
+    expected = [("CLIENT", "DIFF", 66), ("INVOICE", "NO_STATS_BOTH", None), ("ITEM", "NO_STATS_B", None)]
+    assert_same_rows(report.details.select("table_name", "gap_flag", "diff"), expected)
+    assert list(outcome.rehearsal.outcomes) == ["CLIENT"] and TABLE_STATISTICS.read(warehouse).count() == len(counts)
+
+
+def test_many_tables_are_counted_in_one_action(spark):
+    twins = [Twin(f"T{size}", spark.range(0, size, 1, 1), spark.range(0), ("id",)) for size in range(40)]
+    spark.sparkContext.setJobGroup("counting", "")
+    counts = row_counts(spark, twins)
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("counting")) <= 2
+    assert_same_rows(counts, [row for size in range(40) for row in [(f"T{size}", "A", size), (f"T{size}", "B", 0)]])
+
+
 def test_no_run_without_a_selected_and_active_table(warehouse, tmp_path):
     shop = open_shop(warehouse, tmp_path, specs=[CLIENT, INVOICE])
     shop.configure({"CLIENT": TableConfig(enabled=False)})
-    assert sync_gaps(shop, GapFilter(max_table_rows=1), real=True)[1] == CatchUp()
+    assert sync_gaps(shop, GapFilter(max_table_rows=1), real=True, recount=True)[1] == CatchUp()
     assert sync_list(shop, "client", real=True)[1] == CatchUp()
     assert not warehouse.has(RUN_HEADER.name)
 
