@@ -10,47 +10,82 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
-from evenkeel.joins import lookup_join
+from evenkeel.joins import estimated_bytes, fits_broadcast, lookup_join, salts_of_hot_keys
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import LoopState, materialize
 
 # Walks around a cycle never stop growing. They are held at this length, which no real path reaches.
 _ENDLESS = 2**60
 
+# Sorting out settled components costs about a step, so it waits until this many times fewer nodes are restless.
+_DWINDLED = 2
+
+# Up to this size on disk, a step takes less time in one task than its shuffles take to schedule.
+_TINY_BYTES = 1 << 20
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to `nodes(node, ...)` the `component`: the smallest node linked to it, ignoring direction."""
+    """Add to `nodes(node, ...)` the `component`: the smallest node linked to it, ignoring direction.
+
+    The hubs among the edges are found once. Whenever the work has dwindled, the components that have
+    settled leave the iteration, together with their edges.
+    """
     links = edges.where(F.col("child") != F.col("parent"))
     both_ways = F.array(*(_pair(node, via) for node, via in [("child", "parent"), ("parent", "child")]))
     neighbours = materialize(links.select(F.inline(both_ways)).distinct())
-    smallest = neighbours.groupBy("node").agg(F.least("node", F.min("via")).alias("component"))
-    labels = LoopState(materialize(smallest))
-    while labels.advance(_lower_labels(labels.rows, neighbours), F.col("lowered")):
-        pass
-    labelled = nodes.join(labels.rows.select("node", "component"), "node", "left")
+    hubs = {} if _is_tiny(neighbours) else salts_of_hot_keys(neighbours, ["via"])
+    smallest = _grouped(neighbours, "node").agg(F.least("node", F.min("via")).alias("component"))
+    labels, settled = LoopState(smallest), []
+    restless_before = labels.advance(smallest, F.lit(True))
+    while restless := labels.advance(_lower_labels(labels.rows, neighbours, hubs), F.col("restless")):
+        if restless * _DWINDLED <= restless_before and not _is_tiny(neighbours):
+            busy = materialize(labels.rows.where("restless").selectExpr("before", "true AS busy").distinct())
+            marked = materialize(lookup_join(labels.rows, busy, ["before"], "left"))
+            settled.append(marked.where("busy IS NULL"))
+            labels.rows, restless_before = marked.where("busy"), restless
+            neighbours = materialize(lookup_join(neighbours, labels.rows.select("node"), ["node"], "left_semi"))
+    labelled = nodes.join(union_all([*settled, labels.rows]).select("node", "component"), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _is_tiny(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _TINY_BYTES and fits_broadcast(rows)
+
+
+def _grouped(rows: DataFrame, *key: Column | str) -> GroupedData:
+    """Rows that are measured to be tiny are grouped in one task, which spares each step a job."""
+    return (rows.coalesce(1) if _is_tiny(rows) else rows).groupBy(*key)
+
+
 def _pair(node: str, via: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(via).alias("via"))
 
 
-def _lower_labels(labels: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _lower_labels(labels: DataFrame, neighbours: DataFrame, hubs: dict[int, int]) -> DataFrame:
     """One step of hooking and shortcutting, in the manner of Shiloach and Vishkin.
 
     A node looks at the labels of its neighbours and of the node it is labelled with, and offers the
-    smallest both to itself and to that node.
+    smallest both to itself and to that node. It is `restless` if it saw any label but the one it had
+    `before`. The nodes of a label of which none is restless are a whole component.
     """
     own = labels.selectExpr("node", "component AS via", "component AS before")
-    seen = lookup_join(union_all([neighbours, own]), labels.selectExpr("node AS via", "component"), ["via"])
-    best = seen.groupBy("node").agg(F.min("component").alias("offer"), F.min("before").alias("before"))
-    offers = best.selectExpr("stack(2, node, before, before, NULL) AS (node, before)", "offer")
-    lowered = F.min("offer") < F.min("before")
-    return offers.groupBy("node").agg(F.min("offer").alias("component"), lowered.alias("lowered"))
+    by_node = labels.selectExpr("node AS via", "component")
+    salts = {} if fits_broadcast(by_node) else salts_of_hot_keys(own, ["via"]) | hubs
+    seen = lookup_join(union_all([neighbours, own]), by_node, ["via"], salts=salts)
+    best = _grouped(seen, "node").agg(
+        F.expr("min(component) AS offer"),
+        F.expr("min(before) AS before"),
+        F.expr("min(component) != min(before) OR max(component) != min(before) AS restless"),
+    )
+    recipients = "stack(2, node, before, restless, before, NULL, false) AS (node, before, restless)"
+    offers = best.selectExpr(recipients, "offer")
+    return _grouped(offers, "node").agg(
+        F.min("offer").alias("component"), F.min("before").alias("before"), F.max("restless").alias("restless")
+    )
 
 
 def load_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -100,7 +135,7 @@ def _reach_further(reached: DataFrame, search: list[str], hops: DataFrame, limit
     )
     known = reached.selectExpr(*search, "node", "distance", "distance AS before")
     closer = ~F.min("distance").eqNullSafe(F.min("before"))
-    by_node = union_all([known, offers]).groupBy(*search, "node")
+    by_node = _grouped(union_all([known, offers]), *search, "node")
     return by_node.agg(F.min("distance").alias("distance"), closer.alias("closer"))
 
 
@@ -116,7 +151,7 @@ def _contract(walks: DataFrame, best: Callable[[str], Column]) -> DataFrame:
     A walk whose top has no open walk ends there. One whose top has a single open walk takes that over.
     Any other waits. Of the walks between the same two nodes, the `best` span is kept.
     """
-    tops = walks.groupBy(F.col("node").alias("top")).agg(
+    tops = _grouped(walks, F.col("node").alias("top")).agg(
         F.expr("count(top) AS exits"),
         F.expr("min(top) AS exit"),
         F.expr("min(span) FILTER (WHERE top IS NOT NULL) AS exit_span"),
@@ -129,5 +164,5 @@ def _contract(walks: DataFrame, best: Callable[[str], Column]) -> DataFrame:
         "node", f"stack(2, {onward}, {to_root}) AS (applies, top, span)", "coalesce(exits, 0) = 0 AS ended"
     )
     finished = walks.where("top IS NULL").select("node", "top", "span")
-    between = union_all([continued.where("applies"), finished]).groupBy("node", "top")
+    between = _grouped(union_all([continued.where("applies"), finished]), "node", "top")
     return between.agg(best("span").alias("span"), F.max("ended").alias("ended"))

@@ -23,7 +23,7 @@ from evenkeel.sources.scratch import materialize
 def ranked_clusters(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
     """Each of `tables(table_name, priority)` with its cluster's name, size, mean priority and rank."""
     nodes = tables.selectExpr("table_name AS node", "priority")
-    members = connected_components(nodes, _links_within(foreign_key_links(dictionary), nodes))
+    members = materialize(connected_components(nodes, _links_within(foreign_key_links(dictionary), nodes)))
     clusters = numbered(_cluster_totals(members), ["avg_priority", "component"], "cluster_rank")
     return lookup_join(members, clusters, ["component"]).selectExpr(
         "node AS table_name", "component AS cluster_name", "cluster_size", "avg_priority", "cluster_rank"

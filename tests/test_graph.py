@@ -81,6 +81,17 @@ def test_components_match_brute_force(spark, settings):
         assert_same_rows(found, [(node, min(distances(node, neighbours))) for node in nodes])
 
 
+def test_settled_components_leave_the_iteration(spark, as_if_large, monkeypatch):
+    sizes, lower = [], graph._lower_labels
+    monkeypatch.setattr(graph, "_lower_labels", lambda rows, *rest: sizes.append(rows.count()) or lower(rows, *rest))
+    nodes, edges = chain(30)
+    stars = [(node, node // 10 * 10) for node in range(100, 1000)]
+    everything = node_frame(spark, [*nodes, *range(100, 1000)])
+    found = graph.connected_components(everything, frame(spark, EDGES, edges + stars))
+    assert_same_rows(found, [(node, 1) for node in nodes] + stars)
+    assert sizes[0] == 930 and set(sizes[1:]) == {30}
+
+
 def test_levels_match_brute_force(spark):
     nodes, edges = tangle()
     found = graph.load_levels(node_frame(spark, nodes), frame(spark, EDGES, [*edges, (0, None)]))
