@@ -5,6 +5,7 @@ Both publish new table versions. The files they supersede appear in `Warehouse.u
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -19,7 +20,7 @@ from evenkeel.functions.times import moment, utc_now
 from evenkeel.history import trail
 from evenkeel.history.trail import ControlTable
 from evenkeel.session import in_parallel
-from evenkeel.sources.warehouse import Draft, Tables, Warehouse
+from evenkeel.sources.warehouse import STAGED_FOLDER, Draft, Files, Tables, Warehouse
 
 # The column by which the rows of each history table age.
 _DETAILS = {
@@ -52,16 +53,37 @@ def purge(warehouse: Warehouse, keep_days: int, as_of: datetime | None = None) -
 
 
 def _purge_table(draft: Draft, table: ControlTable, date: str, cutoff: datetime) -> dict[str, object]:
-    rows = table.read(draft)
-    old = F.col(date) < moment(cutoff)
-    kept = rows.where(~old)
-    if table is trail.RUN_HEADER:
-        logged_runs = trail.RUN_LOG.read(draft).select("run_id").distinct()
-        kept = kept.unionByName(rows.where(old).join(logged_runs, "run_id", "left_semi"))
-    table.replace(draft, kept)
-    rows_kept, oldest_kept = table.read(draft).agg(F.count("*"), F.min(date)).first()
-    removed = rows.count() - rows_kept
-    return {"table_name": table.name, "rows_removed": removed, "rows_kept": rows_kept, "oldest_kept": oldest_kept}
+    """Rewrite only the folders that hold both old and recent rows.
+
+    Each append has a folder of its own, so a pass over the dates finds that nearly all stay or go as a whole.
+    """
+
+    def with_verdict(stored: DataFrame) -> DataFrame:
+        folder = F.regexp_extract(F.input_file_name(), STAGED_FOLDER, 1)
+        rows = stored.withColumns({"_folder": folder, "_stays": F.col(date) >= moment(cutoff)})
+        if table is not trail.RUN_HEADER:
+            return rows
+        logged = trail.RUN_LOG.read(draft).select("run_id", *constants(_logged=True)).distinct()
+        return rows.join(logged, "run_id", "left").withColumn("_stays", F.col("_stays") | F.col("_logged"))
+
+    files = draft.files(table.name)
+    measures = ["count(*) AS rows", "count_if(_stays) AS kept", f"min({date}) FILTER (WHERE _stays) AS oldest"]
+    folders = with_verdict(table.read(draft)).groupBy("_folder").agg(*map(F.expr, measures)).collect()
+    draft.put(table.name, _in_folders(files, {each["_folder"] for each in folders if each.kept == each.rows}))
+    if border := {each["_folder"] for each in folders if 0 < each.kept < each.rows}:
+        table.append(draft, with_verdict(_in_folders(files, border).read(draft.spark)).where("_stays"))
+    return {
+        "table_name": table.name,
+        "rows_removed": sum(each.rows - each.kept for each in folders),
+        "rows_kept": sum(each.kept for each in folders),
+        "oldest_kept": min((each.oldest for each in folders if each.oldest), default=None),
+    }
+
+
+def _in_folders(files: Files, names: set[str]) -> Files:
+    """The paths in these staged folders. Adopted files, which lie elsewhere, go by the empty name."""
+    paths = [path for path in files.paths if "".join(re.findall(STAGED_FOLDER, path)) in names]
+    return Files(files.schema, tuple(paths))
 
 
 def inventory(tables: Tables, control_tables: Sequence[ControlTable], count_column: str = "row_count") -> DataFrame:
