@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.errors import InvalidParameter
 from evenkeel.functions.columns import any_of
-from evenkeel.joins import join_on, lookup_join
+from evenkeel.joins import join_on, lookup_join, sift, without_keys
 from evenkeel.llm.expressions import matches, or_empty, positions
-from evenkeel.llm.sieve import not_listed, possibly_listed
 from evenkeel.llm.steps import Steps
 from evenkeel.sources.scratch import materialize
 
@@ -90,7 +89,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
         candidates = steps.store(lookup_join(hits, index, ["hash"]).select("doc_id", "item").distinct())
 
         sought = items.select(F.inline("shingles"))
-        suspects = possibly_listed(texts, candidates)
+        suspects = sift(texts, candidates.select("doc_id"))
         present = among(_shingles(suspects, widths).select("doc_id", "hash", "shingle"), sought).distinct()
         needed = lookup_join(candidates, items.drop("sketch"), ["item"]).select("*", F.inline("shingles"))
         shared = join_on(needed, steps.store(present), ["doc_id", "shingle"], "left_semi", null_safe=True)
@@ -109,7 +108,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows that hold no item, unchanged."""
-    return not_listed(documents, find_contamination(documents, benchmark, rule))
+    return without_keys(documents, find_contamination(documents, benchmark, rule).select("doc_id"))
 
 
 def _words() -> Column:

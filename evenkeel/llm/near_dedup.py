@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InvalidParameter
-from evenkeel.joins import lookup_join
+from evenkeel.joins import lookup_join, sift, without_keys
 from evenkeel.llm.batches import offsets_of, text_function
-from evenkeel.llm.sieve import not_listed, possibly_listed
 from evenkeel.llm.steps import Steps
 from evenkeel.llm.superminhash import band_keys, shingle_sets, signatures
 from evenkeel.llm.union_find import group_roots
@@ -75,7 +74,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged."""
-    return not_listed(documents, near_duplicate_groups(documents, similarity).where("NOT kept"))
+    return without_keys(documents, near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id"))
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,7 +100,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
         return _as_lists(shingle_sets(texts, similarity.shingle_words))
 
     as_set = text_function(documents.sparkSession, shingles, "array<long>", _SLICE_BYTES)
-    texts = possibly_listed(documents, wanted).groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = sift(documents, wanted).groupBy("doc_id").agg(F.min("text").alias("text"))
     sets = texts.join(wanted, "doc_id").select(F.col("doc_id").alias("node"), as_set("text").alias("shingles"))
     return sets.withColumn("size", F.size("shingles").cast("long"))
 

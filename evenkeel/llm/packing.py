@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InvalidParameter
-from evenkeel.frames import union_all
+from evenkeel.frames import union_all, unused_name
 from evenkeel.llm.batches import offsets_of, ship_package
-from evenkeel.llm.expressions import unused_name
 from evenkeel.llm.steps import Steps
 from evenkeel.sources.scratch import materialize
 

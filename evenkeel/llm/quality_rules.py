@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.frames import unused_name
 from evenkeel.functions.columns import any_of
-from evenkeel.llm.expressions import WORD, array_sum, bind, matches, or_empty, positions, unused_name
+from evenkeel.llm.expressions import WORD, array_sum, bind, matches, or_empty, positions
 
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
 
@@ -100,7 +101,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first of `LINE_RULES` that the line fails, or null. Words are only counted where a cheap test leaves doubt."""
+    """The first of `LINE_RULES` that the line fails, or null. Words are counted only after a cheaper test."""
 
     def dense(mark: str) -> Column:
         return line.rlike(mark) & (_count(line, mark) * rules.words_per_mark >= _count(line, WORD))

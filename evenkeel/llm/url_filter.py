@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.frames import unused_name
 from evenkeel.joins import lookup_join
 from evenkeel.llm.boosting import BoostedTrees, Boosting, train_boosted_trees
-from evenkeel.llm.expressions import ascii_lower, bind, or_empty, positions, unused_name
+from evenkeel.llm.expressions import ascii_lower, bind, or_empty, positions
 from evenkeel.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -65,7 +66,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, max_score:
     best = F.array_max(F.filter(nearby, lambda rule: F.col("path").startswith(rule.path)))
     by_model = F.when(F.col("block_score") > max_score, BLOCK).otherwise(ALLOW)
     scored = described.withColumn("block_score", model.trees.probability(names))
-    return scored.withColumns({"rule": best["rule"], "verdict": F.coalesce(best.verdict, by_model)}).drop(nearby, *names)
+    judged = scored.withColumns({"rule": best.rule, "verdict": F.coalesce(best.verdict, by_model)})
+    return judged.drop(nearby, *names)
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

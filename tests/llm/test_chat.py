@@ -11,11 +11,12 @@ from tests.llm.corpus import with_columns
 from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id long, turn int, role string, text string"
-OTHER_TEMPLATE = ChatTemplate("<|begin|>", {"bot": ("<|bot|>\n", "<|end|>\n")}, ("<|who|>", "<|done|>"), "<|and|>", "bot")
+OTHER_TEMPLATE = ChatTemplate("<|go|>", {"bot": ("<|bot|>\n", "<|end|>\n")}, ("<|who|>", "<|done|>"), "<|and|>", "bot")
 
 
 def test_adjacent_turns_of_a_role_share_a_block_and_only_replies_are_trained(spark):
-    rows = [(1, 3, "assistant", "\U0001f600?"), (1, 0, "user", "Hi </s>"), (1, 2, "assistant", "Yes."), (1, 1, "user", "")]
+    rows = [(1, 3, "assistant", "\U0001f600?"), (1, 0, "user", "Hi </s>")]
+    rows += [(1, 2, "assistant", "Yes."), (1, 1, "user", "")]
     (row,) = format_conversations(frame(spark, TURNS, rows)).collect()
     assert row.formatted == "<s>[INST]Hi <\\/s>[MORE][/INST][REPLY]Yes.[MORE]\U0001f600?</s>"
     assert [row.formatted[span.start :][: span.length] for span in row.loss_spans] == ["Yes.", "\U0001f600?"]

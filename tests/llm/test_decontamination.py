@@ -27,7 +27,7 @@ def brute_force(texts, items, rule):
                 yield doc_id, item_id, shared / len(wanted)
 
 
-@pytest.mark.parametrize("rule", [Containment(), Containment(3, 50, max_broadcast_hashes=0)], ids=["default", "shuffled"])
+@pytest.mark.parametrize("rule", [Containment(), Containment(3, 50, max_broadcast_hashes=0)], ids=["usual", "joined"])
 def test_findings_match_brute_force(spark, rule, as_if_large):
     chance, texts = random.Random(1), []
     items = [prose(chance, count) for count in (1, 3, 4, 5, 6, 9, 14, 20, 21, 36, 37, 70, 300)] + ["la " * 30]

@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 
-from evenkeel.llm import sieve
 from evenkeel.llm.batches import text_slices
 from evenkeel.llm.sampling import balanced_sample
 from evenkeel.llm.steps import Steps
@@ -31,12 +30,3 @@ def test_steps_lie_in_the_shared_folder_until_their_block_ends(spark):
 def test_slices_hold_whole_texts():
     slices = text_slices(pa.array(["ab", None, "cd", "far too long", "e"]), 4)
     assert [part.to_pylist() for part in slices] == [[b"ab", b"", b"cd"], [b"far too long"], [b"e"]]
-
-
-def test_an_overfull_sieve_lets_more_through_but_changes_no_result(spark, monkeypatch, as_if_large):
-    rows = frame(spark, "doc_id int, block int", [(None, 0), *((number, 0) for number in range(1000))])
-    listed = frame(spark, "doc_id long", [(None,), *((number,) for number in range(100))])
-    assert sieve.possibly_listed(rows, listed).count() == 101
-    monkeypatch.setattr(sieve, "_BLOCKS", 2)
-    assert sieve.possibly_listed(rows, listed).count() > 500
-    assert_same_rows(sieve.not_listed(rows, listed), [(number, 0) for number in range(100, 1000)])

@@ -35,7 +35,8 @@ def mixture(seed, count):
 @pytest.fixture(scope="module")
 def network(spark):
     labels = [(number, number % 2) for number in range(200)] + [(0, 0), (200, None), (999, 1), (None, 0)]
-    return train_quality_network(documents(spark, [*mixture(1, 200), None]), frame(spark, LABELS, labels), Training(steps=150))
+    texts = documents(spark, [*mixture(1, 200), None])
+    return train_quality_network(texts, frame(spark, LABELS, labels), Training(steps=150))
 
 
 def test_held_out_documents_are_told_apart(spark, network):
