@@ -27,6 +27,30 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 LANGUAGE_TEST_FOLD = (4, 2)
 QUALITY_TEST_FOLD = (5, 0)
 
+# What `near_duplicates` returns, found in DuckDB by comparing all documents that share a shingle.
+WORD_PAIR_GROUPS_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ),
+    sets AS (
+        SELECT doc_id, CASE WHEN len(words) < 2 THEN words
+            ELSE list_distinct([pair[1] || ' ' || pair[2] FOR pair IN list_zip(words[:-2], words[2:])]) END AS shingles
+        FROM worded
+    ),
+    members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+    ),
+    reached(doc_id, origin) AS (
+        SELECT doc_id, doc_id FROM sets UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+    )
+    SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+    FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
