@@ -142,9 +142,9 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of logits with the least log loss. Smoothed targets keep it above 0 if no example is wrong."""
+    """The divisor of logits with the least log loss. Half an example of doubt keeps it above 0 if none is wrong."""
     examples, classes = logits.shape
-    targets = (np.eye(classes)[labels] * examples + 1) / (examples + classes)
+    targets = (np.eye(classes)[labels] * examples + 0.5 / classes) / (examples + 0.5)
     choices = np.geomspace(0.02, 50, 200)
     losses = [-(targets * np.log(_softmax(logits / choice) + 1e-300)).sum() for choice in choices]
     return float(choices[np.argmin(losses)])

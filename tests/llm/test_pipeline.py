@@ -38,7 +38,7 @@ def planted(folder):
     clean = f"""SELECT text FROM '{folder}/documents.parquet' JOIN '{folder}/labels.parquet' USING (doc_id)
         WHERE quality = 1 AND n_chars > 3000 AND doc_id % 5 = 0 ORDER BY doc_id LIMIT 3"""
     first, second, third = (" ".join(text.split()[::-1]) for (text,) in duckdb.sql(clean).fetchall())
-    (item,) = duckdb.sql(f"SELECT text FROM '{folder}/benchmark.parquet' LIMIT 1").fetchone()
+    [(item,)] = duckdb.sql(f"SELECT text FROM '{folder}/benchmark.parquet' LIMIT 1").fetchall()
     junk, long = " | ".join(prose(random.Random(1), 300).split()), " ".join(third.split()[::2] * 100)
     texts = {1: first, 2: second, 3: first, 4: f"{second} A new ending.", 5: junk, 6: f"{third} {item}", 7: long}
     rows = [(doc_id, text, "en", None, len(text)) for doc_id, text in texts.items()]
