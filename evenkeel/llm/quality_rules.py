@@ -152,17 +152,24 @@ def _word_counts(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Each repeated one covers the words up to the next, or its own three."""
-    count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, 1 + shift, count) for shift in range(_REPEAT_WINDOW)))
-    ordered = F.sort_array(F.arrays_zip(windows.alias("words"), positions(count).alias("start")))
+    """Sorting brings equal windows together. Each repeated one covers the words up to the next, or its own three.
+
+    A window is one string, with its position as a last word, because Spark sorts structs far more slowly.
+    """
+    count = F.size(words) - _REPEAT_WINDOW + 1
+
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + shift] for shift in range(_REPEAT_WINDOW)), start.cast("string"))
+
+    def repeated_starts(ordered: Column) -> Column:
+        def equals_next(at: Column) -> Column:
+            own, following = (F.substring_index(ordered[at + step], " ", _REPEAT_WINDOW) for step in (0, 1))
+            return own == following
 
-    def repeated_starts(by_words: Column) -> Column:
         def with_next(at: Column) -> Column:
-            return F.array(by_words[at].start, by_words[at + 1].start)
+            return F.array(*(F.substring_index(ordered[at + step], " ", -1).cast("int") for step in (0, 1)))
 
-        equal_to_next = F.filter(positions(count - 1), lambda at: by_words[at].words == by_words[at + 1].words)
-        return F.sort_array(F.flatten(F.transform(equal_to_next, with_next)))
+        return F.sort_array(F.flatten(F.transform(F.filter(positions(count - 1), equals_next), with_next)))
 
     def covered(starts: Column) -> Column:
         def span(at: Column) -> Column:
@@ -170,4 +177,4 @@ def _repeated_words(words: Column) -> Column:
 
         return array_sum(positions(F.size(starts)), span)
 
-    return bind(bind(ordered, repeated_starts), covered)
+    return bind(bind(F.sort_array(F.transform(positions(count), window)), repeated_starts), covered)
