@@ -176,9 +176,9 @@ def _pairs_across_groups(postings: DataFrame, similarity: Similarity) -> DataFra
     to link even with a set of its own size, as the smaller set of a similar pair must be.
     """
     entries = postings.withColumn("early", similarity.reached(F.col("reach"), F.col("size"), F.col("size")))
-    sought = F.explode(F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True])))
-    seekers = entries.where("group != main").withColumn("sought", sought)
-    once = F.expr("a.key = b.key AND a.sought = b.early AND (b.group = b.main OR a.group < b.group)")
-    possible = similarity.reached(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size"))
-    met = seekers.alias("a").join(entries.alias("b"), once & possible)
-    return met.selectExpr("b.node AS node", "a.node AS other").distinct()
+    sought = F.explode(F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True]))).alias("early")
+    seeker = F.struct("node", "group", "size", "reach").alias("seeker")
+    seekers = entries.where("group != main").select("key", seeker, sought)
+    met = lookup_join(entries, seekers, ["key", "early"]).where("group = main OR seeker.group < group")
+    possible = similarity.reached(F.least("reach", "seeker.reach"), F.col("size"), F.col("seeker.size"))
+    return met.where(possible).selectExpr("node", "seeker.node AS other").distinct()
