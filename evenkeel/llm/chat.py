@@ -16,6 +16,8 @@ from evenkeel.llm.expressions import bind, or_empty, positions
 # The markers that open and close a block of each usual role.
 ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,20 +61,31 @@ class ChatTemplate:
         return f"({'|'.join(leads)})"
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per `conv_id` of `turns(conv_id, turn, role, text)`: its `formatted` text and its `loss_spans`.
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a row belongs to. A null `turn` belongs to part 0."""
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format `turns(conv_id, turn, role, text)` as rows of `conv_id`, `part`, `formatted` and `loss_spans`.
+
+    An ordinary conversation is the single part 0. An endless one continues in a new part every
+    `turns_per_part` turn numbers, so that no task has to hold it whole. Turns are shuffled once.
 
     Each span gives the `start`, from 0, and the `length`, in code points, of one text of the trained role.
     Null texts and roles count as empty. Turns go by `turn`, nulls last, and ties by role and text; repeated
-    rows are all kept. A null `conv_id` names a conversation like any other. Turns are shuffled once, and
-    a conversation, being one row of the result, must fit a task's memory.
+    rows are all kept. A null `conv_id` names a conversation like any other.
     """
     turn = F.struct(F.col("turn").isNull(), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = turns.groupBy("conv_id", part_number(turns_per_part).alias("part"))
+    ordered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     blocks = F.transform(bind(F.col("turns"), _merge_adjacent), lambda block: _segments(block, template))
     segments = F.concat(F.array(_segment(F.lit(template.start))), F.flatten(blocks))
-    return ordered.select("conv_id", segments.alias("segments")).select(
+    return ordered.withColumn("segments", segments).select(
         "conv_id",
+        "part",
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )

@@ -32,7 +32,7 @@ def test_hostile_turns_survive_a_round_trip(spark, template):
         return chance.choice(roles), "".join(chance.choices(pieces, k=chance.randint(0, 7)))
 
     chats = {number: [turn() for _ in range(chance.randint(1, 8))] for number in range(300)}
-    chats[-1] = [*(turn() for _ in range(2000)), (template.trained_role, "long " * 100_000)]
+    chats[-1] = [*(turn() for _ in range(1000)), (template.trained_role, "long " * 100_000)]
     rows = [(number, place, *said) for number, turns in chats.items() for place, said in enumerate(turns)]
     chance.shuffle(rows)
     text, spans = F.col("formatted"), F.col("loss_spans")
@@ -48,7 +48,14 @@ def test_nulls_ties_and_repeated_rows(spark):
     said = [(None, "assistant", "last"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (1, None, None)]
     turns = with_columns(frame(spark, TURNS, [(None, *turn) for turn in said]), "turns", "formatted")
     expected = "<s>[INST]a[MORE]a[MORE]b[/INST][ROLE][MORE][/ROLE][REPLY]last</s>"
-    assert_same_rows(format_conversations(turns), [(None, expected, [(expected.index("last"), 4)])])
+    assert_same_rows(format_conversations(turns), [(None, 0, expected, [(expected.index("last"), 4)])])
+
+
+def test_an_endless_conversation_continues_in_parts_that_lose_no_turn(spark):
+    said = [(("user", "assistant")[number % 2], str(number)) for number in range(5000)]
+    parts = format_conversations(frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)]))
+    found = sorted(parts.select("part", parse_turns(F.col("formatted"))).collect())
+    assert len(found) == 5 and [tuple(turn) for _, turns in found for turn in turns] == said
 
 
 def test_empty_table(spark):
