@@ -1,4 +1,4 @@
-"""Grouping linked ids by union-find in tasks of bounded size, whose forests are merged round by round."""
+"""Grouping linked ids by union-find in tasks of bounded size, whose forests are merged step by step."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ _FOREST = "node long, root long"
 def group_roots(steps: Steps, links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """`node` and `root`, the smallest id it can reach, for all ids in two columns of links except the roots.
 
-    The links are read more than once. A round deals them by their larger end, so that the root of a huge
+    The links are read more than once. A step deals them by their larger end, so that the root of a huge
     group attracts nothing; unites what meets in a task; and lets every node skip to its root's root.
     """
     ship_package(links.sparkSession)

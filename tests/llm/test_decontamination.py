@@ -33,8 +33,8 @@ def test_findings_match_brute_force(spark, rule, as_if_large):
     items = [prose(chance, count) for count in (1, 3, 4, 5, 6, 9, 14, 20, 21, 36, 37, 70, 300)] + ["la " * 30]
     for item in items:
         for share in (1, 0.9, 0.85, 0.8, 0.6, 0.5, 0.3):
-            excerpt = item.split()[: round(share * len(item.split()))]
-            texts.append(f"{prose(chance, 50)} {',\n'.join(excerpt).upper()} {prose(chance, chance.choice([1, 400]))}")
+            excerpt = ",\n".join(item.upper().split()[: round(share * len(item.split()))])
+            texts.append(f"{prose(chance, 50)} {excerpt} {prose(chance, chance.choice([1, 400]))}")
     texts += [*items, " ".join(items)]
     found = find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)), rule)
     assert_same_rows(found, brute_force(texts, items, rule))
