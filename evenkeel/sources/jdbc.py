@@ -17,14 +17,25 @@ from evenkeel.functions.columns import columns
 
 _STAGING_ATTEMPTS = 3
 
+# The JDBC addresses of databases with the standard MERGE statement. Derby has one, but it fails on larger changes.
+_DIALECTS_WITH_MERGE = ("jdbc:db2:", "jdbc:h2:", "jdbc:oracle:")
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database reached over JDBC. `connections` caps how many tasks use it at a time."""
+    """A database reached over JDBC. `connections` caps how many tasks use it at a time.
+
+    `merge` says whether it has the standard MERGE statement; by default that is judged from the address.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False, hash=False)
     connections: int = 8
+    merge: bool | None = None
+
+    @property
+    def has_merge(self) -> bool:
+        return self.url.startswith(_DIALECTS_WITH_MERGE) if self.merge is None else self.merge
 
 
 @dataclass(frozen=True)
@@ -90,8 +101,8 @@ class RemoteChange:
 def merge_changes(spark: SparkSession, database: Database, changes: Sequence[RemoteChange]) -> None:
     """Apply the changes in the given order, in one transaction.
 
-    Executors load the rows into staging tables in parallel. The database then runs one UPDATE and one
-    INSERT per table, which unlike MERGE mean the same everywhere. Applying a change twice is harmless.
+    Executors load the rows into staging tables in parallel. The database then runs one MERGE per table
+    or, if it has none, one UPDATE and one INSERT. Applying a change twice is harmless.
     """
     with Connection(spark, database) as connection, ExitStack() as staged:
         sources = [staged.enter_context(_staging_table(connection, change)) for change in changes]
@@ -129,6 +140,12 @@ def _statements(connection: Connection, change: RemoteChange, source: str) -> It
     names = ", ".join(map(connection.quoted, change.rows.columns))
     values = [connection.quoted(name) for name in change.rows.columns if name not in change.key]
     same_key = " AND ".join(f"{target}.{name} = s.{name}" for name in map(connection.quoted, change.key))
+    if change.target.database.has_merge:
+        update = f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = s.{name}' for name in values)}" if values else ""
+        staged = ", ".join(f"s.{connection.quoted(name)}" for name in change.rows.columns)
+        insert = f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({staged})"
+        yield f"MERGE INTO {target} USING {source} s ON ({same_key}) {update} {insert}"
+        return
     if values:
         assignments = ", ".join(f"{name} = (SELECT s.{name} FROM {source} s WHERE {same_key})" for name in values)
         yield f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 FROM {source} s WHERE {same_key})"

@@ -14,9 +14,10 @@ from tests.support import assert_same_rows, frame, write_parquet
 
 
 @pytest.fixture
-def database(spark):
+def database(spark, request):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+    merge = getattr(request, "param", None)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4, merge=merge)
 
 
 def execute(spark, database, *statements):
@@ -50,6 +51,7 @@ def shop(warehouse, tmp_path, remote):
     return reconciler
 
 
+@pytest.mark.parametrize("database", [True, False], ids=["merge", "update and insert"], indirect=True)
 def test_database_receives_inserts_and_updates_parents_first(spark, database, remote, shop):
     assert counters(shop.sync_all().raise_on_failure(), "CLIENT") == (2, 1, 1, 0, 1)
     clients = [(1, "same", "b"), (2, "from a", "b"), (3, "only a", "db"), (4, "only b", "b"), (5, "sponsor", "db")]
