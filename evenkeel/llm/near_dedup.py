@@ -121,13 +121,13 @@ def _link_nodes(steps: Steps, documents: DataFrame, nodes: DataFrame, similarity
     sets = steps.store(_full_sets(documents, involved, similarity))
     roots = group_roots(steps, steps.store(_verified(stars, sets, similarity)))
 
-    grouped = _with_group(sets, roots)
-    members = steps.store(followers.drop("other").join(grouped.drop("shingles"), "node"))
+    members = steps.store(_with_group(followers.drop("other").join(sets.drop("shingles"), "node"), roots))
     undecided = steps.store(_in_mixed_buckets(steps, members))
     crowded = F.col("members") > similarity.crowd
     postings = undecided.where(~crowded).withColumn("reach", F.col("size"))
-    if not undecided.where(crowded).isEmpty():
-        crowd = steps.store(grouped.join(undecided.where(crowded).select("node"), "node", "left_semi"))
+    in_crowds = steps.store(undecided.where(crowded).select("node", "group").distinct())
+    if not in_crowds.isEmpty():
+        crowd = steps.store(sift(sets, in_crowds.select("node")).join(in_crowds, "node"))
         rare = _in_mixed_buckets(steps, _rarest_shingles(steps, crowd, similarity))
         postings = steps.store(postings.unionByName(rare))
     pairs = steps.store(_pairs_across_groups(postings, similarity))
@@ -143,7 +143,8 @@ def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `other` whose full sets are similar enough. Only `other` may be hot."""
     others = sets.selectExpr("node AS other", "shingles AS other_shingles", "size AS other_size")
-    both = lookup_join(pairs, others, ["other"]).join(sets, "node")
+    with_other = lookup_join(pairs, sift(others, pairs.select("other")), ["other"])
+    both = with_other.join(sift(sets, pairs.select("node")), "node")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     needed = similarity.min_percent * (F.col("size") + F.col("other_size"))
     return both.where((100 + similarity.min_percent) * shared >= needed).select("node", "other")
