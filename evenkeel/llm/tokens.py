@@ -29,8 +29,8 @@ _KEEPS_WORDS_APART = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-_SLICE_BYTES = 1 << 23
-_REMEMBERED_WORDS = 1_500_000
+_SLICE_BYTES = 1 << 22
+_REMEMBERED_WORDS = 900_000
 _WORDS_PER_CALL = 200
 
 
