@@ -49,6 +49,11 @@ class ChatTemplate:
     def control_strings(self) -> list[str]:
         return [self.start, self.joiner, *(marker for pair in self.markers for marker in pair)]
 
+    @property
+    def at_a_lead(self) -> str:
+        """A lookahead that lets a pattern pass over ordinary characters without trying each control string."""
+        return f"(?=[{re.escape(''.join(sorted({control[0] for control in self.control_strings})))}])"
+
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._leads(before_rest=r"\\*"), r"$1\\")
 
@@ -58,7 +63,7 @@ class ChatTemplate:
     def _leads(self, before_rest: str) -> str:
         """A pattern that captures the first character of a control string."""
         leads = (f"{re.escape(each[0])}(?={before_rest}{re.escape(each[1:])})" for each in self.control_strings)
-        return f"({'|'.join(leads)})"
+        return f"{self.at_a_lead}({'|'.join(leads)})"
 
 
 def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
@@ -93,7 +98,7 @@ def format_conversations(
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The `role` and `text` of every original turn of a formatted conversation, merged ones apart again."""
-    closers = "|".join(re.escape(closer) for _, closer in template.markers)
+    closers = f"{template.at_a_lead}(?:{'|'.join(re.escape(closer) for _, closer in template.markers)})"
     blocks = F.array_remove(F.split(F.substr(formatted, F.lit(len(template.start) + 1)), closers), "")
 
     def turns_of(block: Column) -> Column:
