@@ -28,6 +28,7 @@ from evenkeel.llm.union_find import group_roots
 from evenkeel.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 22
+_COMMONEST_SHINGLES = 4096
 
 
 @dataclass(frozen=True)
@@ -162,12 +163,27 @@ def _in_mixed_buckets(steps: Steps, entries: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(steps: Steps, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's shingles, from the rarest, for as long as the `reach` that is left could still make a link."""
-    entries = sets.select("node", "group", "size", F.explode("shingles").alias("key"))
-    repeated = steps.store(entries.groupBy("key").count().where("count > 1"))
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")).cast("long")
-    ranked = lookup_join(entries, repeated, ["key"]).withColumn("reach", reach)
-    return steps.store(ranked.where(100 * F.col("reach") >= similarity.min_percent * F.col("size")).drop("count"))
+    """Each set's shingles, from the rarest, for as long as the `reach` that is left could still make a link.
+
+    The commonest shingles, which are the bulk of a template, are ranked within the row from a short list.
+    Only the others are shuffled to meet their counts.
+    """
+    counts = sets.select(F.explode("shingles").alias("key")).groupBy("key").count()
+    repeated, commonest_first = steps.store(counts.where("count > 1")), [F.desc("count"), "key"]
+    top = repeated.orderBy(*commonest_first).limit(_COMMONEST_SHINGLES).collect()
+    commonest = F.expr(f"array({', '.join(f'{row.key}L' for row in top)})").cast("array<long>")
+    split = sets.withColumn("common", F.array_intersect(commonest, "shingles"))
+    least_reach = F.ceil(similarity.min_percent * F.col("size") / 100)
+
+    reaching = F.slice("common", least_reach.cast("int"), _COMMONEST_SHINGLES)
+    common = split.select("node", "group", "size", F.posexplode(reaching).alias("beyond", "key"))
+    common = common.withColumn("reach", least_reach + F.col("beyond")).drop("beyond")
+
+    counted = split.withColumn("commoner", F.size("common"))
+    rest = counted.withColumn("key", F.explode(F.array_except("shingles", "common"))).drop("shingles", "common")
+    reach = F.col("commoner") + F.row_number().over(Window.partitionBy("node").orderBy(*commonest_first))
+    ranked = lookup_join(rest, repeated, ["key"]).withColumn("reach", reach).where(F.col("reach") >= least_reach)
+    return steps.store(common.unionByName(ranked.drop("commoner", "count")))
 
 
 def _pairs_across_groups(postings: DataFrame, similarity: Similarity) -> DataFrame:
