@@ -44,7 +44,12 @@ def text_function(
     ship_package(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
+        results = []
+        for part in text_slices(texts, slice_bytes):
+            results.append(compute(part))
+            # Workers live on between tasks, and would otherwise keep their largest working memory for good.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_slices, returns)
 

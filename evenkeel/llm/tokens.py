@@ -30,7 +30,7 @@ _KEEPS_WORDS_APART = [
 ]
 
 _SLICE_BYTES = 1 << 22
-_REMEMBERED_WORDS = 900_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 200
 
 

@@ -54,7 +54,8 @@ def test_word_pair_groups_match_brute_force(spark, texts):
     assert_same_rows(near_duplicate_groups(documents(spark, texts), Similarity(2)), brute_force(texts, 2))
 
 
-def test_default_groups_match_brute_force_when_nothing_can_be_broadcast(spark, texts, as_if_large):
+def test_default_groups_match_brute_force_when_nothing_can_be_broadcast(spark, texts, as_if_large, monkeypatch):
+    monkeypatch.setattr("evenkeel.llm.near_dedup._COMMONEST_SHINGLES", 120)
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), brute_force(texts, 5))
 
 
