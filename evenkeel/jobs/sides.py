@@ -89,6 +89,8 @@ class Sides:
         table = side_table(name, side)
         if listed := self._catalog_table(table):
             return tables.has(_outbox(name, side)) or listed.exists(tables.spark)
+        if (name, side) in self._remotes:
+            return tables.has(_outbox(name, side)) or self._delivery(tables, table) is not None
         return self._delivery(tables, table) is not None or self._is_stored(tables, table)
 
     def read(self, tables: Tables, name: str, side: Side) -> DataFrame:
@@ -146,11 +148,13 @@ class Sides:
                 draft.put(table, None)
         return issues
 
-    def create(self, draft: Draft, name: str, side: Side, schema: StructType) -> None:
-        """Give a side an empty table."""
-        table = side_table(name, side)
-        draft.put(_outbox(name, side) if self._catalog_table(table) else table, Files(schema))
+    def create(self, draft: Draft, twin: Twin, side: Side) -> None:
+        """Give a side an empty table. In a catalog or a database, it appears when the changes are sent."""
+        table = side_table(twin.name, side)
+        draft.put(_outbox(twin.name, side) if self._catalog_table(table) else table, Files(twin.rows(side).schema))
         _record(draft, table, None)
+        if (twin.name, side) in self._remotes:
+            _queue_for_database(draft, twin, side)
 
     def enforce_limits(self, twin: Twin, side: Side, rows: DataFrame) -> None:
         """Raise if the side would refuse or alter any of the rows."""
@@ -177,9 +181,7 @@ class Sides:
         else:
             written = draft.upsert(table, rows, replaced, twin.primary_key)
         if (twin.name, side) in self._remotes:
-            synced = StructType([twin.fields(side)[name.upper()] for name in twin.synced])
-            draft.add(_outbox(twin.name, side), Files(synced, written.paths))
-            draft.set_note(_outbox(twin.name, side), synced.names[: len(twin.key)])
+            _queue_for_database(draft, twin, side, written.paths)
         return written
 
     def send_changes(self, draft: Draft) -> None:
@@ -192,7 +194,8 @@ class Sides:
             if isinstance(target, CatalogTable):
                 self._update_catalog_table(draft, name, side)
             else:
-                changes[target.database].append(RemoteChange(target, draft.read(outbox), key=draft.note(outbox)))
+                created = _recorded(draft, side_table(name, side)) is None
+                changes[target.database].append(RemoteChange(target, draft.read(outbox), draft.note(outbox), created))
             draft.put(outbox, None)
             draft.set_note(outbox, None)
         for database, pending in changes.items():
@@ -237,6 +240,8 @@ class Sides:
         source = self._sources.get(table) or (recorded and recorded.extract)
         if source and table not in self._deliveries:
             if isinstance(source, RemoteTable):
+                if not source.exists(tables.spark):
+                    return None
                 source = Extract(*tables.stage(source.read(tables.spark)).paths)
             folder, stored = Folder(tables.spark, source.path), tables.files(table)
             if signature := folder.signature():
@@ -256,6 +261,12 @@ def _replaced(name: str, side: Side) -> str:
     return f"replaced/{side_table(name, side)}"
 
 
+def _queue_for_database(draft: Draft, twin: Twin, side: Side, paths: tuple[str, ...] = ()) -> None:
+    synced = StructType([twin.fields(side)[name.upper()] for name in twin.synced])
+    draft.add(_outbox(twin.name, side), Files(synced, paths))
+    draft.set_note(_outbox(twin.name, side), synced.names[: len(twin.key)])
+
+
 def _hold_back(draft: Draft, name: str, side: Side, rows: DataFrame, replaced: DataFrame | None) -> Files:
     if replaced is not None:
         draft.append(_replaced(name, side), replaced)

@@ -90,7 +90,7 @@ def create_if_missing(draft: Draft, sides: Sides, twin: Twin) -> list[Issue]:
     """Create side B's table, empty, if it has none, and return what there is to report."""
     if sides.exists(draft, twin.name, Side.B):
         return []
-    sides.create(draft, twin.name, Side.B, twin.b.schema)
+    sides.create(draft, twin, Side.B)
     return [Issue(twin.name, IssueType.TABLE_CREATED_IN_B, detail_b=twin.b.schema.toDDL())]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,13 @@ _STAGING_ATTEMPTS = 3
 # The JDBC addresses of databases with the standard MERGE statement. Derby has one, but it fails on larger changes.
 _DIALECTS_WITH_MERGE = ("jdbc:db2:", "jdbc:h2:", "jdbc:oracle:")
 
+# The SQL states for an unknown table in Db2, PostgreSQL, MySQL and H2, Derby and SQL Server; and Oracle's error.
+_NO_SUCH_TABLE_STATES = ("42704", "42P01", "42S02", "42X05", "S0002")
+_NO_SUCH_TABLE_ERROR = "ORA-00942"
+
+# The text keys of a table that a run creates hold at least this many bytes.
+_CREATED_KEY_BYTES = 255
+
 
 @dataclass(frozen=True)
 class Database:
@@ -57,6 +64,10 @@ class RemoteTable:
         if bool(self.split_column) == bool(self.slices):
             raise InvalidParameter(f"the remote table {self.table} needs either a split column or slices")
 
+    def exists(self, spark: SparkSession) -> bool:
+        with Connection(spark, self.database) as connection:
+            return connection.has_table(self.table)
+
     def read(self, spark: SparkSession) -> DataFrame:
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", "customSchema": self.schema}
         properties.update(self.database.properties)
@@ -91,42 +102,73 @@ class RemoteTable:
 
 @dataclass(frozen=True)
 class RemoteChange:
-    """Rows to insert or update in a remote table. Columns that `rows` lacks are left alone."""
+    """Rows to insert or update in a remote table. Columns that `rows` lacks are left alone.
+
+    With `create`, an absent table is first made from the columns of `rows`, with a unique index on the key.
+    """
 
     target: RemoteTable
     rows: DataFrame
     key: Sequence[str]
+    create: bool = False
 
 
 def merge_changes(spark: SparkSession, database: Database, changes: Sequence[RemoteChange]) -> None:
     """Apply the changes in the given order, in one transaction.
 
     Executors load the rows into staging tables in parallel. The database then runs one MERGE per table
-    or, if it has none, one UPDATE and one INSERT. Applying a change twice is harmless.
+    or, if it has none, one UPDATE and one INSERT. Applying a change twice is harmless. Tables are created
+    before the transaction, and stay behind empty if it fails.
     """
     with Connection(spark, database) as connection, ExitStack() as staged:
+        changes = [_with_created_target(connection, change) if change.create else change for change in changes]
         sources = [staged.enter_context(_staging_table(connection, change)) for change in changes]
         connection.transaction([sql for pair in zip(changes, sources) for sql in _statements(connection, *pair)])
 
 
-@contextmanager
-def _staging_table(connection: Connection, change: RemoteChange) -> Iterator[str]:
-    """A task that is lost just after its commit is run again and doubles its rows, so the load is counted."""
+def _with_created_target(connection: Connection, change: RemoteChange) -> RemoteChange:
+    """Columns take the database's own case, so that split columns, slices and its users need not quote them."""
+    target, rows = change.target, change.rows.toDF(*map(connection.folded, change.rows.columns))
+    change = replace(change, rows=rows, key=[connection.folded(name) for name in change.key])
+    if not connection.has_table(target.table):
+        _, properties = _measured(change, _CREATED_KEY_BYTES)
+        rows.limit(0).write.jdbc(target.database.url, target.table, properties=properties)
+        _index_key(connection, target.table, change.key)
+    return change
+
+
+def _measured(change: RemoteChange, least_key_bytes: int = 1) -> tuple[int, dict[str, str]]:
+    """The number of rows, and the writer's properties for a table that takes them."""
     database = change.target.database
     text_keys = [name for name, kind in change.rows.dtypes if name in change.key and kind == "string"]
-    expected, *lengths = change.rows.agg(F.count("*"), *(F.max(F.octet_length(c)) for c in columns(text_keys))).first()
+    count, *lengths = change.rows.agg(F.count("*"), *(F.max(F.octet_length(c)) for c in columns(text_keys))).first()
     properties = {"batchsize": "10000", "numPartitions": str(database.connections), **database.properties}
     if text_keys:
         # Spark would create large-object columns, which cannot be indexed or compared.
-        sized = (f"`{name}` VARCHAR({length or 1})" for name, length in zip(text_keys, lengths))
+        sized = (f"`{name}` VARCHAR({max(length or 0, least_key_bytes)})" for name, length in zip(text_keys, lengths))
         properties["createTableColumnTypes"] = ", ".join(sized)
+    return count, properties
+
+
+def _fresh_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:20].upper()}"
+
+
+def _index_key(connection: Connection, table: str, key: Sequence[str]) -> None:
+    names = ", ".join(map(connection.quoted, key))
+    connection.transaction([f"CREATE UNIQUE INDEX {_fresh_name('KEY')} ON {table} ({names})"])
+
+
+@contextmanager
+def _staging_table(connection: Connection, change: RemoteChange) -> Iterator[str]:
+    """A task that is lost just after its commit is run again and doubles its rows, so the load is counted."""
+    expected, properties = _measured(change)
     for _ in range(_STAGING_ATTEMPTS):
-        name = f"STAGE_{uuid.uuid4().hex[:20].upper()}"
+        name = _fresh_name("STAGE")
         try:
-            change.rows.write.jdbc(database.url, name, properties=properties)
+            change.rows.write.jdbc(change.target.database.url, name, properties=properties)
             if connection.numbers(f"SELECT COUNT(*) FROM {name}") == (expected,):
-                key = ", ".join(map(connection.quoted, change.key))
-                connection.transaction([f"CREATE UNIQUE INDEX {name}_KEY ON {name} ({key})"])
+                _index_key(connection, name, change.key)
                 yield name
                 return
         finally:
@@ -174,6 +216,25 @@ class Connection:
         quote = self._jdbc.getMetaData().getIdentifierQuoteString()
         return quote + name.replace(quote, quote * 2) + quote
 
+    def folded(self, name: str) -> str:
+        """The name as the database stores it when it is written without quotes."""
+        habits = self._jdbc.getMetaData()
+        if habits.storesUpperCaseIdentifiers():
+            return name.upper()
+        return name.lower() if habits.storesLowerCaseIdentifiers() else name
+
+    def has_table(self, table: str) -> bool:
+        """Only the database's own word for an unknown table counts as absence. Any other error is raised."""
+        try:
+            self.numbers(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            if cause.getSQLState() not in _NO_SUCH_TABLE_STATES and _NO_SUCH_TABLE_ERROR not in str(cause.getMessage()):
+                raise
+            self._jdbc.rollback()
+            return False
+        return True
+
     def numbers(self, query: str) -> tuple[int, ...]:
         result = self._statement.executeQuery(query)
         result.next()

@@ -4,10 +4,12 @@ import os
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from evenkeel import Database, Policy, Reconciler, RemoteTable, RunOptions, TableConfig
+from evenkeel.errors import IncompatibleTable
 from evenkeel.sources.jdbc import Connection, RemoteChange, merge_changes
 from tests.small_shop import CLIENT, INVOICE, TABLES, counters, statuses
 from tests.support import assert_same_rows, frame, write_parquet
@@ -79,6 +81,35 @@ def test_backfill_satisfies_an_enforced_foreign_key(spark, remote, shop):
     assert_same_rows(remote["INVOICE"].read(spark), TABLES["INVOICE"][1])
 
 
+def test_table_that_the_database_lacks_is_reported_or_created(spark, database, remote, shop):
+    execute(spark, database, "DROP TABLE INVOICE")
+    assert shop.sides_with("INVOICE") == ["A"]
+    with pytest.raises(IncompatibleTable, match="MISSING_IN_B"):
+        shop.sync_table("INVOICE")
+
+    creating = RunOptions(create_missing_table=True)
+    with pytest.raises(IncompatibleTable, match="MISSING_IN_B"):
+        shop.sync_table("INVOICE", dry_run=True, options=creating)
+    assert not remote["INVOICE"].exists(spark)
+    shop.sync_table("INVOICE", options=creating).raise_on_failure()
+    assert_same_rows(remote["INVOICE"].read(spark), TABLES["INVOICE"][1])
+    assert counters(shop.sync_table("INVOICE").raise_on_failure(), "INVOICE") == (0, 0, 0, 0, 0)
+
+
+def test_created_table_takes_longer_text_keys_later(spark, database):
+    target, schema = RemoteTable(database, "T", "n"), "code string, n int"
+    merge_changes(spark, database, [RemoteChange(target, frame(spark, schema), ["code"], create=True)])
+    assert target.read(spark).isEmpty()
+    rows = frame(spark, schema, [("k" * 200, 1)])
+    merge_changes(spark, database, [RemoteChange(target, rows, ["code"], create=True)])
+    assert_same_rows(target.read(spark), [("k" * 200, 1)])
+
+
+def test_other_errors_are_not_taken_for_an_absent_table(spark, database):
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        RemoteTable(database, "not a name", "ID").exists(spark)
+
+
 def test_clustered_ids_are_read_in_even_ranges(spark, database):
     ids = [*range(300), *range(5 * 10**9, 5 * 10**9 + 100), "NULL"]
     execute(spark, database, "CREATE TABLE T (ID BIGINT)", f"INSERT INTO T VALUES {', '.join(f'({n})' for n in ids)}")
