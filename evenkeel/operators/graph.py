@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.frames import union_all
-from evenkeel.joins import estimated_bytes, fits_broadcast, lookup_join, salts_of_hot_keys
+from evenkeel.joins import estimated_bytes, fits_broadcast, join_on, lookup_join, salts_of_hot_keys
 from evenkeel.session import in_parallel
 from evenkeel.sources.scratch import LoopState, materialize
 
@@ -61,6 +61,15 @@ def _grouped(rows: DataFrame, *key: Column | str) -> GroupedData:
     return (rows.coalesce(1) if _is_tiny(rows) else rows).groupBy(*key)
 
 
+def _joined(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: dict[int, int] | None = None
+) -> DataFrame:
+    """Likewise, two tiny sides meet in one task, which spares the job of a broadcast."""
+    if _is_tiny(rows) and _is_tiny(lookup):
+        return join_on(rows.coalesce(1), lookup.coalesce(1).hint("shuffle_hash"), [key], how, null_safe=False)
+    return lookup_join(rows, lookup, [key], how, salts=salts)
+
+
 def _pair(node: str, via: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(via).alias("via"))
 
@@ -75,7 +84,7 @@ def _lower_labels(labels: DataFrame, neighbours: DataFrame, hubs: dict[int, int]
     own = labels.selectExpr("node", "component AS via", "component AS before")
     by_node = labels.selectExpr("node AS via", "component")
     salts = {} if fits_broadcast(by_node) else salts_of_hot_keys(own, ["via"]) | hubs
-    seen = lookup_join(union_all([neighbours, own]), by_node, ["via"], salts=salts)
+    seen = _joined(union_all([neighbours, own]), by_node, "via", salts=salts)
     best = _grouped(seen, "node").agg(
         F.expr("min(component) AS offer"),
         F.expr("min(before) AS before"),
@@ -128,7 +137,7 @@ def ancestors(starts: DataFrame, edges: DataFrame, max_distance: int | None = No
 def _reach_further(reached: DataFrame, search: list[str], hops: DataFrame, limit: int) -> DataFrame:
     """Nodes that just came closer try their own links; all nodes try the newest shortcuts."""
     offers = (
-        lookup_join(reached, hops, ["node"])
+        _joined(reached, hops, "node")
         .where("closer OR span > 1")
         .selectExpr(*search, "top AS node", "distance + span AS distance")
         .where(F.col("distance") <= limit)
@@ -157,7 +166,7 @@ def _contract(walks: DataFrame, best: Callable[[str], Column]) -> DataFrame:
         F.expr("min(span) FILTER (WHERE top IS NOT NULL) AS exit_span"),
         F.expr("min(span) FILTER (WHERE top IS NULL) AS root_span"),
     )
-    arrived = lookup_join(walks.where("top IS NOT NULL").select("node", "top", "span"), tops, ["top"], "left")
+    arrived = _joined(walks.where("top IS NOT NULL").select("node", "top", "span"), tops, "top", "left")
     onward = f"exits > 0, if(exits = 1, exit, top), least(span + if(exits = 1, exit_span, 0), {_ENDLESS})"
     to_root = f"coalesce(exits, 0) <= 1, NULL, least(span + coalesce(root_span, 0), {_ENDLESS})"
     continued = arrived.selectExpr(

@@ -9,7 +9,7 @@ from evenkeel import ForeignKey, Twin
 from evenkeel.operators import graph
 from evenkeel.operators.integrity import commit_groups, insert_waves
 from evenkeel.sources.scratch import LoopState
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
 EDGES = "child int, parent int"
 
@@ -92,6 +92,20 @@ def test_settled_components_leave_the_iteration(spark, as_if_large, monkeypatch)
     assert sizes[0] == 930 and set(sizes[1:]) == {30}
 
 
+def test_a_step_over_a_tiny_graph_needs_no_exchange(spark, monkeypatch):
+    advance, plans = LoopState.advance, []
+
+    def recording(state, rows, unsettled):
+        plans.append(final_plan(rows))
+        return advance(state, rows, unsettled)
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    nodes, edges = frame(spark, "node int", [(1,), (2,), (3,)]), frame(spark, EDGES, [(1, 2), (2, 3)])
+    for search in (graph.connected_components, graph.load_levels, graph.ancestors):
+        search(nodes, edges)
+    assert plans and not [plan for plan in plans if "Exchange" in plan]
+
+
 def test_levels_match_brute_force(spark):
     nodes, edges = tangle()
     found = graph.load_levels(node_frame(spark, nodes), frame(spark, EDGES, [*edges, (0, None)]))
