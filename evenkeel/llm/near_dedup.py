@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from evenkeel.errors import InvalidParameter
 from evenkeel.joins import lookup_join, sift, without_keys
 from evenkeel.llm.batches import offsets_of, text_function
+from evenkeel.llm.frequent import most_frequent
 from evenkeel.llm.steps import Steps
 from evenkeel.llm.superminhash import band_keys, shingle_sets, signatures
 from evenkeel.llm.union_find import group_roots
@@ -170,8 +171,8 @@ def _rarest_shingles(steps: Steps, sets: DataFrame, similarity: Similarity) -> D
     """
     counts = sets.select(F.explode("shingles").alias("key")).groupBy("key").count()
     repeated, commonest_first = steps.store(counts.where("count > 1")), [F.desc("count"), "key"]
-    top = repeated.orderBy(*commonest_first).limit(_COMMONEST_SHINGLES).collect()
-    commonest = F.expr(f"array({', '.join(f'{row.key}L' for row in top)})").cast("array<long>")
+    top = most_frequent(repeated, _COMMONEST_SHINGLES)
+    commonest = F.expr(f"array({', '.join(f'{key}L' for key in top)})").cast("array<long>")
     split = sets.withColumn("common", F.array_intersect(commonest, "shingles"))
     least_reach = F.ceil(similarity.min_percent * F.col("size") / 100)
 

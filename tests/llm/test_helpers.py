@@ -4,8 +4,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import text_slices
+from evenkeel.llm.frequent import most_frequent
 from evenkeel.llm.sampling import balanced_sample
 from evenkeel.llm.steps import Steps
 from tests.support import assert_same_rows, frame
@@ -20,6 +23,13 @@ def test_a_sample_is_bounded_balanced_and_independent_of_layout(spark):
     assert_same_rows(sample.rows, balanced_sample(table.repartition(3), "label", 40).rows)
 
 
+@pytest.mark.parametrize("keys, size", [(0, 5), (30, 50), (20_000, 3), (20_000, 60)])
+def test_the_most_frequent_keys_are_those_of_a_full_sort(spark, keys, size):
+    counts = spark.range(keys, numPartitions=3).selectExpr("id AS key", "1 + 40 DIV (id + 1) AS count")
+    ordered = counts.orderBy(F.desc("count"), F.pmod(F.xxhash64("key"), F.lit(2**40))).limit(size)
+    assert most_frequent(counts, size) == [row.key for row in ordered.collect()]
+
+
 def test_steps_lie_in_the_shared_folder_until_their_block_ends(spark):
     with Steps(spark) as steps:
         written = Path(urlparse(steps.store(spark.range(3)).inputFiles()[0]).path)
