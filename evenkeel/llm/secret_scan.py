@@ -27,7 +27,9 @@ from evenkeel.frames import unused_name
 from evenkeel.llm.batches import ship_package, split_words, text_slices
 from evenkeel.llm.expressions import or_empty
 from evenkeel.llm.forest import Forest, fit_forest
+from evenkeel.llm.frequent import most_frequent
 from evenkeel.llm.sampling import balanced_sample
+from evenkeel.llm.steps import Steps
 
 # The shapes of candidates, most specific first. The only group of each is the candidate itself.
 CANDIDATE_PATTERNS = {
@@ -140,9 +142,9 @@ def common_words(documents: DataFrame, size: int = 20_000) -> frozenset[str]:
 
     ship_package(documents.sparkSession)
     partial = documents.select("text").mapInArrow(count_words, "word binary, uses long")
-    totals = partial.groupBy("word").agg(F.sum("uses").alias("uses"))
-    top = totals.orderBy(F.desc("uses"), "word").limit(size)
-    return frozenset(row.word.decode() for row in top.collect())
+    with Steps(documents.sparkSession) as steps:
+        totals = steps.store(partial.groupBy("word").sum("uses").toDF("key", "count"))
+        return frozenset(word.decode() for word in most_frequent(totals, size))
 
 
 def train_secret_model(
