@@ -54,6 +54,17 @@ def test_each_stage_takes_out_its_own_cases(spark, folder, planted, trained_once
     assert survivors == [{1, 2, 3, 4, 6, 7}, {1, 2, 4, 6, 7}, {1, 2, 6, 7}, {1, 2, 7}, {1, 2, 7}]
 
 
+def test_a_copy_with_changed_words_in_some_lines_does_not_pass_both_dedup_stages(spark, folder):
+    chance = random.Random(4)
+    lines = [prose(chance, 60) for _ in range(8)]
+    # Made up: a copy with another word in the middle of every second line.
+    changed = [" ".join([*line.split()[:30], "different", *line.split()[31:]]) for line in lines[::2]]
+    texts = ["\n".join(lines), "\n".join(line for pair in zip(changed, lines[1::2]) for line in pair)]
+    rows = [(doc_id, text, "en", None, len(text)) for doc_id, text in enumerate(texts)]
+    cleaned = materialize(STAGES["line_dedup"](spark, frame(spark, FULL_DOCUMENTS, rows), folder))
+    assert_same_rows(STAGES["near_dedup"](spark, cleaned, folder), rows[:1])
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "decontamination"])
 def test_null_and_empty_texts_pass_unchanged(spark, folder, planted, name):
     assert_same_rows(STAGES[name](spark, frame(spark, FULL_DOCUMENTS, planted[-2:]), folder), planted[-2:])
