@@ -111,6 +111,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Containm
     return without_keys(documents, find_contamination(documents, benchmark, rule).select("doc_id"))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same `item_id` each of their lines that is too long to occur by chance.
+
+    A document that has lost some lines of an item is then still found by those that it has left.
+    """
+    items = benchmark.select("item_id", "text")
+    lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
+    return items.union(lines.where(F.size(_words()) >= min_words))
+
+
 def _words() -> Column:
     return matches(F.lower(or_empty("text")), _WORD).alias("words")
 

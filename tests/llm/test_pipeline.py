@@ -65,6 +65,17 @@ def test_a_copy_with_changed_words_in_some_lines_does_not_pass_both_dedup_stages
     assert_same_rows(STAGES["near_dedup"](spark, cleaned, folder), rows[:1])
 
 
+def test_a_leak_is_found_after_it_has_lost_a_line(spark, tmp_path):
+    chance = random.Random(5)
+    # Made up: an item of three lines, and documents that have only its long or its short line left.
+    lost, long, short = (prose(chance, count) for count in (30, 25, 6))
+    item = frame(spark, "item_id long, text string", [(1, f"{lost}\n{long}\n{short}")])
+    item.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [f"{prose(chance, 50)}\n{left}" for left in (long, short)]
+    rows = [(doc_id, text, "en", None, len(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(STAGES["decontamination"](spark, frame(spark, FULL_DOCUMENTS, rows), str(tmp_path)), rows[1:])
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "decontamination"])
 def test_null_and_empty_texts_pass_unchanged(spark, folder, planted, name):
     assert_same_rows(STAGES[name](spark, frame(spark, FULL_DOCUMENTS, planted[-2:]), folder), planted[-2:])
