@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.errors import InvalidParameter
+from evenkeel.joins import join_on, with_keys, without_keys
 from evenkeel.llm.expressions import bind, or_empty, positions
+from evenkeel.sources.scratch import materialize
 
 # The markers that open and close a block of each usual role.
 ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -66,40 +68,71 @@ class ChatTemplate:
         return f"{self.at_a_lead}({'|'.join(leads)})"
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a row belongs to. A null `turn` belongs to part 0."""
-    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-
-
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Format `turns(conv_id, turn, role, text)` as rows of `conv_id`, `part`, `formatted` and `loss_spans`.
 
     An ordinary conversation is the single part 0. An endless one continues in a new part every
-    `turns_per_part` turn numbers, so that no task has to hold it whole. Turns are shuffled once.
+    `turns_per_part` turns, so that no task has to hold it whole. Its parts concatenate to the unsplit text.
 
-    Each span gives the `start`, from 0, and the `length`, in code points, of one text of the trained role.
+    Each span gives the `start` in its part, from 0, and the `length`, in code points, of one text of the trained role.
     Null texts and roles count as empty. Turns go by `turn`, nulls last, and ties by role and text; repeated
     rows are all kept. A null `conv_id` names a conversation like any other.
     """
+    return format_parts(turns, template, turns_per_part).drop("is_split", "previous_role")
+
+
+def format_parts(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """`format_conversations` with what it takes to read a part on its own.
+
+    `is_split` tells whether its conversation has other parts, and `previous_role` who spoke last before it.
+    """
+    if turns_per_part < 1:
+        raise InvalidParameter(f"turns_per_part must be positive, got {turns_per_part}")
     turn = F.struct(F.col("turn").isNull(), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    parts = turns.groupBy("conv_id", part_number(turns_per_part).alias("part"))
-    ordered = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    blocks = F.transform(bind(F.col("turns"), _merge_adjacent), lambda block: _segments(block, template))
-    segments = F.concat(F.array(_segment(F.lit(template.start))), F.flatten(blocks))
-    return ordered.withColumn("segments", segments).select(
+    said = turns.select("conv_id", turn.alias("turn"))
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    whole = without_keys(said, long).groupBy("conv_id").agg(in_order, F.lit(0).alias("part"))
+    neighbours = (F.max(name).alias(name) for name in ("previous_role", "next_role"))
+    split = _dealt_to_parts(with_keys(said, long), turns_per_part).groupBy("conv_id", "part").agg(in_order, *neighbours)
+    ordered = split.withColumn("is_split", F.lit(True)).unionByName(
+        whole.withColumn("is_split", F.lit(False)), allowMissingColumns=True
+    )
+
+    def marked(blocks: Column) -> Column:
+        def segments(block: Column, number: Column) -> Column:
+            resumed = (number == 0) & block.role.eqNullSafe(F.col("previous_role"))
+            unfinished = (number == F.size(blocks) - 1) & block.role.eqNullSafe(F.col("next_role"))
+            return _segments(block, template, resumed, unfinished)
+
+        return F.flatten(F.transform(blocks, segments))
+
+    start = _segment(F.when(F.col("part") == 0, template.start).otherwise(""))
+    body = bind(bind(F.col("turns"), _merge_adjacent), marked)
+    return ordered.withColumn("segments", F.concat(F.array(start), body)).select(
         "conv_id",
         "part",
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
+        "is_split",
+        "previous_role",
     )
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The `role` and `text` of every original turn of a formatted conversation, merged ones apart again."""
+def parse_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), previous_role: Column | None = None
+) -> Column:
+    """The `role` and `text` of every original turn of a formatted conversation or part, merged ones apart again.
+
+    If a part begins within a block, the turns of that block get the `previous_role`.
+    """
     closers = f"{template.at_a_lead}(?:{'|'.join(re.escape(closer) for _, closer in template.markers)})"
-    blocks = F.array_remove(F.split(F.substr(formatted, F.lit(len(template.start) + 1)), closers), "")
+    skipped = F.when(formatted.startswith(template.start), len(template.start)).otherwise(0)
+    blocks = F.array_remove(F.split(F.substr(formatted, skipped + 1), closers), "")
 
     def turns_of(block: Column) -> Column:
         def parts(opener: str) -> Column:
@@ -114,7 +147,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
             texts = F.slice(named, 2, F.size(named))
             return F.transform(texts, lambda text: F.struct(named[0].alias("role"), text.alias("text")))
 
-        return bind(reduce(if_role, template.roles, parts(template.other[0])), spoken)
+        resumed = F.concat(F.array(F.lit(previous_role).cast("string")), parts(template.joiner))
+        opened = reduce(if_role, template.roles, parts(template.other[0]))
+        return bind(F.when(block.startswith(template.joiner), resumed).otherwise(opened), spoken)
 
     return F.flatten(F.transform(blocks, turns_of))
 
@@ -125,6 +160,35 @@ def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate =
     return F.array_join(texts, "")
 
 
+def _ranked(said: DataFrame) -> DataFrame:
+    """Add each turn's `rank`, from 0, and its conversation's `total`. Only counts of sorted slices meet in a task."""
+    ordered = said.repartitionByRange("conv_id", "turn").sortWithinPartitions("conv_id", "turn")
+    numbers = {"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbers))
+    slices = numbered.groupBy("conv_id", "slice").agg(F.max("row").alias("last_row"), F.count("*").alias("size"))
+    conversation = Window.partitionBy("conv_id")
+    offsets = slices.select(
+        "conv_id",
+        "slice",
+        (F.sum("size").over(conversation.orderBy("slice")) - 1 - F.col("last_row")).alias("offset"),
+        F.sum("size").over(conversation).alias("total"),
+    )
+    placed = join_on(numbered, offsets, ["conv_id", "slice"], "inner", null_safe=True)
+    return placed.withColumn("rank", F.col("row") + F.col("offset"))
+
+
+def _dealt_to_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn its `part`. One at a border also tells its role to the part beyond, in a row without a turn."""
+    ranked, rank, role = _ranked(said), F.col("rank"), F.col("turn.role")
+    part = F.expr(f"rank DIV {turns_per_part}")
+    first = ranked.where((rank % turns_per_part == 0) & (rank > 0))
+    last = ranked.where(((rank + 1) % turns_per_part == 0) & (rank + 1 < F.col("total")))
+    backward = first.select("conv_id", (part - 1).alias("part"), role.alias("next_role"))
+    forward = last.select("conv_id", (part + 1).alias("part"), role.alias("previous_role"))
+    roles = backward.unionByName(forward, allowMissingColumns=True)
+    return ranked.select("conv_id", part.alias("part"), "turn").unionByName(roles, allowMissingColumns=True)
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold the sorted turns into the places where the role changes, and gather the `texts` between them."""
 
@@ -145,13 +209,14 @@ def _segment(text: Column, trained: Column | None = None) -> Column:
     return F.struct(text.alias("text"), (F.lit(False) if trained is None else trained).alias("trained"))
 
 
-def _segments(block: Column, template: ChatTemplate) -> Column:
-    """A block as alternating markers and escaped texts."""
+def _segments(block: Column, template: ChatTemplate, resumed: Column, unfinished: Column) -> Column:
+    """A block as alternating markers and escaped texts. It may have begun in an earlier part, or end in a later one."""
     opener = F.concat(F.lit(template.other[0]), template.escape(block.role), F.lit(template.joiner))
     closer = F.lit(template.other[1])
     for role, markers in template.roles.items():
         opener = F.when(block.role == role, markers[0]).otherwise(opener)
         closer = F.when(block.role == role, markers[1]).otherwise(closer)
+    opener, closer = F.when(resumed, template.joiner).otherwise(opener), F.when(unfinished, "").otherwise(closer)
 
     def marked(text: Column, number: Column) -> Column:
         marker = F.when(number == 0, opener).otherwise(template.joiner)

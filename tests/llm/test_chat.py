@@ -58,6 +58,20 @@ def test_an_endless_conversation_continues_in_parts_that_lose_no_turn(spark):
     assert len(found) == 5 and [tuple(turn) for _, turns in found for turn in turns] == said
 
 
+def test_parts_go_by_count_and_concatenate_to_the_unsplit_text(spark, as_if_large):
+    numbers = [-5000, -1, -1, 0, 1024, 9000, 9001, None]
+    said = list(zip(["user", "tool", "tool", *["assistant"] * 4, "user"], "abcdefgh"))
+    turns = frame(spark, TURNS, [(conv, number, *turn) for conv in (None, 1) for number, turn in zip(numbers, said)])
+    whole = "<s>[INST]a[/INST][ROLE]tool[MORE]b[MORE]c[/ROLE][REPLY]d[MORE]e[MORE]f[MORE]g</s>[INST]h[/INST]"
+    for size, count in [(1024, 1), (3, 3), (1, 8)]:
+        rows = format_conversations(turns, turns_per_part=size).collect()
+        for conv in (None, 1):
+            parts = sorted(row[1:] for row in rows if row.conv_id == conv)
+            assert [part for part, _, _ in parts] == list(range(count))
+            assert "".join(text for _, text, _ in parts) == whole
+            assert [text[start:][:length] for _, text, spans in parts for start, length in spans] == list("defg")
+
+
 def test_empty_table(spark):
     assert format_conversations(frame(spark, TURNS)).isEmpty()
 
