@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.codes import CycleHandling, IssueType, Severity
 from evenkeel.frames import union_all
-from evenkeel.joins import lookup_join
-from evenkeel.operators.graph import connected_components, load_levels
+from evenkeel.joins import shuffled
+from evenkeel.operators.graph import connected_components, graph_join, load_levels
 from evenkeel.operators.ranking import numbered, numbered_within
 from evenkeel.plans.configuration import is_active
 from evenkeel.plans.dictionary import foreign_key_links
@@ -25,7 +25,7 @@ def ranked_clusters(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
     nodes = tables.selectExpr("table_name AS node", "priority")
     members = materialize(connected_components(nodes, _links_within(foreign_key_links(dictionary), nodes)))
     clusters = numbered(_cluster_totals(members), ["avg_priority", "component"], "cluster_rank")
-    return lookup_join(members, clusters, ["component"]).selectExpr(
+    return graph_join(members, clusters, "component").selectExpr(
         "node AS table_name", "component AS cluster_name", "cluster_size", "avg_priority", "cluster_rank"
     )
 
@@ -39,7 +39,7 @@ def load_order(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
     nodes = tables.selectExpr("table_name AS node")
     links = _links_within(foreign_key_links(dictionary), nodes)
     parents = links.groupBy(F.col("child").alias("node")).agg(F.count_distinct("parent").alias("parents"))
-    levels = load_levels(nodes, links).join(parents, "node", "left")
+    levels = load_levels(nodes, links).join(shuffled(parents), "node", "left")
     return levels.selectExpr("node AS table_name", "level AS load_level", "int(coalesce(parents, 0)) AS parent_count")
 
 
@@ -53,7 +53,7 @@ def trapped_tables(
     members = _placed(foreign_key_links(dictionary), tables.selectExpr("table_name AS node"))
     clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"), _cycle_issue(handling))
     trapped, blocked = F.isnull("level"), F.col("cycle_issue") == IssueType.FK_CYCLE_NOT_DEFERRABLE
-    affected = lookup_join(members, clusters, ["component"]).where(trapped | blocked)
+    affected = graph_join(members, clusters, "component").where(trapped | blocked)
     return numbered_within(affected, ["component"], [trapped.desc(), "node"], "place").selectExpr(
         "node AS table_name",
         "component AS cluster_name",
@@ -84,10 +84,10 @@ def run_plan(
     blockers = structural_issues(dictionary, tables).where(F.col("severity") == Severity.BLOCKING)
     issue_types = F.array_join(F.sort_array(F.collect_set("issue_type")), ",")
     reasons = blockers.groupBy("table_name").agg(issue_types.alias("excluded_for"))
-    checked = materialize(tables.join(reasons, "table_name", "left").withColumnRenamed("table_name", "node"))
+    checked = materialize(tables.join(shuffled(reasons), "table_name", "left").withColumnRenamed("table_name", "node"))
 
     members = _placed(foreign_key_links(dictionary).where("child != parent"), checked.where("excluded_for IS NULL"))
-    clustered = lookup_join(members, _cluster_totals(members, _cycle_issue(handling)), ["component"])
+    clustered = graph_join(members, _cluster_totals(members, _cycle_issue(handling)), "component")
     refused = F.when(F.col("cycle_issue") == IssueType.FK_CYCLE_NOT_DEFERRABLE, F.col("cycle_issue"))
     everything = union_all([clustered.withColumn("excluded_for", refused), checked.where("excluded_for IS NOT NULL")])
 
@@ -109,8 +109,8 @@ def run_plan(
 
 
 def _links_within(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    from_nodes = links.join(nodes.selectExpr("node AS child"), "child", "left_semi")
-    return lookup_join(from_nodes, nodes.selectExpr("node AS parent"), ["parent"], "left_semi")
+    from_nodes = links.join(shuffled(nodes.selectExpr("node AS child")), "child", "left_semi")
+    return graph_join(from_nodes, nodes.selectExpr("node AS parent"), "parent", "left_semi")
 
 
 def _placed(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def _placed(links: DataFrame, nodes: DataFrame) -> DataFrame:
     searches = [partial(connected_components, nodes, links), partial(load_levels, nodes.select("node"), links)]
     components, levels = in_parallel(nodes.sparkSession, searches)
     deferrable = links.groupBy(F.col("child").alias("node")).agg(F.bool_and("is_deferrable").alias("deferrable"))
-    return materialize(components.join(levels, "node").join(deferrable, "node", "left"))
+    return materialize(components.join(shuffled(levels), "node").join(shuffled(deferrable), "node", "left"))
 
 
 def _cluster_totals(members: DataFrame, *more: Column) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from evenkeel.codes import Direction, IssueType
 from evenkeel.frames import union_all
 from evenkeel.functions.columns import constants
-from evenkeel.joins import lookup_join
+from evenkeel.joins import lookup_join, shuffled
 from evenkeel.model import AUTO_FK_LINEAGE, TableConfig
-from evenkeel.operators.graph import ancestors
+from evenkeel.operators.graph import ancestors, graph_join
 from evenkeel.plans.configuration import as_columns, is_active, is_enabled
 from evenkeel.plans.dictionary import foreign_key_links
 from evenkeel.session import in_parallel
@@ -38,7 +38,7 @@ def parent_findings(dictionary: DataFrame, configuration: DataFrame) -> DataFram
     """
     links = foreign_key_links(dictionary).where("child != parent").select("child", "parent")
     configured = configuration.withColumnRenamed("table_name", "node")
-    to_unconfigured = lookup_join(links, configured.selectExpr("node AS parent"), ["parent"], "left_anti")
+    to_unconfigured = graph_join(links, configured.selectExpr("node AS parent"), "parent", "left_anti")
     searches = [
         partial(ancestors, configured.where(is_enabled()).select("node"), links),
         partial(ancestors, configured.where(is_active()).select("node", "sync_direction"), to_unconfigured),
@@ -47,18 +47,18 @@ def parent_findings(dictionary: DataFrame, configuration: DataFrame) -> DataFram
 
     unanimous = directions.groupBy("node").agg(F.when(F.count("*") == 1, F.min("sync_direction")).alias("inherited"))
     enrolled = (
-        scope.join(configured, "node", "left_anti")
-        .join(unanimous, "node", "left")
+        scope.join(shuffled(configured), "node", "left_anti")
+        .join(shuffled(unanimous), "node", "left")
         .select(
             "node",
             *constants(issue_type=IssueType.FK_PARENT_ENROLLED),
             F.coalesce("inherited", F.lit(Direction.BIDIRECTIONAL)).alias("sync_direction"),
         )
     )
-    parents = links.join(scope.selectExpr("node AS child"), "child", "left_semi").selectExpr("parent AS node")
+    parents = links.join(shuffled(scope.selectExpr("node AS child")), "child", "left_semi").selectExpr("parent AS node")
     disabled = (
         configured.where(~is_active())
-        .join(parents.distinct(), "node", "left_semi")
+        .join(shuffled(parents.distinct()), "node", "left_semi")
         .select("node", *constants(issue_type=IssueType.FK_PARENT_DISABLED))
     )
     return union_all([enrolled, disabled]).withColumnRenamed("node", "table_name")
