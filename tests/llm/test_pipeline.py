@@ -41,6 +41,9 @@ def planted(folder):
     [(item,)] = duckdb.sql(f"SELECT text FROM '{folder}/benchmark.parquet' LIMIT 1").fetchall()
     junk, long = " | ".join(prose(random.Random(1), 300).split()), " ".join(third.split()[::2] * 100)
     texts = {1: first, 2: second, 3: first, 4: f"{second} A new ending.", 5: junk, 6: f"{third} {item}", 7: long}
+    # With a line break in its middle, this copy has no line like one of the original, but nearly all its shingles.
+    middle = second.index(" ", len(second) // 2)
+    texts[9] = f"{second[:middle]}\n{second[middle + 1 :]} A new ending."
     rows = [(doc_id, text, "en", None, len(text)) for doc_id, text in texts.items()]
     return [*rows, rows[0], (8, None, None, None, None), (None, "", None, "", 0)]
 
@@ -51,7 +54,7 @@ def test_each_stage_takes_out_its_own_cases(spark, folder, planted, trained_once
         assert docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
         docs = materialize(stage(spark, with_columns(docs, "score", "kept", "n_removed", "ids"), folder))
         survivors.append({row.doc_id for row in docs.select("doc_id").collect()} - {8, None})
-    assert survivors == [{1, 2, 3, 4, 6, 7}, {1, 2, 4, 6, 7}, {1, 2, 6, 7}, {1, 2, 7}, {1, 2, 7}]
+    assert survivors == [{1, 2, 3, 4, 6, 7, 9}, {1, 2, 6, 7, 9}, {1, 2, 6, 7}, {1, 2, 7}, {1, 2, 7}]
 
 
 def test_a_copy_with_changed_words_in_some_lines_does_not_pass_both_dedup_stages(spark, folder):
