@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from evenkeel.history.trail import SYNC_CONFIG
+from evenkeel.plans.clusters import run_plan
 from evenkeel.plans.lineage import parent_findings
 from evenkeel.sources.scratch import materialize
 from tests.support import assert_same_rows, frame
@@ -43,3 +44,9 @@ def test_enrolling_parents_broadcasts_nothing(chain, written_plans):
     found = materialize(parent_findings(*chain))
     assert_same_rows(found, [(name, "FK_PARENT_ENROLLED", "A_TO_B") for name in ("SALE", "SHOP")])
     assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
+def test_planning_a_run_broadcasts_neither_the_dictionary_nor_the_clusters(chain, written_plans):
+    found = run_plan(*chain).select("table_name", "origin", "run_order")
+    assert_same_rows(found, [("SHOP", "ENROLLED", 1), ("SALE", "ENROLLED", 2), ("LINE", "CONFIGURED", 3)])
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
